@@ -17,15 +17,18 @@ from pyspark.sql import functions as F
 # Executors get this module with the task, so they need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-# From the end of the last match: any punctuation, literals and keys (group 1), then one value.
-_NEXT_VALUE = rf'\G((?:[^"\d-]++|{_STRING}\s*+:)*+)(?:{_STRING}|{_NUMBER})'
+_STRING = r'"[^"\\\x00-\x1f]*(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+# A quote between a word character and a colon can only be the end of a key.
+_KEYED_VALUE = rf'":(?<=\w":) *(?:{_STRING}|{_NUMBER})'
 
 
 def json_shape(text: Column | str) -> Column:
-    """The text with every string or number value replaced by ``true``. Invalid JSON stays invalid."""
-    return F.regexp_replace(text, _NEXT_VALUE, "$1true")
+    """The text with the strings and numbers after its keys replaced by ``true``.
+
+    It has the same fields as the text, and is valid JSON exactly if the text is.
+    """
+    return F.regexp_replace(text, _KEYED_VALUE, '":true')
 
 
 def field_paths(shape: Column | str) -> Column:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from feedvitals.functions.clocks import utc_lit
 from feedvitals.functions.grading import LIMITS, RULES
-from feedvitals.operators.facts import BUCKET_KEY
 
 
 def suggested_limits(buckets: DataFrame, test_from: datetime, percent: int = 99, min_buckets: int = 12) -> DataFrame:
@@ -20,12 +19,12 @@ def suggested_limits(buckets: DataFrame, test_from: datetime, percent: int = 99,
     """
     feed = Window.partitionBy("feed_type")
     training = F.col("bucket_start_utc") < utc_lit(test_from)
-    counted = buckets.dropna(subset=BUCKET_KEY).withColumn("train_buckets", F.count_if(training).over(feed))
+    counted = buckets.where(F.isnotnull("feed_type")).withColumn("train_buckets", F.count_if(training).over(feed))
     wanted_rank = F.ceil(F.col("train_buckets") * percent / 100)
 
     candidates = {}
     for rule in RULES:
-        rank = F.row_number().over(feed.orderBy(~training, rule.measurement))
+        rank = F.row_number().over(feed.orderBy(training.desc_nulls_last(), rule.measurement))
         candidates[rule.limit] = F.when(rank == wanted_rank, F.greatest(rule.measurement, F.lit(0)))
     learnt = (
         counted.where(F.col("train_buckets") >= min_buckets)

@@ -13,10 +13,10 @@ from feedvitals.functions.spans import BUCKET_MINUTES, Span
 BUCKET_COLUMNS = ("bucket_start_utc", "bucket_end_utc")
 
 
-def feed_bucket_grid(feeds: DataFrame, span: Span, minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """Every bucket of ``span`` for every feed, generated next to the feed's row without a join."""
+def with_buckets(rows: DataFrame, span: Span, minutes: int = BUCKET_MINUTES) -> DataFrame:
+    """Repeat each row for every bucket of ``span``. The buckets are generated in place, without a join."""
     slots = F.explode(F.sequence(F.lit(0), F.lit(span.bucket_count(minutes) - 1)))
-    return feeds.select("feed_type", slots.alias("slot")).select(*_bounds(F.col("slot"), span, minutes), "feed_type")
+    return rows.withColumn("slot", slots).select(*_bounds(F.col("slot"), span, minutes), *rows.columns)
 
 
 def carry_forward(

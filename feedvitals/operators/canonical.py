@@ -83,10 +83,14 @@ def normalize_clocks(records: DataFrame) -> DataFrame:
     )
 
 
+def require_fetch_time(entities: DataFrame) -> DataFrame:
+    """Keep the rows with a fetch time. Later filters on it do not cause its text to be parsed again."""
+    return with_column_once(entities, "fetch_ts_utc", F.col("fetch_ts_utc")).where(F.isnotnull("fetch_ts_utc"))
+
+
 def require_poll(entities: DataFrame) -> DataFrame:
     """Keep the rows that belong to a poll: those with a feed and a fetch time."""
-    named = entities.where(F.isnotnull("feed_type"))
-    return with_column_once(named, "fetch_ts_utc", F.col("fetch_ts_utc")).where(F.isnotnull("fetch_ts_utc"))
+    return require_fetch_time(entities.where(F.isnotnull("feed_type")))
 
 
 def require_header(entities: DataFrame) -> DataFrame:

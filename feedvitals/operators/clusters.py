@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+import itertools
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from feedvitals.session import materialize
 
 SHARES = dict(zip(("fetch_stale_share", "source_stale_share", "lag_high_share"), ISSUES))
 
+_ATTEMPTS_PER_START = 10
+
 
 def failure_profiles(health: DataFrame) -> DataFrame:
     """Per feed, the share of its buckets that have each primary issue."""
@@ -32,7 +36,16 @@ def cluster_feeds(profiles: DataFrame, clusters: int = 4, starts: int = 2) -> Da
         labelled = points.withColumn("cluster_id", F.array_position(known, F.col("point")).cast("int") - 1)
     else:
         vectors = points.withColumn("features", array_to_vector(F.col("point")))
-        kmeans = KMeans(k=clusters, maxIter=100, tol=0.0, predictionCol="cluster_id")
-        models = [kmeans.setSeed(seed).fit(vectors) for seed in range(starts)]
-        labelled = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
+        labelled = _best_fit(vectors, clusters, starts).transform(vectors)
     return labelled.select(*profiles.columns, "cluster_id")
+
+
+def _best_fit(vectors: DataFrame, clusters: int, starts: int) -> KMeansModel:
+    # Among many equal profiles a seeding step may find just one new centre, so each gets a step.
+    kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=100, tol=0.0, predictionCol="cluster_id")
+    fits = (kmeans.setSeed(seed).fit(vectors) for seed in range(starts * _ATTEMPTS_PER_START))
+    complete = (fit for fit in fits if sum(size > 0 for size in fit.summary.clusterSizes) == clusters)
+    best = min(itertools.islice(complete, starts), key=lambda fit: fit.summary.trainingCost, default=None)
+    if best is None:
+        raise RuntimeError(f"k-means found no split into {clusters} non-empty clusters.")
+    return best

@@ -14,6 +14,8 @@ from feedvitals.operators.canonical import require_poll
 from feedvitals.operators.polls import POLL_KEY, in_poll_order
 
 ENTITY_KEY = ("feed_type", "entity_id")
+# Spark sorts to aggregate text, and sorts fastest when the first column tells most rows apart.
+_SIGHTING_KEY = ("fetch_ts_utc", "entity_id", "feed_type")
 
 
 def identified(records: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def entity_versions(records: DataFrame) -> DataFrame:
     """
     sightings = (
         identified(records.where(F.isnotnull("payload")))
-        .groupBy(*ENTITY_KEY, "fetch_ts_utc")
+        .groupBy(*_SIGHTING_KEY)
         .agg(F.max("payload").alias("payload"))
     )
     in_order = Window.partitionBy(*ENTITY_KEY).orderBy("fetch_ts_utc")
@@ -69,7 +71,7 @@ def snapshot_changes(records: DataFrame) -> DataFrame:
     """
     sightings = (
         require_poll(records)
-        .groupBy(*ENTITY_KEY, "fetch_ts_utc")
+        .groupBy(*_SIGHTING_KEY)
         .agg(F.unhex(F.sha2(F.max("payload"), 256)).alias("digest"), F.max("source_header_ts_utc").alias("header"))
     )
     in_order = Window.partitionBy(*ENTITY_KEY).orderBy("fetch_ts_utc")

@@ -18,7 +18,12 @@ _CLOCKS = ("latest_fetch_ts_utc", "latest_source_ts_utc", "latest_headed_fetch_t
 
 def feed_clocks(entities: DataFrame) -> DataFrame:
     """Each feed's latest clocks. Every other function here starts from this one aggregation."""
-    return _row_clocks(entities).groupBy("feed_type").agg(*[F.max(clock).alias(clock) for clock in _CLOCKS])
+    return combine_clocks(_row_clocks(entities))
+
+
+def combine_clocks(clocks: DataFrame) -> DataFrame:
+    """Reduce several rows of clocks per feed, such as those of two loads, to one."""
+    return clocks.groupBy("feed_type").agg(*[F.max(clock).alias(clock) for clock in _CLOCKS])
 
 
 def feed_snapshot(clocks: DataFrame, now: datetime | None = None) -> DataFrame:

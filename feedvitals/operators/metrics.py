@@ -7,26 +7,27 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedvitals.functions.clocks import HOUR, date_of, evaluation_time, minute_of_day, seconds_between
 from feedvitals.functions.grading import FAIL, MEASUREMENTS, WARN, has_status
+from feedvitals.functions.spans import Span
 
 FACTS = MEASUREMENTS
 DIMENSIONS = ("feed_type", "health_status", "primary_issue", "bucket_start_utc", "bucket_end_utc")
 
-# Over no buckets the count is 0 and every other metric is null. The exact percentile keeps one
-# counter per distinct whole second of lag, not one entry per bucket.
+# Each metric as an aggregate over the rows of ``tally``. Over no buckets the count is 0 and every
+# other metric is null. The percentile is exact.
 METRICS: Mapping[str, Callable[[], Column]] = {
-    "bucket_count": lambda: F.count("health_status"),
-    "avg_pipeline_freshness_s": lambda: F.avg("seconds_since_last_fetch"),
-    "avg_ingestion_lag_s": lambda: F.avg("seconds_ingestion_lag"),
-    "p95_ingestion_lag_s": lambda: F.percentile("seconds_ingestion_lag", 0.95),
-    "fail_buckets": lambda: F.sum(has_status(FAIL).cast("long")),
-    "warn_buckets": lambda: F.sum(has_status(WARN).cast("long")),
+    "bucket_count": lambda: F.coalesce(F.sum("buckets"), F.lit(0)),
+    "avg_pipeline_freshness_s": lambda: F.try_divide(F.sum("total_fetch_age"), F.sum("buckets")),
+    "avg_ingestion_lag_s": lambda: F.try_divide(F.sum("total_lag"), F.sum("buckets")),
+    "p95_ingestion_lag_s": lambda: F.percentile("lag", 0.95, F.col("buckets")),
+    "fail_buckets": lambda: F.sum("failing"),
+    "warn_buckets": lambda: F.sum("warning"),
 }
 
 # The other words by which analysts may ask for each fact, dimension and metric.
@@ -120,6 +121,14 @@ class BucketFilter:
     exclude: DailySpan | None = None
     now: datetime | None = None
 
+    def days(self) -> list[str] | None:
+        """The only days on which a bucket can match, so that a stored table need not be read whole."""
+        if self.calendar_day is not None:
+            return [self.calendar_day.isoformat()]
+        if self.last_hours is None or self.now is None:
+            return None
+        return Span(self.now - timedelta(hours=self.last_hours), self.now).days() if self.last_hours > 0 else []
+
     def apply(self, health: DataFrame) -> DataFrame:
         """Keep the matching buckets. Those left keep their grades."""
         if self.feed_type is not None:
@@ -138,6 +147,21 @@ class BucketFilter:
 ALL_BUCKETS = BucketFilter()
 
 
+def tally(health: DataFrame, *groups: Column | str) -> DataFrame:
+    """Reduce buckets to sums for each group and whole second of lag.
+
+    This is a plain hash aggregation that spreads even a single group over all tasks. It leaves a
+    small histogram for the percentile, whose aggregation is many times slower per row.
+    """
+    return health.groupBy(*groups, F.col("seconds_ingestion_lag").alias("lag")).agg(
+        F.count("health_status").alias("buckets"),
+        F.sum("seconds_since_last_fetch").alias("total_fetch_age"),
+        F.sum("seconds_ingestion_lag").alias("total_lag"),
+        F.sum(has_status(FAIL).cast("long")).alias("failing"),
+        F.sum(has_status(WARN).cast("long")).alias("warning"),
+    )
+
+
 def rollup(
     health: DataFrame,
     metrics: Sequence[str] = tuple(METRICS),
@@ -146,8 +170,8 @@ def rollup(
     synonyms: Mapping[str, Collection[str]] = SYNONYMS,
 ) -> DataFrame:
     """Any metrics by any dimensions, each given by its name or a synonym."""
-    groups = where.apply(health).groupBy(*resolve(dimensions, DIMENSIONS, synonyms))
-    return groups.agg(*_aggregates(resolve(metrics, METRICS, synonyms)))
+    groups = resolve(dimensions, DIMENSIONS, synonyms)
+    return tally(where.apply(health), *groups).groupBy(*groups).agg(*_aggregates(resolve(metrics, METRICS, synonyms)))
 
 
 def drill_down(
@@ -164,15 +188,16 @@ def drill_down(
 def rollup_outside(health: DataFrame, spans: Sequence[DailySpan], dimensions: Sequence[str]) -> DataFrame:
     """All metrics once per daily span, each time leaving that span out, in one pass over the buckets."""
     outside = F.array_compact(F.array(*[F.when(~span.holds_bucket(), str(span)) for span in spans]))
+    groups = ["excluded_span", *resolve(dimensions, DIMENSIONS)]
     labelled = health.withColumn("excluded_span", F.explode(outside))
-    return labelled.groupBy("excluded_span", *resolve(dimensions, DIMENSIONS)).agg(*_aggregates(METRICS))
+    return tally(labelled, *groups).groupBy(*groups).agg(*_aggregates(METRICS))
 
 
 def cube(health: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """All metrics for every subset of the dimensions. ``grouped_by`` tells a subtotal from a null value."""
     names = resolve(dimensions, DIMENSIONS)
     grouped_by = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in names])
-    totals = health.cube(*names).agg(grouped_by.alias("grouped_by"), *_aggregates(METRICS))
+    totals = tally(health, *names).cube(*names).agg(grouped_by.alias("grouped_by"), *_aggregates(METRICS))
     return totals.select("grouped_by", *names, *METRICS)
 
 

@@ -58,15 +58,26 @@ def load_delay(records: DataFrame) -> DataFrame:
     )
 
 
-def approx_lag_percentiles(records: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Median and tail lag per feed and over ``all`` of them, with a rank error near ``1 / accuracy``."""
-    lags = require_poll(require_header(records)).select("feed_type", record_lag().alias("lag_s"))
-    estimates = F.percentile_approx("lag_s", [percent / 100 for percent in LAG_PERCENTILES], accuracy)
-    totals = lags.rollup("feed_type").agg(
-        F.count("*").alias("record_count"),
-        *[estimates[n].cast("double").alias(f"p{percent}_lag_s") for n, percent in enumerate(LAG_PERCENTILES)],
+def approx_lag_percentiles(records: DataFrame, sketch_size: int = 2048) -> DataFrame:
+    """Median and tail lag per feed and over ``all`` of them.
+
+    Only KLL sketches are shuffled, and the overall one is merged from those of the feeds. They hold
+    about three times ``sketch_size`` values; the default keeps the rank error under 0.2%.
+    """
+    feeds = (
+        require_poll(require_header(records))
+        .groupBy("feed_type")
+        .agg(F.count("*").alias("records"), F.kll_sketch_agg_bigint(record_lag(), sketch_size).alias("lags"))
+    )
+    merged = feeds.rollup("feed_type").agg(
+        F.sum("records").alias("record_count"), F.kll_merge_agg_bigint("lags", sketch_size).alias("lags")
     )
-    return totals.select(F.when(F.isnull("feed_type"), "all").otherwise("feed").alias("scope"), "*")
+    estimates = [
+        F.kll_sketch_get_quantile_bigint("lags", F.lit(percent / 100)).cast("double").alias(f"p{percent}_lag_s")
+        for percent in LAG_PERCENTILES
+    ]
+    scope = F.when(F.isnull("feed_type"), "all").otherwise("feed")
+    return merged.select(scope.alias("scope"), "feed_type", "record_count", *estimates)
 
 
 def approx_distinct_entities(records: DataFrame, sketch_bits: int = 14) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedvitals.functions.clocks import HOUR, seconds_between, utc_lit
 from feedvitals.functions.naming import loose_name
-from feedvitals.functions.spans import Span
-from feedvitals.operators.metrics import DIMENSIONS, METRICS, in_daily_span, in_last_hours, on_calendar_day
+from feedvitals.functions.spans import BUCKET_MINUTES, Span
+from feedvitals.operators.buckets import with_buckets
+from feedvitals.operators.metrics import DIMENSIONS, METRICS, in_daily_span, in_last_hours, on_calendar_day, tally
 
 
 def rejected_requests(requests: DataFrame, terms: DataFrame) -> DataFrame:
@@ -22,32 +22,32 @@ def rejected_requests(requests: DataFrame, terms: DataFrame) -> DataFrame:
     return unusable.select("request_id", "role", "term", reason.alias("reason")).distinct()
 
 
-def answer_requests(health: DataFrame, requests: DataFrame, terms: DataFrame, span: Span, now: datetime) -> DataFrame:
-    """One row per accepted request and group, over the buckets of ``health`` that start in ``span``.
+def answer_requests(
+    health: DataFrame,
+    requests: DataFrame,
+    terms: DataFrame,
+    span: Span,
+    now: datetime,
+    step_minutes: int = BUCKET_MINUTES,
+) -> DataFrame:
+    """One row per accepted request and group, over the buckets that start every ``step_minutes`` of ``span``.
 
     Dimensions that were not asked for are null. A request without any always gets its one row.
-    Each request is expanded to the hours it can touch and meets only those hours' buckets.
+    Each request is first expanded to the bucket starts that its time filters allow, so that it meets
+    its buckets in an equi-join. Use a step of 1 for a table whose runs had different grids.
     """
     accepted = _accepted(requests, terms)
-
-    def hour_of(utc: Column | str) -> Column:
-        return F.floor(seconds_between(utc_lit(span.start), utc) / HOUR)
-
-    last_hour = hour_of(utc_lit(span.end - timedelta(seconds=1)))
-    first_hour = F.least(F.greatest(F.lit(0), hour_of(utc_lit(now)) - F.col("last_hours")), last_hour)
-    hourly = accepted.withColumn("hour", F.explode(F.sequence(first_hour, last_hour)))
-    buckets = health.where(span.contains("bucket_start_utc")).withColumn("hour", hour_of("bucket_start_utc"))
-    selected = buckets.join(hourly, "hour").where(_passes_filters(now))
+    wanted = with_buckets(accepted, span, step_minutes).drop("bucket_end_utc").where(_passes_time_filters(now))
+    selected = health.join(wanted, "bucket_start_utc").where(
+        F.isnull("wanted_feed") | (F.col("feed_type") == F.col("wanted_feed"))
+    )
 
     # A row without a bucket adds nothing to any metric, but makes its request's group exist.
     ungrouped = accepted.where(F.size("dimensions") == 0)
     groups = [F.when(F.array_contains("dimensions", name), F.col(name)).alias(name) for name in DIMENSIONS]
+    tallied = tally(selected.unionByName(ungrouped, allowMissingColumns=True), "request_id", "metric", *groups)
     value = F.coalesce(*[F.when(F.col("metric") == name, metric().cast("double")) for name, metric in METRICS.items()])
-    return (
-        selected.unionByName(ungrouped, allowMissingColumns=True)
-        .groupBy("request_id", "metric", *groups)
-        .agg(value.alias("value"))
-    )
+    return tallied.groupBy("request_id", "metric", *DIMENSIONS).agg(value.alias("value"))
 
 
 def _look_up(requests: DataFrame, terms: DataFrame) -> DataFrame:
@@ -79,15 +79,10 @@ def _accepted(requests: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def _passes_filters(now: datetime) -> Column:
-    """A filter that is not set compares as null, and ``least`` skips nulls."""
-    return F.least(
-        F.lit(True),
-        F.col("feed_type") == F.col("wanted_feed"),
-        F.when(F.isnotnull("last_hours"), in_last_hours(F.col("last_hours"), now)),
-        on_calendar_day(F.col("calendar_day")),
-        F.when(
-            F.isnotnull("exclude_from") & F.isnotnull("exclude_to"),
-            ~in_daily_span(F.col("exclude_from"), F.col("exclude_to")),
-        ),
+def _passes_time_filters(now: datetime) -> Column:
+    hours, day, first, end = map(F.col, ("last_hours", "calendar_day", "exclude_from", "exclude_to"))
+    return (
+        (hours.isNull() | in_last_hours(hours, now))
+        & (day.isNull() | on_calendar_day(day))
+        & (first.isNull() | end.isNull() | ~in_daily_span(first, end))
     )

@@ -52,7 +52,7 @@ def files_to_health(deliveries: DataFrame, limits: DataFrame, warehouse: Warehou
 def _update_health(
     warehouse: Warehouse, source: StoredTable, entities_since: Callable[[int], DataFrame], limits: DataFrame
 ) -> None:
-    facts, health = warehouse.minute_facts, warehouse.sparse_health
+    facts, health = warehouse.live_facts, warehouse.live_health
 
     def merge_facts(since: int, marks: Marks) -> None:
         merge(facts, minute_facts(as_evidence(entities_since(since))), MINUTE_KEY, minute_facts, marks)

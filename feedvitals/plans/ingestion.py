@@ -22,11 +22,10 @@ class IngestReports(NamedTuple):
 
 def ingest(snapshots: DataFrame, archive: AuditArchive, schema: MessageSchema | None = None) -> None:
     """Append the audit records of the snapshots that the archive has not seen, and list them in its manifest."""
-    order = ["feed_type", "fetch_ts", "run_id"]
-    # One shuffle does three jobs: it brings copies together, spreads a large feed over many
-    # decoding tasks, and keeps each small feed in one task and therefore in few files.
-    new = unseen(archive.manifest, snapshots, SNAPSHOT_KEY).repartitionByRange(*order).dropDuplicates(order)
-    with persisted(decode_snapshots(new, schema)) as decoded:
+    new = unseen(archive.manifest, snapshots.dropDuplicates(SNAPSHOT_KEY), SNAPSHOT_KEY)
+    # Ranges spread a large feed over many decoding tasks, and keep a small one in one task and one file.
+    spread = new.repartitionByRange("feed_type", "fetch_ts", "run_id")
+    with persisted(decode_snapshots(spread, schema)) as decoded:
         archive.append(audit_lines(decoded), snapshot_manifest(decoded, archive.prefix))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedvitals.functions.clocks import utc_from_instant
-from feedvitals.functions.naming import AUDIT_SUFFIX, folder_label, key_date, key_feed
+from feedvitals.functions.naming import AUDIT_SUFFIX, key_date, key_feed
 from feedvitals.operators.canonical import CANONICAL_COLUMNS, RAW_COLUMNS, screen_lines
 from feedvitals.operators.deliveries import first_deliveries, split_lines
 from feedvitals.plans.upkeep import unseen
@@ -33,21 +33,21 @@ def raw_lines(warehouse: Warehouse, since: int = 0) -> DataFrame:
 
 
 def compact_files(deliveries: DataFrame, warehouse: Warehouse) -> None:
-    """Add the lines of files not yet compacted to an archive with few large files per day and feed.
+    """Add the lines of files not yet compacted to an archive of few large files per day and feed.
 
-    Whole files are rebalanced, so a large feed is split over tasks but no source file ever is.
+    Each day is cut into files by ranges of feed and file name. A large feed thus fills several files,
+    small feeds share one instead of each getting a tiny one, and no source file is ever split.
     """
     files = unseen(warehouse.compacted, first_deliveries(deliveries), ["filename"])
-    placed = files.withColumns({"feed": folder_label(key_feed("filename")), "day": key_date("filename")})
-    warehouse.compacted.append(split_lines(placed.hint("rebalance", "feed", "day")).select(*RAW_COLUMNS, "feed"))
+    order = [warehouse.compacted.day(), "feed_type", "filename"]
+    ranged = files.withColumn("feed_type", key_feed("filename")).repartitionByRange(*order)
+    warehouse.compacted.append(split_lines(ranged).select(*RAW_COLUMNS, "feed_type"))
 
 
 def compacted_lines(warehouse: Warehouse, feed: str | None = None, days: Collection[str] | None = None) -> DataFrame:
-    """Lines from the compacted archive. Only the folders of ``feed`` and ``days`` are read."""
+    """Lines from the compacted archive. Other ``days`` are not listed, and the row groups of other feeds not read."""
     lines = warehouse.compacted.read(days).where(F.isnotnull("raw"))
-    if feed is not None:
-        lines = lines.where((F.col("feed") == folder_label(F.lit(feed))) & (key_feed("filename") == feed))
-    return lines.select(*RAW_COLUMNS)
+    return lines if feed is None else lines.where(F.col("feed_type") == feed)
 
 
 def compaction_report(warehouse: Warehouse) -> DataFrame:
@@ -55,10 +55,10 @@ def compaction_report(warehouse: Warehouse) -> DataFrame:
     sources = (
         compacted_lines(warehouse)
         .withColumn("output_file", F.input_file_name())
-        .groupBy("filename", "output_file")
+        .groupBy("feed_type", "filename", "output_file")
         .agg(F.count("*").alias("lines"), F.sum(F.octet_length("raw")).alias("bytes"))
     )
-    return sources.groupBy(key_feed("filename").alias("feed_type"), key_date("filename").alias("dt")).agg(
+    return sources.groupBy("feed_type", key_date("filename").alias("dt")).agg(
         F.count("*").alias("source_files"),
         F.sum("lines").alias("line_count"),
         F.sum("bytes").alias("line_bytes"),

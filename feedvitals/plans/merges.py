@@ -28,9 +28,9 @@ def merge_minute_facts(records: DataFrame, warehouse: Warehouse, run: int, until
     def reduce(evidence: DataFrame) -> DataFrame:
         return minute_facts(evidence, F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run"))
 
-    new, marks = _newly_loaded(warehouse.minute_facts, records, until)
+    new, marks = _newly_loaded(warehouse.merged_facts, records, until)
     evidence = as_evidence(require_poll(new)).withColumns({"first_run": F.lit(run), "last_run": F.lit(run)})
-    merge(warehouse.minute_facts, reduce(evidence), MINUTE_KEY, reduce, marks)
+    merge(warehouse.merged_facts, reduce(evidence), MINUTE_KEY, reduce, marks)
 
 
 def merge_entity_state(records: DataFrame, warehouse: Warehouse, until: datetime | None = None) -> None:

@@ -7,7 +7,7 @@ that arrive late for an earlier minute are never counted; :mod:`feedvitals.plans
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedvitals.functions.clocks import EPOCH, utc_lit
 from feedvitals.functions.grading import ISSUES, MEASUREMENTS, STATUSES
 from feedvitals.operators.buckets import BUCKET_COLUMNS
-from feedvitals.operators.canonical import canonical_entities, loaded_before, staged_entities
+from feedvitals.operators.canonical import canonical_entities, loaded_before, require_fetch_time, staged_entities
 from feedvitals.operators.checks import RECENT, Accepted, Expectations, by_table, failure_counts
 from feedvitals.operators.facts import BUCKET_KEY, CLOCKS, MINUTE_KEY, as_evidence, minute_facts, stamp_model
 from feedvitals.operators.health import sparse_health
@@ -60,8 +60,9 @@ def update_minute_facts(staged: DataFrame, warehouse: Warehouse, run: ModelRun)
     if not table.exists():
         build_minute_facts(seen, warehouse, run)
     elif table.mark(_LAST_RUN) != run.id:
-        facts = minute_facts(as_evidence(seen)).where(F.col("minute_utc") > utc_lit(high_water_mark(table)))
-        upsert(table, stamp_model(facts, *run), MINUTE_KEY, {_LAST_RUN: run.id})
+        next_minute = high_water_mark(table) + timedelta(minutes=1)
+        newer = require_fetch_time(seen).where(F.col("fetch_ts_utc") >= utc_lit(next_minute))
+        upsert(table, stamp_model(minute_facts(as_evidence(newer)), *run), MINUTE_KEY, {_LAST_RUN: run.id})
 
 
 def update_sparse_health(limits: DataFrame, warehouse: Warehouse, run: ModelRun) -> None:

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedvitals.functions.clocks import MINUTE, floor_moment
 from feedvitals.functions.spans import LOOKBACK_HOURS, Span
-from feedvitals.operators.canonical import loaded_before
+from feedvitals.operators.canonical import loaded_before, require_fetch_time
 from feedvitals.operators.facts import as_evidence, minute_facts, stamp_task
 from feedvitals.operators.health import dense_health
 from feedvitals.plans.upkeep import replace_span
+from feedvitals.sources.stored_table import StoredTable
 from feedvitals.sources.warehouse import Warehouse
 
 
 def rebuild_minute_facts(entities: DataFrame, warehouse: Warehouse, run_time: datetime, hours: int = LOOKBACK_HOURS) -> None:
     """Replace the last ``hours`` of minute facts, using the rows loaded before ``run_time``."""
-    facts = minute_facts(as_evidence(loaded_before(entities, run_time)))
-    replace_span(warehouse.minute_facts, stamp_task(facts, run_time), Span.lookback(run_time, hours))
+    span = Span.lookback(run_time, hours)
+    facts = _minute_facts_in(loaded_before(entities, run_time), span)
+    replace_span(warehouse.rebuilt_facts, stamp_task(facts, run_time), span)
 
 
 def rebuild_dense_health(limits: DataFrame, warehouse: Warehouse, run_time: datetime, hours: int = LOOKBACK_HOURS) -> None:
@@ -27,7 +31,7 @@ def rebuild_dense_health(limits: DataFrame, warehouse: Warehouse, run_time: date
     The buckets are counted back from the run's minute, so they need not follow the five-minute clock.
     """
     span = Span.lookback(run_time, hours)
-    health = dense_health(warehouse.minute_facts.read(), limits, span)
+    health = dense_health(warehouse.rebuilt_facts.read(), limits, span)
     replace_span(warehouse.dense_health, stamp_task(health, run_time), span)
 
 
@@ -39,11 +43,19 @@ def run_daily_rebuild(
     rebuild_dense_health(limits, warehouse, run_time, hours)
 
 
-def backfill_minute_facts(entities: DataFrame, registry: DataFrame, warehouse: Warehouse, span: Span) -> None:
-    """Replace the minute facts in ``span`` by those of the registered feeds, flagged as ``backfilled``.
+def backfill_minute_facts(
+    entities: DataFrame, registry: DataFrame, table: StoredTable, span: Span, stamp: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Replace the minute facts in ``span`` by those of the registered feeds, in any table of them.
 
-    Rows of other feeds in the span are removed, and so are days that are left without a row.
+    ``stamp`` adds the table's own bookkeeping columns. Rows of other feeds in the span are removed,
+    and so are days that are left without a row.
     """
-    facts = minute_facts(as_evidence(entities))
-    registered = facts.join(registry, "feed_type", "left_semi").select(*facts.columns, F.lit(True).alias("backfilled"))
-    replace_span(warehouse.minute_facts, registered, span)
+    facts = _minute_facts_in(entities, span)
+    replace_span(table, stamp(facts.join(registry, "feed_type", "left_semi").select(facts.columns)), span)
+
+
+def _minute_facts_in(entities: DataFrame, span: Span) -> DataFrame:
+    if any(edge != floor_moment(edge, MINUTE) for edge in (span.start, span.end)):
+        raise ValueError(f"Minute facts can only be replaced for whole minutes, got {span.start} to {span.end}.")
+    return minute_facts(as_evidence(require_fetch_time(entities).where(span.contains("fetch_ts_utc"))))

@@ -67,13 +67,12 @@ def merge(
 
 
 def replace_span(table: StoredTable, rows: DataFrame, span: Span) -> None:
-    """Make the table's rows within ``span`` equal those of ``rows``, also where ``rows`` has none."""
-    inside = span.contains(table.day_column)
-    replacement = rows.where(inside)
+    """Replace all that the table holds in ``span`` by ``rows``, which must lie in it and may be none."""
+    days = span.days()
     if table.exists():
-        edge_days = {span.days()[0], span.days()[-1]}
-        replacement = table.read(edge_days).where(~inside).unionByName(replacement)
-    table.replace_days(replacement, span.days())
+        outside = table.read({days[0], days[-1]}).where(~span.contains(table.day_column))
+        rows = outside.unionByName(rows)
+    table.replace_days(rows, days)
 
 
 def _matching(stored: DataFrame, updates: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -100,7 +99,7 @@ def _rewrite(
 
     with persisted(updates):
         days = set(table.days_of(updates))
-        if table.day_column not in key:
+        if table.day_column not in (None, *key):
             # An update can move its row to another day, so the day that it leaves is touched too.
             days.update(table.days_of(_matching(table.read(), updates, key, "left_semi")))
         stored = table.read(days)

@@ -7,7 +7,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedvitals.functions.spans import Span
+from feedvitals.functions.clocks import MINUTE, floor_moment
+from feedvitals.functions.spans import BUCKET_MINUTES, Span
 from feedvitals.operators import buckets, facts, health
 from feedvitals.plans import models
 from feedvitals.queries.dataset import AS_OF, DAILY_REBUILDS, FULL_BUILD, Dataset, new_warehouse
@@ -48,7 +49,7 @@ def default_feeds_health(spark: SparkSession, data_dir: str, now: datetime = AS_
 
 def feed_bucket_grid(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Every five-minute bucket of 48 hours for every expected feed: the frame for gap-free charts."""
-    return buckets.feed_bucket_grid(Dataset(spark, data_dir).registry(), Span.lookback(now))
+    return buckets.with_buckets(Dataset(spark, data_dir).registry().select("feed_type"), Span.lookback(now))
 
 
 def asof_state(spark: SparkSession, data_dir: str, now: datetime = DAILY_REBUILDS[-1]) -> DataFrame:
@@ -76,7 +77,7 @@ def threshold_what_if(
 
 def sparse_dense_reconciliation(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Where sparse and dense health disagree, above all the outages that sparse health cannot see."""
-    data, span = Dataset(spark, data_dir), Span.lookback(now)
-    evidence = materialize(facts.minute_facts(data.evidence()))
+    data, span = Dataset(spark, data_dir), Span.lookback(floor_moment(now, BUCKET_MINUTES * MINUTE))
+    evidence = materialize(facts.bucket_state(data.evidence()))
     sparse = health.sparse_health(evidence, data.limits())
     return health.reconcile(sparse, health.dense_health(evidence, data.expected_limits(), span), span)

@@ -82,7 +82,7 @@ def snapshots_to_health(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
     archive = AuditArchive(spark, new_work_folder(spark))
     end_to_end.snapshots_to_health(data.table("feed_snapshots"), data.limits(), archive, warehouse)
-    return warehouse.sparse_health.read()
+    return warehouse.live_health.read()
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def stream_files_to_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry landed files through raw lines, canonical entities and minute facts to sparse health."""
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
     loads.start_files_to_health(data.stream("landing_files"), data.limits(), warehouse).awaitTermination()
-    return warehouse.sparse_health.read()
+    return warehouse.live_health.read()
 
 
 def stream_dedup_records(spark: SparkSession, data_dir: str, lateness: timedelta = DEFAULT_LATENESS) -> DataFrame:
@@ -47,14 +47,14 @@ def stream_minute_facts(spark: SparkSession, data_dir: str, lateness: timedelta
     """Keep the minute facts current from a stream of records; late records update their minute."""
     warehouse = new_warehouse(spark)
     windows.start_minute_facts(Dataset(spark, data_dir).record_stream(), warehouse, lateness).awaitTermination()
-    return warehouse.minute_facts.read()
+    return warehouse.live_facts.read()
 
 
 def stream_health(spark: SparkSession, data_dir: str, lateness: timedelta = DEFAULT_LATENESS) -> DataFrame:
     """Grade five-minute buckets from a stream of records, and regrade them when late records arrive."""
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
     windows.start_sparse_health(data.record_stream(), data.limits(), warehouse, lateness).awaitTermination()
-    return warehouse.sparse_health.read()
+    return warehouse.live_health.read()
 
 
 def stream_sliding_lag(spark: SparkSession, data_dir: str, lateness: timedelta = DEFAULT_LATENESS) -> DataFrame:
@@ -76,7 +76,7 @@ def stream_dense_health(spark: SparkSession, data_dir: str, now: datetime = AS_O
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
     since = Span.lookback(now).start
     monitors.start_dense_health(data.record_stream(), data.expected_limits(), warehouse, since, lambda: now).awaitTermination()
-    return warehouse.dense_health.read()
+    return warehouse.live_dense_health.read()
 
 
 def stream_stale_alerts(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

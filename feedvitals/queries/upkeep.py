@@ -19,31 +19,29 @@ from feedvitals.queries.dataset import (
     Dataset,
     new_warehouse,
 )
+from feedvitals.session import materialize
 
 
 def rebuild_minute_facts(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DAILY_REBUILDS) -> DataFrame:
     """The minute facts after daily runs that each recompute their last 48 hours."""
-    canonical, warehouse = Dataset(spark, data_dir).canonical(), new_warehouse(spark)
+    staged, warehouse = _staged_clocks(spark, data_dir), new_warehouse(spark)
     for run_time in run_times:
-        rebuild.rebuild_minute_facts(canonical, warehouse, run_time)
-    return warehouse.minute_facts.read()
+        rebuild.rebuild_minute_facts(staged, warehouse, run_time)
+    return warehouse.rebuilt_facts.read()
 
 
 def rebuild_health(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DAILY_REBUILDS) -> DataFrame:
     """Dense health after daily runs that each rebuild 48 hours of minute facts and then of health."""
-    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
-    canonical, limits = data.canonical(), data.expected_limits()
+    staged, warehouse = _staged_clocks(spark, data_dir), new_warehouse(spark)
+    limits = Dataset(spark, data_dir).expected_limits()
     for run_time in run_times:
-        rebuild.run_daily_rebuild(canonical, limits, warehouse, run_time)
+        rebuild.run_daily_rebuild(staged, limits, warehouse, run_time)
     return warehouse.dense_health.read()
 
 
 def incremental_minute_facts(spark: SparkSession, data_dir: str, runs: Sequence[ModelRun] = MODEL_RUNS) -> DataFrame:
     """The minute facts after runs that each add only the minutes past the newest stored one."""
-    staged, warehouse = staged_entities(Dataset(spark, data_dir).canonical()), new_warehouse(spark)
-    for run in runs:
-        models.update_minute_facts(staged, warehouse, run)
-    return warehouse.minute_facts.read()
+    return _incremental_facts(_staged_clocks(spark, data_dir), runs)
 
 
 def incremental_health(spark: SparkSession, data_dir: str, runs: Sequence[ModelRun] = MODEL_RUNS) -> DataFrame:
@@ -57,8 +55,9 @@ def incremental_health(spark: SparkSession, data_dir: str, runs: Sequence[ModelR
 
 def incremental_drift(spark: SparkSession, data_dir: str, runs: Sequence[ModelRun] = MODEL_RUNS) -> DataFrame:
     """The minute facts that the incremental runs lost or left outdated, against a full build."""
-    seen = loaded_before(Dataset(spark, data_dir).canonical(), runs[-1].time)
-    return fact_drift(incremental_minute_facts(spark, data_dir, runs), minute_facts(as_evidence(seen)))
+    staged = _staged_clocks(spark, data_dir)
+    full = minute_facts(as_evidence(loaded_before(staged, runs[-1].time)))
+    return fact_drift(_incremental_facts(staged, runs), full)
 
 
 def merge_late_minute_facts(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = FACT_MERGE_CUTS) -> DataFrame:
@@ -66,7 +65,7 @@ def merge_late_minute_facts(spark: SparkSession, data_dir: str, cuts: Sequence[d
     records, warehouse = Dataset(spark, data_dir).records(), new_warehouse(spark)
     for run, until in enumerate([*cuts, None], start=1):
         merges.merge_minute_facts(records, warehouse, run, until)
-    return warehouse.minute_facts.read()
+    return warehouse.merged_facts.read()
 
 
 def latest_entity_state(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = ENTITY_MERGE_CUTS) -> DataFrame:
@@ -75,3 +74,16 @@ def latest_entity_state(spark: SparkSession, data_dir: str, cuts: Sequence[datet
     for until in [*cuts, None]:
         merges.merge_entity_state(records, warehouse, until)
     return warehouse.entity_state.read()
+
+
+def _staged_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that minute facts need from the staged lines, parsed once for all runs: a row per loaded poll."""
+    staged = staged_entities(Dataset(spark, data_dir).canonical())
+    return materialize(staged.select("feed_type", "fetch_ts_utc", "source_header_ts_utc", "load_ts").distinct())
+
+
+def _incremental_facts(staged: DataFrame, runs: Sequence[ModelRun]) -> DataFrame:
+    warehouse = new_warehouse(staged.sparkSession)
+    for run in runs:
+        models.update_minute_facts(staged, warehouse, run)
+    return warehouse.minute_facts.read()

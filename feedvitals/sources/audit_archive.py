@@ -50,7 +50,7 @@ class AuditArchive:
     def records(self) -> DataFrame:
         """All audit records, with each payload as JSON text."""
         reader = self.spark.read.schema(_RECORD_SCHEMA).option("recursiveFileLookup", "true")
-        return reader.json([f"{self._root}/{batch}" for batch in self.batches()], encoding="UTF-8")
+        return reader.json([f"{self._root}/{batch}" for batch in self.batches()])
 
     def files(self, batches: list[str]) -> DataFrame:
         """The files of some batches, as deliveries for a loader."""

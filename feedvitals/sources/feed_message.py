@@ -5,6 +5,7 @@ The wire format is left to the ``protobuf`` package, which only the ingestion jo
 
 from __future__ import annotations
 
+import base64
 import functools
 import json
 import math
@@ -15,6 +16,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Executors get this module with the task, so they need no copy of the library.
@@ -70,6 +72,7 @@ ENUMS = {
 DECODED_COLUMNS = (
     "header_ts bigint, entity_count bigint, entities array<struct<id: string, payload: string>>, decode_error string"
 )
+_SLICE_BYTES = 4 << 20
 _DECODED_TYPE = pa.struct(
     {
         "header_ts": pa.int64(),
@@ -142,7 +145,7 @@ def decode_batches(
         header_ts = feed.header.timestamp
         return header_ts if header_ts < 2**63 else None, len(feed.entity), entities, None
 
-    for batch in batches:
+    for batch in _in_slices(batches):
         contents = batch["content"].to_pylist()
         decoded = [decode(content) for content in contents]
         undecoded = [content if row[-1] else None for content, row in zip(contents, decoded)]
@@ -151,11 +154,26 @@ def decode_batches(
         yield pa.record_batch(columns)
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches down by content size, because decoding multiplies the memory that they take."""
+    for batch in batches:
+        first = size = 0
+        for row, length in enumerate(pc.binary_length(batch["content"]).to_pylist(), start=1):
+            size += length or 0
+            if size >= _SLICE_BYTES or row == batch.num_rows:
+                yield batch.slice(first, row - first)
+                first, size = row, 0
+
+
 def _text(value: str | bytes) -> str:
     """proto2 lets a string field hold bytes that are not UTF-8."""
     return value if isinstance(value, str) else value.decode(errors="replace")
 
 
+def _base64(value: bytes) -> str:
+    return base64.b64encode(value).decode()
+
+
 def _json_writer() -> Callable[[Any], str]:
     """Write messages in protobuf's JSON mapping, with declared field names.
 
@@ -172,7 +190,7 @@ def _json_writer() -> Callable[[Any], str]:
     def converter(field: Any) -> Callable[[Any], Any]:
         convert = {
             field.CPPTYPE_MESSAGE: as_dict,
-            field.CPPTYPE_STRING: _text,
+            field.CPPTYPE_STRING: _text if field.type == field.TYPE_STRING else _base64,
             field.CPPTYPE_INT64: str,
             field.CPPTYPE_UINT64: str,
             field.CPPTYPE_BOOL: bool,

@@ -49,6 +49,7 @@ class StoredTable:
     """A table at ``path``, whose days come from applying ``day_of`` to ``day_column``.
 
     ``subfolders`` names text columns that split each day further, so that filters on them prune.
+    ``sort_by`` orders the rows of each file, so that filters on those columns skip row groups.
     """
 
     def __init__(
@@ -58,12 +59,14 @@ class StoredTable:
         day_column: str | None = None,
         day_of: Callable[[str], Column] = date_of,
         subfolders: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
         self.day_column = day_column
         self._day_of = day_of
         self._subfolders = tuple(subfolders)
+        self._sort_by = tuple(sort_by)
 
     def version(self) -> int:
         """The number of writes published so far."""
@@ -82,9 +85,15 @@ class StoredTable:
         stored = self._current().writes_by_day
         return sorted(day for day, writes in stored.items() if day >= first and _version_of(writes[-1]) > since)
 
+    def day(self) -> Column:
+        """The day under which a row is stored, as text."""
+        if self.day_column is None:
+            return F.lit(UNDATED)
+        return F.coalesce(self._day_of(self.day_column).try_cast("date").cast("string"), F.lit(UNDATED))
+
     def days_of(self, rows: DataFrame) -> list[str]:
         """The days that ``rows`` would be stored under, in order."""
-        return sorted(day for (day,) in rows.select(self._day()).distinct().collect())
+        return sorted(day for (day,) in rows.select(self.day()).distinct().collect())
 
     def read(self, days: Collection[str] | None = None, since: int = 0) -> DataFrame:
         """The stored rows: all, or only those on ``days`` or written after version ``since``."""
@@ -105,12 +114,14 @@ class StoredTable:
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows. They are written as they are partitioned, without another shuffle."""
-        self._write(rows, (), marks)
+        self._write(rows, (), marks, rebalance=False)
 
     def replace_days(self, rows: DataFrame, days: Collection[str], marks: Marks | None = None) -> None:
-        """Drop everything on ``days`` and add ``rows``, which may have been read from this table."""
-        by_folder = ("dt", *self._subfolders) if self.day_column else self._subfolders
-        self._write(rows, days, marks, lambda dated: dated.hint("rebalance", *by_folder))
+        """Drop everything on ``days`` and add ``rows``, which may have been read from this table.
+
+        The rows are rebalanced, which gives a small day one file and splits a large one evenly.
+        """
+        self._write(rows, days, marks, rebalance=True)
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Replace the whole table, schema included."""
@@ -129,11 +140,6 @@ class StoredTable:
             superseded += [name] if unused == days else [f"{name}/dt={day}" for day in unused]
         return [f"{self.path}/{name}" for name in superseded]
 
-    def _day(self) -> Column:
-        if self.day_column is None:
-            return F.lit(UNDATED)
-        return F.coalesce(self._day_of(self.day_column).try_cast("date").cast("string"), F.lit(UNDATED))
-
     def _days_written(self, write: str) -> list[str]:
         return [name.removeprefix("dt=") for name in Folder(self.spark, f"{self.path}/write={write}").names("dt=*")]
 
@@ -145,13 +151,7 @@ class StoredTable:
         name = versions.last_name("[0-9]*.json")
         return _Version(**json.loads(versions.read_text(name))) if name else _Version()
 
-    def _write(
-        self,
-        rows: DataFrame,
-        dropped_days: Collection[str],
-        marks: Marks | None,
-        arrange: Callable[[DataFrame], DataFrame] = lambda dated: dated,
-    ) -> None:
+    def _write(self, rows: DataFrame, dropped_days: Collection[str], marks: Marks | None, rebalance: bool) -> None:
         current = self._current()
         kept = {day: writes for day, writes in current.writes_by_day.items() if day not in dropped_days}
         if kept and column_types(rows.schema) != column_types(StructType.fromJson(current.schema)):
@@ -159,8 +159,12 @@ class StoredTable:
 
         number = current.number + 1
         write = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        dated = arrange(rows.withColumn("dt", self._day()))
-        dated.write.partitionBy("dt", *self._subfolders).parquet(f"{self.path}/write={write}")
+        folders = ("dt", *self._subfolders)
+        dated = rows.withColumn("dt", self.day())
+        if rebalance:
+            dated = dated.hint("rebalance", *(folders if self.day_column else self._subfolders))
+        ordered = dated.sortWithinPartitions(*folders, *self._sort_by)
+        ordered.write.partitionBy(*folders).parquet(f"{self.path}/write={write}")
 
         for day in self._days_written(write):
             kept.setdefault(day, []).append(write)

@@ -9,11 +9,7 @@ from feedvitals.sources.stored_table import StoredTable
 
 
 class Warehouse:
-    """The stored tables of one job chain. A table comes into being with its first write.
-
-    Chains that keep the same table in different ways, such as the daily rebuild and the
-    incremental models, each need a folder of their own.
-    """
+    """The stored tables of all jobs. A table comes into being with its first write."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         def table(name: str, *args, **kwargs) -> StoredTable:
@@ -24,25 +20,39 @@ class Warehouse:
 
         # The day in a file's key never changes, so one day answers whether the file was loaded.
         self.raw = table("raw", "filename", key_date)
-        self.compacted = table("compacted", "filename", key_date, subfolders=["feed"])
+        self.compacted = table("compacted", "filename", key_date, sort_by=["feed_type", "filename", "file_row_number"])
         self.screened = table("screened", "load_ts_utc", subfolders=["verdict"])
-        self.entity_state = table("entity_state", "fetch_ts_utc")
 
+        # Kept by the daily rebuild.
+        self.rebuilt_facts = table("rebuilt_facts", "minute_utc")
+        self.dense_health = table("dense_health", "bucket_start_utc")
+
+        # Kept by the model build, in full or incrementally.
         self.limits = table("limits")
         self.minute_facts = table("minute_facts", "minute_utc")
-        self.bucket_state = table("bucket_state", "bucket_start_utc")
         self.sparse_health = table("sparse_health", "bucket_start_utc")
-        self.dense_health = table("dense_health", "bucket_start_utc")
         self.check_report = table("check_report")
 
-        self.status_board = table("status_board")
+        # Kept by merging load by load.
+        self.merged_facts = table("merged_facts", "minute_utc")
+        self.entity_state = table("entity_state", "fetch_ts_utc")
+
+        # Kept by one of the end-to-end flows or by the window streams, whichever suits the input.
+        self.live_facts = table("live_facts", "minute_utc")
+        self.live_health = table("live_health", "bucket_start_utc")
+
+        # Kept by the other streams.
         self.sliding_lag = table("sliding_lag", "window_start_utc")
+        self.feed_clocks = table("feed_clocks")
+        self.status_board = table("status_board")
+        self.bucket_state = table("bucket_state", "bucket_start_utc")
+        self.live_dense_health = table("live_dense_health", "bucket_start_utc")
         self.silences = table("silences", "next_fetch_ts_utc")
         self.alerts = table("alerts", "closed_at_utc")
 
     def tables(self) -> dict[str, StoredTable]:
-        """Every table by name, whether or not it has been written."""
-        return {name: table for name, table in vars(self).items() if isinstance(table, StoredTable)}
+        """The tables that have been written, by name."""
+        return {name: table for name, table in vars(self).items() if isinstance(table, StoredTable) and table.exists()}
 
     def checkpoint(self, job: str) -> str:
         """Where a streaming job keeps its offsets and state."""

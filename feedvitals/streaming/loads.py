@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedvitals.functions.clocks import date_of
+from feedvitals.operators.polls import POLL_KEY
 from feedvitals.plans.end_to_end import files_to_health
 from feedvitals.plans.ingestion import ingest
 from feedvitals.plans.loading import load_files
 from feedvitals.sources.audit_archive import AuditArchive
 from feedvitals.sources.warehouse import Warehouse
-from feedvitals.streaming.runner import DEFAULT_LATENESS, admit, start, writer
+from feedvitals.streaming.runner import DEFAULT_LATENESS, admit, start, with_expiry, writer
 
 _DISTINCT_RECORDS = "distinct_records"
 _RECORD_COLUMNS = {
@@ -51,8 +52,9 @@ def start_dedup(
     records: DataFrame, warehouse: Warehouse, lateness: timedelta = DEFAULT_LATENESS, every: timedelta | None = None
 ) -> StreamingQuery:
     """Append the first sighting of each record. The state holds a digest in place of each payload."""
-    digested = admit(records, lateness).withColumn("digest", F.unhex(F.sha2("payload", 256)))
-    firsts = digested.dropDuplicates(["feed_type", "event_time", "source_header_ts_utc", "entity_id", "digest"])
+    admitted = with_expiry(admit(records, lateness), "event_time")
+    digested = admitted.withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    firsts = digested.dropDuplicates([*POLL_KEY, "source_header_ts_utc", "entity_id", "digest", "expiry"])
     dated = firsts.select(*_RECORD_COLUMNS, date_of("fetch_ts_utc").alias("dt"))
     sink = writer(dated, warehouse.checkpoint(_DISTINCT_RECORDS), every).format("parquet").partitionBy("dt")
     return sink.start(f"{warehouse.folder}/{_DISTINCT_RECORDS}")

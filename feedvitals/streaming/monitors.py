@@ -1,7 +1,8 @@
 """Streams that notice silence: the status board, dense health and stale-feed alerts.
 
 They judge the feeds at the time that ``clock`` gives, at every trigger and even if no record came.
-They have no watermark: every record counts, however late and in whatever order it arrives.
+Every record counts, however late and in whatever order it arrives. No watermark could ever expire
+such state, so it lives in stored tables, of which a batch reads only the days that it affects.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from feedvitals.functions.clocks import MINUTE, as_utc, floor_moment, utc_lit, u
 from feedvitals.functions.spans import BUCKET_MINUTES, Span
 from feedvitals.operators.canonical import require_poll
 from feedvitals.operators.facts import BUCKET_KEY, as_evidence, bucket_state
-from feedvitals.operators.freshness import current_health, feed_clocks
+from feedvitals.operators.freshness import combine_clocks, current_health, feed_clocks
 from feedvitals.operators.health import dense_health
 from feedvitals.operators.polls import POLL_KEY
 from feedvitals.operators.silences import split_silences, stale_alerts
@@ -29,19 +30,20 @@ from feedvitals.streaming.runner import start, with_heartbeat
 
 Clock = Callable[[], datetime]
 
-_JUDGED_AT = "judged_at"
+_FIRST_BUCKET, _JUDGED_AT = "first_bucket", "judged_at"
 _BUCKET = timedelta(minutes=BUCKET_MINUTES)
 
 
 def start_status_board(
     records: DataFrame, limits: DataFrame, warehouse: Warehouse, clock: Clock = utc_now, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep one graded row per feed. The state is three clocks per feed, and every batch regrades all feeds."""
+    """Keep one graded row per feed. Each batch raises the stored clocks and then regrades all feeds."""
 
-    def store(clocks: DataFrame) -> None:
-        warehouse.status_board.overwrite(current_health(clocks, limits, clock()))
+    def apply(batch: DataFrame) -> None:
+        merge(warehouse.feed_clocks, feed_clocks(batch), ["feed_type"], combine_clocks)
+        warehouse.status_board.overwrite(current_health(warehouse.feed_clocks.read(), limits, clock()))
 
-    return start(feed_clocks(with_heartbeat(records)), warehouse.checkpoint("status_board"), store, every, "complete")
+    return start(with_heartbeat(records), warehouse.checkpoint("status_board"), apply, every)
 
 
 def start_dense_health(
@@ -52,7 +54,10 @@ def start_dense_health(
     clock: Clock = utc_now,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Keep dense health for the feeds in ``limits``, from ``since`` up to the last finished bucket."""
+    """Keep dense health for the feeds in ``limits``, up to the last finished bucket.
+
+    A new table begins at ``since``; an existing one keeps the beginning that it has.
+    """
 
     def apply(batch: DataFrame) -> None:
         advance_dense_health(batch, limits, warehouse, since, clock())
@@ -77,11 +82,11 @@ def advance_dense_health(records: DataFrame, limits: DataFrame, warehouse: Wareh
     Days are regraded from the earliest one that gained evidence or buckets. The last stored bucket
     before that day sums up all older history, which is therefore never read again.
     """
-    states, dense = warehouse.bucket_state, warehouse.dense_health
+    states, dense = warehouse.bucket_state, warehouse.live_dense_health
     changed_days = merge(states, bucket_state(as_evidence(require_poll(records))), BUCKET_KEY, bucket_state)
 
-    first = floor_moment(since, BUCKET_MINUTES * MINUTE)
-    graded_until = _judged_at(dense) or first
+    first = _time_mark(dense, _FIRST_BUCKET) or floor_moment(since, BUCKET_MINUTES * MINUTE)
+    graded_until = _time_mark(dense, _JUDGED_AT) or first
     end = max(graded_until, floor_moment(now, BUCKET_MINUTES * MINUTE))
     first_day = min([graded_until.date().isoformat(), *changed_days])
     begin = max(first, datetime.fromisoformat(first_day))
@@ -93,7 +98,8 @@ def advance_dense_health(records: DataFrame, limits: DataFrame, warehouse: Wareh
         before = dense.read([(begin - _BUCKET).date().isoformat()]).where(F.col("bucket_end_utc") == utc_lit(begin))
         evidence = evidence.unionByName(before.select(evidence.columns))
     span = Span(begin, end)
-    dense.replace_days(dense_health(evidence, limits, span), span.days(), {_JUDGED_AT: end.isoformat()})
+    marks = {_FIRST_BUCKET: first.isoformat(), _JUDGED_AT: end.isoformat()}
+    dense.replace_days(dense_health(evidence, limits, span), span.days(), marks)
 
 
 def advance_alerts(records: DataFrame, limits: DataFrame, warehouse: Warehouse, now: datetime) -> None:
@@ -108,13 +114,13 @@ def advance_alerts(records: DataFrame, limits: DataFrame, warehouse: Warehouse,
             reachable = silences.days(poll_days[0])
             silences.replace_days(split_silences(silences.read(reachable), polls), reachable)
 
-    judged_at = _judged_at(alerts)
+    judged_at = _time_mark(alerts, _JUDGED_AT)
     first_day = min([judged_at.date().isoformat(), *poll_days]) if judged_at else ""
     now = max(as_utc(now), judged_at or datetime.min)
     current = stale_alerts(silences.read(silences.days(first_day)), now)
     alerts.replace_days(current, alerts.days(first_day), {_JUDGED_AT: now.isoformat()})
 
 
-def _judged_at(table: StoredTable) -> datetime | None:
-    mark = table.mark(_JUDGED_AT)
+def _time_mark(table: StoredTable, name: str) -> datetime | None:
+    mark = table.mark(name)
     return datetime.fromisoformat(mark) if mark else None

@@ -32,21 +32,28 @@ def start(
 
 
 def admit(records: DataFrame, lateness: timedelta) -> DataFrame:
-    """Keep the polled records loaded within ``lateness`` of their fetch, and add a watermarked ``event_time``.
+    """Keep the polled records loaded within ``lateness`` of their fetch, which is added as ``event_time``.
 
     Lateness is judged record by record, so batch sizes and restarts cannot change a result; the
-    watermark only lets state expire. It advances with load time but applies to fetch time. Were it
-    to follow fetch time, one record stamped far in the future would make all others late.
+    watermark only lets state expire. It follows load time. Were it to follow fetch time, one record
+    stamped far in the future would make all others late.
     """
-    fetched = instant_from_utc("fetch_ts_utc")
-    in_time = F.unix_micros("load_ts") - F.unix_micros(fetched) <= lateness // timedelta(microseconds=1)
-    delay = f"{(lateness + LOAD_DISORDER).total_seconds()} seconds"
-    loads = require_poll(records).where(in_time).withWatermark("load_ts", delay)
-    event_time = fetched.alias("event_time", metadata=loads.schema["load_ts"].metadata)
-    return loads.select(*[name for name in loads.columns if name != "load_ts"], event_time)
+    timed = require_poll(records).withColumn("event_time", instant_from_utc("fetch_ts_utc"))
+    in_time = F.unix_micros("load_ts") - F.unix_micros("event_time") <= lateness // timedelta(microseconds=1)
+    return timed.where(in_time).withWatermark("load_ts", f"{(lateness + LOAD_DISORDER).total_seconds()} seconds")
+
+
+def with_expiry(admitted: DataFrame, instant: str) -> DataFrame:
+    """Move the watermark to a new column ``expiry``: state keyed by it goes once the watermark passes ``instant``."""
+    # A watermark starts at the epoch, and would drop on sight whatever expires earlier.
+    expiry = F.greatest(instant, F.timestamp_seconds(F.lit(1)))
+    return admitted.select("*", expiry.alias("expiry", metadata=admitted.schema["load_ts"].metadata)).drop("load_ts")
 
 
 def with_heartbeat(records: DataFrame) -> DataFrame:
-    """Add a row without a feed to every trigger, so that batches keep coming when all feeds are silent."""
+    """Add a row without a feed to every trigger, so that batches keep coming when all feeds are silent.
+
+    Do not put a stateful operator after this: in a batch of heartbeats alone, Spark folds its keys away.
+    """
     beats = records.sparkSession.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
     return records.unionByName(beats.select(), allowMissingColumns=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ from feedvitals.operators.health import grade_buckets
 from feedvitals.operators.profiles import record_lag
 from feedvitals.plans.upkeep import upsert
 from feedvitals.sources.warehouse import Warehouse
-from feedvitals.streaming.runner import DEFAULT_LATENESS, admit, start
+from feedvitals.streaming.runner import DEFAULT_LATENESS, admit, start, with_expiry
 
 SLIDING_WINDOW_MINUTES = 15
 
@@ -29,7 +29,7 @@ def start_minute_facts(
     facts = with_lag(_tumbling_clocks(records, 1, lateness).select(*_bounds("minute_utc"), "feed_type", *CLOCKS))
 
     def store(changed: DataFrame) -> None:
-        upsert(warehouse.minute_facts, changed, MINUTE_KEY)
+        upsert(warehouse.live_facts, changed, MINUTE_KEY)
 
     return start(facts, warehouse.checkpoint("minute_facts"), store, every, "update")
 
@@ -46,7 +46,7 @@ def start_sparse_health(
     states = clocks.select(*_bounds(*BUCKET_COLUMNS), "feed_type", *CLOCKS)
 
     def store(changed: DataFrame) -> None:
-        upsert(warehouse.sparse_health, grade_buckets(changed, limits), BUCKET_KEY)
+        upsert(warehouse.live_health, grade_buckets(changed, limits), BUCKET_KEY)
 
     return start(states, warehouse.checkpoint("sparse_health"), store, every, "update")
 
@@ -55,12 +55,10 @@ def start_sliding_lag(
     records: DataFrame, warehouse: Warehouse, lateness: timedelta = DEFAULT_LATENESS, every: timedelta | None = None
 ) -> StreamingQuery:
     """Follow each feed's record count and per-record lag over a window that slides bucket by bucket."""
-    window = F.window("event_time", f"{SLIDING_WINDOW_MINUTES} minutes", f"{BUCKET_MINUTES} minutes")
+    lags = admit(require_header(records), lateness).withColumn("lag_s", record_lag())
     measures = {"record_count": F.count("*"), "avg_lag_s": F.avg("lag_s"), "max_lag_s": F.max("lag_s")}
     windows = (
-        admit(require_header(records), lateness)
-        .withColumn("lag_s", record_lag())
-        .groupBy(window, "feed_type")
+        _by_window_and_feed(lags, SLIDING_WINDOW_MINUTES, BUCKET_MINUTES)
         .agg(*[measure.alias(name) for name, measure in measures.items()])
         .select(*_bounds("window_start_utc", "window_end_utc"), "feed_type", *measures)
     )
@@ -72,8 +70,12 @@ def start_sliding_lag(
 
 
 def _tumbling_clocks(records: DataFrame, minutes: int, lateness: timedelta) -> DataFrame:
-    evidence = as_evidence(admit(records, lateness))
-    return evidence.groupBy(F.window("event_time", f"{minutes} minutes"), "feed_type").agg(*latest_clocks())
+    return _by_window_and_feed(as_evidence(admit(records, lateness)), minutes, minutes).agg(*latest_clocks())
+
+
+def _by_window_and_feed(admitted: DataFrame, minutes: int, slide_minutes: int) -> GroupedData:
+    windowed = admitted.withColumn("window", F.window("event_time", f"{minutes} minutes", f"{slide_minutes} minutes"))
+    return with_expiry(windowed, "window.end").groupBy("window", "expiry", "feed_type")
 
 
 def _bounds(*names: str) -> list[Column]:
