@@ -43,8 +43,7 @@ class Commands:
         """Decode new snapshots into JSONL audit records, and report on each collector run."""
         target = AuditArchive(self._spark, archive, self._shared.prefix)
         schema = MessageSchema(descriptor_set.read_bytes(), message) if descriptor_set else None
-        ingestion.ingest(self._data().table("feed_snapshots"), target, schema)
-        self._emit(ingestion.ingest_reports(target).run_status)
+        self._emit(ingestion.ingest(self._data().table("feed_snapshots"), target, schema).run_status)
 
     def ingest_to_health(self, archive: str) -> None:
         """Carry new snapshots through audit files and raw lines to sparse health, and list the failed ones."""
@@ -201,6 +200,8 @@ class Commands:
         return self._data().table("raw_entities") if self._shared.data else loading.raw_lines(self._warehouse())
 
     def _canonical(self) -> DataFrame:
+        if self._shared.screened:
+            return loading.clean_entities(self._warehouse())
         return canonical_entities(self._raw(), self._shared.strict)
 
     def _limits(self) -> DataFrame:
@@ -232,6 +233,7 @@ SHARED_OPTIONS = {
     "--feeds": {"nargs": "+", "help": "the expected feeds; by default the registry, or else all with limits"},
     "--now": {"type": datetime.fromisoformat, "help": "the run time; by default the wall clock"},
     "--strict": {"action": "store_true", "help": "make status, rebuild and backfill fail on an unreadable clock"},
+    "--screened": {"action": "store_true", "help": "make them read the typed table that screen keeps"},
     "--out": {"help": "write the whole result as Parquet to this new folder instead of showing it"},
     "--show": {"type": int, "default": 50, "help": "how many rows to show"},
 }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 DEFAULT_PREFIX = "jsonl"
 AUDIT_SUFFIX = ".jsonl"
 
-_LONGEST_FOLDER_LABEL = 100
+_SAFE_FOLDER_NAME = r"\A[A-Za-z0-9][\w.-]{0,99}\z"
 
 
 def stamp_date(stamp: Column | str) -> Column:
@@ -32,10 +32,14 @@ def key_date(key: Column | str) -> Column:
     return F.regexp_replace(F.get(F.split(key, "/"), 2), r"\Adt=", "")
 
 
-def folder_label(name: Column | str) -> Column:
+def path_date(path: Column | str) -> Column:
+    """The date of the ``dt=`` folder at any depth of a path, as text; empty if there is none."""
+    return F.regexp_extract(path, "/dt=([^/]*)/", 1)
+
+
+def folder_label(name: Column) -> Column:
     """A folder name for a value that came from the data: the value if it is safe, else its hash."""
-    safe = F.regexp_like(name, F.lit(rf"\A[A-Za-z0-9][\w.-]{{0,{_LONGEST_FOLDER_LABEL}}}\z"))
-    return F.when(safe, F.concat(name)).otherwise(F.hex(F.xxhash64(name)))
+    return F.when(name.rlike(_SAFE_FOLDER_NAME), name).otherwise(F.hex(F.xxhash64(name)))
 
 
 def loose_name(name: Column | str) -> Column:

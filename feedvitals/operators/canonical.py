@@ -83,14 +83,10 @@ def normalize_clocks(records: DataFrame) -> DataFrame:
     )
 
 
-def require_fetch_time(entities: DataFrame) -> DataFrame:
-    """Keep the rows with a fetch time. Later filters on it do not cause its text to be parsed again."""
-    return with_column_once(entities, "fetch_ts_utc", F.col("fetch_ts_utc")).where(F.isnotnull("fetch_ts_utc"))
-
-
 def require_poll(entities: DataFrame) -> DataFrame:
-    """Keep the rows that belong to a poll: those with a feed and a fetch time."""
-    return require_fetch_time(entities.where(F.isnotnull("feed_type")))
+    """Keep the rows that belong to a poll: those with a feed and a fetch time, which is parsed only once."""
+    named = entities.where(F.isnotnull("feed_type"))
+    return with_column_once(named, "fetch_ts_utc", F.col("fetch_ts_utc")).where(F.isnotnull("fetch_ts_utc"))
 
 
 def require_header(entities: DataFrame) -> DataFrame:
@@ -103,20 +99,21 @@ def loaded_before(rows: DataFrame, moment: datetime) -> DataFrame:
     return rows.where(F.col("load_ts") < instant_lit(moment))
 
 
+def loaded_since(rows: DataFrame, moment: datetime | None) -> DataFrame:
+    """The rows loaded at or after ``moment``; all of them without one."""
+    return rows if moment is None else rows.where(F.col("load_ts") >= instant_lit(moment))
+
+
 def _parse_lines(raw: DataFrame) -> DataFrame:
-    parsed = with_json_object(raw, "envelope", "raw", _ENVELOPE).withColumns(
+    enveloped = with_json_object(raw, "envelope", "raw", _ENVELOPE)
+    clocked = with_column_once(enveloped, "fetch_ts_utc", read_iso_time(F.col("envelope.fetch_ts")))
+    return clocked.withColumn("source_header_ts_utc", read_epoch_text(F.col("envelope.source_header_ts"))).withColumns(
         {
             "feed_type": _identifier("feed_type"),
             "entity_id": _identifier("entity_id"),
-            "fetch_ts_utc": read_iso_time(F.col("envelope.fetch_ts")),
-            "source_header_ts_utc": read_epoch_text(F.col("envelope.source_header_ts")),
-            "load_ts_utc": utc_from_instant("load_ts"),
-        }
-    )
-    return parsed.withColumns(
-        {
             "fetch_ts_tz": instant_from_utc("fetch_ts_utc"),
             "source_header_ts_tz": instant_from_utc("source_header_ts_utc"),
+            "load_ts_utc": utc_from_instant("load_ts"),
         }
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
@@ -27,21 +28,16 @@ def null_violations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def unaccepted_values(rows: DataFrame, accepted: Mapping[str, Accepted]) -> DataFrame:
     """The values outside each column's list: ``column_name``, ``value`` and row count ``n``. Nulls pass."""
     profile = _flag_unaccepted(rows.groupBy(*accepted).agg(F.count("*").alias("n")), accepted)
-    offenders = F.create_map(
-        *[
-            part
-            for column in accepted
-            for part in (F.lit(column), F.when(F.col(_unaccepted(column)), F.col(column).cast("string")))
-        ]
-    )
-    values = profile.select(F.explode(offenders).alias("column_name", "value"), "n").where(F.isnotnull("value"))
-    return values.groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+    offenders = [F.when(F.col(_unaccepted(column)), F.col(column).cast("string")).alias(column) for column in accepted]
+    values = profile.select("n", *offenders).unpivot("n", list(accepted), "column_name", "value")
+    return values.where(F.isnotnull("value")).groupBy("column_name", "value").agg(F.sum("n").alias("n"))
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys held by more than one row, with their count ``n``. Keys with a null are not judged."""
-    counts = rows.groupBy(*key).agg(F.count_if(F.least(F.lit(True), *map(F.isnotnull, key))).alias("n"))
-    return counts.where(F.col("n") > 1)
+    # Counting complete keys, instead of filtering on them first, computes each key column only once.
+    complete = reduce(operator.and_, map(F.isnotnull, key))
+    return rows.groupBy(*key).agg(F.count_if(complete).alias("n")).where(F.col("n") > 1)
 
 
 def recency(health: DataFrame, registry: DataFrame, now: datetime, within: timedelta = RECENT) -> DataFrame:
@@ -58,8 +54,8 @@ def recency(health: DataFrame, registry: DataFrame, now: datetime, within: timed
             F.max("bucket_end_utc").alias("newest_bucket_end_utc"),
         )
     )
-    passed = F.coalesce(F.col("newest_bucket_end_utc") >= utc_lit(now - within), F.lit(False))
-    return newest.where(F.isnotnull("scope")).select("scope", "feed_type", "newest_bucket_end_utc", passed.alias("passed"))
+    passed = F.coalesce(F.col("newest_bucket_end_utc") >= utc_lit(now - within), F.lit(False)).alias("passed")
+    return newest.where(F.isnotnull("scope")).select("scope", "feed_type", "newest_bucket_end_utc", passed)
 
 
 @dataclass(frozen=True)

@@ -50,7 +50,8 @@ def bucket_state(evidence: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFram
     """One row per clock-aligned bucket and feed, from that bucket's evidence alone."""
     start = floor_to("latest_fetch_ts_utc", minutes * MINUTE).alias("bucket_start_utc")
     end = plus_seconds("bucket_start_utc", minutes * MINUTE).alias("bucket_end_utc")
-    return evidence.groupBy(start, "feed_type").agg(*latest_clocks()).select("bucket_start_utc", end, "feed_type", *CLOCKS)
+    buckets = evidence.groupBy(start, "feed_type").agg(*latest_clocks())
+    return buckets.select("bucket_start_utc", end, "feed_type", *CLOCKS)
 
 
 def asof_state(evidence: DataFrame, span: Span, minutes: int = BUCKET_MINUTES) -> DataFrame:

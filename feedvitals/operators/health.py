@@ -73,8 +73,8 @@ def sparse_health(evidence: DataFrame, limits: DataFrame, minutes: int = BUCKET_
 def dense_health(evidence: DataFrame, limits: DataFrame, span: Span, minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Grade each feed named exactly in ``limits`` at every bucket end of ``span``, from its first fact on."""
     measured = bucket_metrics(asof_state(evidence, span, minutes).drop("carried"))
-    graded = measured.join(limits.select("feed_type", *LIMITS), "feed_type")
-    return graded.select(*measured.columns, health_status().alias("health_status"), primary_issue().alias("primary_issue"))
+    grades = [health_status().alias("health_status"), primary_issue().alias("primary_issue")]
+    return measured.join(limits.select("feed_type", *LIMITS), "feed_type").select(*measured.columns, *grades)
 
 
 def regrade(health: DataFrame, limits: DataFrame, limit_percents: Sequence[int]) -> DataFrame:

@@ -62,15 +62,20 @@ def with_components(rows: DataFrame, edges: DataFrame) -> DataFrame:
         edges = materialize(edges.where(F.col("node") != F.col("other")).distinct())
         if edges.isEmpty():
             break
-        lowest = F.least(*[F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("label")) for end in edges.columns])
-        ends = edges.select(F.explode(F.array("node", "other")).alias("old"), lowest.alias("lowest"))
-        renaming = materialize(ends.groupBy("old").agg(F.min("lowest")["label"].alias("new")))
+        renaming = materialize(_lowest_neighbours(edges, seed=step))
         # Later passes only rename labels, and every node with an edge has had one since the first.
         labels = renaming if labels is None else materialize(_rename(labels, "new", renaming))
         edges = _rename(_rename(edges, "node", renaming), "other", renaming)
     return rows if labels is None else _rename(rows, "node", labels)
 
 
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node (``old``), the one with the lowest seeded hash among itself and its neighbours (``new``)."""
+    hashed = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("label")) for end in edges.columns]
+    ends = edges.select(F.explode(F.array(*edges.columns)).alias("old"), F.least(*hashed).alias("lowest"))
+    return ends.groupBy("old").agg(F.min("lowest")["label"].alias("new"))
+
+
 def _rename(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
     lookup = renaming.select(F.col("old").alias(column), F.col("new").alias("renamed"))
     return rows.join(lookup, column, "left").withColumn(column, F.coalesce("renamed", column)).select(rows.columns)
@@ -82,4 +87,5 @@ def _waves(outages: DataFrame, site: str, within: timedelta) -> DataFrame:
     follows = seconds_between(F.lag("start_utc").over(in_order), "start_utc") <= within.total_seconds()
     starts = outages.select(site, "start_utc").distinct()
     marked = starts.withColumn("wave_start", F.when(follows, None).otherwise(F.col("start_utc")))
-    return marked.select(site, "start_utc", F.struct(site, F.max("wave_start").over(in_order).alias("since")).alias("wave"))
+    wave = F.struct(site, F.max("wave_start").over(in_order).alias("since"))
+    return marked.select(site, "start_utc", wave.alias("wave"))

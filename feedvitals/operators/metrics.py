@@ -16,6 +16,8 @@ from feedvitals.functions.clocks import HOUR, date_of, evaluation_time, minute_o
 from feedvitals.functions.grading import FAIL, MEASUREMENTS, WARN, has_status
 from feedvitals.functions.spans import Span
 
+Synonyms = Mapping[str, Collection[str]]
+
 FACTS = MEASUREMENTS
 DIMENSIONS = ("feed_type", "health_status", "primary_issue", "bucket_start_utc", "bucket_end_utc")
 
@@ -31,7 +33,7 @@ METRICS: Mapping[str, Callable[[], Column]] = {
 }
 
 # The other words by which analysts may ask for each fact, dimension and metric.
-SYNONYMS: Mapping[str, Collection[str]] = {
+SYNONYMS: Synonyms = {
     "seconds_since_last_fetch": (
         "pipeline freshness",
         "ingestion freshness",
@@ -62,7 +64,7 @@ SYNONYMS: Mapping[str, Collection[str]] = {
 }
 
 
-def resolve(terms: Sequence[str], names: Collection[str], synonyms: Mapping[str, Collection[str]] = SYNONYMS) -> list[str]:
+def resolve(terms: Sequence[str], names: Collection[str], synonyms: Synonyms = SYNONYMS) -> list[str]:
     """Turn terms into ``names``, each once. Case and outer spaces do not matter; unknown terms raise."""
     vocabulary = {term: name for name in names for term in (name, *synonyms.get(name, ()))}
     words = [term.strip(" ").lower() for term in terms]
@@ -167,7 +169,7 @@ def rollup(
     metrics: Sequence[str] = tuple(METRICS),
     dimensions: Sequence[str] = (),
     where: BucketFilter = ALL_BUCKETS,
-    synonyms: Mapping[str, Collection[str]] = SYNONYMS,
+    synonyms: Synonyms = SYNONYMS,
 ) -> DataFrame:
     """Any metrics by any dimensions, each given by its name or a synonym."""
     groups = resolve(dimensions, DIMENSIONS, synonyms)
@@ -179,7 +181,7 @@ def drill_down(
     facts: Sequence[str] = FACTS,
     dimensions: Sequence[str] = DIMENSIONS,
     where: BucketFilter = ALL_BUCKETS,
-    synonyms: Mapping[str, Collection[str]] = SYNONYMS,
+    synonyms: Synonyms = SYNONYMS,
 ) -> DataFrame:
     """The unaggregated buckets behind a rollup, with the chosen dimensions and facts."""
     return where.apply(health).select(*resolve(dimensions, DIMENSIONS, synonyms), *resolve(facts, FACTS, synonyms))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedvitals.functions.clocks import HOUR, floor_to, read_epoch_text, seconds_between
 from feedvitals.functions.parsing import variant_string, with_column_once, with_json_object
 from feedvitals.functions.shapes import field_paths, json_shape
 from feedvitals.operators.canonical import require_header, require_poll
+from feedvitals.session import materialize
 
 
 def entity_staleness(records: DataFrame, stale_after_s: int = 300) -> DataFrame:
@@ -37,7 +38,8 @@ def trip_coverage(records: DataFrame, registry: DataFrame) -> DataFrame:
     parsed = with_json_object(require_poll(records), "entity", "payload", f"vehicle {trip}, trip_update {trip}")
 
     def mention(message: str) -> Column:
-        return F.struct(variant_string(F.col(f"entity.{message}.trip.trip_id")).alias("trip_id"), F.lit(message).alias("message"))
+        trip_id = variant_string(F.col(f"entity.{message}.trip.trip_id"))
+        return F.struct(trip_id.alias("trip_id"), F.lit(message).alias("message"))
 
     mentions = parsed.select("feed_type", _fetch_hour(), F.inline(F.array(mention("vehicle"), mention("trip_update"))))
     # A trip recurs in every poll of its hour, so the mentions are thinned out before the join.
@@ -66,14 +68,24 @@ def field_coverage(records: DataFrame) -> DataFrame:
     )
     # Every object also gets a null path, whose count is the feed's number of usable records.
     paths = F.array_append(field_paths("shape"), F.lit(None).cast("string"))
-    fields = (
+    fields = materialize(
         shapes.withColumn("field_path", F.explode(paths))
         .groupBy("feed_type", "field_path")
-        .agg(F.sum("records").alias("record_count"), F.min("first").alias("first_seen_utc"), F.max("last").alias("last_seen_utc"))
+        .agg(F.sum("records").alias("record_count"), F.min("first").alias("first"), F.max("last").alias("last"))
+    )
+    totals = fields.where(F.isnull("field_path")).select("feed_type", F.col("record_count").alias("total"))
+    return (
+        fields.where(F.isnotnull("field_path"))
+        .join(totals, "feed_type")
+        .select(
+            "feed_type",
+            "field_path",
+            "record_count",
+            (F.col("record_count") / F.col("total")).alias("coverage"),
+            F.col("first").alias("first_seen_utc"),
+            F.col("last").alias("last_seen_utc"),
+        )
     )
-    coverage = F.col("record_count") / F.max("record_count").over(Window.partitionBy("feed_type"))
-    covered = fields.select("feed_type", "field_path", "record_count", coverage.alias("coverage"), "first_seen_utc", "last_seen_utc")
-    return covered.where(F.isnotnull("field_path"))
 
 
 def _fetch_hour() -> Column:

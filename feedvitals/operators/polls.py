@@ -53,15 +53,15 @@ def fetch_gaps(polls: DataFrame, limits: DataFrame, registry: DataFrame) -> Data
     ).withColumn("gap_s", seconds_between("gap_start_utc", "gap_end_utc"))
     gaps = intervals.join(limits, "feed_type").where(F.col("gap_s") > F.col("max_ingestion_staleness_s"))
 
-    runs = collected.groupBy("collector_id", "fetch_ts_utc").count()
-    totals = runs.withColumn("total", F.sum("count").over(Window.partitionBy("collector_id").orderBy("fetch_ts_utc")))
-    at_start = totals.select("collector_id", F.col("fetch_ts_utc").alias("gap_start_utc"), F.col("total").alias("through_start"))
-    at_end = totals.select(
-        "collector_id", F.col("fetch_ts_utc").alias("gap_end_utc"), (F.col("total") - F.col("count")).alias("before_end")
-    )
-    counted = gaps.join(at_start, ["collector_id", "gap_start_utc"], "left").join(at_end, ["collector_id", "gap_end_utc"], "left")
-    siblings = F.col("before_end") - F.col("through_start")
-    return counted.select("feed_type", "gap_start_utc", "gap_end_utc", "gap_s", siblings.alias("sibling_polls"))
+    so_far = Window.partitionBy("collector_id").orderBy("fetch_ts_utc")
+    runs = collected.groupBy("collector_id", "fetch_ts_utc").count().withColumn("total", F.sum("count").over(so_far))
+    # The gap is open at both ends: polls at its start count as before it, and polls at its end do not.
+    counts = {"gap_start_utc": F.col("total"), "gap_end_utc": F.col("total") - F.col("count")}
+    for edge, polls_by_then in counts.items():
+        readings = runs.select("collector_id", F.col("fetch_ts_utc").alias(edge), polls_by_then.alias(f"by_{edge}"))
+        gaps = gaps.join(readings, ["collector_id", edge], "left")
+    siblings = F.col("by_gap_end_utc") - F.col("by_gap_start_utc")
+    return gaps.select("feed_type", "gap_start_utc", "gap_end_utc", "gap_s", siblings.alias("sibling_polls"))
 
 
 def poll_cadence(polls: DataFrame) -> DataFrame:
@@ -89,10 +89,9 @@ def frozen_headers(polls: DataFrame, longer_than_s: int = 300) -> DataFrame:
         F.max("fetch_ts_utc").alias("last_fetch_ts_utc"),
         F.count("*").alias("polls"),
     )
-    frozen_s = seconds_between("first_fetch_ts_utc", "last_fetch_ts_utc")
-    return spells.where(frozen_s > longer_than_s).select(
-        "feed_type", "first_fetch_ts_utc", "last_fetch_ts_utc", "source_header_ts_utc", "polls", frozen_s.alias("frozen_s")
-    )
+    edges = ["first_fetch_ts_utc", "last_fetch_ts_utc"]
+    measured = spells.select("feed_type", *edges, "source_header_ts_utc", "polls")
+    return measured.withColumn("frozen_s", seconds_between(*edges)).where(F.col("frozen_s") > longer_than_s)
 
 
 def header_regressions(polls: DataFrame) -> DataFrame:

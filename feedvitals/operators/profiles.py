@@ -42,19 +42,19 @@ def load_delay(records: DataFrame) -> DataFrame:
     The percentiles are exact. They are taken from a histogram of whole seconds, whose size does not
     depend on how many records a feed has.
     """
-    delay, records_with_it = F.col("delay_s"), F.col("count")
+    delay, weight = F.col("delay_s"), F.col("count")
     histogram = (
         require_poll(records)
         .groupBy("feed_type", _fetch_date(), (F.unix_seconds("load_ts") - epoch_of("fetch_ts_utc")).alias("delay_s"))
         .count()
     )
-    percentiles = F.percentile(delay, [0.5, 0.95], records_with_it)
+    percentiles = F.percentile(delay, [0.5, 0.95], weight)
     return histogram.groupBy("feed_type", "fetch_date").agg(
-        F.sum(records_with_it).alias("record_count"),
+        F.sum(weight).alias("record_count"),
         percentiles[0].alias("median_delay_s"),
         percentiles[1].alias("p95_delay_s"),
         F.max(delay).alias("max_delay_s"),
-        *[F.sum(F.when(delay > mark, records_with_it).otherwise(0)).alias(name) for name, mark in DELAY_MARKS_S.items()],
+        *[F.sum(F.when(delay > mark, weight).otherwise(0)).alias(name) for name, mark in DELAY_MARKS_S.items()],
     )
 
 
@@ -88,9 +88,8 @@ def approx_distinct_entities(records: DataFrame, sketch_bits: int = 14) -> DataF
     """
     counted = {"distinct_entities": "entity_id", "distinct_payloads": "payload"}
     # Hashing first keeps the rows narrow, and lets the sketches count empty text, which they would skip.
-    hashes = require_poll(records).select(
-        "feed_type", _fetch_date(), *[F.when(F.isnotnull(text), F.xxhash64(text)).alias(text) for text in counted.values()]
-    )
+    hashed = {text: F.when(F.isnotnull(text), F.xxhash64(text)) for text in counted.values()}
+    hashes = require_poll(records).withColumns(hashed).select("feed_type", _fetch_date(), *hashed)
     daily = hashes.groupBy("feed_type", "fetch_date").agg(
         F.count("*").alias("records"), *[F.hll_sketch_agg(text, sketch_bits).alias(text) for text in counted.values()]
     )

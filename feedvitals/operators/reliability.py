@@ -44,10 +44,9 @@ def feed_reliability(health: DataFrame, now: datetime) -> DataFrame:
 def status_changes(health: DataFrame) -> DataFrame:
     """Each feed's first bucket, and every bucket whose status or issue differs from the one before."""
     in_order = Window.partitionBy("feed_type").orderBy("changed_at_utc")
-    grades = health.select("feed_type", F.col("bucket_end_utc").alias("changed_at_utc"), "health_status", "primary_issue")
-    compared = grades.withColumns(
-        {"previous_status": F.lag("health_status").over(in_order), "previous_issue": F.lag("primary_issue").over(in_order)}
-    )
+    previous = {"previous_status": "health_status", "previous_issue": "primary_issue"}
+    grades = health.select("feed_type", F.col("bucket_end_utc").alias("changed_at_utc"), *previous.values())
+    compared = grades.withColumns({name: F.lag(grade).over(in_order) for name, grade in previous.items()})
     same = F.equal_null("health_status", "previous_status") & F.equal_null("primary_issue", "previous_issue")
     duration = seconds_between(F.lag("changed_at_utc").over(in_order), "changed_at_utc")
     return compared.where(~same).withColumn("previous_duration_s", duration)
@@ -78,9 +77,9 @@ def worst_feeds(health: DataFrame, places: int = 10) -> DataFrame:
         F.count_if(has_status(WARN)).alias("warn_buckets"),
     )
     worst_first = Window.partitionBy("bucket_date").orderBy(F.desc("fail_buckets"), F.desc("warn_buckets"), "feed_type")
-    ranked = days.where(F.col("fail_buckets") + F.col("warn_buckets") > 0).withColumn("place", F.row_number().over(worst_first))
+    unhealthy = days.where(F.col("fail_buckets") + F.col("warn_buckets") > 0)
     # Spark applies this limit inside every task before the shuffle, so no task sorts a whole day.
-    top = ranked.where(F.col("place") <= places)
+    top = unhealthy.withColumn("place", F.row_number().over(worst_first)).where(F.col("place") <= places)
     return top.select("bucket_date", "place", "feed_type", "bucket_count", "fail_buckets", "warn_buckets")
 
 

@@ -22,18 +22,18 @@ def split_silences(silences: DataFrame | None, polls: DataFrame) -> DataFrame:
     ``silences`` must include all that end after the earliest of the polls; older ones may be left out.
     """
 
-    def point(at: Column | str | None, silent_before: bool | None) -> Column:
-        time = F.col(at) if isinstance(at, str) else F.lit(at).cast("timestamp_ntz")
-        return F.struct(time.alias("at"), F.lit(silent_before).cast("boolean").alias("silent_before"))
+    def edges(rows: DataFrame, earlier: Column, silent_before: bool | None, later: Column) -> DataFrame:
+        pair = F.arrays_zip(F.array(earlier, later), F.array(F.lit(silent_before), F.lit(True)))
+        return rows.select("feed_type", "limit_s", F.inline(pair).alias("at", "silent_before"))
 
-    def points(rows: DataFrame, *marks: Column) -> DataFrame:
-        return rows.select("feed_type", "limit_s", F.inline(F.array(*marks)))
-
-    # A null time is the open end. A new poll does not know yet whether it falls in a silence.
-    marks = points(polls, point("fetch_ts_utc", None), point(None, True))
+    # Each feed's timeline ends with a null time, which silence always precedes. A new poll does not
+    # know whether it falls in a silence, and takes that from the next point that does.
+    points = edges(polls, F.col("fetch_ts_utc"), None, F.lit(None))
     if silences is not None:
-        marks = marks.unionByName(points(silences, point("last_fetch_ts_utc", False), point("next_fetch_ts_utc", True)))
-    timeline = marks.groupBy("feed_type", "at").agg(F.max("silent_before").alias("silent_before"), F.max("limit_s").alias("limit_s"))
+        points = points.unionByName(edges(silences, F.col("last_fetch_ts_utc"), False, F.col("next_fetch_ts_utc")))
+    timeline = points.groupBy("feed_type", "at").agg(
+        F.max("silent_before").alias("silent_before"), F.max("limit_s").alias("limit_s")
+    )
 
     backwards = Window.partitionBy("feed_type").orderBy(F.desc_nulls_first("at"))
     stretches = timeline.select(

@@ -15,12 +15,26 @@ from feedvitals.sources.feed_message import DECODED_COLUMNS, MessageSchema, deco
 
 # Snapshots that agree on these columns are copies of each other.
 SNAPSHOT_KEY = ["run_id", "feed_type"]
+# What ingestion reports about a snapshot: entity count, object key and sizes, or else the error.
+MANIFEST_COLUMNS = (
+    *SNAPSHOT_KEY,
+    "fetch_ts",
+    "ok",
+    "entities",
+    "object_key",
+    "pb_bytes",
+    "jsonl_bytes",
+    "error_type",
+    "error",
+)
 
 # Status codes of a collector run, borrowed from HTTP.
 RUN_SUCCEEDED, RUN_PARTLY_FAILED, RUN_FAILED = 200, 207, 500
 
 
-def decode_snapshots(snapshots: DataFrame, schema: MessageSchema | None = None, with_entities: bool = True) -> DataFrame:
+def decode_snapshots(
+    snapshots: DataFrame, schema: MessageSchema | None = None, with_entities: bool = True
+) -> DataFrame:
     """Decode each snapshot where it lies, without a shuffle. A bad one never stops the others.
 
     Adds ``source_header_ts`` (null if absent or zero), ``entity_count``, ``entities`` (id and JSON
@@ -57,34 +71,26 @@ def snapshot_outcomes(snapshots: DataFrame, schema: MessageSchema | None = None)
 
 def entity_records(decoded: DataFrame) -> DataFrame:
     """One audit record per entity of each good snapshot. Repeated and deleted entities stay."""
-    return _entities(decoded).select(
-        "fetch_ts", "feed_type", "source_header_ts", F.col("entity.id").alias("entity_id"), "entity.payload"
-    )
-
-
-def audit_lines(decoded: DataFrame) -> DataFrame:
-    """The same records as JSON text: ``feed_type``, ``fetch_ts`` and ``line``."""
-    return _entities(decoded).select("feed_type", "fetch_ts", _audit_line(F.col("entity")).alias("line"))
-
-
-def snapshot_manifest(decoded: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """What ingestion makes of each snapshot: entity count, object key and sizes, or the error."""
-    line_bytes = F.aggregate(
-        "entities", F.lit(0).cast("long"), lambda total, entity: total + F.octet_length(_audit_line(entity)) + 1
-    )
-    return decoded.select(
-        *SNAPSHOT_KEY,
-        "fetch_ts",
-        _ok(),
-        F.col("entity_count").alias("entities"),
-        F.when(_ok(), object_key("feed_type", "fetch_ts", prefix)).alias("object_key"),
-        F.when(_ok(), F.col("pb_bytes")).alias("pb_bytes"),
-        # The file of a snapshot without entities is a single line feed.
-        F.when(_ok(), F.greatest(line_bytes, F.lit(1))).alias("jsonl_bytes"),
-        _error_type(),
-        "error",
-        F.col("content").alias("undecoded_content"),
+    poll = ["fetch_ts", "feed_type", "source_header_ts"]
+    return decoded.select(*poll, F.inline("entities").alias("entity_id", "payload"))
+
+
+def render_snapshots(decoded: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Each snapshot's ``MANIFEST_COLUMNS``, its records as JSON ``lines``, and any ``undecoded_content``."""
+    lines = F.coalesce(F.transform("entities", _audit_line), F.array())
+    line_bytes = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + F.octet_length(line) + 1)
+    rendered = decoded.withColumn("lines", lines).withColumns(
+        {
+            "ok": _ok(),
+            "entities": F.col("entity_count"),
+            "object_key": F.when(_ok(), object_key("feed_type", "fetch_ts", prefix)),
+            "pb_bytes": F.when(_ok(), F.col("pb_bytes")),
+            # The file of a snapshot without entities is a single line feed.
+            "jsonl_bytes": F.when(_ok(), F.greatest(line_bytes, F.lit(1))),
+            "error_type": _error_type(),
+        }
     )
+    return rendered.select(*MANIFEST_COLUMNS, "lines", F.col("content").alias("undecoded_content"))
 
 
 def run_status(outcomes: DataFrame) -> DataFrame:
@@ -101,7 +107,8 @@ def run_status(outcomes: DataFrame) -> DataFrame:
 def failure_streaks(outcomes: DataFrame) -> DataFrame:
     """Each feed's unbroken runs of failed polls, with the first error and the poll that ended them."""
     order = ["fetch_ts", "run_id"]
-    polls = outcomes.withColumn("next_fetch_ts", F.lead("fetch_ts").over(Window.partitionBy("feed_type").orderBy(order)))
+    in_order = Window.partitionBy("feed_type").orderBy(order)
+    polls = outcomes.withColumn("next_fetch_ts", F.lead("fetch_ts").over(in_order))
     streaks = group_runs(polls, ["feed_type"], order, ["ok"]).agg(
         F.min(F.struct(*order, "error_type")).alias("first"),
         F.max(F.struct(*order, "next_fetch_ts")).alias("last"),
@@ -140,7 +147,8 @@ def silent_bucket_causes(outcomes: DataFrame, minutes: int = BUCKET_MINUTES) ->
     )
     most = F.greatest(*[f"{cause}_polls" for cause in causes])
     main_cause = F.coalesce(*[F.when(F.col(f"{cause}_polls") == most, cause) for cause in causes])
-    return buckets.where(F.col("silent") & F.isnotnull("bucket_start_utc")).drop("silent").withColumn("cause", main_cause)
+    silent = buckets.where(F.col("silent") & F.isnotnull("bucket_start_utc"))
+    return silent.drop("silent").withColumn("cause", main_cause)
 
 
 def _ok() -> Column:
@@ -151,10 +159,6 @@ def _error_type() -> Column:
     return F.substring_index("error", ":", 1).alias("error_type")
 
 
-def _entities(decoded: DataFrame) -> DataFrame:
-    return decoded.select("fetch_ts", "feed_type", "source_header_ts", F.explode("entities").alias("entity"))
-
-
 def _audit_line(entity: Column) -> Column:
     """The payload is JSON already, so it is spliced into the envelope instead of being parsed again."""
     envelope = F.struct("fetch_ts", "feed_type", "source_header_ts", entity["id"].alias("entity_id"))

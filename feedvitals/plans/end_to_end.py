@@ -68,5 +68,5 @@ def _update_health(
 def _catch_up(table: StoredTable, available: int, update: Callable[[int, Marks], None]) -> None:
     """If the table is behind its source, update it from where it stands, with the marks to publish."""
     taken_in = table.mark(_TAKEN_IN, 0)
-    if taken_in < available:
+    if taken_in < available or not table.exists():
         update(taken_in, {_TAKEN_IN: available})

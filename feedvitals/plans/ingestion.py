@@ -6,9 +6,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from feedvitals.operators.snapshots import SNAPSHOT_KEY, audit_lines, decode_snapshots, run_status, snapshot_manifest
+from feedvitals.operators.snapshots import (
+    MANIFEST_COLUMNS,
+    SNAPSHOT_KEY,
+    decode_snapshots,
+    render_snapshots,
+    run_status,
+)
 from feedvitals.plans.upkeep import unseen
-from feedvitals.session import persisted
 from feedvitals.sources.audit_archive import AuditArchive
 from feedvitals.sources.feed_message import MessageSchema
 
@@ -20,16 +25,15 @@ class IngestReports(NamedTuple):
     run_status: DataFrame
 
 
-def ingest(snapshots: DataFrame, archive: AuditArchive, schema: MessageSchema | None = None) -> None:
-    """Append the audit records of the snapshots that the archive has not seen, and list them in its manifest."""
-    new = unseen(archive.manifest, snapshots.dropDuplicates(SNAPSHOT_KEY), SNAPSHOT_KEY)
+def ingest(snapshots: DataFrame, archive: AuditArchive, schema: MessageSchema | None = None) -> IngestReports:
+    """Append the audit records of the snapshots that the archive has not seen, and list them in its manifest.
+
+    The reports cover the whole archive, so a run that was ingested in parts is graded as a whole.
+    """
+    new = unseen(archive.manifest, snapshots, SNAPSHOT_KEY).dropDuplicates(SNAPSHOT_KEY)
     # Ranges spread a large feed over many decoding tasks, and keep a small one in one task and one file.
     spread = new.repartitionByRange("feed_type", "fetch_ts", "run_id")
-    with persisted(decode_snapshots(spread, schema)) as decoded:
-        archive.append(audit_lines(decoded), snapshot_manifest(decoded, archive.prefix))
-
+    archive.append(render_snapshots(decode_snapshots(spread, schema), archive.prefix))
 
-def ingest_reports(archive: AuditArchive) -> IngestReports:
-    """The reports on an archive. A run that was ingested in parts is still graded as a whole."""
-    manifest = archive.manifest.read().drop("undecoded_content", "outcome")
+    manifest = archive.manifest.read().select(*MANIFEST_COLUMNS)
     return IngestReports(manifest, run_status(manifest))

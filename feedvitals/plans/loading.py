@@ -18,7 +18,9 @@ from feedvitals.sources.warehouse import Warehouse
 _CLEAN, _QUARANTINED = "clean", "quarantined"
 
 
-def load_files(deliveries: DataFrame, warehouse: Warehouse, suffix: str = AUDIT_SUFFIX, marks: Marks | None = None) -> None:
+def load_files(
+    deliveries: DataFrame, warehouse: Warehouse, suffix: str = AUDIT_SUFFIX, marks: Marks | None = None
+) -> None:
     """Append the lines of each file that the raw table has not loaded yet.
 
     The table is its own record of what was loaded, so lines and record can never disagree.
@@ -72,7 +74,8 @@ def screen(raw: DataFrame, warehouse: Warehouse, tolerated: Collection[str] = ()
     Both halves come from one pass and are published together. Lines whose only fault is one of the
     ``tolerated`` reasons count as clean.
     """
-    new = unseen(warehouse.screened, raw.withColumn("load_ts_utc", utc_from_instant("load_ts")), ["filename", "load_ts"])
+    dated = raw.withColumn("load_ts_utc", utc_from_instant("load_ts"))
+    new = unseen(warehouse.screened, dated, ["filename", "load_ts"])
     verdict = F.when(F.isnull("reason") | F.col("reason").isin(*tolerated), _CLEAN).otherwise(_QUARANTINED)
     warehouse.screened.append(screen_lines(new).withColumn("verdict", verdict), marks)
 

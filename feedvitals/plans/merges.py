@@ -11,11 +11,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedvitals.functions.clocks import EPOCH, as_utc, instant_lit, utc_from_instant
-from feedvitals.operators.canonical import loaded_before, require_poll
+from feedvitals.functions.clocks import EPOCH, as_utc
+from feedvitals.operators.canonical import loaded_before, loaded_since, require_poll
 from feedvitals.operators.entities import ENTITY_KEY, identified, newest_records
 from feedvitals.operators.facts import MINUTE_KEY, as_evidence, minute_facts
-from feedvitals.plans.upkeep import merge
+from feedvitals.plans.upkeep import merge, newest_load
 from feedvitals.sources.stored_table import Marks, StoredTable
 from feedvitals.sources.warehouse import Warehouse
 
@@ -41,9 +41,8 @@ def merge_entity_state(records: DataFrame, warehouse: Warehouse, until: datetime
 
 def _newly_loaded(table: StoredTable, records: DataFrame, until: datetime | None) -> tuple[DataFrame, Marks]:
     """The records from the table's mark up to ``until``, by default all of them, and the next mark."""
-    mark = table.mark(_LOADED_BEFORE)
-    if mark is not None:
-        records = records.where(F.col("load_ts") >= instant_lit(datetime.fromisoformat(mark)))
+    mark = table.time_mark(_LOADED_BEFORE)
+    new = loaded_since(records, mark)
     if until is None:
-        until = (records.agg(utc_from_instant(F.max("load_ts"))).first()[0] or EPOCH) + timedelta.resolution
-    return loaded_before(records, until), {_LOADED_BEFORE: max(as_utc(until).isoformat(), mark or "")}
+        until = (newest_load(new) or EPOCH) + timedelta.resolution
+    return loaded_before(new, until), {_LOADED_BEFORE: max(as_utc(until), mark or datetime.min)}

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from feedvitals.functions.clocks import EPOCH, utc_lit
 from feedvitals.functions.grading import ISSUES, MEASUREMENTS, STATUSES
 from feedvitals.operators.buckets import BUCKET_COLUMNS
-from feedvitals.operators.canonical import canonical_entities, loaded_before, require_fetch_time, staged_entities
+from feedvitals.operators.canonical import canonical_entities, loaded_before, loaded_since, staged_entities
 from feedvitals.operators.checks import RECENT, Accepted, Expectations, by_table, failure_counts
 from feedvitals.operators.facts import BUCKET_KEY, CLOCKS, MINUTE_KEY, as_evidence, minute_facts, stamp_model
 from feedvitals.operators.health import sparse_health
-from feedvitals.plans.upkeep import upsert
+from feedvitals.plans.upkeep import newest_load, upsert
 from feedvitals.session import persisted
 from feedvitals.sources.limits import read_limits_csv
 from feedvitals.sources.stored_table import UNDATED, StoredTable
@@ -28,7 +28,7 @@ from feedvitals.sources.warehouse import Warehouse
 
 STAGED_MODEL, FACTS_MODEL, HEALTH_MODEL = "stg_entities_canonical", "feed_minute_facts", "feed_health_5m"
 
-_LAST_RUN = "run_id"
+_LAST_RUN, _LAST_LOAD = "run_id", "last_load"
 
 
 class ModelRun(NamedTuple):
@@ -54,15 +54,20 @@ def build_sparse_health(evidence: DataFrame, limits: DataFrame, warehouse: Wareh
 
 
 def update_minute_facts(staged: DataFrame, warehouse: Warehouse, run: ModelRun) -> None:
-    """Merge in the minutes after the newest stored one, from the rows loaded before the run."""
+    """Merge in the minutes after the newest stored one, from the rows loaded before the run.
+
+    All that earlier runs saw lies at or before that minute, so their loads are not read again.
+    """
     table = warehouse.minute_facts
-    seen = loaded_before(staged, run.time)
-    if not table.exists():
-        build_minute_facts(seen, warehouse, run)
-    elif table.mark(_LAST_RUN) != run.id:
-        next_minute = high_water_mark(table) + timedelta(minutes=1)
-        newer = require_fetch_time(seen).where(F.col("fetch_ts_utc") >= utc_lit(next_minute))
-        upsert(table, stamp_model(minute_facts(as_evidence(newer)), *run), MINUTE_KEY, {_LAST_RUN: run.id})
+    if table.mark(_LAST_RUN) == run.id:
+        return
+    last_load = table.time_mark(_LAST_LOAD)
+    new = loaded_since(loaded_before(staged, run.time), last_load)
+    if table.exists():
+        new = new.where(F.col("fetch_ts_utc") >= utc_lit(high_water_mark(table) + timedelta(minutes=1)))
+    with persisted(minute_facts(as_evidence(new), F.max("load_ts").alias("load_ts"))) as facts:
+        last_load = newest_load(facts) or last_load
+        upsert(table, stamp_model(facts.drop("load_ts"), *run), MINUTE_KEY, {_LAST_RUN: run.id, _LAST_LOAD: last_load})
 
 
 def update_sparse_health(limits: DataFrame, warehouse: Warehouse, run: ModelRun) -> None:
@@ -104,7 +109,8 @@ def run_full_build(raw: DataFrame, limits: DataFrame, feeds: Accepted, warehouse
         facts = warehouse.minute_facts.read()
         build_sparse_health(facts, warehouse.limits.read(), warehouse, run)
         models = {STAGED_MODEL: staged, FACTS_MODEL: facts, HEALTH_MODEL: warehouse.sparse_health.read()}
-        warehouse.check_report.overwrite(by_table({name: failure_counts(rows, expected[name]) for name, rows in models.items()}))
+        results = {name: failure_counts(rows, expected[name]) for name, rows in models.items()}
+        warehouse.check_report.overwrite(by_table(results))
     return warehouse.check_report.read().where(~F.col("passed")).isEmpty()
 
 

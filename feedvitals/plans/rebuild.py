@@ -1,4 +1,8 @@
-"""Rebuilds: recompute a span of time from scratch, which repairs late rows and missed runs."""
+"""Rebuilds: recompute a span of time from scratch, which repairs late rows and missed runs.
+
+A line's fetch time is known only once it is parsed, so on raw lines a rebuild reads all that it is
+given. Give it the screened table instead, whose typed fetch time lets the scan skip other days.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +10,10 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedvitals.functions.clocks import MINUTE, floor_moment
 from feedvitals.functions.spans import LOOKBACK_HOURS, Span
-from feedvitals.operators.canonical import loaded_before, require_fetch_time
+from feedvitals.operators.canonical import loaded_before
 from feedvitals.operators.facts import as_evidence, minute_facts, stamp_task
 from feedvitals.operators.health import dense_health
 from feedvitals.plans.upkeep import replace_span
@@ -18,14 +21,18 @@ from feedvitals.sources.stored_table import StoredTable
 from feedvitals.sources.warehouse import Warehouse
 
 
-def rebuild_minute_facts(entities: DataFrame, warehouse: Warehouse, run_time: datetime, hours: int = LOOKBACK_HOURS) -> None:
+def rebuild_minute_facts(
+    entities: DataFrame, warehouse: Warehouse, run_time: datetime, hours: int = LOOKBACK_HOURS
+) -> None:
     """Replace the last ``hours`` of minute facts, using the rows loaded before ``run_time``."""
     span = Span.lookback(run_time, hours)
     facts = _minute_facts_in(loaded_before(entities, run_time), span)
     replace_span(warehouse.rebuilt_facts, stamp_task(facts, run_time), span)
 
 
-def rebuild_dense_health(limits: DataFrame, warehouse: Warehouse, run_time: datetime, hours: int = LOOKBACK_HOURS) -> None:
+def rebuild_dense_health(
+    limits: DataFrame, warehouse: Warehouse, run_time: datetime, hours: int = LOOKBACK_HOURS
+) -> None:
     """Replace the last ``hours`` of dense health for the feeds in ``limits``, from the stored minute facts.
 
     The buckets are counted back from the run's minute, so they need not follow the five-minute clock.
@@ -58,4 +65,4 @@ def backfill_minute_facts(
 def _minute_facts_in(entities: DataFrame, span: Span) -> DataFrame:
     if any(edge != floor_moment(edge, MINUTE) for edge in (span.start, span.end)):
         raise ValueError(f"Minute facts can only be replaced for whole minutes, got {span.start} to {span.end}.")
-    return minute_facts(as_evidence(require_fetch_time(entities).where(span.contains("fetch_ts_utc"))))
+    return minute_facts(as_evidence(entities.where(span.contains("fetch_ts_utc"))))

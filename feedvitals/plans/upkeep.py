@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedvitals.functions.clocks import utc_from_instant
 from feedvitals.functions.spans import Span
 from feedvitals.session import persisted
 from feedvitals.sources.stored_table import Marks, StoredTable, column_types
@@ -35,6 +37,11 @@ def column_changes(stored: StructType, new: StructType) -> ColumnChanges:
     )
 
 
+def newest_load(rows: DataFrame) -> datetime | None:
+    """The greatest ``load_ts`` in UTC, if there are rows."""
+    return rows.agg(utc_from_instant(F.max("load_ts"))).first()[0]
+
+
 def unseen(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key the table does not hold yet. Equal keys must fall on the same day."""
     if not table.exists():

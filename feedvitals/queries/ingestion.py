@@ -12,6 +12,17 @@ from feedvitals.session import new_work_folder
 from feedvitals.sources.audit_archive import AuditArchive
 
 
+def snapshot_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quick look at every snapshot without rendering it: header time and entity count, or the error."""
+    return snapshots.snapshot_outcomes(Dataset(spark, data_dir).table("feed_snapshots"))
+
+
+def entity_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit records of the snapshots, straight from their bytes and without writing an archive."""
+    distinct = Dataset(spark, data_dir).table("feed_snapshots").dropDuplicates(snapshots.SNAPSHOT_KEY)
+    return snapshots.entity_records(snapshots.decode_snapshots(distinct))
+
+
 def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the snapshots into a JSONL archive, and return its audit records: one per entity."""
     archive = AuditArchive(spark, new_work_folder(spark))
@@ -22,22 +33,22 @@ def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ingestion makes of each snapshot: entity count, object key and sizes, or the error."""
     decoded = snapshots.decode_snapshots(Dataset(spark, data_dir).table("feed_snapshots"))
-    return snapshots.snapshot_manifest(decoded).drop("undecoded_content").distinct()
+    return snapshots.render_snapshots(decoded).select(*snapshots.MANIFEST_COLUMNS).distinct()
 
 
 def ingest_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade each collector run: 200 if all its snapshots were good, 207 if some were, 500 if none."""
-    return snapshots.run_status(_outcomes(spark, data_dir))
+    return snapshots.run_status(snapshot_decode(spark, data_dir))
 
 
 def ingest_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's unbroken runs of failed polls, with their length and first error."""
-    return snapshots.failure_streaks(_outcomes(spark, data_dir))
+    return snapshots.failure_streaks(snapshot_decode(spark, data_dir))
 
 
 def silent_bucket_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why buckets look like outages although the feed was polled: failed, empty or headerless snapshots."""
-    return snapshots.silent_bucket_causes(_outcomes(spark, data_dir))
+    return snapshots.silent_bucket_causes(snapshot_decode(spark, data_dir))
 
 
 def load_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +94,3 @@ def snapshots_to_health(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = AuditArchive(spark, new_work_folder(spark))
     end_to_end.snapshots_to_health(data.table("feed_snapshots"), data.limits(), archive, warehouse)
     return warehouse.live_health.read()
-
-
-def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshots.snapshot_outcomes(Dataset(spark, data_dir).table("feed_snapshots"))

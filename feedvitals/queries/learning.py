@@ -21,7 +21,9 @@ def lag_anomalies(spark: SparkSession, data_dir: str, test_from: datetime = TEST
     return baselines.lag_anomalies(Dataset(spark, data_dir).polls(), test_from)
 
 
-def failure_forecast(spark: SparkSession, data_dir: str, now: datetime = AS_OF, test_from: datetime = TEST_FROM) -> DataFrame:
+def failure_forecast(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, test_from: datetime = TEST_FROM
+) -> DataFrame:
     """The chance that a feed which is not failing will fail within 15 minutes, beside what happened."""
     data = Dataset(spark, data_dir)
     return forecast.forecast_failures(data.dense_health(now), data.limits(), test_from)

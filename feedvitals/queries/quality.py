@@ -58,9 +58,8 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         models.HEALTH_MODEL: BUCKET_KEY,
     }
     layers = _layers(Dataset(spark, data_dir))
-    return checks.by_table(
-        {name: checks.duplicate_keys(layers[name], key).withColumnRenamed(key[0], "ts_utc") for name, key in keys.items()}
-    )
+    duplicates = {name: checks.duplicate_keys(layers[name], key) for name, key in keys.items()}
+    return checks.by_table({name: rows.toDF("ts_utc", *rows.columns[1:]) for name, rows in duplicates.items()})
 
 
 def file_lineage_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,4 +85,5 @@ def load_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _layers(data: Dataset) -> dict[str, DataFrame]:
     facts = materialize(minute_facts(data.evidence()))
-    return {RECORDS: data.records(), models.FACTS_MODEL: facts, models.HEALTH_MODEL: sparse_health(facts, data.limits())}
+    health = sparse_health(facts, data.limits())
+    return {RECORDS: data.records(), models.FACTS_MODEL: facts, models.HEALTH_MODEL: health}

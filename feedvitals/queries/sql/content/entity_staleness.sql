@@ -1,5 +1,5 @@
 WITH candidates AS (
-    SELECT *, json_extract_string(if(json_valid(payload), payload, NULL), ['$.vehicle.timestamp', '$.trip_update.timestamp']) AS texts
+    SELECT *, if(json_valid(payload), payload, NULL) ->> ['$.vehicle.timestamp', '$.trip_update.timestamp'] AS texts
     FROM (${polled_records})
 ),
 ages AS (

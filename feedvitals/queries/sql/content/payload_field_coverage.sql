@@ -12,7 +12,9 @@ nodes (id, path, node) AS (
     FROM nodes
     WHERE json_type(node) IN ('OBJECT', 'ARRAY')
 ),
-fields AS (SELECT DISTINCT id, path[2:] AS field_path FROM nodes WHERE json_type(node) NOT IN ('OBJECT', 'ARRAY', 'NULL'))
+fields AS (
+    SELECT DISTINCT id, path[2:] AS field_path FROM nodes WHERE json_type(node) NOT IN ('OBJECT', 'ARRAY', 'NULL')
+)
 SELECT feed_type, field_path, count(*) AS record_count, count(*) / any_value(total) AS coverage,
     min(fetch_ts_utc) AS first_seen_utc, max(fetch_ts_utc) AS last_seen_utc
 FROM fields JOIN used USING (id)

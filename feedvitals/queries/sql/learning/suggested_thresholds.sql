@@ -4,9 +4,12 @@ WITH buckets AS (
 ),
 limits AS (
     SELECT feed_type,
-        greatest(list_sort(list(seconds_since_last_fetch))[(99 * count(*) + 99) // 100], 0) AS max_ingestion_staleness_s,
-        greatest(list_sort(list(seconds_source_stale))[(99 * count(*) + 99) // 100], 0) AS max_source_staleness_s,
-        greatest(list_sort(list(seconds_ingestion_lag))[(99 * count(*) + 99) // 100], 0) AS max_ingestion_lag_s,
+        greatest(list_sort(list(seconds_since_last_fetch))[(99 * count(*) + 99) // 100], 0)
+            AS max_ingestion_staleness_s,
+        greatest(list_sort(list(seconds_source_stale))[(99 * count(*) + 99) // 100], 0)
+            AS max_source_staleness_s,
+        greatest(list_sort(list(seconds_ingestion_lag))[(99 * count(*) + 99) // 100], 0)
+            AS max_ingestion_lag_s,
         count(*) AS train_buckets
     FROM buckets WHERE training GROUP BY feed_type HAVING train_buckets >= 12
 ),

@@ -28,7 +28,8 @@ answers AS (
 completed AS (
     FROM answers
     UNION ALL BY NAME
-    SELECT request_id, wanted, 0 AS bucket_count FROM accepted ANTI JOIN answers USING (request_id) WHERE len(groups) = 0
+    SELECT request_id, wanted, 0 AS bucket_count
+    FROM accepted ANTI JOIN answers USING (request_id) WHERE len(groups) = 0
 )
 SELECT request_id, wanted AS metric, by_feed AS feed_type, by_status AS health_status, by_issue AS primary_issue,
     by_start AS bucket_start_utc, by_end AS bucket_end_utc,

@@ -3,7 +3,8 @@ WITH feeds AS (
     FROM (${health_5m_dense}) GROUP BY ALL
 ),
 episodes AS (
-    SELECT feed_type, count(*) AS n, max(300 * bucket_count) AS longest, avg(300 * bucket_count) FILTER (NOT ongoing) AS mean
+    SELECT feed_type, count(*) AS n, max(300 * bucket_count) AS longest,
+        avg(300 * bucket_count) FILTER (NOT ongoing) AS mean
     FROM (${outage_episodes}) GROUP BY ALL
 )
 SELECT feed_type, bucket_count, up / bucket_count AS availability, coalesce(n, 0) AS outages,

@@ -1,5 +1,7 @@
 WITH failing AS (
-    SELECT *, bucket_start_utc - to_minutes(5 * row_number() OVER (PARTITION BY feed_type ORDER BY bucket_start_utc)) AS island
+    SELECT *,
+        bucket_start_utc - to_minutes(5 * row_number() OVER (PARTITION BY feed_type ORDER BY bucket_start_utc))
+            AS island
     FROM (${health_5m_dense})
     WHERE health_status = 'FAIL'
 )

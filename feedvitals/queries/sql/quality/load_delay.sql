@@ -1,5 +1,6 @@
 WITH delays AS (
-    SELECT feed_type, fetch_ts_utc::DATE AS fetch_date, epoch(date_trunc('second', load_ts_utc) - fetch_ts_utc)::BIGINT AS delay
+    SELECT feed_type, fetch_ts_utc::DATE AS fetch_date,
+        epoch(date_trunc('second', load_ts_utc) - fetch_ts_utc)::BIGINT AS delay
     FROM (${polled_records})
 )
 SELECT feed_type, fetch_date,

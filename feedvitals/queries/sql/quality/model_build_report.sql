@@ -8,7 +8,10 @@ cells AS (
     FROM (SELECT 'feed_minute_facts' AS table_name, COLUMNS(*)::VARCHAR FROM facts)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
     UNION ALL
-    FROM (SELECT 'feed_health_5m' AS table_name, COLUMNS('^(bucket_|feed_type|seconds_|health_status)')::VARCHAR FROM health)
+    FROM (
+        SELECT 'feed_health_5m' AS table_name, COLUMNS('^(bucket_|feed_type|seconds_|health_status)')::VARCHAR
+        FROM health
+    )
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
 ),
 declared AS (

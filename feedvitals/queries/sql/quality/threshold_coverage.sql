@@ -7,7 +7,8 @@ described AS (
     SELECT name,
         (SELECT count(*) FROM audit_records WHERE feed_type = name) AS record_count,
         name IN (SELECT feed_type FROM feed_registry) AS registered,
-        (SELECT count(*) FROM feed_thresholds WHERE lower(trim(feed_type, ' ')) = lower(trim(name, ' '))) AS loose_matches
+        (SELECT count(*) FROM feed_thresholds WHERE lower(trim(feed_type, ' ')) = lower(trim(name, ' ')))
+            AS loose_matches
     FROM names
 )
 SELECT name AS feed_type, record_count, registered, loose_matches,

@@ -5,5 +5,6 @@ FROM fresh
 UNION ALL
 FROM stored_health AS old
 WHERE NOT EXISTS (
-    FROM fresh WHERE fresh.bucket_start_utc = old.bucket_start_utc AND fresh.feed_type IS NOT DISTINCT FROM old.feed_type
+    FROM fresh
+    WHERE fresh.bucket_start_utc = old.bucket_start_utc AND fresh.feed_type IS NOT DISTINCT FROM old.feed_type
 )

@@ -1,6 +1,7 @@
 WITH entities AS (
     SELECT *,
-        1 + (load_ts_utc >= TIMESTAMP '2026-03-07 18:03:30')::INT + (load_ts_utc >= TIMESTAMP '2026-03-08 18:03:30')::INT AS run
+        1 + (load_ts_utc >= TIMESTAMP '2026-03-07 18:03:30')::INT
+            + (load_ts_utc >= TIMESTAMP '2026-03-08 18:03:30')::INT AS run
     FROM (${polled_records})
     WHERE source_header_ts_utc IS NOT NULL
 ),

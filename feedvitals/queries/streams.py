@@ -18,7 +18,8 @@ from feedvitals.streaming.runner import DEFAULT_LATENESS
 def stream_ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode snapshots as they arrive and append their audit records once, setting failed ones aside."""
     archive = AuditArchive(spark, new_work_folder(spark))
-    loads.start_ingest(Dataset(spark, data_dir).stream("feed_snapshots"), archive, new_work_folder(spark)).awaitTermination()
+    snapshots = Dataset(spark, data_dir).stream("feed_snapshots")
+    loads.start_ingest(snapshots, archive, new_work_folder(spark)).awaitTermination()
     return archive.records()
 
 
@@ -74,8 +75,8 @@ def stream_current_health(spark: SparkSession, data_dir: str, now: datetime = AS
 def stream_dense_health(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Streaming health that shows outages: silent feeds keep getting failing buckets as time moves on."""
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
-    since = Span.lookback(now).start
-    monitors.start_dense_health(data.record_stream(), data.expected_limits(), warehouse, since, lambda: now).awaitTermination()
+    limits, since = data.expected_limits(), Span.lookback(now).start
+    monitors.start_dense_health(data.record_stream(), limits, warehouse, since, lambda: now).awaitTermination()
     return warehouse.live_dense_health.read()
 
 

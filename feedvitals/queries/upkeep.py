@@ -22,7 +22,9 @@ from feedvitals.queries.dataset import (
 from feedvitals.session import materialize
 
 
-def rebuild_minute_facts(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DAILY_REBUILDS) -> DataFrame:
+def rebuild_minute_facts(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DAILY_REBUILDS
+) -> DataFrame:
     """The minute facts after daily runs that each recompute their last 48 hours."""
     staged, warehouse = _staged_clocks(spark, data_dir), new_warehouse(spark)
     for run_time in run_times:
@@ -41,7 +43,7 @@ def rebuild_health(spark: SparkSession, data_dir: str, run_times: Sequence[datet
 
 def incremental_minute_facts(spark: SparkSession, data_dir: str, runs: Sequence[ModelRun] = MODEL_RUNS) -> DataFrame:
     """The minute facts after runs that each add only the minutes past the newest stored one."""
-    return _incremental_facts(_staged_clocks(spark, data_dir), runs)
+    return _incremental_facts(staged_entities(Dataset(spark, data_dir).canonical()), runs)
 
 
 def incremental_health(spark: SparkSession, data_dir: str, runs: Sequence[ModelRun] = MODEL_RUNS) -> DataFrame:
@@ -60,7 +62,9 @@ def incremental_drift(spark: SparkSession, data_dir: str, runs: Sequence[ModelRu
     return fact_drift(_incremental_facts(staged, runs), full)
 
 
-def merge_late_minute_facts(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = FACT_MERGE_CUTS) -> DataFrame:
+def merge_late_minute_facts(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = FACT_MERGE_CUTS
+) -> DataFrame:
     """The minute facts after merging the records load by load, which loses no late record."""
     records, warehouse = Dataset(spark, data_dir).records(), new_warehouse(spark)
     for run, until in enumerate([*cuts, None], start=1):

@@ -6,8 +6,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedvitals.functions.naming import DEFAULT_PREFIX, folder_label, stamp_date
+from feedvitals.sources.folders import Folder
 from feedvitals.sources.landing import read_landing
 from feedvitals.sources.stored_table import StoredTable
 
@@ -21,7 +23,7 @@ _BATCHES = "batches"
 
 
 class AuditArchive:
-    """JSONL files at ``{folder}/{prefix}/batch=…/feed=…/dt=…``, with a manifest at ``{folder}/manifest``.
+    """JSONL at ``{folder}/{prefix}/batch=…/part=records/feed=…/dt=…``, and a table at ``{folder}/manifest``.
 
     A batch of files counts only once the manifest names it. That happens in the step that also
     lists the batch's snapshots, so a snapshot is either ingested and recorded, or neither.
@@ -29,34 +31,53 @@ class AuditArchive:
 
     def __init__(self, spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX) -> None:
         self.spark = spark
+        self.folder = folder
         self.prefix = prefix
         self.manifest = StoredTable(spark, f"{folder}/manifest", "fetch_ts", stamp_date, subfolders=["outcome"])
-        self._root = f"{folder}/{prefix}"
 
-    def append(self, lines: DataFrame, manifest: DataFrame) -> None:
-        """Write audit lines as a new batch, then publish it together with their snapshots' manifest rows."""
-        batch = f"batch={uuid.uuid4().hex}"
-        laid_out = lines.select(
-            "line", folder_label("feed_type").alias("feed"), folder_label(stamp_date("fetch_ts")).alias("dt")
+    def append(self, snapshots: DataFrame) -> None:
+        """Write a batch of snapshots, each given as its manifest row plus its audit ``lines``.
+
+        The manifest rows go out in the same write as the lines and are read back from there, so
+        the snapshots are neither decoded twice nor cached.
+        """
+        entry = snapshots.drop("lines").schema
+        texts = F.array_prepend("lines", F.to_json(F.struct(*entry.names)))
+        is_record = F.col("position") > 0
+        laid_out = snapshots.select("feed_type", "fetch_ts", F.posexplode(texts).alias("position", "text")).select(
+            "text",
+            F.when(is_record, "records").otherwise("entries").alias("part"),
+            F.when(is_record, folder_label(F.col("feed_type"))).otherwise("all").alias("feed"),
+            F.when(is_record, folder_label(stamp_date("fetch_ts"))).otherwise("all").alias("dt"),
         )
-        laid_out.write.partitionBy("feed", "dt").option("maxRecordsPerFile", LINES_PER_FILE).text(f"{self._root}/{batch}")
+        batch = f"{self.prefix}/batch={uuid.uuid4().hex}"
+        writer = laid_out.write.partitionBy("part", "feed", "dt").option("maxRecordsPerFile", LINES_PER_FILE)
+        writer.text(f"{self.folder}/{batch}")
+
+        def written(part: str) -> list[str]:
+            return [f"{batch}/{name}" for name in Folder(self.spark, f"{self.folder}/{batch}").names(f"part={part}")]
+
         outcome = F.when(F.col("ok"), "ingested").otherwise("failed")
-        self.manifest.append(manifest.withColumn("outcome", outcome), {_BATCHES: [*self.batches(), batch]})
+        entries = self._read_json(written("entries"), entry).withColumn("outcome", outcome)
+        self.manifest.append(entries, {_BATCHES: self.batches() + written("records")})
 
     def batches(self) -> list[str]:
-        """The folders of the published batches, oldest first."""
+        """The published folders of records, relative to the archive's own and oldest first."""
         return self.manifest.mark(_BATCHES, [])
 
     def records(self) -> DataFrame:
         """All audit records, with each payload as JSON text."""
-        reader = self.spark.read.schema(_RECORD_SCHEMA).option("recursiveFileLookup", "true")
-        return reader.json([f"{self._root}/{batch}" for batch in self.batches()])
+        return self._read_json(self.batches(), _RECORD_SCHEMA)
 
     def files(self, batches: list[str]) -> DataFrame:
         """The files of some batches, as deliveries for a loader."""
-        return read_landing(self.spark, self._root, batches)
+        return read_landing(self.spark, self.folder, batches)
 
     def failures(self) -> DataFrame:
         """The side output: each failed snapshot with its error and any bytes that did not decode."""
         failed = self.manifest.read().where(F.col("outcome") == "failed")
         return failed.select("run_id", "feed_type", "fetch_ts", "error_type", "error", "undecoded_content")
+
+    def _read_json(self, folders: list[str], schema: StructType | str) -> DataFrame:
+        paths = [f"{self.folder}/{folder}" for folder in folders]
+        return self.spark.read.json(paths, schema, mode="FAILFAST", recursiveFileLookup=True)

@@ -17,6 +17,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,6 +81,11 @@ class StoredTable:
         """The value last published for a progress mark."""
         return self._current().marks.get(name, default)
 
+    def time_mark(self, name: str) -> datetime | None:
+        """A progress mark that was published as a ``datetime``."""
+        text = self.mark(name)
+        return datetime.fromisoformat(text) if text else None
+
     def days(self, first: str = "", since: int = 0) -> list[str]:
         """The days that hold rows, in order: all, or those from ``first`` on or changed after version ``since``."""
         stored = self._current().writes_by_day
@@ -169,7 +175,7 @@ class StoredTable:
         for day in self._days_written(write):
             kept.setdefault(day, []).append(write)
         published = _Version(number, rows.schema.jsonValue(), kept, {**current.marks, **(marks or {})})
-        self._versions().publish_text(f"{number:08d}.json", json.dumps(asdict(published)))
+        self._versions().publish_text(f"{number:08d}.json", json.dumps(asdict(published), default=datetime.isoformat))
 
 
 def _version_of(write: str) -> int:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from feedvitals.functions.naming import key_date
+from feedvitals.functions.naming import path_date
 from feedvitals.sources.stored_table import StoredTable
 
 
@@ -19,8 +19,8 @@ class Warehouse:
         self.folder = folder
 
         # The day in a file's key never changes, so one day answers whether the file was loaded.
-        self.raw = table("raw", "filename", key_date)
-        self.compacted = table("compacted", "filename", key_date, sort_by=["feed_type", "filename", "file_row_number"])
+        self.raw = table("raw", "filename", path_date)
+        self.compacted = table("compacted", "filename", path_date, sort_by=["feed_type", "filename", "file_row_number"])
         self.screened = table("screened", "load_ts_utc", subfolders=["verdict"])
 
         # Kept by the daily rebuild.

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +30,9 @@ _RECORD_COLUMNS = {
 }
 
 
-def start_ingest(snapshots: DataFrame, archive: AuditArchive, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
+def start_ingest(
+    snapshots: DataFrame, archive: AuditArchive, checkpoint: str, every: timedelta | None = None
+) -> StreamingQuery:
     """Append the audit records of snapshots as they arrive; failed ones go to ``archive.failures()``.
 
     A copy may come at any later time, so the archive's manifest remembers snapshots, not stream state.
@@ -54,7 +59,8 @@ def start_dedup(
     """Append the first sighting of each record. The state holds a digest in place of each payload."""
     admitted = with_expiry(admit(records, lateness), "event_time")
     digested = admitted.withColumn("digest", F.unhex(F.sha2("payload", 256)))
-    firsts = digested.dropDuplicates([*POLL_KEY, "source_header_ts_utc", "entity_id", "digest", "expiry"])
+    key = [*POLL_KEY, "source_header_ts_utc", "entity_id", "digest"]
+    firsts = _drop_nearby_copies(digested.select(*key, "payload", "expiry"), key).dropDuplicates([*key, "expiry"])
     dated = firsts.select(*_RECORD_COLUMNS, date_of("fetch_ts_utc").alias("dt"))
     sink = writer(dated, warehouse.checkpoint(_DISTINCT_RECORDS), every).format("parquet").partitionBy("dt")
     return sink.start(f"{warehouse.folder}/{_DISTINCT_RECORDS}")
@@ -64,3 +70,18 @@ def distinct_records(warehouse: Warehouse) -> DataFrame:
     """The records that :func:`start_dedup` has passed on."""
     reader = warehouse.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in _RECORD_COLUMNS.items()))
     return reader.parquet(f"{warehouse.folder}/{_DISTINCT_RECORDS}").select(*_RECORD_COLUMNS)
+
+
+def _drop_nearby_copies(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Keep one row per key in each Arrow batch.
+
+    Streaming deduplication has no map-side step, and would send a flood of copies to a single task.
+    """
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(batch.num_rows)))
+            first_rows = keys.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"]
+            yield batch.take(first_rows.combine_chunks())
+
+    return rows.mapInArrow(firsts, rows.schema)

@@ -24,7 +24,6 @@ from feedvitals.operators.polls import POLL_KEY
 from feedvitals.operators.silences import split_silences, stale_alerts
 from feedvitals.plans.upkeep import merge
 from feedvitals.session import persisted
-from feedvitals.sources.stored_table import StoredTable
 from feedvitals.sources.warehouse import Warehouse
 from feedvitals.streaming.runner import start, with_heartbeat
 
@@ -76,7 +75,9 @@ def start_stale_alerts(
     return start(with_heartbeat(records), warehouse.checkpoint("stale_alerts"), apply, every)
 
 
-def advance_dense_health(records: DataFrame, limits: DataFrame, warehouse: Warehouse, since: datetime, now: datetime) -> None:
+def advance_dense_health(
+    records: DataFrame, limits: DataFrame, warehouse: Warehouse, since: datetime, now: datetime
+) -> None:
     """Take in records and move dense health on to ``now``.
 
     Days are regraded from the earliest one that gained evidence or buckets. The last stored bucket
@@ -85,8 +86,8 @@ def advance_dense_health(records: DataFrame, limits: DataFrame, warehouse: Wareh
     states, dense = warehouse.bucket_state, warehouse.live_dense_health
     changed_days = merge(states, bucket_state(as_evidence(require_poll(records))), BUCKET_KEY, bucket_state)
 
-    first = _time_mark(dense, _FIRST_BUCKET) or floor_moment(since, BUCKET_MINUTES * MINUTE)
-    graded_until = _time_mark(dense, _JUDGED_AT) or first
+    first = dense.time_mark(_FIRST_BUCKET) or floor_moment(since, BUCKET_MINUTES * MINUTE)
+    graded_until = dense.time_mark(_JUDGED_AT) or first
     end = max(graded_until, floor_moment(now, BUCKET_MINUTES * MINUTE))
     first_day = min([graded_until.date().isoformat(), *changed_days])
     begin = max(first, datetime.fromisoformat(first_day))
@@ -98,8 +99,7 @@ def advance_dense_health(records: DataFrame, limits: DataFrame, warehouse: Wareh
         before = dense.read([(begin - _BUCKET).date().isoformat()]).where(F.col("bucket_end_utc") == utc_lit(begin))
         evidence = evidence.unionByName(before.select(evidence.columns))
     span = Span(begin, end)
-    marks = {_FIRST_BUCKET: first.isoformat(), _JUDGED_AT: end.isoformat()}
-    dense.replace_days(dense_health(evidence, limits, span), span.days(), marks)
+    dense.replace_days(dense_health(evidence, limits, span), span.days(), {_FIRST_BUCKET: first, _JUDGED_AT: end})
 
 
 def advance_alerts(records: DataFrame, limits: DataFrame, warehouse: Warehouse, now: datetime) -> None:
@@ -114,13 +114,8 @@ def advance_alerts(records: DataFrame, limits: DataFrame, warehouse: Warehouse,
             reachable = silences.days(poll_days[0])
             silences.replace_days(split_silences(silences.read(reachable), polls), reachable)
 
-    judged_at = _time_mark(alerts, _JUDGED_AT)
+    judged_at = alerts.time_mark(_JUDGED_AT)
     first_day = min([judged_at.date().isoformat(), *poll_days]) if judged_at else ""
     now = max(as_utc(now), judged_at or datetime.min)
     current = stale_alerts(silences.read(silences.days(first_day)), now)
-    alerts.replace_days(current, alerts.days(first_day), {_JUDGED_AT: now.isoformat()})
-
-
-def _time_mark(table: StoredTable, name: str) -> datetime | None:
-    mark = table.mark(name)
-    return datetime.fromisoformat(mark) if mark else None
+    alerts.replace_days(current, alerts.days(first_day), {_JUDGED_AT: now})

@@ -25,7 +25,11 @@ def writer(stream: DataFrame, checkpoint: str, every: timedelta | None) -> DataS
 
 
 def start(
-    stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame], object], every: timedelta | None, mode: str = "append"
+    stream: DataFrame,
+    checkpoint: str,
+    apply: Callable[[DataFrame], object],
+    every: timedelta | None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Start calling ``apply`` on each batch."""
     return writer(stream, checkpoint, every).outputMode(mode).foreachBatch(lambda batch, _: apply(batch)).start()

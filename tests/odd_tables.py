@@ -9,7 +9,20 @@ from datetime import date, datetime, timedelta
 from feedvitals.operators.metrics import DIMENSIONS, METRICS
 from tests.tables import at, encode, epoch, key_of, line, raw_row, stamp
 
-FEEDS = ["vehicles", "trips", "alerts", " Trips ", "ferries", "a/b:c", "bús", "", "unlisted", "headless", "loner", None]
+FEEDS = [
+    "vehicles",
+    "trips",
+    "alerts",
+    " Trips ",
+    "ferries",
+    "a/b:c",
+    "bús",
+    "",
+    "unlisted",
+    "headless",
+    "loner",
+    None,
+]
 
 REGISTRY = [
     ("vehicles", "https://one.example/v", 1),
@@ -66,7 +79,7 @@ BAD_LINES = [
     '{"feed_type": true, "entity_id": 1.5, "fetch_ts": 5}',
     '{"feed_type": "true", "entity_id": "1.5", "fetch_ts": "2026-03-08T02:30:00Z", "source_header_ts": "n/a"}',
     '{"feed_type": 7, "entity_id": -3, "fetch_ts": "2026-03-08T02:30:00Z", "source_header_ts": "01772937000"}',
-    ' {"entity_id": ["x"], "feed_type": "trips", "fetch_ts": "2026-03-08T02:30:00Z", "source_header_ts": 1772937000.5} ',
+    ' {"entity_id": [1], "feed_type": "trips", "fetch_ts": "2026-03-08T02:30:00Z", "source_header_ts": 1772937000.5} ',
 ]
 ODD_PAYLOADS = [
     None,
@@ -136,7 +149,8 @@ def odd_snapshots() -> list[tuple[tuple, dict | None]]:
             unknown_field = b"\xf8\x07\x01"
             content, error = encode(message) + rng.choice([b"", unknown_field]), None
             if rng.random() < 0.35:
-                faults = [(None, None), (None, "Timeout"), (content, " HTTPError: 503: busy"), (content + b"\x12\x09ab", None)]
+                cut_short = content + b"\x12\x09ab"
+                faults = [(None, None), (None, "Timeout"), (content, " HTTPError: 503: busy"), (cut_short, None)]
                 (content, error), message = rng.choice(faults), None
             snapshots += [((run_id, feed, fetch_ts, content, error), message)] * rng.choice([1, 1, 2])
     rng.shuffle(snapshots)
@@ -144,7 +158,8 @@ def odd_snapshots() -> list[tuple[tuple, dict | None]]:
 
 
 def _polls(rng: random.Random) -> list[list[tuple]]:
-    fetches = [(feed, moment) for feed in ("trips", "loner") for moment in (at("06:00", 1), datetime(1969, 12, 31, 23, 59, 30))]
+    long_ago = (at("06:00", 1), datetime(1969, 12, 31, 23, 59, 30))
+    fetches = [(feed, moment) for feed in ("trips", "loner") for moment in long_ago]
     for moment in BUSY_MOMENTS:
         for feed in FEEDS:
             offsets = rng.sample([0, 1, -1, *range(-1800, 1800, 60)], rng.choice([0, 3, 12]))
@@ -155,14 +170,16 @@ def _polls(rng: random.Random) -> list[list[tuple]]:
 
 
 def _poll(rng: random.Random, feed: str | None, fetch: datetime) -> list[tuple]:
-    spellings = [f"{(fetch - timedelta(hours=6)).isoformat()}-06:00", f"{fetch.isoformat()}.9999999Z", rng.choice(BAD_STAMPS)]
+    local = fetch - timedelta(hours=6)
+    spellings = [f"{local.isoformat()}-06:00", f"{fetch.isoformat()}.9999999Z", rng.choice(BAD_STAMPS)]
     headers = [epoch(fetch) - lag for lag in (-4, 0, 10, 10, 11, 30, 31, 500)] + [epoch(fetch) // 3600 * 3600] * 4
     header = None if feed == "headless" else rng.choice([*headers, rng.choice([None, 0, -1, epoch(fetch) * 1000])])
     delay = rng.choice([0, 0, 0.5, 20, 20, 20, 300, 301, -30, 86400, 172800, 172800.000001, 200000])
     rows = []
     for _ in range(rng.randint(1, 4)):
         message = rng.choice(["vehicle", "trip_update"])
-        moving = {message: {"trip": {"trip_id": str(rng.randrange(9))}, "timestamp": str(epoch(fetch) - rng.choice([5, 310]))}}
+        trip = {"trip_id": str(rng.randrange(9))}
+        moving = {message: {"trip": trip, "timestamp": str(epoch(fetch) - rng.choice([5, 310]))}}
         payload = rng.choice([json.dumps(moving), '{"id": "still"}', '{"id": "still"}', rng.choice(ODD_PAYLOADS)])
         fetch_ts = rng.choice(spellings) if rng.random() < 0.1 else stamp(fetch)
         entity = rng.choice(["e1", "e1", "e1", "e2", "é", "", None])
@@ -186,7 +203,8 @@ def _deliveries(rng: random.Random, polls: list[list[tuple]]) -> list[tuple]:
     deliveries = []
     for poll in rng.sample(polls, 150):
         key = key_of(poll[0][1], poll[0][0])
-        key = rng.choice([key] * 12 + [f"{key}.tmp", key.upper(), "flat.jsonl", "jsonl/short.jsonl", "jsonl/x/today/y.jsonl"])
+        odd_keys = [f"{key}.tmp", key.upper(), "flat.jsonl", "jsonl/short.jsonl", "jsonl/x/today/y.jsonl"]
+        key = rng.choice([key] * 12 + odd_keys)
         for _ in range(rng.choice([1, 1, 2, 3])):
             lines = [*map(line, poll), *rng.sample([*BAD_LINES, " \t", "\r", "x\r"], 2)]
             rng.shuffle(lines)

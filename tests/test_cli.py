@@ -37,12 +37,14 @@ def test_from_landed_files_to_answers(run, tmp_path, capsys):
     assert run(f"ask --metric buckets 'fail count' --by feed --last-hours 1 {now}") == [("ferries", 3, 1)]
     assert run("ask --fact lag --by status --day 2026-03-08 --exclude 02:00-03:05") == [("FAIL", 10)]
     run("backfill --start 2026-03-08T02:00 --end 2026-03-08T04:00 --feeds trips")
-    assert run("sql 'SELECT count(*) AS n FROM rebuilt_facts UNION ALL SELECT count(*) FROM v_entities_canonical'") == [(0,), (1,)]
+    counts = "SELECT count(*) AS n FROM rebuilt_facts UNION ALL SELECT count(*) FROM v_entities_canonical"
+    assert run(f"sql '{counts}'") == [(0,), (1,)]
 
     assert len(run(f"build {now}")) == 20
     run(f"build --feeds trips {now}", exit_code=1)
     run(f"update {now}")
     assert run("screen") == []
+    assert run(f"status --screened {now}") == run(f"status {now}")
     assert run(f"compact --landing {tmp_path}")[0][:4] == ("ferries", "2026-03-08", 1, 1)
     run("superseded")
     assert "/minute_facts/write=00000001-" in capsys.readouterr().out
@@ -59,7 +61,11 @@ def test_jobs_on_a_data_folder(run, odd_dir, tmp_path, warehouse):
 
 @pytest.mark.parametrize(
     ("command", "complaint"),
-    [("query health_cube", "needs --data"), ("query poll_summary --now 2026-03-08", "does not take"), ("stream x", "Choose")],
+    [
+        ("query health_cube", "needs --data"),
+        ("query poll_summary --now 2026-03-08", "does not take"),
+        ("stream x", "Choose"),
+    ],
 )
 def test_a_wrong_call_says_what_is_missing(run, command, complaint):
     with pytest.raises(SystemExit, match=complaint):

@@ -38,7 +38,8 @@ def read_in_python(text: str | None) -> datetime | None:
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(st.lists(stamps(), min_size=60, max_size=60))
-@example([*BAD_STAMPS, "2026-03-08T02:30:00Z", "1969-12-31T23:59:59.5Z", "0000-01-01T00:00:00Z", "2026-03-08T23:59:60Z"])
+@example(BAD_STAMPS)
+@example(["2026-03-08T02:30:00Z", "1969-12-31T23:59:59.5Z", "0000-01-01T00:00:00Z", "2026-03-08T23:59:60Z"])
 def test_fetch_stamps_are_read_as_python_reads_them(spark, texts):
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
     for text, moment in rows.select("text", clocks.read_iso_time(F.col("text"))).collect():

@@ -16,9 +16,9 @@ from google.protobuf.message import DecodeError
 from feedvitals.functions.clocks import LAST_EPOCH_SECOND, floor_moment
 from feedvitals.operators.snapshots import decode_snapshots, entity_records
 from feedvitals.plans import end_to_end
-from feedvitals.plans.ingestion import ingest, ingest_reports
+from feedvitals.plans.ingestion import ingest
 from feedvitals.plans.loading import raw_lines
-from feedvitals.queries import ingestion, sql
+from feedvitals.queries import ingestion, sql, streams
 from feedvitals.sources.audit_archive import AuditArchive
 from feedvitals.sources.feed_message import MessageSchema
 from tests.comparing import assert_same_rows, connect
@@ -53,8 +53,21 @@ def one_snapshot(spark, content: bytes):
     return frame(spark, "feed_snapshots", [(1, "trips", "2026-03-08T02:30:00Z", content, None)])
 
 
-def test_entities_come_back_from_the_archive_as_they_were_encoded(spark, odd_dir):
-    assert counted(ingestion.ingest_snapshots(spark, odd_dir)) == expected_records(MESSAGE_OF)
+@pytest.mark.parametrize(
+    "query", [ingestion.entity_records, ingestion.ingest_snapshots, streams.stream_ingest_snapshots]
+)
+def test_entities_come_back_as_they_were_encoded(spark, odd_dir, query):
+    assert counted(query(spark, odd_dir)) == expected_records(MESSAGE_OF)
+
+
+def test_each_snapshot_is_decoded_to_its_header_and_size_or_its_error(spark, odd_dir):
+    def outcome(snapshot: tuple, message: dict | None) -> tuple:
+        if message is None:
+            return *snapshot[:3], False, None, None, error_type_of(snapshot)
+        return *snapshot[:3], True, header_of(message), len(message["entity"]), None
+
+    decoded = ingestion.snapshot_decode(spark, odd_dir).drop("error")
+    assert rows_of(decoded) == sorted(itertools.starmap(outcome, MESSAGE_OF.items()))
 
 
 def test_payloads_follow_the_standard_json_mapping(spark, sample_dir):
@@ -90,7 +103,9 @@ def test_runs_are_graded_by_their_share_of_good_snapshots(spark, odd_dir):
     runs = defaultdict(list)
     for (run_id, _, fetch_ts, _, _), message in MESSAGE_OF.items():
         runs[run_id, fetch_ts].append(message is not None)
-    expected = [(*run, sum(ok), ok.count(False), 200 if all(ok) else 207 if any(ok) else 500) for run, ok in runs.items()]
+    expected = [
+        (*run, sum(ok), ok.count(False), 200 if all(ok) else 207 if any(ok) else 500) for run, ok in runs.items()
+    ]
     assert {run[-1] for run in expected} == {200, 207, 500}
     assert rows_of(ingestion.ingest_run_status(spark, odd_dir)) == sorted(expected)
 
@@ -98,7 +113,7 @@ def test_runs_are_graded_by_their_share_of_good_snapshots(spark, odd_dir):
 def test_failure_streaks_match_a_walk_through_each_feed(spark, odd_dir):
     expected = []
     for feed in {snapshot[1] for snapshot in MESSAGE_OF}:
-        polls = sorted((snapshot for snapshot in MESSAGE_OF if snapshot[1] == feed), key=lambda poll: (poll[2], poll[0]))
+        polls = sorted((poll for poll in MESSAGE_OF if poll[1] == feed), key=lambda poll: (poll[2], poll[0]))
         runs = [list(run) for _, run in itertools.groupby(polls, lambda poll: MESSAGE_OF[poll] is None)]
         for run, following in itertools.zip_longest(runs, runs[1:]):
             if MESSAGE_OF[run[0]] is None:
@@ -130,15 +145,14 @@ def test_silent_buckets_match_a_count_of_each_bucket(spark, odd_dir):
 
 def test_files_are_laid_out_by_feed_and_date_with_all_keys_on_every_line(spark, tmp_path):
     archive = AuditArchive(spark, str(tmp_path), prefix="audit")
-    ingest(one_snapshot(spark, encode({"entity": [{"id": "é"}, {}]})), archive)
+    reports = ingest(one_snapshot(spark, encode({"entity": [{"id": "é"}, {}]})), archive)
 
-    (file,) = tmp_path.glob("audit/batch=*/feed=trips/dt=2026-03-08/part-*")
+    (file,) = tmp_path.glob("audit/batch=*/part=records/feed=trips/dt=2026-03-08/part-*")
     envelope = {"fetch_ts": "2026-03-08T02:30:00Z", "feed_type": "trips", "source_header_ts": None}
     assert list(map(json.loads, file.read_bytes().splitlines())) == [
         {**envelope, "entity_id": "é", "payload": {"id": "é"}},
         {**envelope, "entity_id": "", "payload": {}},
     ]
-    reports = ingest_reports(archive)
     key = "audit/trips/dt=2026-03-08/trips_2026-03-08T02:30:00Z.jsonl"
     assert rows_of(reports.manifest, "object_key", "jsonl_bytes") == [(key, file.stat().st_size)]
     assert rows_of(reports.run_status, "status_code") == [(200,)]
@@ -172,8 +186,8 @@ def test_a_supplied_schema_brings_out_fields_that_the_built_in_one_skips(spark):
 def expected_health(tmp_path_factory):
     rows = [(*record, at("00:00")) for record in expected_records(MESSAGE_OF)]
     folder = write_tables(tmp_path_factory.mktemp("decoded"), {"audit_records": rows, "feed_thresholds": LIMITS})
-    health = sql.statements()["health_5m_sparse"]
-    return connect(folder).sql(f"SELECT * EXCLUDE (model_built_ts_utc, dbt_invocation_id) FROM ({health})").to_arrow_table()
+    health = connect(folder).sql(sql.statements()["health_5m_sparse"]).to_arrow_table()
+    return health.drop_columns(["model_built_ts_utc", "dbt_invocation_id"])
 
 
 def test_the_trip_through_files_changes_no_feed_name_or_clock(spark, odd_dir, expected_health):

@@ -32,7 +32,8 @@ def test_a_rebuild_picks_up_late_rows_and_is_repaired_by_rerunning(spark, wareho
         run("02:30")
     assert rows_of(warehouse.dense_health.read(), "latest_fetch_ts_utc") == [(at("02:00:10"),)] * 2
     run("02:30")
-    assert rows_of(warehouse.dense_health.read(), "latest_fetch_ts_utc", "created_ts_utc") == [(at("02:00:40"), at("02:30"))] * 6
+    buckets = rows_of(warehouse.dense_health.read(), "latest_fetch_ts_utc", "created_ts_utc")
+    assert buckets == [(at("02:00:40"), at("02:30"))] * 6
 
 
 def test_a_rebuild_leaves_older_minutes_alone_and_a_backfill_reaches_them(spark, warehouse):
@@ -40,11 +41,12 @@ def test_a_rebuild_leaves_older_minutes_alone_and_a_backfill_reaches_them(spark,
     table = warehouse.rebuilt_facts
     for clock in ("02:10", "03:30"):
         rebuild.rebuild_minute_facts(entities, warehouse, at(clock), hours=1)
-    assert rows_of(table.read(), "feed_type", "latest_fetch_ts_utc") == [("trips", at("02:00:10")), ("unlisted", at("02:00"))]
+    facts = rows_of(table.read(), "feed_type", "latest_fetch_ts_utc")
+    assert facts == [("trips", at("02:00:10")), ("unlisted", at("02:00"))]
 
     def backfill(end: str) -> None:
-        span = Span(at("02:00"), at(end))
-        rebuild.backfill_minute_facts(entities, expected_feeds(spark), table, span, lambda facts: stamp_task(facts, at("04:00")))
+        feeds, span = expected_feeds(spark), Span(at("02:00"), at(end))
+        rebuild.backfill_minute_facts(entities, feeds, table, span, lambda facts: stamp_task(facts, at("04:00")))
 
     with pytest.raises(ValueError, match="whole minutes"):
         backfill("02:00:30")
@@ -67,14 +69,15 @@ def test_an_incremental_run_skips_late_rows_and_the_newest_buckets_first_minute(
 
 
 def test_repeating_an_incremental_run_changes_nothing(spark, warehouse):
-    for _ in range(2):
-        models.run_incremental(raw(spark, ON_TIME, BACKWARDS), default_limits(spark), warehouse, ModelRun(at("02:30"), "one"))
+    for run in [ModelRun(at("02:30"), "one")] * 2:
+        models.run_incremental(raw(spark, ON_TIME, BACKWARDS), default_limits(spark), warehouse, run)
         assert rows_of(warehouse.sparse_health.read(), "latest_source_ts_utc") == [(at("01:59:50"),)]
 
 
 @pytest.mark.parametrize(("clock", "failed"), [("02:20:00", []), ("02:20:01", [("recent",)])])
 def test_a_full_build_passes_only_if_all_twenty_checks_do(spark, warehouse, clock, failed):
-    passed = models.run_full_build(raw(spark, ON_TIME), default_limits(spark), ["trips"], warehouse, ModelRun(at(clock), "full"))
+    run = ModelRun(at(clock), "full")
+    passed = models.run_full_build(raw(spark, ON_TIME), default_limits(spark), ["trips"], warehouse, run)
     report = warehouse.check_report.read()
     assert (passed, report.count(), rows_of(report.where("NOT passed"), "check_name")) == (not failed, 20, failed)
 

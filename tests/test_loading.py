@@ -80,8 +80,8 @@ def test_screening_twice_puts_every_line_on_exactly_one_side(spark, odd_dir, war
     raw = read_input(spark, odd_dir, "raw_entities")
     for _ in range(2):
         loading.screen(raw, warehouse)
-    sides = [side.select(raw.columns) for side in (loading.clean_entities(warehouse), loading.quarantined_lines(warehouse))]
-    assert_same_rows(sides[0].union(sides[1]), raw)
+    clean, quarantined = loading.clean_entities(warehouse), loading.quarantined_lines(warehouse)
+    assert_same_rows(clean.select(raw.columns).union(quarantined.select(raw.columns)), raw)
 
 
 def test_seeding_replaces_the_limits_and_keeps_names_as_written(tmp_path, warehouse):
@@ -89,10 +89,13 @@ def test_seeding_replaces_the_limits_and_keeps_names_as_written(tmp_path, wareho
         path = tmp_path / f"{number}.csv"
         path.write_text(CSV_HEADER + body, encoding="utf-8")
         seed_limits(str(path), warehouse)
-    assert rows_of(warehouse.limits.read()) == [("", 1, 1, 1), (" Bús\t", 180, None, 0), ('a, "b"\nc', None, None, None)]
+    limits = rows_of(warehouse.limits.read())
+    assert limits == [("", 1, 1, 1), (" Bús\t", 180, None, 0), ('a, "b"\nc', None, None, None)]
 
 
-@pytest.mark.parametrize("text", [CSV_HEADER + "trips,1.5,2,3\n", CSV_HEADER + "trips,soon,2,3\n", "a,b,c,d\ntrips,1,2,3\n"])
+@pytest.mark.parametrize(
+    "text", [CSV_HEADER + "trips,1.5,2,3\n", CSV_HEADER + "trips,soon,2,3\n", "a,b,c,d\ntrips,1,2,3\n"]
+)
 def test_a_faulty_limits_file_is_not_loaded(tmp_path, warehouse, text):
     path = tmp_path / "limits.csv"
     path.write_text(text)

@@ -52,7 +52,9 @@ def test_the_big_table_is_scanned_once_and_stays_in_the_jvm(session, sample_dir,
     assert not re.search("SinglePartition|NestedLoop|Cartesian|Python", plan)
 
 
-@pytest.mark.parametrize("name", ["health_5m_dense", "answer_metric_requests", "fetch_gaps", "trip_coverage", "check_recent"])
+@pytest.mark.parametrize(
+    "name", ["health_5m_dense", "answer_metric_requests", "fetch_gaps", "trip_coverage", "check_recent"]
+)
 def test_nothing_is_broadcast_once_it_is_too_large(spark, sample_dir, name):
     strict = spark.newSession()
     strict.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

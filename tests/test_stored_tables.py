@@ -12,7 +12,13 @@ from tests.tables import at, rows_of
 
 SCHEMA = "time timestamp_ntz, feed string, value int"
 KEY = ["time", "feed"]
-STORED = [(None, None, 0), (at("05:00", 7), "a", 1), (at("07:00", 7), "a", 2), (at("02:30"), "a", 3), (at("00:00", 9), "a", 4)]
+STORED = [
+    (None, None, 0),
+    (at("05:00", 7), "a", 1),
+    (at("07:00", 7), "a", 2),
+    (at("02:30"), "a", 3),
+    (at("00:00", 9), "a", 4),
+]
 
 
 @pytest.fixture

@@ -116,7 +116,10 @@ def test_records_are_passed_on_once(odd, warehouse, replay):
 
 
 def test_late_records_update_their_minute(odd, warehouse, replay):
-    replay("audit_records", IN_LOAD_ORDER, lambda inbox: windows.start_minute_facts(inbox.stream, warehouse), "live_facts")
+    def start(inbox: Inbox) -> StreamingQuery:
+        return windows.start_minute_facts(inbox.stream, warehouse)
+
+    replay("audit_records", IN_LOAD_ORDER, start, "live_facts")
     assert_matches_sql(warehouse.live_facts.read(), odd, "stream_minute_facts")
 
 
@@ -129,7 +132,10 @@ def test_late_records_regrade_their_bucket(odd, warehouse, replay):
 
 
 def test_a_replayed_batch_is_not_counted_twice_in_sliding_windows(odd, warehouse, replay):
-    replay("audit_records", IN_LOAD_ORDER, lambda inbox: windows.start_sliding_lag(inbox.stream, warehouse), "sliding_lag")
+    def start(inbox: Inbox) -> StreamingQuery:
+        return windows.start_sliding_lag(inbox.stream, warehouse)
+
+    replay("audit_records", IN_LOAD_ORDER, start, "sliding_lag")
     assert_matches_sql(warehouse.sliding_lag.read(), odd, "stream_sliding_lag")
 
 
