@@ -166,9 +166,10 @@ class Commands:
             raise SystemExit(f"The query {name} does not take --now.")
         self._emit(query(self._spark, self._data().data_dir, **({"now": self._now} if self._shared.now else {})))
 
-    def superseded(self) -> None:
-        """List the warehouse's folders that no table reads any more. Nothing is deleted."""
+    def tidy(self) -> None:
+        """Merge the small files that appends leave, and list the folders no table reads. Nothing is deleted."""
         for table in self._warehouse().tables().values():
+            table.consolidate()
             for folder in table.superseded_folders():
                 print(folder)
 

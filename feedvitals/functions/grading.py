@@ -11,6 +11,7 @@ OK, WARN, FAIL = "OK", "WARN", "FAIL"
 # From best to worst.
 STATUSES = (OK, WARN, FAIL)
 
+PIPELINE_STALE, SOURCE_STALE, LAG_HIGH = "pipeline_stale", "source_stale", "ingestion_lag_high"
 NO_ISSUE = "none"
 MISSING_THRESHOLDS = "missing_thresholds"
 
@@ -32,9 +33,9 @@ class Rule(NamedTuple):
 
 # In order of precedence: the first broken rule decides.
 RULES = (
-    Rule("seconds_since_last_fetch", "max_ingestion_staleness_s", "pipeline_stale", FAIL),
-    Rule("seconds_source_stale", "max_source_staleness_s", "source_stale", FAIL),
-    Rule("seconds_ingestion_lag", "max_ingestion_lag_s", "ingestion_lag_high", WARN),
+    Rule("seconds_since_last_fetch", "max_ingestion_staleness_s", PIPELINE_STALE, FAIL),
+    Rule("seconds_source_stale", "max_source_staleness_s", SOURCE_STALE, FAIL),
+    Rule("seconds_ingestion_lag", "max_ingestion_lag_s", LAG_HIGH, WARN),
 )
 MEASUREMENTS = tuple(rule.measurement for rule in RULES)
 LIMITS = tuple(rule.limit for rule in RULES)

@@ -11,8 +11,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedvitals.functions.clocks import date_of, seconds_between, utc_lit
-from feedvitals.functions.grading import FAIL, WARN, has_status
+from feedvitals.functions.clocks import date_of, minute_of_day, seconds_between, utc_lit
+from feedvitals.functions.grading import FAIL, PIPELINE_STALE, WARN, has_status
+from feedvitals.functions.naming import url_host
 from feedvitals.functions.spans import BUCKET_MINUTES
 from feedvitals.operators.runs import group_runs
 
@@ -83,6 +84,52 @@ def worst_feeds(health: DataFrame, places: int = 10) -> DataFrame:
     return top.select("bucket_date", "place", "feed_type", "bucket_count", "fail_buckets", "warn_buckets")
 
 
+def host_reliability(health: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per host, the availability of its feeds and the buckets in which all of them failed at once.
+
+    Such a ``down`` bucket points at the host instead of at any one producer. Feeds without a host
+    are left out, and a feed counts from its first bucket on.
+    """
+    hosts = registry.select("feed_type", url_host("url").alias("host")).dropna()
+    buckets = (
+        health.join(hosts, "feed_type")
+        .groupBy("host", "bucket_start_utc")
+        .agg(F.count("*").alias("feeds"), F.count_if(~has_status(FAIL)).alias("up"))
+    )
+    return buckets.groupBy("host").agg(
+        F.max("feeds").alias("feeds"),
+        F.count("*").alias("bucket_count"),
+        F.count_if(F.col("up") == 0).alias("down_buckets"),
+        (F.sum("up") / F.sum("feeds")).alias("feed_availability"),
+    )
+
+
+def daily_pauses(health: DataFrame, min_days: int = 2) -> DataFrame:
+    """The spans of the UTC day in which a feed went unfetched on every day seen, of ``min_days`` or more.
+
+    These are service breaks, not outages. They come as minutes after midnight, in the form that the
+    metrics' daily exclusion takes, so a pause across midnight is one span whose start is the greater.
+    The buckets must follow the clock.
+    """
+    slots = health.groupBy(
+        "feed_type", minute_of_day("bucket_start_utc").alias("start"), minute_of_day("bucket_end_utc").alias("end")
+    ).agg(F.count("*").alias("days"), F.count_if(F.col("primary_issue") == PIPELINE_STALE).alias("stale_days"))
+    paused = slots.withColumn("paused", (F.col("days") >= min_days) & (F.col("stale_days") == F.col("days")))
+    runs = group_runs(paused, ["feed_type"], ["start"], ["paused"]).agg(
+        F.min("start").alias("start"), F.max_by("end", "start").alias("end"), F.count("*").alias("buckets")
+    )
+    # The day is a circle: the run that ends at midnight and the one that starts there are one pause.
+    piece = F.when((F.col("start") == 0) | (F.col("end") == 0), 0).otherwise(F.col("run")).alias("piece")
+    pauses = runs.where("paused").groupBy("feed_type", piece)
+    spans = pauses.agg(
+        F.max("start").alias("exclude_from"),
+        F.min_by("end", "start").alias("exclude_to"),
+        F.sum("buckets").alias("bucket_count"),
+    )
+    # A feed that is silent all day has stopped.
+    return spans.where(F.col("exclude_from") != F.col("exclude_to")).drop("piece")
+
+
 def _stretches(health: DataFrame, now: datetime) -> DataFrame:
     """Each feed's timeline, cut into alternating stretches that are or are not ``failing``."""
     flagged = health.withColumn("failing", has_status(FAIL))

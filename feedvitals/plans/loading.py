@@ -61,7 +61,7 @@ def compaction_report(warehouse: Warehouse) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.sum(F.octet_length("raw")).alias("bytes"))
     )
     return sources.groupBy("feed_type", key_date("filename").alias("dt")).agg(
-        F.count("*").alias("source_files"),
+        F.count_distinct("filename").alias("source_files"),
         F.sum("lines").alias("line_count"),
         F.sum("bytes").alias("line_bytes"),
         F.count_distinct("output_file").alias("output_files"),

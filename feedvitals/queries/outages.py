@@ -6,6 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedvitals.functions.clocks import MINUTE, floor_moment
+from feedvitals.functions.spans import BUCKET_MINUTES
 from feedvitals.operators import incidents, reliability
 from feedvitals.operators.facts import BUCKET_KEY
 from feedvitals.queries.dataset import AS_OF, Dataset
@@ -40,3 +42,15 @@ def rolling_fail_rate(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
 def worst_feeds(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The ten least healthy feeds of each day."""
     return reliability.worst_feeds(Dataset(spark, data_dir).dense_health(now))
+
+
+def host_reliability(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """A scorecard per host: the availability of its feeds, and how often all of them failed at once."""
+    data = Dataset(spark, data_dir)
+    return reliability.host_reliability(data.dense_health(now), data.registry())
+
+
+def daily_pauses(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The spans in which a feed is silent every day, which its metrics should leave out."""
+    on_the_clock = floor_moment(now, BUCKET_MINUTES * MINUTE)
+    return reliability.daily_pauses(Dataset(spark, data_dir).dense_health(on_the_clock))

@@ -133,6 +133,12 @@ class StoredTable:
         """Replace the whole table, schema included."""
         self.replace_days(rows, self.days(), marks)
 
+    def consolidate(self) -> None:
+        """Rewrite each day that several appends have left in pieces."""
+        days = [day for day, writes in self._current().writes_by_day.items() if len(writes) > 1]
+        if days:
+            self.replace_days(self.read(days), days)
+
     def superseded_folders(self) -> list[str]:
         """Folders that the current version no longer reads, for the store's retention to expire."""
         current = self._current()

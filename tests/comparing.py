@@ -28,7 +28,10 @@ def assert_same_rows(actual: Result, expected: Result) -> None:
     """Both have the same columns, types and rows, in any row order. Floats may differ in their last digits."""
     actual, expected = _as_table(actual), _as_table(expected)
     assert _signature(actual) == _signature(expected)
-    left, right = _sorted_rows(actual), _sorted_rows(expected)
+    actual, expected = _in_order(actual), _in_order(expected)
+    if actual.equals(expected):
+        return
+    left, right = [list(zip(*table.to_pydict().values())) for table in (actual, expected)]
     for got, wanted in zip(left, right):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted} ({len(left)} and {len(right)} rows)"
     assert len(left) == len(right), f"unmatched rows: {(left[len(right) :] or right[len(left) :])[:3]}"
@@ -42,11 +45,11 @@ def _signature(table: pa.Table) -> list[tuple[str, str]]:
     return [(c.name, "instant" if getattr(c.type, "tz", None) else str(c.type)) for c in table.schema]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _in_order(table: pa.Table) -> pa.Table:
     floats_last = sorted(table.schema, key=lambda column: pa.types.is_floating(column.type))
     ordered = table.sort_by([(column.name, "ascending") for column in floats_last])
     zoneless = [c.cast(pa.timestamp("us")) if pa.types.is_timestamp(c.type) else c for c in ordered.columns]
-    return list(zip(*[column.to_pylist() for column in zoneless]))
+    return pa.table(zoneless, table.column_names)
 
 
 def _close(got: object, wanted: object) -> bool:

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from feedvitals.session import build_session
 from feedvitals.sources.folders import Folder
 from feedvitals.sources.inputs import SCHEMAS
+from feedvitals.sources.stored_table import StoredTable
 from feedvitals.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.tables import write_tables
@@ -55,20 +56,24 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture
-def stopping_at(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], AbstractContextManager]:
-    """A block whose job dies after writing the files of the named table, just before publishing them."""
-    publish = Folder.publish_text
+@pytest.fixture(scope="session")
+def stopping_at() -> Iterator[Callable[[StoredTable], AbstractContextManager]]:
+    """A block whose job must die after writing a table's new files, just before publishing them."""
+    publish, doomed = Folder.publish_text, set()
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        if folder.qualified() in doomed:
+            raise OSError("stopped by the test")
+        publish(folder, name, text)
 
     @contextmanager
-    def stopping(table: str) -> Iterator[None]:
-        def publish_or_stop(folder: Folder, name: str, text: str) -> None:
-            if folder.qualified().endswith(f"/{table}/_versions"):
-                raise OSError("stopped by the test")
-            publish(folder, name, text)
-
-        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(Folder, "publish_text", publish_or_stop)
+    def stopping(table: StoredTable) -> Iterator[None]:
+        versions = Folder(table.spark, f"{table.path}/_versions").qualified()
+        doomed.add(versions)
+        with pytest.raises(Exception, match="stopped by the test"):
             yield
+        doomed.remove(versions)
 
-    return stopping
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "publish_text", publish_or_stop)
+        yield stopping

@@ -46,7 +46,7 @@ def test_from_landed_files_to_answers(run, tmp_path, capsys):
     assert run("screen") == []
     assert run(f"status --screened {now}") == run(f"status {now}")
     assert run(f"compact --landing {tmp_path}")[0][:4] == ("ferries", "2026-03-08", 1, 1)
-    run("superseded")
+    run("tidy")
     assert "/minute_facts/write=00000001-" in capsys.readouterr().out
 
 

@@ -201,7 +201,7 @@ def test_the_whole_flow_can_be_stopped_at_every_stage(spark, tmp_path: Path, war
         end_to_end.snapshots_to_health(frame(spark, "feed_snapshots", snapshots), limits, archive, warehouse)
 
     run(SNAPSHOTS[:60])
-    for table in ("manifest", "raw", "live_facts", "live_health"):
+    for table in (archive.manifest, warehouse.raw, warehouse.live_facts, warehouse.live_health):
         with stopping_at(table):
             run(SNAPSHOTS)
     run(SNAPSHOTS)

@@ -24,11 +24,11 @@ def test_a_rebuild_picks_up_late_rows_and_is_repaired_by_rerunning(spark, wareho
     def run(clock: str) -> None:
         rebuild.run_daily_rebuild(records(spark, [ON_TIME, LATE]), default_limits(spark), warehouse, at(clock), hours=1)
 
-    with stopping_at("rebuilt_facts"):
+    with stopping_at(warehouse.rebuilt_facts):
         run("02:10")
     assert not warehouse.dense_health.exists()
     run("02:10")
-    with stopping_at("dense_health"):
+    with stopping_at(warehouse.dense_health):
         run("02:30")
     assert rows_of(warehouse.dense_health.read(), "latest_fetch_ts_utc") == [(at("02:00:10"),)] * 2
     run("02:30")
@@ -60,7 +60,7 @@ def test_an_incremental_run_skips_late_rows_and_the_newest_buckets_first_minute(
         models.run_incremental(lines, default_limits(spark), warehouse, ModelRun(at(clock), f"run at {clock}"))
 
     run("02:01")
-    with stopping_at("sparse_health"):
+    with stopping_at(warehouse.sparse_health):
         run("02:30")
     run("02:30")
     facts = rows_of(warehouse.minute_facts.read(), "latest_fetch_ts_utc", "dbt_invocation_id")
@@ -85,7 +85,7 @@ def test_a_full_build_passes_only_if_all_twenty_checks_do(spark, warehouse, cloc
 def test_merging_takes_each_load_once_however_often_it_runs(spark, warehouse, stopping_at):
     entities = records(spark, [ON_TIME, LATE, BACKWARDS])
     merges.merge_minute_facts(entities, warehouse, 1, at("02:20"))
-    with stopping_at("merged_facts"):
+    with stopping_at(warehouse.merged_facts):
         merges.merge_minute_facts(entities, warehouse, 2)
     for run, until in [(2, None), (1, at("02:20")), (3, None)]:
         merges.merge_minute_facts(entities, warehouse, run, until)

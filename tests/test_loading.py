@@ -52,7 +52,7 @@ def test_a_folder_tree_can_be_followed_as_a_stream(spark, tmp_path, warehouse):
 def test_an_empty_file_counts_as_loaded_and_a_stopped_load_does_not(spark, warehouse, stopping_at):
     later = frame(spark, "landing_files", [(FIRST, at("04:00"), "too late\n"), (SECOND, at("04:00"), "b\n")])
     loading.load_files(frame(spark, "landing_files", [(FIRST, at("03:00"), "")]), warehouse)
-    with stopping_at("raw"):
+    with stopping_at(warehouse.raw):
         loading.load_files(later, warehouse)
     loading.load_files(later, warehouse)
     assert rows_of(loading.raw_lines(warehouse), "filename", "raw") == [(SECOND, "b")]

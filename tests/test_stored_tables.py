@@ -68,7 +68,7 @@ def test_replacing_a_span_keeps_the_rest_of_a_day_and_clears_emptied_days(spark,
 
 def test_a_stopped_write_changes_neither_rows_nor_marks(spark, table, stopping_at):
     updates = spark.createDataFrame([(at("05:00", 7), "a", 11)], SCHEMA)
-    with stopping_at("facts"):
+    with stopping_at(table):
         upsert(table, updates, KEY, {"run": 2})
     assert (rows_of(table.read()), table.mark("run")) == (STORED, 1)
 
@@ -84,6 +84,14 @@ def test_a_reader_is_not_disturbed_by_a_later_write(spark, table):
     assert (table.read().dtypes, table.read().count()) == (earlier.dtypes, 0)
 
 
+def test_consolidating_leaves_one_file_per_small_day_and_the_same_rows(table):
+    table.append(table.read(["2026-03-08"]))
+    appended = rows_of(table.read())
+    table.consolidate()
+    assert (rows_of(table.read()), len(table.read().inputFiles())) == (appended, 4)
+    assert table.days(since=2) == ["2026-03-08"]
+
+
 def test_appending_other_columns_is_refused(table):
     with pytest.raises(ValueError, match="do not have the columns"):
         table.append(table.read().drop("value"))

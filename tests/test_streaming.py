@@ -6,8 +6,11 @@ import os
 import random
 import time
 from collections.abc import Callable
+from contextlib import nullcontext
 from datetime import datetime, timedelta
+from operator import attrgetter
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,9 +25,12 @@ from feedvitals.queries.dataset import AS_OF, Dataset
 from feedvitals.sources.audit_archive import AuditArchive
 from feedvitals.sources.inputs import stream_input
 from feedvitals.sources.limits import default_limits
+from feedvitals.sources.stored_table import StoredTable
+from feedvitals.sources.warehouse import Warehouse
 from feedvitals.streaming import loads, monitors, windows
 from tests.comparing import assert_same_rows, connect
 from tests.odd_tables import odd_tables
+from tests.running import side_by_side
 from tests.tables import arrow_table, at, record, records, rows_of
 from tests.test_ingestion import MESSAGE_OF, counted, expected_records
 
@@ -33,8 +39,6 @@ IN_LOAD_ORDER = sorted(TABLES["audit_records"], key=lambda row: row[-1])
 IN_ANY_ORDER = random.Random(3).sample(IN_LOAD_ORDER, len(IN_LOAD_ORDER))
 IN_LANDING_ORDER = sorted(TABLES["landing_files"], key=lambda row: row[1:])
 
-both_orders = pytest.mark.parametrize("rows", [IN_LOAD_ORDER, IN_ANY_ORDER], ids=["load order", "any order"])
-
 
 class Inbox:
     """An input table that grows file by file, and a clock that the test moves."""
@@ -43,7 +47,7 @@ class Inbox:
         self.now = AS_OF
         self._table = table
         self._folder = folder / f"{table}.parquet"
-        self._folder.mkdir()
+        self._folder.mkdir(parents=True)
         source = stream_input(spark, str(folder), table, files_per_batch=1)
         self.stream = normalize_clocks(source) if table == "audit_records" else source
 
@@ -56,114 +60,145 @@ class Inbox:
         os.utime(self._folder / f"{number}.parquet", (number, number))
 
 
-@pytest.fixture
-def replay(spark, tmp_path, stopping_at):
-    """Deliver rows in four batches over three days. The job dies once, on publishing ``dies_at``."""
+class Replay(NamedTuple):
+    """A job, the rows that it is fed, the table at which it dies once, and the SQL that it must end at."""
+
+    start: Callable[[Inbox, Dataset, Warehouse], StreamingQuery]
+    source: str
+    rows: list[tuple]
+    dies_at: Callable[[Warehouse], StoredTable] | None
+    result: Callable[[Warehouse], DataFrame]
+    statement: str
 
-    def run(table: str, rows: list[tuple], start: Callable[[Inbox], StreamingQuery], dies_at: str | None) -> None:
-        inbox = Inbox(spark, tmp_path, table)
-        for part, inbox.now in enumerate([at("00:02"), at("03:00", 9), at("11:00", 9), AS_OF]):
+
+def dense_health_replay(rows: list[tuple]) -> Replay:
+    def start(inbox: Inbox, data: Dataset, warehouse: Warehouse) -> StreamingQuery:
+        since = Span.lookback(AS_OF).start
+        return monitors.start_dense_health(inbox.stream, data.expected_limits(), warehouse, since, inbox.clock)
+
+    return record_replay(start, rows, "live_dense_health", "stream_dense_health")
+
+
+def alerts_replay(rows: list[tuple]) -> Replay:
+    def start(inbox: Inbox, data: Dataset, warehouse: Warehouse) -> StreamingQuery:
+        return monitors.start_stale_alerts(inbox.stream, data.limits(), warehouse, inbox.clock)
+
+    return record_replay(start, rows, "alerts", "stream_stale_alerts")
+
+
+def record_replay(start: Callable, rows: list[tuple], table: str, statement: str) -> Replay:
+    table_of = attrgetter(table)
+    return Replay(start, "audit_records", rows, table_of, lambda warehouse: table_of(warehouse).read(), statement)
+
+
+REPLAYS = {
+    "raw load": Replay(
+        lambda inbox, _, warehouse: loads.start_raw_load(inbox.stream, warehouse),
+        "landing_files",
+        IN_LANDING_ORDER,
+        attrgetter("raw"),
+        raw_lines,
+        "stream_raw_load",
+    ),
+    "files to health": Replay(
+        lambda inbox, data, warehouse: loads.start_files_to_health(inbox.stream, data.limits(), warehouse),
+        "landing_files",
+        IN_LANDING_ORDER,
+        attrgetter("live_facts"),
+        lambda warehouse: warehouse.live_health.read(),
+        "stream_files_to_health",
+    ),
+    "dedup": Replay(
+        lambda inbox, _, warehouse: loads.start_dedup(inbox.stream, warehouse),
+        "audit_records",
+        IN_LOAD_ORDER,
+        None,
+        loads.distinct_records,
+        "stream_dedup_records",
+    ),
+    "minute facts": record_replay(
+        lambda inbox, _, warehouse: windows.start_minute_facts(inbox.stream, warehouse),
+        IN_LOAD_ORDER,
+        "live_facts",
+        "stream_minute_facts",
+    ),
+    "sparse health": record_replay(
+        lambda inbox, data, warehouse: windows.start_sparse_health(inbox.stream, data.limits(), warehouse),
+        IN_LOAD_ORDER,
+        "live_health",
+        "stream_health",
+    ),
+    "sliding lag": record_replay(
+        lambda inbox, _, warehouse: windows.start_sliding_lag(inbox.stream, warehouse),
+        IN_LOAD_ORDER,
+        "sliding_lag",
+        "stream_sliding_lag",
+    ),
+    "status board": record_replay(
+        lambda inbox, data, warehouse: monitors.start_status_board(inbox.stream, data.limits(), warehouse, inbox.clock),
+        IN_ANY_ORDER,
+        "status_board",
+        "stream_current_health",
+    ),
+    "dense health in load order": dense_health_replay(IN_LOAD_ORDER),
+    "dense health in any order": dense_health_replay(IN_ANY_ORDER),
+    "alerts in load order": alerts_replay(IN_LOAD_ORDER),
+    "alerts in any order": alerts_replay(IN_ANY_ORDER),
+}
+
+
+@pytest.fixture(scope="module")
+def feed_in_batches(stopping_at):
+    """Deliver rows in four batches over three days, restarting the job for each. It dies in the third."""
+
+    def run(inbox: Inbox, rows: list[tuple], start: Callable[[], StreamingQuery], dies_at: StoredTable | None) -> None:
+        for part, now in enumerate([at("00:02"), at("03:00", 9), at("11:00", 9), AS_OF]):
+            inbox.now = now
             inbox.deliver(rows[len(rows) * part // 4 : len(rows) * (part + 1) // 4])
-            if part == 2 and dies_at:
-                with stopping_at(dies_at):
-                    start(inbox).awaitTermination()
-            else:
-                start(inbox).awaitTermination()
+            with stopping_at(dies_at) if dies_at and part == 2 else nullcontext():
+                start().awaitTermination()
 
     return run
 
 
-@pytest.fixture
-def odd(spark, odd_dir) -> Dataset:
-    return Dataset(spark, odd_dir)
+@pytest.fixture(scope="module")
+def replayed(spark, odd_dir, tmp_path_factory, feed_in_batches, request):
+    root, data = tmp_path_factory.mktemp("replays"), Dataset(spark, odd_dir)
 
+    def run(name: str) -> DataFrame:
+        replay, folder = REPLAYS[name], root / name.replace(" ", "_")
+        inbox, warehouse = Inbox(spark, folder, replay.source), Warehouse(spark, str(folder))
+        dies_at = replay.dies_at and replay.dies_at(warehouse)
+        feed_in_batches(inbox, replay.rows, lambda: replay.start(inbox, data, warehouse), dies_at)
+        return replay.result(warehouse)
 
-def assert_matches_sql(result: DataFrame, data: Dataset, name: str) -> None:
-    assert_same_rows(result, connect(data.data_dir).sql(sql.statements()[name]))
+    yield from side_by_side(request, run)
 
 
-def test_snapshots_are_ingested_once_although_copies_come_in_later_batches(spark, tmp_path, replay):
-    archive, checkpoint = AuditArchive(spark, str(tmp_path / "archive")), str(tmp_path / "checkpoint")
-    snapshots = TABLES["feed_snapshots"]
-    replay("feed_snapshots", snapshots, lambda inbox: loads.start_ingest(inbox.stream, archive, checkpoint), "manifest")
-    assert counted(archive.records()) == expected_records(MESSAGE_OF)
-    assert archive.failures().count() == list(MESSAGE_OF.values()).count(None)
+@pytest.mark.parametrize("name", REPLAYS)
+def test_batches_restarts_and_a_crash_change_nothing(replayed, odd_dir, name):
+    assert_same_rows(replayed[name].result(), connect(odd_dir).sql(sql.statements()[REPLAYS[name].statement]))
 
 
-def test_files_are_loaded_once_and_a_restart_adds_nothing(odd, warehouse, replay):
-    def start_twice(inbox: Inbox) -> StreamingQuery:
-        loads.start_raw_load(inbox.stream, warehouse).awaitTermination()
-        return loads.start_raw_load(inbox.stream, warehouse)
+def test_snapshots_are_ingested_once_although_copies_come_in_later_batches(spark, tmp_path, feed_in_batches):
+    inbox, archive = Inbox(spark, tmp_path, "feed_snapshots"), AuditArchive(spark, str(tmp_path / "archive"))
 
-    replay("landing_files", IN_LANDING_ORDER, start_twice, "raw")
-    assert_matches_sql(raw_lines(warehouse), odd, "stream_raw_load")
+    def start() -> StreamingQuery:
+        return loads.start_ingest(inbox.stream, archive, str(tmp_path / "checkpoint"))
 
+    feed_in_batches(inbox, TABLES["feed_snapshots"], start, archive.manifest)
+    assert counted(archive.records()) == expected_records(MESSAGE_OF)
+    assert archive.failures().count() == list(MESSAGE_OF.values()).count(None)
 
-def test_files_reach_health_although_the_job_dies_between_two_layers(odd, warehouse, replay):
-    def start(inbox: Inbox) -> StreamingQuery:
-        return loads.start_files_to_health(inbox.stream, odd.limits(), warehouse)
 
-    replay("landing_files", IN_LANDING_ORDER, start, "live_facts")
-    assert_matches_sql(warehouse.live_health.read(), odd, "stream_files_to_health")
+def test_lines_without_a_poll_are_set_aside_and_a_restart_adds_nothing(spark, odd_dir, warehouse):
+    data = Dataset(spark, odd_dir)
+    for _ in range(2):
+        loads.start_files_to_health(data.stream("landing_files"), data.limits(), warehouse).awaitTermination()
     set_aside = rows_of(quarantined_lines(warehouse), "reason")
     assert set(set_aside) == {("not_json_object",), ("no_feed",), ("bad_fetch_ts",)}
     assert len(set_aside) + clean_entities(warehouse).count() == raw_lines(warehouse).count()
-
-
-def test_records_are_passed_on_once(odd, warehouse, replay):
-    replay("audit_records", IN_LOAD_ORDER, lambda inbox: loads.start_dedup(inbox.stream, warehouse), None)
-    assert_matches_sql(loads.distinct_records(warehouse), odd, "stream_dedup_records")
-
-
-def test_late_records_update_their_minute(odd, warehouse, replay):
-    def start(inbox: Inbox) -> StreamingQuery:
-        return windows.start_minute_facts(inbox.stream, warehouse)
-
-    replay("audit_records", IN_LOAD_ORDER, start, "live_facts")
-    assert_matches_sql(warehouse.live_facts.read(), odd, "stream_minute_facts")
-
-
-def test_late_records_regrade_their_bucket(odd, warehouse, replay):
-    def start(inbox: Inbox) -> StreamingQuery:
-        return windows.start_sparse_health(inbox.stream, odd.limits(), warehouse)
-
-    replay("audit_records", IN_LOAD_ORDER, start, "live_health")
-    assert_matches_sql(warehouse.live_health.read(), odd, "stream_health")
-
-
-def test_a_replayed_batch_is_not_counted_twice_in_sliding_windows(odd, warehouse, replay):
-    def start(inbox: Inbox) -> StreamingQuery:
-        return windows.start_sliding_lag(inbox.stream, warehouse)
-
-    replay("audit_records", IN_LOAD_ORDER, start, "sliding_lag")
-    assert_matches_sql(warehouse.sliding_lag.read(), odd, "stream_sliding_lag")
-
-
-def test_the_status_board_never_moves_a_clock_back(odd, warehouse, replay):
-    def start(inbox: Inbox) -> StreamingQuery:
-        return monitors.start_status_board(inbox.stream, odd.limits(), warehouse, inbox.clock)
-
-    replay("audit_records", IN_ANY_ORDER, start, "status_board")
-    assert_matches_sql(warehouse.status_board.read(), odd, "stream_current_health")
-
-
-@both_orders
-def test_dense_health_is_corrected_however_late_records_come(odd, warehouse, replay, rows):
-    def start(inbox: Inbox) -> StreamingQuery:
-        since = Span.lookback(AS_OF).start
-        return monitors.start_dense_health(inbox.stream, odd.expected_limits(), warehouse, since, inbox.clock)
-
-    replay("audit_records", rows, start, "live_dense_health")
-    assert_matches_sql(warehouse.live_dense_health.read(), odd, "stream_dense_health")
-
-
-@both_orders
-def test_alerts_are_corrected_however_late_polls_come(odd, warehouse, replay, rows):
-    def start(inbox: Inbox) -> StreamingQuery:
-        return monitors.start_stale_alerts(inbox.stream, odd.limits(), warehouse, inbox.clock)
-
-    replay("audit_records", rows, start, "alerts")
-    assert_matches_sql(warehouse.alerts.read(), odd, "stream_stale_alerts")
+    assert warehouse.raw.version() == 1
 
 
 def test_an_alert_opens_closes_splits_and_is_withdrawn(spark, warehouse):
@@ -200,7 +235,8 @@ def test_a_running_stream_writes_failing_buckets_while_nothing_arrives(spark, tm
 def test_a_restart_without_new_records_still_moves_time_on(spark, tmp_path, warehouse):
     inbox = Inbox(spark, tmp_path)
     inbox.deliver([record("trips", at("10:00"), at("10:00"))])
-    for inbox.now, status in [(at("10:01"), "OK"), (at("10:04"), "FAIL")]:
+    for now, status in [(at("10:01"), "OK"), (at("10:04"), "FAIL")]:
+        inbox.now = now
         monitors.start_status_board(inbox.stream, default_limits(spark), warehouse, inbox.clock).awaitTermination()
         assert rows_of(warehouse.status_board.read(), "health_status") == [(status,)]
 
