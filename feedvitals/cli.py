@@ -167,11 +167,11 @@ class Commands:
         self._emit(query(self._spark, self._data().data_dir, **({"now": self._now} if self._shared.now else {})))
 
     def tidy(self) -> None:
-        """Merge the small files that appends leave, and list the folders no table reads. Nothing is deleted."""
+        """Merge the small files that appends leave, and list the paths that no table reads. Nothing is deleted."""
         for table in self._warehouse().tables().values():
             table.consolidate()
-            for folder in table.superseded_folders():
-                print(folder)
+            for path in table.superseded_paths():
+                print(path)
 
     def _required(self, option: str) -> str:
         if (value := getattr(self._shared, option)) is None:

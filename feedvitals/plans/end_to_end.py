@@ -20,8 +20,6 @@ from feedvitals.sources.audit_archive import ARCHIVE_SUFFIX, AuditArchive
 from feedvitals.sources.stored_table import Marks, StoredTable
 from feedvitals.sources.warehouse import Warehouse
 
-_TAKEN_IN = "taken_in"
-
 
 def snapshots_to_health(snapshots: DataFrame, limits: DataFrame, archive: AuditArchive, warehouse: Warehouse) -> None:
     """Ingest snapshots into the archive, load its new files, and update minute facts and health.
@@ -34,7 +32,7 @@ def snapshots_to_health(snapshots: DataFrame, limits: DataFrame, archive: AuditA
     def load(since: int, marks: Marks) -> None:
         load_files(archive.files(batches[since:]), warehouse, ARCHIVE_SUFFIX, marks)
 
-    _catch_up(warehouse.raw, len(batches), load)
+    _catch_up(warehouse.raw, archive.folder, len(batches), load)
     _update_health(warehouse, warehouse.raw, lambda since: canonical_entities(raw_lines(warehouse, since)), limits)
 
 
@@ -45,7 +43,7 @@ def files_to_health(deliveries: DataFrame, limits: DataFrame, warehouse: Warehou
     def set_aside(since: int, marks: Marks) -> None:
         screen(raw_lines(warehouse, since), warehouse, ["bad_header_ts"], marks)
 
-    _catch_up(warehouse.screened, warehouse.raw.version(), set_aside)
+    _catch_up(warehouse.screened, warehouse.raw.path, warehouse.raw.version(), set_aside)
     _update_health(warehouse, warehouse.screened, lambda since: clean_entities(warehouse, since), limits)
 
 
@@ -61,12 +59,13 @@ def _update_health(
         days = facts.days(since=since)
         health.replace_days(sparse_health(facts.read(days), limits), days, marks)
 
-    _catch_up(facts, source.version(), merge_facts)
-    _catch_up(health, facts.version(), regrade)
+    _catch_up(facts, source.path, source.version(), merge_facts)
+    _catch_up(health, facts.path, facts.version(), regrade)
 
 
-def _catch_up(table: StoredTable, available: int, update: Callable[[int, Marks], None]) -> None:
+def _catch_up(table: StoredTable, source: str, available: int, update: Callable[[int, Marks], None]) -> None:
     """If the table is behind its source, update it from where it stands, with the marks to publish."""
-    taken_in = table.mark(_TAKEN_IN, 0)
-    if taken_in < available or not table.exists():
-        update(taken_in, {_TAKEN_IN: available})
+    mark = f"taken from {source}"
+    taken = table.mark(mark, 0)
+    if taken < available or not table.exists():
+        update(taken, {mark: available})

@@ -20,11 +20,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs the next aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Two days of window and deduplication state do not fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression nearly doubles the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -30,8 +30,11 @@ from feedvitals.sources.folders import Folder
 # The day of rows that have none. It sorts after every ISO date.
 UNDATED = "undated"
 
+# How far a job has got: names with JSON values or datetimes.
 Marks = Mapping[str, Any]
 
+_VERSION_FILES = "[0-9]*.json"
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -139,10 +142,11 @@ class StoredTable:
         if days:
             self.replace_days(self.read(days), days)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that the current version no longer reads, for the store's retention to expire."""
+    def superseded_paths(self) -> list[str]:
+        """Folders and version files that are no longer read, for the store's retention to expire."""
         current = self._current()
-        superseded = []
+        older = [name for name in self._versions().names(_VERSION_FILES) if name < _version_file(current.number)]
+        superseded = [f"_versions/{name}" for name in older]
         for name in Folder(self.spark, self.path).names("write=*"):
             write = name.removeprefix("write=")
             if _version_of(write) > current.number:
@@ -160,7 +164,7 @@ class StoredTable:
 
     def _current(self) -> _Version:
         versions = self._versions()
-        name = versions.last_name("[0-9]*.json")
+        name = versions.last_name(_VERSION_FILES)
         return _Version(**json.loads(versions.read_text(name))) if name else _Version()
 
     def _write(self, rows: DataFrame, dropped_days: Collection[str], marks: Marks | None, rebalance: bool) -> None:
@@ -181,7 +185,11 @@ class StoredTable:
         for day in self._days_written(write):
             kept.setdefault(day, []).append(write)
         published = _Version(number, rows.schema.jsonValue(), kept, {**current.marks, **(marks or {})})
-        self._versions().publish_text(f"{number:08d}.json", json.dumps(asdict(published), default=datetime.isoformat))
+        self._versions().publish_text(_version_file(number), json.dumps(asdict(published), default=datetime.isoformat))
+
+
+def _version_file(number: int) -> str:
+    return f"{number:08d}.json"
 
 
 def _version_of(write: str) -> int:

@@ -74,7 +74,8 @@ def test_a_stopped_write_changes_neither_rows_nor_marks(spark, table, stopping_a
 
     upsert(table, updates, KEY, {"run": 2})
     assert table.mark("run") == 2
-    assert [Path(folder).name[:14] for folder in table.superseded_folders()] == ["dt=2026-03-07", "write=00000002"]
+    superseded = [Path(path).name[:14] for path in table.superseded_paths()]
+    assert superseded == ["00000001.json", "dt=2026-03-07", "write=00000002"]
 
 
 def test_a_reader_is_not_disturbed_by_a_later_write(spark, table):
