@@ -120,7 +120,10 @@ def read_iso_time(text: Column) -> Column:
     Nearly all stamps are plain UTC, and skipping their zone lookup saves a third of the cost.
     """
     plain = F.substring(text, 1, len("YYYY-MM-DDTHH:MM:SS")).try_cast("timestamp_ntz")
-    converted = utc_from_epoch(F.unix_seconds(text.try_cast("timestamp_ltz")))
+    instant = text.try_cast("timestamp_ltz")
+    # An offset can carry a sentinel date off either end of the calendar.
+    on_calendar = instant.between(instant_lit(datetime.min), instant_lit(datetime.max))
+    converted = utc_from_epoch(F.unix_seconds(F.when(on_calendar, instant)))
     return F.when(text.rlike(_PLAIN_STAMP), plain).when(text.rlike(_ANY_STAMP), converted)
 
 

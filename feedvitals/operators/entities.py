@@ -6,7 +6,7 @@ a heap of copies ends up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedvitals.functions.parsing import with_json_object
@@ -14,8 +14,8 @@ from feedvitals.operators.canonical import require_poll
 from feedvitals.operators.polls import POLL_KEY, in_poll_order
 
 ENTITY_KEY = ("feed_type", "entity_id")
-# Spark sorts to aggregate text, and sorts fastest when the first column tells most rows apart.
-_SIGHTING_KEY = ("fetch_ts_utc", "entity_id", "feed_type")
+# In this order an entity's payloads reach the shuffle side by side, which halves its compressed size.
+_SIGHTING_KEY = (*ENTITY_KEY, "fetch_ts_utc")
 
 
 def identified(records: DataFrame) -> DataFrame:
@@ -23,6 +23,11 @@ def identified(records: DataFrame) -> DataFrame:
     return require_poll(records.where(F.col("entity_id") != ""))
 
 
+def payload_digest(payload: Column | str) -> Column:
+    """128 bits of SHA-256, which stand in for a payload where only equality matters."""
+    return F.substring(F.unhex(F.sha2(payload, 256)), 1, 16)
+
+
 def newest_records(records: DataFrame) -> DataFrame:
     """Each entity's newest record by fetch time; ties go to the later load, then the greater payload."""
     newest = F.max(F.struct("fetch_ts_utc", "load_ts", "payload")).alias("newest")
@@ -72,7 +77,7 @@ def snapshot_changes(records: DataFrame) -> DataFrame:
     sightings = (
         require_poll(records)
         .groupBy(*_SIGHTING_KEY)
-        .agg(F.unhex(F.sha2(F.max("payload"), 256)).alias("digest"), F.max("source_header_ts_utc").alias("header"))
+        .agg(payload_digest(F.max("payload")).alias("digest"), F.max("source_header_ts_utc").alias("header"))
     )
     in_order = Window.partitionBy(*ENTITY_KEY).orderBy("fetch_ts_utc")
     compared = sightings.withColumns(

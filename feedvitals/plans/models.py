@@ -7,13 +7,13 @@ that arrive late for an earlier minute are never counted; :mod:`feedvitals.plans
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedvitals.functions.clocks import EPOCH, utc_lit
+from feedvitals.functions.clocks import EPOCH, MINUTE, plus_seconds, utc_lit
 from feedvitals.functions.grading import ISSUES, MEASUREMENTS, STATUSES
 from feedvitals.operators.buckets import BUCKET_COLUMNS
 from feedvitals.operators.canonical import canonical_entities, loaded_before, loaded_since, staged_entities
@@ -64,7 +64,7 @@ def update_minute_facts(staged: DataFrame, warehouse: Warehouse, run: ModelRun)
     last_load = table.time_mark(_LAST_LOAD)
     new = loaded_since(loaded_before(staged, run.time), last_load)
     if table.exists():
-        new = new.where(F.col("fetch_ts_utc") >= utc_lit(high_water_mark(table) + timedelta(minutes=1)))
+        new = new.where(F.col("fetch_ts_utc") >= plus_seconds(utc_lit(high_water_mark(table)), MINUTE))
     with persisted(minute_facts(as_evidence(new), F.max("load_ts").alias("load_ts"))) as facts:
         last_load = newest_load(facts) or last_load
         upsert(table, stamp_model(facts.drop("load_ts"), *run), MINUTE_KEY, {_LAST_RUN: run.id, _LAST_LOAD: last_load})

@@ -8,10 +8,10 @@ from datetime import timedelta
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedvitals.functions.clocks import date_of
+from feedvitals.operators.entities import payload_digest
 from feedvitals.operators.polls import POLL_KEY
 from feedvitals.plans.end_to_end import files_to_health
 from feedvitals.plans.ingestion import ingest
@@ -58,7 +58,7 @@ def start_dedup(
 ) -> StreamingQuery:
     """Append the first sighting of each record. The state holds a digest in place of each payload."""
     admitted = with_expiry(admit(records, lateness), "event_time")
-    digested = admitted.withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    digested = admitted.withColumn("digest", payload_digest("payload"))
     key = [*POLL_KEY, "source_header_ts_utc", "entity_id", "digest"]
     firsts = _drop_nearby_copies(digested.select(*key, "payload", "expiry"), key).dropDuplicates([*key, "expiry"])
     dated = firsts.select(*_RECORD_COLUMNS, date_of("fetch_ts_utc").alias("dt"))

@@ -14,6 +14,7 @@ from tests.odd_tables import BAD_STAMPS
 from tests.tables import at
 
 MOMENTS = st.datetimes(datetime(1600, 1, 1), datetime(9000, 1, 1))
+CALENDAR_EDGES = ("0001-01-01T00:00:00", "9999-12-31T23:59:59")
 ZONES = st.sampled_from(["Z", "Z", "+00:00", "-06:00", "+05:30", "+18:00", "-18:01", "+05:60", "+0530", "UTC", ""])
 
 
@@ -31,14 +32,15 @@ def read_in_python(text: str | None) -> datetime | None:
         return None
     try:
         moment = datetime.fromisoformat(text)
-    except ValueError:
+        return clocks.as_utc(moment).replace(microsecond=0) if abs(moment.utcoffset()) <= timedelta(hours=18) else None
+    except (ValueError, OverflowError):
         return None
-    return clocks.as_utc(moment).replace(microsecond=0) if abs(moment.utcoffset()) <= timedelta(hours=18) else None
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(st.lists(stamps(), min_size=60, max_size=60))
 @example(BAD_STAMPS)
+@example([edge + zone for edge in CALENDAR_EDGES for zone in ("Z", "+00:00", "+05:30", "-06:00")])
 @example(["2026-03-08T02:30:00Z", "1969-12-31T23:59:59.5Z", "0000-01-01T00:00:00Z", "2026-03-08T23:59:60Z"])
 def test_fetch_stamps_are_read_as_python_reads_them(spark, texts):
     rows = spark.createDataFrame([(text,) for text in texts], "text string")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from feedvitals.functions.spans import Span
@@ -74,6 +76,13 @@ def test_repeating_an_incremental_run_changes_nothing(spark, warehouse):
         assert rows_of(warehouse.sparse_health.read(), "latest_source_ts_utc") == [(at("01:59:50"),)]
 
 
+def test_sentinel_dates_stop_no_run(spark, warehouse):
+    sentinels = [record("trips", edge, at("02:00"), loaded=at("02:00")) for edge in (datetime.min, datetime.max)]
+    for run_id in ("one", "two"):
+        models.run_incremental(raw(spark, *sentinels), default_limits(spark), warehouse, ModelRun(at("03:00"), run_id))
+    assert warehouse.sparse_health.days() == ["0001-01-01", "9999-12-31"]
+
+
 @pytest.mark.parametrize(("clock", "failed"), [("02:20:00", []), ("02:20:01", [("recent",)])])
 def test_a_full_build_passes_only_if_all_twenty_checks_do(spark, warehouse, clock, failed):
     run = ModelRun(at(clock), "full")
