@@ -16,6 +16,7 @@ from feedvitals.functions.naming import DEFAULT_PREFIX
 from feedvitals.functions.spans import LOOKBACK_HOURS, Span
 from feedvitals.operators import freshness, metrics
 from feedvitals.operators.canonical import canonical_entities
+from feedvitals.operators.deliveries import finished_files
 from feedvitals.operators.facts import stamp_task
 from feedvitals.operators.health import expected_limits
 from feedvitals.plans import end_to_end, ingestion, loading, merges, models, rebuild
@@ -53,11 +54,11 @@ class Commands:
 
     def load(self, landed_since: datetime | None) -> None:
         """Load newly landed JSONL files into the raw table."""
-        loading.load_files(self._deliveries(landed_since), self._warehouse())
+        loading.load_files(self._files(landed_since), self._warehouse())
 
     def compact(self, landed_since: datetime | None) -> None:
         """Add newly landed JSONL files to the compacted archive, and report on it."""
-        loading.compact_files(self._deliveries(landed_since), self._warehouse())
+        loading.compact_files(self._files(landed_since), self._warehouse())
         self._emit(loading.compaction_report(self._warehouse()))
 
     def screen(self) -> None:
@@ -187,10 +188,10 @@ class Commands:
     def _run(self, run_id: str | None) -> models.ModelRun:
         return models.ModelRun(self._now, run_id or str(uuid.uuid4()))
 
-    def _deliveries(self, landed_since: datetime | None) -> DataFrame:
+    def _files(self, landed_since: datetime | None) -> DataFrame:
         if self._shared.landing:
-            return read_landing(self._spark, self._shared.landing, [self._shared.prefix], landed_since)
-        return self._data().table("landing_files")
+            return finished_files(read_landing(self._spark, self._shared.landing, [self._shared.prefix], landed_since))
+        return self._data().landed_files()
 
     def _delivery_stream(self) -> DataFrame:
         if self._shared.landing:

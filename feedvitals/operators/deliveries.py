@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 from feedvitals.functions.naming import AUDIT_SUFFIX
 
 
-def first_deliveries(deliveries: DataFrame, suffix: str = AUDIT_SUFFIX) -> DataFrame:
-    """The one delivery that counts for each finished file: ``filename``, ``load_ts``, ``body``.
+def finished_files(deliveries: DataFrame, suffix: str = AUDIT_SUFFIX) -> DataFrame:
+    """The deliveries that are not leftovers of an upload, as files: ``filename``, ``load_ts``, ``body``.
 
-    The earliest wins and a tie goes to the smallest body, so that the choice is repeatable.
+    This is all that a folder's listing needs, since it cannot hold a key twice.
     """
-    earliest = F.min(F.struct(F.col("landed_ts").alias("load_ts"), "body"))
-    return (
-        deliveries.where(F.col("object_key").endswith(suffix))
-        .groupBy(F.col("object_key").alias("filename"))
-        .agg(earliest.alias("first"))
-        .select("filename", "first.*")
-    )
+    finished = deliveries.where(F.col("object_key").endswith(suffix))
+    return finished.select(F.col("object_key").alias("filename"), F.col("landed_ts").alias("load_ts"), "body")
+
+
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The finished files of a log of deliveries, in which a key may come more than once.
+
+    The earliest delivery wins and a tie goes to the smallest body, so that the choice is repeatable.
+    """
+    earliest = F.min(F.struct("load_ts", "body")).alias("first")
+    return finished_files(deliveries).groupBy("filename").agg(earliest).select("filename", "first.*")
 
 
 def split_lines(files: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from feedvitals.operators.canonical import canonical_entities
+from feedvitals.operators.deliveries import finished_files
 from feedvitals.operators.facts import MINUTE_KEY, as_evidence, minute_facts
 from feedvitals.operators.health import sparse_health
 from feedvitals.plans.ingestion import ingest
@@ -30,15 +31,15 @@ def snapshots_to_health(snapshots: DataFrame, limits: DataFrame, archive: AuditA
     batches = archive.batches()
 
     def load(since: int, marks: Marks) -> None:
-        load_files(archive.files(batches[since:]), warehouse, ARCHIVE_SUFFIX, marks)
+        load_files(finished_files(archive.files(batches[since:]), ARCHIVE_SUFFIX), warehouse, marks)
 
     _catch_up(warehouse.raw, archive.folder, len(batches), load)
     _update_health(warehouse, warehouse.raw, lambda since: canonical_entities(raw_lines(warehouse, since)), limits)
 
 
-def files_to_health(deliveries: DataFrame, limits: DataFrame, warehouse: Warehouse) -> None:
+def files_to_health(files: DataFrame, limits: DataFrame, warehouse: Warehouse) -> None:
     """Load new files, set aside their lines without a feed or fetch time, and update facts and health."""
-    load_files(deliveries, warehouse)
+    load_files(files, warehouse)
 
     def set_aside(since: int, marks: Marks) -> None:
         screen(raw_lines(warehouse, since), warehouse, ["bad_header_ts"], marks)

@@ -1,4 +1,7 @@
-"""Loading landed files: into the raw table, into a compacted archive, and through the quarantine."""
+"""Loading landed files: into the raw table, into a compacted archive, and through the quarantine.
+
+``files`` holds each key once. :mod:`feedvitals.operators.deliveries` makes that of a folder or a log.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedvitals.functions.clocks import utc_from_instant
-from feedvitals.functions.naming import AUDIT_SUFFIX, key_date, key_feed
+from feedvitals.functions.naming import key_date, key_feed
 from feedvitals.operators.canonical import CANONICAL_COLUMNS, RAW_COLUMNS, screen_lines
-from feedvitals.operators.deliveries import first_deliveries, split_lines
+from feedvitals.operators.deliveries import split_lines
 from feedvitals.plans.upkeep import unseen
 from feedvitals.sources.stored_table import Marks
 from feedvitals.sources.warehouse import Warehouse
@@ -18,15 +21,13 @@ from feedvitals.sources.warehouse import Warehouse
 _CLEAN, _QUARANTINED = "clean", "quarantined"
 
 
-def load_files(
-    deliveries: DataFrame, warehouse: Warehouse, suffix: str = AUDIT_SUFFIX, marks: Marks | None = None
-) -> None:
+def load_files(files: DataFrame, warehouse: Warehouse, marks: Marks | None = None) -> None:
     """Append the lines of each file that the raw table has not loaded yet.
 
     The table is its own record of what was loaded, so lines and record can never disagree.
     """
-    files = unseen(warehouse.raw, first_deliveries(deliveries, suffix), ["filename"])
-    warehouse.raw.append(split_lines(files).select(*RAW_COLUMNS), marks)
+    new = unseen(warehouse.raw, files, ["filename"])
+    warehouse.raw.append(split_lines(new).select(*RAW_COLUMNS), marks)
 
 
 def raw_lines(warehouse: Warehouse, since: int = 0) -> DataFrame:
@@ -34,15 +35,15 @@ def raw_lines(warehouse: Warehouse, since: int = 0) -> DataFrame:
     return warehouse.raw.read(since=since).where(F.isnotnull("raw"))
 
 
-def compact_files(deliveries: DataFrame, warehouse: Warehouse) -> None:
+def compact_files(files: DataFrame, warehouse: Warehouse) -> None:
     """Add the lines of files not yet compacted to an archive of few large files per day and feed.
 
     Each day is cut into files by ranges of feed and file name. A large feed thus fills several files,
     small feeds share one instead of each getting a tiny one, and no source file is ever split.
     """
-    files = unseen(warehouse.compacted, first_deliveries(deliveries), ["filename"])
+    new = unseen(warehouse.compacted, files, ["filename"])
     order = [warehouse.compacted.day(), "feed_type", "filename"]
-    ranged = files.withColumn("feed_type", key_feed("filename")).repartitionByRange(*order)
+    ranged = new.withColumn("feed_type", key_feed("filename")).repartitionByRange(*order)
     warehouse.compacted.append(split_lines(ranged).select(*RAW_COLUMNS, "feed_type"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedvitals.functions.spans import Span
 from feedvitals.operators.canonical import canonical_entities, normalize_clocks
+from feedvitals.operators.deliveries import first_deliveries
 from feedvitals.operators.facts import as_evidence
 from feedvitals.operators.health import dense_health, expected_limits
 from feedvitals.operators.polls import poll_summary
@@ -58,6 +59,10 @@ class Dataset:
         """The limits of the expected feeds."""
         return expected_limits(self.limits(), self.registry())
 
+    def landed_files(self) -> DataFrame:
+        """The first delivery of each landed file."""
+        return first_deliveries(self.table("landing_files"))
+
     def canonical(self) -> DataFrame:
         """The raw lines as canonical entities."""
         return canonical_entities(self.table("raw_entities"))

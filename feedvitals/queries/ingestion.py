@@ -54,14 +54,14 @@ def silent_bucket_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each landed file once, and return the raw table: lines with file name, row number and load time."""
     warehouse = new_warehouse(spark)
-    loading.load_files(Dataset(spark, data_dir).table("landing_files"), warehouse)
+    loading.load_files(Dataset(spark, data_dir).landed_files(), warehouse)
     return loading.raw_lines(warehouse)
 
 
 def compact_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the small per-poll files as few large ones, and report the result per feed and date."""
     warehouse = new_warehouse(spark)
-    loading.compact_files(Dataset(spark, data_dir).table("landing_files"), warehouse)
+    loading.compact_files(Dataset(spark, data_dir).landed_files(), warehouse)
     return loading.compaction_report(warehouse)
 
 

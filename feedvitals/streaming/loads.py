@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feedvitals.functions.clocks import date_of
+from feedvitals.operators.deliveries import first_deliveries
 from feedvitals.operators.entities import payload_digest
 from feedvitals.operators.polls import POLL_KEY
 from feedvitals.plans.end_to_end import files_to_health
@@ -42,15 +43,22 @@ def start_ingest(
 
 def start_raw_load(deliveries: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
     """Load each newly landed file into the raw table. A key that is delivered again adds nothing."""
-    return start(deliveries, warehouse.checkpoint("raw_load"), lambda batch: load_files(batch, warehouse), every)
+
+    def apply(batch: DataFrame) -> None:
+        load_files(first_deliveries(batch), warehouse)
+
+    return start(deliveries, warehouse.checkpoint("raw_load"), apply, every)
 
 
 def start_files_to_health(
     deliveries: DataFrame, limits: DataFrame, warehouse: Warehouse, every: timedelta | None = None
 ) -> StreamingQuery:
     """Carry each batch of landed files through every layer up to sparse health, however late it is."""
-    checkpoint = warehouse.checkpoint("files_to_health")
-    return start(deliveries, checkpoint, lambda batch: files_to_health(batch, limits, warehouse), every)
+
+    def apply(batch: DataFrame) -> None:
+        files_to_health(first_deliveries(batch), limits, warehouse)
+
+    return start(deliveries, warehouse.checkpoint("files_to_health"), apply, every)
 
 
 def start_dedup(

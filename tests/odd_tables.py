@@ -7,7 +7,8 @@ import random
 from datetime import date, datetime, timedelta
 
 from feedvitals.operators.metrics import DIMENSIONS, METRICS
-from tests.tables import at, encode, epoch, key_of, line, raw_row, stamp
+from tests.odd_snapshots import SNAPSHOTS
+from tests.tables import at, epoch, key_of, line, raw_row, stamp
 
 FEEDS = [
     "vehicles",
@@ -119,7 +120,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "audit_records": [row for poll in polls for row in poll],
         "raw_entities": _raw_rows(rng, polls),
         "landing_files": _deliveries(rng, polls),
-        "feed_snapshots": [row for row, _ in odd_snapshots()],
+        "feed_snapshots": SNAPSHOTS,
         "feed_registry": REGISTRY,
         "feed_thresholds": LIMITS,
         "metric_requests": _requests(rng),
@@ -127,36 +128,6 @@ def odd_tables() -> dict[str, list[tuple]]:
     }
 
 
-def odd_snapshots() -> list[tuple[tuple, dict | None]]:
-    """Rows of ``feed_snapshots``, each with the message that it holds, or None for a bad one."""
-    rng = random.Random(11)
-    entities = [
-        {"id": "v1", "vehicle": {"position": {"latitude": 38.6, "speed": "NaN"}, "current_status": "INCOMING_AT"}},
-        {"id": "t1", "trip_update": {"stop_time_update": [{"arrival": {"delay": -5, "time": "-1"}}, {"stop_id": ""}]}},
-        {"id": 'é"\n}', "alert": {"header_text": {"translation": [{"text": "línea\r\n\u2028🚌"}]}}},
-        {"is_deleted": False, "vehicle": {"timestamp": str(2**64 - 1)}},
-        {},
-    ]
-    snapshots = []
-    for run_id in range(60):
-        fetch = at("23:40") + timedelta(seconds=rng.randrange(0, 2400, 20))
-        fetch_ts = "no/clock" if run_id == 0 else stamp(fetch)
-        for feed in rng.sample(["vehicles", "trips", " Trips ", "a/b:c", "bús", ""], 2):
-            message = {"entity": rng.choices(entities, k=rng.choice([0, 1, 3]))}
-            header = rng.choice([None, 0, epoch(fetch) * 1000, *[epoch(fetch) - lag for lag in (-3, 10, 45, 400)]])
-            if header is not None:
-                message["header"] = {"timestamp": header}
-            unknown_field = b"\xf8\x07\x01"
-            content, error = encode(message) + rng.choice([b"", unknown_field]), None
-            if rng.random() < 0.35:
-                cut_short = content + b"\x12\x09ab"
-                faults = [(None, None), (None, "Timeout"), (content, " HTTPError: 503: busy"), (cut_short, None)]
-                (content, error), message = rng.choice(faults), None
-            snapshots += [((run_id, feed, fetch_ts, content, error), message)] * rng.choice([1, 1, 2])
-    rng.shuffle(snapshots)
-    return snapshots
-
-
 def _polls(rng: random.Random) -> list[list[tuple]]:
     long_ago = (at("06:00", 1), datetime(1969, 12, 31, 23, 59, 30))
     fetches = [(feed, moment) for feed in ("trips", "loner") for moment in long_ago]

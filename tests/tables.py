@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import struct
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta, timezone
@@ -16,6 +17,8 @@ from feedvitals.operators.canonical import normalize_clocks
 from feedvitals.sources.feed_message import ENUMS, MESSAGES
 from feedvitals.sources.inputs import SCHEMAS
 
+CSV_HEADER = "feed_type,max_ingestion_staleness_s,max_source_staleness_s,max_ingestion_lag_s\n"
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
@@ -88,6 +91,13 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
     return str(folder)
 
 
+def land(root: Path, key: str, body: str, landed: datetime = at("03:00")) -> None:
+    path = root / key
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(body.encode())
+    os.utime(path, (epoch(landed), epoch(landed)))
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     rows = (result.select(*columns) if columns else result).collect()

@@ -6,8 +6,7 @@ import uuid
 import pytest
 
 from feedvitals.cli import main
-from tests.tables import at, key_of, line, record, rows_of
-from tests.test_loading import CSV_HEADER, land
+from tests.tables import CSV_HEADER, at, key_of, land, line, record, rows_of
 
 
 @pytest.fixture

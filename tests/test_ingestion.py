@@ -22,28 +22,10 @@ from feedvitals.queries import ingestion, sql, streams
 from feedvitals.sources.audit_archive import AuditArchive
 from feedvitals.sources.feed_message import MessageSchema
 from tests.comparing import assert_same_rows, connect
-from tests.odd_tables import LIMITS, odd_snapshots
+from tests.odd_snapshots import MESSAGE_OF, SNAPSHOTS, counted, expected_records, header_of
+from tests.odd_tables import LIMITS
 from tests.tables import at, encode, frame, key_of, rows_of, write_tables
 
-SNAPSHOTS = [row for row, _ in odd_snapshots()]
-MESSAGE_OF = dict(odd_snapshots())
-
-
-def header_of(message: dict) -> int | None:
-    return int(message.get("header", {}).get("timestamp", 0)) or None
-
-
-def expected_records(message_of: dict) -> Counter:
-    return Counter(
-        (fetch_ts, feed, header_of(message), entity.get("id", ""), json.dumps(entity, sort_keys=True))
-        for (_, feed, fetch_ts, _, _), message in message_of.items()
-        for entity in (message or {}).get("entity", [])
-    )
-
-
-def counted(audit_records) -> Counter:
-    return Counter((*row[:4], json.dumps(json.loads(row.payload), sort_keys=True)) for row in audit_records.collect())
-
 
 def error_type_of(snapshot: tuple) -> str:
     return (snapshot[4] or "DecodeError").partition(":")[0]

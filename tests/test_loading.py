@@ -1,11 +1,9 @@
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 import pytest
 
 from feedvitals.functions.clocks import utc_from_instant
+from feedvitals.operators.deliveries import finished_files, first_deliveries
 from feedvitals.plans import loading
 from feedvitals.plans.models import seed_limits
 from feedvitals.queries import ingestion, sql
@@ -13,24 +11,16 @@ from feedvitals.sources.inputs import read_input
 from feedvitals.sources.landing import read_landing, stream_landing
 from feedvitals.streaming.loads import start_raw_load
 from tests.comparing import assert_same_rows, connect
-from tests.tables import at, epoch, frame, key_of, rows_of
+from tests.tables import CSV_HEADER, at, frame, key_of, land, rows_of
 
 FIRST, SECOND = key_of("trips", "2026-03-08T02:30:00Z"), key_of("night bus", "2026-03-09T02:30:00Z")
-CSV_HEADER = "feed_type,max_ingestion_staleness_s,max_source_staleness_s,max_ingestion_lag_s\n"
-
-
-def land(root: Path, key: str, body: str, landed=at("03:00")) -> None:
-    path = root / key
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(body.encode())
-    os.utime(path, (epoch(landed), epoch(landed)))
 
 
 def test_a_folder_tree_with_colons_in_its_names_is_loaded_once(spark, tmp_path, warehouse):
     land(tmp_path, FIRST, "\né\r\n \t\nx\r\r\né")
     land(tmp_path, f"{SECOND}.tmp", "unfinished")
     for _ in range(2):
-        loading.load_files(read_landing(spark, str(tmp_path)), warehouse)
+        loading.load_files(finished_files(read_landing(spark, str(tmp_path))), warehouse)
 
     lines = rows_of(loading.raw_lines(warehouse), "file_row_number", "raw", "filename", utc_from_instant("load_ts"))
     assert lines == [(number, text, FIRST, at("03:00")) for number, text in [(2, "é"), (4, "x\r"), (5, "é")]]
@@ -50,11 +40,14 @@ def test_a_folder_tree_can_be_followed_as_a_stream(spark, tmp_path, warehouse):
 
 
 def test_an_empty_file_counts_as_loaded_and_a_stopped_load_does_not(spark, warehouse, stopping_at):
-    later = frame(spark, "landing_files", [(FIRST, at("04:00"), "too late\n"), (SECOND, at("04:00"), "b\n")])
-    loading.load_files(frame(spark, "landing_files", [(FIRST, at("03:00"), "")]), warehouse)
+    def load(*deliveries: tuple) -> None:
+        loading.load_files(first_deliveries(frame(spark, "landing_files", deliveries)), warehouse)
+
+    later = [(FIRST, at("04:00"), "too late\n"), (SECOND, at("04:00"), "b\n")]
+    load((FIRST, at("03:00"), ""))
     with stopping_at(warehouse.raw):
-        loading.load_files(later, warehouse)
-    loading.load_files(later, warehouse)
+        load(*later)
+    load(*later)
     assert rows_of(loading.raw_lines(warehouse), "filename", "raw") == [(SECOND, "b")]
 
 
@@ -68,7 +61,7 @@ def test_the_compaction_report_counts_every_line(spark, request, tables):
 
 def test_compacting_twice_keeps_each_line_once_with_its_origin(spark, odd_dir, warehouse):
     for _ in range(2):
-        loading.compact_files(read_input(spark, odd_dir, "landing_files"), warehouse)
+        loading.compact_files(first_deliveries(read_input(spark, odd_dir, "landing_files")), warehouse)
     lines = connect(odd_dir).sql(sql.statements()["load_raw_files"])
     assert_same_rows(loading.compacted_lines(warehouse).drop("feed_type"), lines)
 

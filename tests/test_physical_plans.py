@@ -7,10 +7,12 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from feedvitals.functions.spans import Span
 from feedvitals.operators.canonical import loaded_before
 from feedvitals.plans import loading
 from feedvitals.queries.catalog import all_queries
 from feedvitals.queries.dataset import AS_OF, Dataset
+from feedvitals.sources.warehouse import Warehouse
 
 QUERIES = all_queries()
 # The most shuffles that each may need when the settings tables are small enough to broadcast.
@@ -75,10 +77,17 @@ def test_a_filter_on_load_time_reaches_the_scan_and_lines_are_parsed_once(sessio
     assert plan.count("from_json(ArrayType") == 1
 
 
+def test_a_span_of_fetch_time_reaches_the_scan_of_the_screened_table(session, sample_dir, tmp_path):
+    warehouse = Warehouse(session, str(tmp_path))
+    loading.screen(Dataset(session, sample_dir).table("raw_entities"), warehouse)
+    plan = plan_of(loading.clean_entities(warehouse).where(Span.lookback(AS_OF).contains("fetch_ts_utc")))
+    assert "GreaterThanOrEqual(fetch_ts_utc" in plan and "from_json" not in plan
+
+
 def test_the_worst_feeds_are_cut_down_before_the_shuffle(session, sample_dir):
     assert re.search("WindowGroupLimit.*Partial", plan_of(QUERIES["worst_feeds"](session, sample_dir)))
 
 
 def test_one_feed_is_read_from_the_compacted_archive_by_a_pushed_filter(spark, sample_dir, warehouse):
-    loading.compact_files(Dataset(spark, sample_dir).table("landing_files"), warehouse)
+    loading.compact_files(Dataset(spark, sample_dir).landed_files(), warehouse)
     assert "EqualTo(feed_type,trips)" in plan_of(loading.compacted_lines(warehouse, "trips"))

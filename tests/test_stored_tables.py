@@ -3,6 +3,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from feedvitals.functions.spans import Span
 from feedvitals.plans.upkeep import column_changes, replace_span, upsert
@@ -78,6 +79,17 @@ def test_a_stopped_write_changes_neither_rows_nor_marks(spark, table, stopping_a
     assert superseded == ["00000001.json", "dt=2026-03-07", "write=00000002"]
 
 
+def test_a_writing_task_that_dies_is_retried_without_doubling_rows(spark, table):
+    def die_once_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    added = [(at("12:00", 9), "b", value) for value in range(100)]
+    table.append(spark.createDataFrame(added, SCHEMA).coalesce(2).mapInArrow(die_once_at_the_end, SCHEMA))
+    assert rows_of(table.read()) == STORED + added
+
+
 def test_a_reader_is_not_disturbed_by_a_later_write(spark, table):
     earlier = table.read()
     table.overwrite(spark.createDataFrame([], SCHEMA))

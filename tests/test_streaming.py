@@ -29,10 +29,10 @@ from feedvitals.sources.stored_table import StoredTable
 from feedvitals.sources.warehouse import Warehouse
 from feedvitals.streaming import loads, monitors, windows
 from tests.comparing import assert_same_rows, connect
+from tests.odd_snapshots import MESSAGE_OF, counted, expected_records
 from tests.odd_tables import odd_tables
 from tests.running import side_by_side
 from tests.tables import arrow_table, at, record, records, rows_of
-from tests.test_ingestion import MESSAGE_OF, counted, expected_records
 
 TABLES = odd_tables()
 IN_LOAD_ORDER = sorted(TABLES["audit_records"], key=lambda row: row[-1])
