@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import itertools
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedvitals.functions.clocks import seconds_between
 from feedvitals.functions.naming import url_host
-from feedvitals.session import materialize
+from feedvitals.session import materialize, write_and_reread
 
 
 def outage_incidents(episodes: DataFrame, registry: DataFrame, within: timedelta = timedelta(minutes=10)) -> DataFrame:
@@ -57,16 +57,19 @@ def with_components(rows: DataFrame, edges: DataFrame) -> DataFrame:
     to the member of its neighbourhood with the lowest hash. That removes a constant share of the
     nodes on average, so even a long chain takes a logarithmic number of passes.
     """
-    labels = None
-    for step in itertools.count():
-        edges = materialize(edges.where(F.col("node") != F.col("other")).distinct())
+    renamings = []
+    while True:
+        edges = write_and_reread(edges.where(F.col("node") != F.col("other")).distinct())
         if edges.isEmpty():
             break
-        renaming = materialize(_lowest_neighbours(edges, seed=step))
-        # Later passes only rename labels, and every node with an edge has had one since the first.
-        labels = renaming if labels is None else materialize(_rename(labels, "new", renaming))
+        renaming = materialize(_lowest_neighbours(edges, seed=len(renamings)))
         edges = _rename(_rename(edges, "node", renaming), "other", renaming)
-    return rows if labels is None else _rename(rows, "node", labels)
+        renamings.append(renaming)
+    if not renamings:
+        return rows
+    # Chaining them from the last, which is the smallest, touches each renaming once.
+    labels = reduce(lambda later, earlier: _rename(earlier, "new", later), reversed(renamings))
+    return _rename(rows, "node", write_and_reread(labels))
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

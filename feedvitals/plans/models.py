@@ -57,6 +57,7 @@ def update_minute_facts(staged: DataFrame, warehouse: Warehouse, run: ModelRun)
     """Merge in the minutes after the newest stored one, from the rows loaded before the run.
 
     All that earlier runs saw lies at or before that minute, so their loads are not read again.
+    This takes it that raw lines are added in the order of their load times.
     """
     table = warehouse.minute_facts
     if table.mark(_LAST_RUN) == run.id:

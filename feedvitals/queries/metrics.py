@@ -26,7 +26,7 @@ def answer_metric_requests(spark: SparkSession, data_dir: str, now: datetime = A
 
 
 def rejected_metric_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved questions that cannot be answered, each with the term at fault."""
+    """The saved questions that ``answer_metric_requests`` leaves out, each with the term at fault."""
     data = Dataset(spark, data_dir)
     return requests.rejected_requests(data.table("metric_requests"), data.table("metric_terms"))
 

@@ -60,6 +60,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_and_reread(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but through Parquet, so that Spark learns the rows' true size.
+
+    Loops of joins need this. A checkpoint keeps the estimated size, a product of the joined sides,
+    whose digits multiply with every pass until planning stalls.
+    """
+    folder = new_work_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Lost partitions are recomputed."""

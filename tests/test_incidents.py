@@ -12,7 +12,10 @@ def test_chains_of_any_length_are_connected(spark):
     edges = [*zip(long_chain, long_chain[1:]), *zip(short_chain[1:], short_chain), *[(star[0], leaf) for leaf in star]]
 
     rows = spark.range(300).selectExpr("id", "id AS node")
-    labelled = rows_of(with_components(rows, spark.createDataFrame(edges, "node long, other long")))
+    components = with_components(rows, spark.createDataFrame(edges, "node long, other long"))
+    # An estimate that compounds from pass to pass would stall the planning of longer chains.
+    assert components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
+    labelled = rows_of(components)
     found = {frozenset(member for member, other in labelled if other == label) for _, label in labelled}
     assert found == set(map(frozenset, [long_chain, short_chain, star, nodes[299:]]))
 
