@@ -19,6 +19,7 @@ from feedvitals.operators.canonical import canonical_entities
 from feedvitals.operators.deliveries import finished_files
 from feedvitals.operators.facts import stamp_task
 from feedvitals.operators.health import expected_limits
+from feedvitals.operators.requests import answer_requests
 from feedvitals.plans import end_to_end, ingestion, loading, merges, models, rebuild
 from feedvitals.plans.views import publish_views
 from feedvitals.queries.catalog import all_queries
@@ -120,6 +121,15 @@ class Commands:
         else:
             self._emit(metrics.rollup(health, metric or list(metrics.METRICS), by, where))
 
+    def answer(self, hours: int) -> None:
+        """Answer the saved questions from the last hours of stored dense health, and show the rejected ones."""
+        data, span = self._data(), Span.lookback(self._now, hours)
+        health = self._warehouse().dense_health.read(span.days())
+        questions, terms = data.table("metric_requests"), data.table("metric_terms")
+        replies = answer_requests(health, questions, terms, span, self._now, step_minutes=1)
+        self._emit(replies.answers)
+        replies.rejected.show(self._shared.show, truncate=False)
+
     def sql(self, statement: str) -> None:
         """Run SQL over the named views and the warehouse's tables."""
         publish_views(self._raw(), self._limits(), self._shared.now)
@@ -180,7 +190,7 @@ class Commands:
         return value
 
     def _data(self) -> Dataset:
-        return Dataset(self._spark, self._required("data"))
+        return Dataset(self._spark, self._required("data"), self._shared.files_per_batch)
 
     def _warehouse(self) -> Warehouse:
         return Warehouse(self._spark, self._required("warehouse"))
@@ -195,7 +205,7 @@ class Commands:
 
     def _delivery_stream(self) -> DataFrame:
         if self._shared.landing:
-            return stream_landing(self._spark, self._shared.landing, self._shared.prefix)
+            return stream_landing(self._spark, self._shared.landing, self._shared.prefix, self._shared.files_per_batch)
         return self._data().stream("landing_files")
 
     def _raw(self) -> DataFrame:
@@ -236,6 +246,7 @@ SHARED_OPTIONS = {
     "--now": {"type": datetime.fromisoformat, "help": "the run time; by default the wall clock"},
     "--strict": {"action": "store_true", "help": "make status, rebuild and backfill fail on an unreadable clock"},
     "--screened": {"action": "store_true", "help": "make them read the typed table that screen keeps"},
+    "--files-per-batch": {"type": int, "help": "let a stream work off a backlog in batches of this many files"},
     "--out": {"help": "write the whole result as Parquet to this new folder instead of showing it"},
     "--show": {"type": int, "default": 50, "help": "how many rows to show"},
 }

@@ -67,17 +67,3 @@ def stamp_task(rows: DataFrame, run_time: datetime) -> DataFrame:
 def stamp_model(rows: DataFrame, run_time: datetime, run_id: str) -> DataFrame:
     """Record which model run wrote the rows, and when."""
     return rows.withColumns({"model_built_ts_utc": instant_lit(run_time), "dbt_invocation_id": F.lit(run_id)})
-
-
-def fact_drift(stored: DataFrame, full: DataFrame) -> DataFrame:
-    """The minute facts of a full build that a stored table lacks (``missing``) or has ``outdated``."""
-
-    def clocks_of(facts: DataFrame, side: str) -> DataFrame:
-        return facts.dropna(subset=MINUTE_KEY).select(*MINUTE_KEY, F.struct(*CLOCKS).alias(side))
-
-    paired = clocks_of(full, "full").join(clocks_of(stored, "stored"), list(MINUTE_KEY), "left")
-    return paired.where(~F.col("full").eqNullSafe(F.col("stored"))).select(
-        *MINUTE_KEY,
-        F.when(F.isnull("stored"), "missing").otherwise("outdated").alias("drift"),
-        *[F.col(side)[clock].alias(clock.replace("latest", side)) for side in ("stored", "full") for clock in CLOCKS],
-    )

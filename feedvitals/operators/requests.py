@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,13 @@ from feedvitals.operators.buckets import with_buckets
 from feedvitals.operators.metrics import DIMENSIONS, METRICS, in_daily_span, in_last_hours, on_calendar_day, tally
 
 
+class Replies(NamedTuple):
+    """The answers to the accepted requests, and what was wrong with the others."""
+
+    answers: DataFrame
+    rejected: DataFrame
+
+
 def rejected_requests(requests: DataFrame, terms: DataFrame) -> DataFrame:
     """Each term that keeps a request from being answered, as it was written, with the ``reason``."""
     reason = (
@@ -29,10 +37,12 @@ def answer_requests(
     span: Span,
     now: datetime,
     step_minutes: int = BUCKET_MINUTES,
-) -> DataFrame:
-    """One row per accepted request and group, over the buckets that start every ``step_minutes`` of ``span``.
+) -> Replies:
+    """Answer the requests over the buckets that start every ``step_minutes`` of ``span``.
+
+    An answer has a row per group, in which the dimensions that were not asked for are null.
+    A request without dimensions always gets its one row.
 
-    Dimensions that were not asked for are null. A request without any always gets its one row.
     Each request is first expanded to the bucket starts that its time filters allow, so that it meets
     its buckets in an equi-join. Use a step of 1 for a table whose runs had different grids.
     """
@@ -47,7 +57,8 @@ def answer_requests(
     groups = [F.when(F.array_contains("dimensions", name), F.col(name)).alias(name) for name in DIMENSIONS]
     tallied = tally(selected.unionByName(ungrouped, allowMissingColumns=True), "request_id", "metric", *groups)
     value = F.coalesce(*[F.when(F.col("metric") == name, metric().cast("double")) for name, metric in METRICS.items()])
-    return tallied.groupBy("request_id", "metric", *DIMENSIONS).agg(value.alias("value"))
+    answers = tallied.groupBy("request_id", "metric", *DIMENSIONS).agg(value.alias("value"))
+    return Replies(answers, rejected_requests(requests, terms))
 
 
 def _look_up(requests: DataFrame, terms: DataFrame) -> DataFrame:

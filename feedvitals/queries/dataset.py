@@ -38,6 +38,7 @@ class Dataset:
 
     spark: SparkSession
     data_dir: str
+    files_per_batch: int | None = None
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
@@ -45,7 +46,7 @@ class Dataset:
 
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream."""
-        return stream_input(self.spark, self.data_dir, name)
+        return stream_input(self.spark, self.data_dir, name, self.files_per_batch)
 
     def registry(self) -> DataFrame:
         """The expected feeds."""

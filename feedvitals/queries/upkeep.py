@@ -7,8 +7,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedvitals.operators import drift
 from feedvitals.operators.canonical import loaded_before, staged_entities
-from feedvitals.operators.facts import as_evidence, fact_drift, minute_facts
+from feedvitals.operators.facts import as_evidence, minute_facts
 from feedvitals.plans import merges, models, rebuild
 from feedvitals.plans.models import ModelRun
 from feedvitals.queries.dataset import (
@@ -59,7 +60,14 @@ def incremental_drift(spark: SparkSession, data_dir: str, runs: Sequence[ModelRu
     """The minute facts that the incremental runs lost or left outdated, against a full build."""
     staged = _staged_clocks(spark, data_dir)
     full = minute_facts(as_evidence(loaded_before(staged, runs[-1].time)))
-    return fact_drift(_incremental_facts(staged, runs), full)
+    return drift.fact_drift(_incremental_facts(staged, runs), full)
+
+
+def lookback_coverage(
+    spark: SparkSession, data_dir: str, daily_run: datetime = DAILY_REBUILDS[0], hours: Sequence[int] = (24, 48, 72)
+) -> DataFrame:
+    """How many minute facts daily rebuilds would leave missing or outdated, for several lookbacks."""
+    return drift.lookback_coverage(Dataset(spark, data_dir).records(), daily_run, hours)
 
 
 def merge_late_minute_facts(

@@ -33,9 +33,13 @@ def read_landing(
     return deliveries if landed_since is None else deliveries.where(F.col("landed_ts") >= instant_lit(landed_since))
 
 
-def stream_landing(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def stream_landing(
+    spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX, files_per_batch: int | None = None
+) -> DataFrame:
     """The same files as a stream, each as it appears."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_TREE_OPTIONS)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _as_deliveries(reader.load(f"{root}/{prefix}"), root)
 
 

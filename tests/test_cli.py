@@ -6,7 +6,7 @@ import uuid
 import pytest
 
 from feedvitals.cli import main
-from tests.tables import CSV_HEADER, at, key_of, land, line, record, rows_of
+from tests.tables import CSV_HEADER, at, key_of, land, line, record, rows_of, write_tables
 
 
 @pytest.fixture
@@ -35,6 +35,10 @@ def test_from_landed_files_to_answers(run, tmp_path, capsys):
     run(f"rebuild {now}")
     assert run(f"ask --metric buckets 'fail count' --by feed --last-hours 1 {now}") == [("ferries", 3, 1)]
     assert run("ask --fact lag --by status --day 2026-03-08 --exclude 02:00-03:05") == [("FAIL", 10)]
+    questions = [(1, "slots", [], None, 1, None, None, None), (2, "mood", [], None, None, None, None, None)]
+    write_tables(tmp_path, {"metric_requests": questions, "metric_terms": [("slots", "bucket_count")]})
+    assert run(f"answer --data {tmp_path} --now 2026-03-08T03:12") == [(1, "bucket_count", *[None] * 5, 3.0)]
+    assert "unknown_term" in capsys.readouterr().out
     run("backfill --start 2026-03-08T02:00 --end 2026-03-08T04:00 --feeds trips")
     counts = "SELECT count(*) AS n FROM rebuilt_facts UNION ALL SELECT count(*) FROM v_entities_canonical"
     assert run(f"sql '{counts}'") == [(0,), (1,)]
@@ -53,7 +57,7 @@ def test_jobs_on_a_data_folder(run, odd_dir, tmp_path, warehouse):
     assert len(run(f"ingest --data {odd_dir} --archive {tmp_path}/archive")) == 60
     assert run(f"ingest-to-health --data {odd_dir} --archive {tmp_path}/archive")
     run(f"merge --data {odd_dir} --run-number 1")
-    run(f"stream alerts --data {odd_dir}")
+    run(f"stream alerts --data {odd_dir} --files-per-batch 1")
     assert {"live_health", "merged_facts", "entity_state", "alerts"} <= set(warehouse.tables())
     assert run(f"query feed_snapshot --data {odd_dir} --now 2026-03-08T02:30")[0][-1] == at("02:30")
 
