@@ -21,7 +21,7 @@ from feedvitals.operators.checks import RECENT, Accepted, Expectations, by_table
 from feedvitals.operators.facts import BUCKET_KEY, CLOCKS, MINUTE_KEY, as_evidence, minute_facts, stamp_model
 from feedvitals.operators.health import sparse_health
 from feedvitals.plans.upkeep import newest_load, upsert
-from feedvitals.session import persisted
+from feedvitals.session import materialize, persisted
 from feedvitals.sources.limits import read_limits_csv
 from feedvitals.sources.stored_table import UNDATED, StoredTable
 from feedvitals.sources.warehouse import Warehouse
@@ -66,9 +66,9 @@ def update_minute_facts(staged: DataFrame, warehouse: Warehouse, run: ModelRun)
     new = loaded_since(loaded_before(staged, run.time), last_load)
     if table.exists():
         new = new.where(F.col("fetch_ts_utc") >= plus_seconds(utc_lit(high_water_mark(table)), MINUTE))
-    with persisted(minute_facts(as_evidence(new), F.max("load_ts").alias("load_ts"))) as facts:
-        last_load = newest_load(facts) or last_load
-        upsert(table, stamp_model(facts.drop("load_ts"), *run), MINUTE_KEY, {_LAST_RUN: run.id, _LAST_LOAD: last_load})
+    facts = materialize(minute_facts(as_evidence(new), F.max("load_ts").alias("load_ts")))
+    marks = {_LAST_RUN: run.id, _LAST_LOAD: newest_load(facts) or last_load}
+    upsert(table, stamp_model(facts.drop("load_ts"), *run), MINUTE_KEY, marks)
 
 
 def update_sparse_health(limits: DataFrame, warehouse: Warehouse, run: ModelRun) -> None:

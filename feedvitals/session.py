@@ -8,6 +8,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import PurePosixPath
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +23,7 @@ DEFAULT_SETTINGS = {
     # Split a hot join key even where that costs the next aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every expression nearly doubles the cost of building a plan.
+    # Recording a Python call site for every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -38,14 +40,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may go without the setting. It gets a temporary folder for its lifetime.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        root = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not root:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-            root = tempfile.mkdtemp(prefix="feedvitals-")
-            atexit.register(shutil.rmtree, root, ignore_errors=True)
-        context.setCheckpointDir(root)
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named:
+        if in_use is None or _path_of(in_use).parent != _path_of(named):
+            context.setCheckpointDir(named)
+    elif in_use is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        temporary = tempfile.mkdtemp(prefix="feedvitals-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -79,3 +83,7 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _path_of(location: str) -> PurePosixPath:
+    return PurePosixPath(urlparse(location).path)

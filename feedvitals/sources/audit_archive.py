@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from feedvitals.functions.naming import DEFAULT_PREFIX, folder_label, stamp_date
 from feedvitals.sources.folders import Folder
-from feedvitals.sources.landing import read_landing
+from feedvitals.sources.landing import PLAIN_LOCAL_FILES, read_landing
 from feedvitals.sources.stored_table import StoredTable
 
 # What Spark's text writer names its files with.
@@ -51,8 +51,8 @@ class AuditArchive:
             F.when(is_record, folder_label(stamp_date("fetch_ts"))).otherwise("all").alias("dt"),
         )
         batch = f"{self.prefix}/batch={uuid.uuid4().hex}"
-        writer = laid_out.write.partitionBy("part", "feed", "dt").option("maxRecordsPerFile", LINES_PER_FILE)
-        writer.text(f"{self.folder}/{batch}")
+        writer = laid_out.write.options(maxRecordsPerFile=LINES_PER_FILE, **PLAIN_LOCAL_FILES)
+        writer.partitionBy("part", "feed", "dt").text(f"{self.folder}/{batch}")
 
         def written(part: str) -> list[str]:
             return [f"{batch}/{name}" for name in Folder(self.spark, f"{self.folder}/{batch}").names(f"part={part}")]

@@ -12,13 +12,12 @@ from feedvitals.functions.clocks import instant_lit
 from feedvitals.functions.naming import DEFAULT_PREFIX
 from feedvitals.sources.folders import Folder
 
+# On a local disk, treat audit files as plain files. Hadoop's checksum layer rejects the colons in
+# their names, and would put a hidden second file beside each. Other stores are not affected.
+PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 _FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
-_TREE_OPTIONS = {
-    "recursiveFileLookup": "true",
-    # Audit files have colons in their names, which Hadoop's checksumming local file system rejects.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+_TREE_OPTIONS = {"recursiveFileLookup": "true", **PLAIN_LOCAL_FILES}
 
 
 def read_landing(

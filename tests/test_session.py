@@ -7,8 +7,8 @@ import pytest
 from feedvitals.session import CHECKPOINT_SETTING, new_work_folder, shared_folder
 
 
-def session_on(master: str, settings: dict[str, str]) -> Mock:
-    return Mock(conf=settings, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
+def session_on(master: str, settings: dict[str, str], in_use: str | None = None) -> Mock:
+    return Mock(conf=settings, sparkContext=Mock(master=master, getCheckpointDir=lambda: in_use))
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):
@@ -16,12 +16,19 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert new_work_folder(spark) != new_work_folder(spark)
 
 
-def test_a_cluster_uses_its_shared_folder():
-    cluster = session_on("yarn", {CHECKPOINT_SETTING: "hdfs:///shared"})
+@pytest.mark.parametrize("in_use", [None, "file:/elsewhere/1"])
+def test_the_setting_decides_which_folder_is_used(in_use):
+    cluster = session_on("yarn", {CHECKPOINT_SETTING: "hdfs:///shared"}, in_use)
     shared_folder(cluster)
     cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
+def test_a_folder_that_already_follows_the_setting_is_kept():
+    cluster = session_on("yarn", {CHECKPOINT_SETTING: "hdfs:///shared/"}, "hdfs://names/shared/1")
+    assert shared_folder(cluster) == "hdfs://names/shared/1"
+    cluster.sparkContext.setCheckpointDir.assert_not_called()
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(session_on("yarn", {}))

@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 import random
 import time
-from collections.abc import Callable
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from datetime import datetime, timedelta
 from operator import attrgetter
 from pathlib import Path
@@ -54,6 +54,15 @@ class Inbox:
     def clock(self) -> datetime:
         return self.now
 
+    @contextmanager
+    def failing(self) -> Iterator[None]:
+        """A block whose job must die while reading its batch."""
+        healthy = self.stream
+        self.stream = healthy.where("assert_true(load_ts IS NULL, 'stopped by the test') IS NULL")
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+        self.stream = healthy
+
     def deliver(self, rows: list[tuple]) -> None:
         number = len(os.listdir(self._folder))
         pq.write_table(arrow_table(self._table, rows), self._folder / f"{number}.parquet")
@@ -152,10 +161,11 @@ def feed_in_batches(stopping_at):
     """Deliver rows in four batches over three days, restarting the job for each. It dies in the third."""
 
     def run(inbox: Inbox, rows: list[tuple], start: Callable[[], StreamingQuery], dies_at: StoredTable | None) -> None:
+        crash = stopping_at(dies_at) if dies_at else inbox.failing()
         for part, now in enumerate([at("00:02"), at("03:00", 9), at("11:00", 9), AS_OF]):
             inbox.now = now
             inbox.deliver(rows[len(rows) * part // 4 : len(rows) * (part + 1) // 4])
-            with stopping_at(dies_at) if dies_at and part == 2 else nullcontext():
+            with crash if part == 2 else nullcontext():
                 start().awaitTermination()
 
     return run
