@@ -101,7 +101,7 @@ class StoredTable:
         return F.coalesce(self._day_of(self.day_column).try_cast("date").cast("string"), F.lit(UNDATED))
 
     def days_of(self, rows: DataFrame) -> list[str]:
-        """The days that ``rows`` would be stored under, in order."""
+        """The days that ``rows`` would be stored under, in order. Only one short text per date is collected."""
         return sorted(day for (day,) in rows.select(self.day()).distinct().collect())
 
     def read(self, days: Collection[str] | None = None, since: int = 0) -> DataFrame:
