@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedvitals.functions.clocks import seconds_between
 from feedvitals.functions.naming import url_host
-from feedvitals.session import materialize, write_and_reread
+from feedvitals.operators.components import with_components
+from feedvitals.session import materialize
 
 
 def outage_incidents(episodes: DataFrame, registry: DataFrame, within: timedelta = timedelta(minutes=10)) -> DataFrame:
@@ -50,40 +50,6 @@ def outage_incidents(episodes: DataFrame, registry: DataFrame, within: timedelta
     )
 
 
-def with_components(rows: DataFrame, edges: DataFrame) -> DataFrame:
-    """Replace ``rows.node`` by one label for all nodes that ``edges`` (``node``, ``other``) connect.
-
-    Uses randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each pass renames every node
-    to the member of its neighbourhood with the lowest hash. That removes a constant share of the
-    nodes on average, so even a long chain takes a logarithmic number of passes.
-    """
-    renamings = []
-    while True:
-        edges = write_and_reread(edges.where(F.col("node") != F.col("other")).distinct())
-        if edges.isEmpty():
-            break
-        renaming = materialize(_lowest_neighbours(edges, seed=len(renamings)))
-        edges = _rename(_rename(edges, "node", renaming), "other", renaming)
-        renamings.append(renaming)
-    if not renamings:
-        return rows
-    # Chaining them from the last, which is the smallest, touches each renaming once.
-    labels = reduce(lambda later, earlier: _rename(earlier, "new", later), reversed(renamings))
-    return _rename(rows, "node", write_and_reread(labels))
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node (``old``), the one with the lowest seeded hash among itself and its neighbours (``new``)."""
-    hashed = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("label")) for end in edges.columns]
-    ends = edges.select(F.explode(F.array(*edges.columns)).alias("old"), F.least(*hashed).alias("lowest"))
-    return ends.groupBy("old").agg(F.min("lowest")["label"].alias("new"))
-
-
-def _rename(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
-    lookup = renaming.select(F.col("old").alias(column), F.col("new").alias("renamed"))
-    return rows.join(lookup, column, "left").withColumn(column, F.coalesce("renamed", column)).select(rows.columns)
-
-
 def _waves(outages: DataFrame, site: str, within: timedelta) -> DataFrame:
     """Name the wave of each distinct start on each site. A site has at most one start per bucket."""
     in_order = Window.partitionBy(site).orderBy("start_utc")

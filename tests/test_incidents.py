@@ -2,7 +2,8 @@ from __future__ import annotations
 
 import random
 
-from feedvitals.operators.incidents import outage_incidents, with_components
+from feedvitals.operators.components import with_components
+from feedvitals.operators.incidents import outage_incidents
 from tests.tables import at, frame, rows_of
 
 
