@@ -110,6 +110,11 @@ class Words:
         heads, tails = eights[self.starts], eights[np.maximum(self.stops - 8, self.starts)]
         return combined_hash(heads << beyond, lengths.astype(np.uint64), tails << beyond)
 
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which words are longer than ``size`` bytes, at most 8, and a hash of that beginning of each."""
+        longer = np.flatnonzero(self.stops - self.starts > size)
+        return longer, combined_hash(eight_bytes(self.data)[self.starts[longer]] & np.uint64((1 << 8 * size) - 1))
+
     def text_of(self, words: np.ndarray) -> np.ndarray:
         """The text that each of these words belongs to."""
         return np.searchsorted(self.offsets, words, "right") - 1

@@ -1,7 +1,8 @@
 """Toxicity categories from a classifier chain (Read et al., ECML 2009).
 
-Each category has a logistic model over the words that a text contains, two measures of the text,
-and the probabilities of the categories before it.
+Each category has a logistic model over the terms that a text contains, two measures of the text,
+and the probabilities of the categories before it. The terms are words and their first few bytes, so
+that an inflection is recognised even if no example has it.
 """
 
 from __future__ import annotations
@@ -19,15 +20,16 @@ from feedvitals.llm.arrays import Words, map_texts, offsets_of, without_unicode_
 from feedvitals.llm.linear import Features, LinearModel, fit_logistic
 from feedvitals.session import write_and_reread
 
+_STEM_BYTES = (4, 6)
 _TERM_BITS = 40
 _N_MEASURES = 2
-# The G statistic that chance exceeds for one word in 10,000.
+# The G statistic that chance exceeds for one term in 10,000.
 _SIGNIFICANT = 15.1
 
 
 @dataclass(frozen=True)
 class ClassifierChain:
-    """One model per category, in order, over the sorted word hashes in ``vocabulary``."""
+    """One model per category, in order, over the sorted term hashes in ``vocabulary``."""
 
     categories: tuple[str, ...]
     vocabulary: np.ndarray
@@ -54,14 +56,14 @@ def train_chain(
     folds: int = 4,
     max_examples: int = 50_000,
     max_terms: int = 2_000,
-    l1: float = 0.3,
+    l1: float = 0.05,
     l2: float = 0.01,
 ) -> ClassifierChain:
     """Fit a chain on the documents that ``labels`` (``doc_id`` and a 0/1 column per category) covers.
 
     The examples are the ``max_examples`` labelled documents with the lowest hash of their id. Spark
-    counts their words and keeps, per category, up to ``max_terms`` that are significantly more common
-    in it. Only the examples' occurrences of those words reach the driver, where the models are fitted.
+    counts their terms and keeps, per category, up to ``max_terms`` that are significantly more common
+    in it. Only the examples' occurrences of those terms reach the driver, where the models are fitted.
 
     A model would trust its predecessors too much if it saw their predictions for their own training
     rows. So each example's probabilities come from models that were fitted on the other ``folds``.
@@ -131,7 +133,7 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max
 
 
 def _vocabulary(examples: DataFrame, n_categories: int, max_terms: int) -> np.ndarray:
-    """The words that tell most for any category, by the log-likelihood ratio of their share of positives."""
+    """The terms that tell most for any category, by the log-likelihood ratio of their share of positives."""
     answers = [F.col("answers")[index].alias(f"answer{index}") for index in range(n_categories)]
     names = [f"answer{index}" for index in range(n_categories)]
     base_rates = examples.select(*answers).agg(*map(F.avg, names)).first()
@@ -168,18 +170,23 @@ def _training_set(
 
 
 def _features(texts: pa.Array) -> Features:
-    """The hashes of each text's distinct words. The measures are its length and its share of distinct words."""
+    """The hashes of each text's distinct words and stems, its length, and its share of distinct terms."""
     words = Words.of(pc.utf8_lower(without_unicode_punctuation(texts)))
     n_words = np.diff(words.offsets)
-    terms = (words.hashes() >> np.uint64(64 - _TERM_BITS)).view(np.int64)
-    pairs = np.sort(np.repeat(np.arange(len(texts)), n_words) << _TERM_BITS | terms)
-    rows, terms = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 1 << _TERM_BITS)
-    variety = np.bincount(rows, minlength=len(texts)) / np.maximum(n_words, 1)
-    return Features(np.column_stack([np.log1p(n_words), variety]), rows, terms)
+    text_of_word = np.repeat(np.arange(len(texts)), n_words)
+    having, stems = zip(*map(words.stems, _STEM_BYTES))
+    owners = np.concatenate([text_of_word, *(text_of_word[longer] for longer in having)])
+    terms = (np.concatenate([words.hashes(), *stems]) >> np.uint64(64 - _TERM_BITS)).view(np.int64)
+
+    pairs = np.sort(owners << _TERM_BITS | terms)
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    rows = pairs >> _TERM_BITS
+    variety = np.bincount(rows, minlength=len(texts)) / np.maximum(np.bincount(owners, minlength=len(texts)), 1)
+    return Features(np.column_stack([np.log1p(n_words), variety]), rows, pairs & (1 << _TERM_BITS) - 1)
 
 
 def _numbered(features: Features, vocabulary: np.ndarray) -> Features:
-    """Replace word hashes by their places in the vocabulary, and drop the words that it lacks."""
+    """Replace term hashes by their places in the vocabulary, and drop the terms that it lacks."""
     places = pc.index_in(features.terms, pa.array(vocabulary)).fill_null(-1).to_numpy()
     return Features(features.measures, features.rows[places >= 0], places[places >= 0])
 
