@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "_seal"
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -22,11 +23,14 @@ def with_json_object(rows: DataFrame, name: str, text: str, fields: str) -> Data
 
     Other keys are skipped without being built. The struct is null unless the text is exactly one
     well-formed object. ``from_json`` alone ignores whatever follows the first value, so the text
-    is read as the first element of an array that must turn out to have two.
+    is read as the first element of an array that must turn out to have two. The second holds the
+    text's hash, which a text that closes the array by itself cannot supply.
     """
-    wrapped = F.concat(F.lit("["), F.col(text), F.lit(",{}]"))
-    parsed = with_column_once(rows, name, F.from_json(wrapped, f"array<struct<{fields}>>", _STRICT_JSON))
-    return parsed.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), F.col(text), F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+    elements = F.from_json(wrapped, f"array<struct<{fields}, {_SEAL} string>>", _STRICT_JSON)
+    sealed = (F.size(name) == 2) & (F.get(name, 1)[_SEAL] == seal.cast("string"))
+    return with_column_once(with_column_once(rows, name, elements), name, F.when(sealed, F.get(name, 0)))
 
 
 def variant_string(value: Column) -> Column:

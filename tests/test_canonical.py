@@ -30,6 +30,10 @@ def test_each_line_gets_the_first_reason_that_holds(spark):
         GOOD: "not_json_object",
         GOOD + "}" + GOOD + "}": "not_json_object",
         GOOD + "}]": "not_json_object",
+        GOOD + "},{}]": "not_json_object",
+        GOOD + "},null] junk": "not_json_object",
+        GOOD + '},{"_seal": 0}]': "not_json_object",
+        GOOD + ', "_seal": [1]}': None,
         "null": "not_json_object",
     }
     assert dict(rows_of(screen_lines(raw(spark, *reasons)), "raw", "reason")) == reasons
