@@ -6,9 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedvitals.functions.clocks import MINUTE, floor_moment
-from feedvitals.functions.spans import BUCKET_MINUTES
-from feedvitals.operators import incidents, reliability
+from feedvitals.operators import incidents, pauses, reliability
+from feedvitals.operators.canonical import normalize_clocks
 from feedvitals.operators.facts import BUCKET_KEY
 from feedvitals.queries.dataset import AS_OF, Dataset
 
@@ -50,7 +49,6 @@ def host_reliability(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     return reliability.host_reliability(data.dense_health(now), data.registry())
 
 
-def daily_pauses(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """The spans in which a feed is silent every day, which its metrics should leave out."""
-    on_the_clock = floor_moment(now, BUCKET_MINUTES * MINUTE)
-    return reliability.daily_pauses(Dataset(spark, data_dir).dense_health(on_the_clock))
+def daily_pauses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans in which a feed rests on most days of its poll history, which its metrics should leave out."""
+    return pauses.daily_pauses(normalize_clocks(Dataset(spark, data_dir).table("poll_history")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 SCHEMAS = {
     "feed_snapshots": "run_id bigint, feed_type string, fetch_ts string, content binary, fetch_error string",
@@ -12,6 +13,7 @@ SCHEMAS = {
         "fetch_ts string, feed_type string, source_header_ts bigint, entity_id string, "
         "payload string, load_ts timestamp_ltz"
     ),
+    "poll_history": "fetch_ts string, feed_type string, source_header_ts bigint, load_ts timestamp_ltz",
     "feed_registry": "feed_type string, url string, collector_id bigint",
     "feed_thresholds": (
         "feed_type string, max_ingestion_staleness_s bigint, max_source_staleness_s bigint, "
@@ -24,6 +26,9 @@ SCHEMAS = {
     "metric_terms": "term string, stands_for string",
 }
 
+# By default Spark skips, without a word, any file that is a week older than the newest one it has seen.
+_ANY_FILE_AGE = "3650000d"
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``{data_dir}/{name}.parquet``, which may be one file or a folder of them."""
@@ -32,8 +37,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the same table as a stream: oldest files first, then new ones as they appear."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern, and only a pattern can also match a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every file it has not seen, however old, as after a restore that keeps file times."""
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)

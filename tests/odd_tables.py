@@ -74,6 +74,7 @@ BAD_LINES = [
     "gateway timeout",
     '{"feed_type": "trips", "fetch_ts": "2026-03-08T02:3',
     '{"feed_type": "trips"} and more',
+    '{"feed_type": "trips", "fetch_ts": "2026-03-08T02:30:00Z"},{}]',
     "{'feed_type': 'trips'}",
     "{}",
     '{"Feed_Type": "trips", "fetch_ts": "2026-03-08T02:30:00Z"}',
@@ -95,6 +96,12 @@ ODD_PAYLOADS = [
     '{"vehicle": {"timestamp": 1772937000000, "trip": {"trip_id": ""}}, "trip_update": {"trip": {"trip_id": ""}}}',
     '{"a": [[{"b": 1}, 2], {"c": null}], "d": {}, "e": [], "f.g": false, "é ": "q\\": 1", "": {"": 0}}',
     '{"a": 01}',
+    '{"vehicle": {"position": {"latitude": "NaN", "longitude": -9}, "vehicle": {"id": 5}}, "alert": {}},{}]',
+    '{"vehicle": {"position": {"latitude": "1.5", "longitude": -9e-1}, "vehicle": {"id": "u"}}, "alert": {}}',
+    '{"alert": {"trip": {"trip_id": "7"}, "informed_entity": [{"route_id": "r", "stop_sequence": 1}, null, 3]}}',
+    '{"trip_update": {"stop_time_update": [{"stop_sequence": -1, "arrival": {"delay": -7, "time": "01"}}, '
+    '{"stop_sequence": "2", "route_id": "r", "arrival": {"delay": 2147483648, "time": 1.5}}, {"arrival": []}]}}',
+    '{"trip_update": {"stop_time_update": {"stop_id": "s"}, "position": {"latitude": 1}, "trip": 7}}',
 ]
 # Moments at which some job draws a line, and the hour that the test session's zone skips.
 BUSY_MOMENTS = [
@@ -125,6 +132,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "feed_thresholds": LIMITS,
         "metric_requests": _requests(rng),
         "metric_terms": TERMS,
+        "poll_history": [(*row[:3], row[-1]) for poll in polls for row in poll] + _resting_polls(rng),
     }
 
 
@@ -185,6 +193,17 @@ def _deliveries(rng: random.Random, polls: list[list[tuple]]) -> list[tuple]:
     return deliveries
 
 
+def _resting_polls(rng: random.Random) -> list[tuple]:
+    """A week of unsteady polls from feeds that rest for some hours of most days."""
+    rows = []
+    for feed, first_hour, hours in [("trips", 23, 3), ("", 0, 1), ("bús", 22, 2), ("alerts", 5, 20)]:
+        for step in range(7 * 360):
+            fetch = at("00:00", 1) + timedelta(minutes=4 * step)
+            if ((fetch.hour - first_hour) % 24 >= hours or fetch.day == 3) and rng.random() < 0.7:
+                rows.append((stamp(fetch), feed, None, fetch))
+    return rows
+
+
 def _requests(rng: random.Random) -> list[tuple]:
     def sometimes(*values):
         return rng.choice([None] * len(values) + list(values))
