@@ -14,19 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from feedvitals.functions.clocks import utc_now
 from feedvitals.functions.naming import DEFAULT_PREFIX
 from feedvitals.functions.spans import LOOKBACK_HOURS, Span
-from feedvitals.operators import freshness, metrics
+from feedvitals.operators import freshness, metrics, requests
 from feedvitals.operators.canonical import canonical_entities
 from feedvitals.operators.deliveries import finished_files
 from feedvitals.operators.facts import stamp_task
 from feedvitals.operators.health import expected_limits
-from feedvitals.operators.requests import answer_requests
-from feedvitals.plans import end_to_end, ingestion, loading, merges, models, rebuild
+from feedvitals.plans import end_to_end, entity_tables, ingestion, loading, merges, models, publishing, rebuild, staging
 from feedvitals.plans.views import publish_views
 from feedvitals.queries.catalog import all_queries
 from feedvitals.queries.dataset import Dataset
 from feedvitals.session import build_session
 from feedvitals.sources.audit_archive import AuditArchive
 from feedvitals.sources.feed_message import MessageSchema
+from feedvitals.sources.folders import Folder
 from feedvitals.sources.landing import read_landing, stream_landing
 from feedvitals.sources.limits import default_limits, expected_feeds
 from feedvitals.sources.warehouse import Warehouse
@@ -41,17 +41,15 @@ class Commands:
         self._shared = shared
         self._now = shared.now or utc_now()
 
-    def ingest(self, archive: str, descriptor_set: Path | None, message: str) -> None:
+    def ingest(self) -> None:
         """Decode new snapshots into JSONL audit records, and report on each collector run."""
-        target = AuditArchive(self._spark, archive, self._shared.prefix)
-        schema = MessageSchema(descriptor_set.read_bytes(), message) if descriptor_set else None
-        self._emit(ingestion.ingest(self._data().table("feed_snapshots"), target, schema).run_status)
+        self._emit(ingestion.ingest(self._data().table("feed_snapshots"), self._archive(), self._schema()).run_status)
 
-    def ingest_to_health(self, archive: str) -> None:
+    def ingest_to_health(self) -> None:
         """Carry new snapshots through audit files and raw lines to sparse health, and list the failed ones."""
-        target = AuditArchive(self._spark, archive, self._shared.prefix)
-        end_to_end.snapshots_to_health(self._data().table("feed_snapshots"), self._limits(), target, self._warehouse())
-        self._emit(target.failures())
+        snapshots, archive = self._data().table("feed_snapshots"), self._archive()
+        end_to_end.snapshots_to_health(snapshots, self._limits(), archive, self._warehouse(), self._schema())
+        self._emit(archive.failures())
 
     def load(self, landed_since: datetime | None) -> None:
         """Load newly landed JSONL files into the raw table."""
@@ -71,27 +69,38 @@ class Commands:
         """Replace the stored limits by those in a CSV file."""
         models.seed_limits(csv, self._warehouse())
 
-    def rebuild(self, hours: int) -> None:
-        """Recompute the last hours of minute facts and dense health."""
-        rebuild.run_daily_rebuild(self._canonical(), self._expected_limits(), self._warehouse(), self._now, hours)
+    def rebuild(self, hours: int, database: str) -> None:
+        """Recompute the last hours of minute facts and dense health, and publish them under their SQL names."""
+        warehouse = self._staged_warehouse()
+        rebuild.run_daily_rebuild(self._loads(), self._expected_limits(), warehouse, self._now, hours, database)
 
-    def backfill(self, start: datetime, end: datetime) -> None:
+    def backfill(self, start: datetime, end: datetime, database: str) -> None:
         """Recompute the daily rebuild's minute facts for any span."""
-        table, span = self._warehouse().rebuilt_facts, Span(start, end)
+        warehouse, span = self._staged_warehouse(), Span(start, end)
+        clocks = staging.staged_clocks(warehouse, self._now, span.days())
         rebuild.backfill_minute_facts(
-            self._canonical(), self._registry(), table, span, lambda facts: stamp_task(facts, self._now)
+            clocks, self._registry(), warehouse.rebuilt_facts, span, lambda facts: stamp_task(facts, self._now)
         )
+        if warehouse.dense_health.exists():
+            publishing.publish_tables(warehouse, database)
 
     def build(self, run_id: str | None) -> int:
         """Build minute facts and sparse health in full and check them. Exits with 1 if a check fails."""
-        warehouse = self._warehouse()
-        passed = models.run_full_build(self._raw(), self._limits(), self._registry(), warehouse, self._run(run_id))
-        self._emit(warehouse.check_report.read())
-        return 0 if passed else 1
+        inputs = self._raw(), self._limits(), self._registry()
+        return self._report(models.run_full_build(*inputs, self._warehouse(), self._run(run_id)))
+
+    def update(self, run_id: str | None) -> int:
+        """Add the newest minutes and buckets to the same tables and check them. Exits with 1 if a check fails."""
+        inputs = self._loads(), self._limits(), self._registry()
+        return self._report(models.run_incremental(*inputs, self._warehouse(), self._run(run_id)))
 
-    def update(self, run_id: str | None) -> None:
-        """Add only the newest minutes and buckets to minute facts and sparse health."""
-        models.run_incremental(self._raw(), self._limits(), self._warehouse(), self._run(run_id))
+    def check(self) -> int:
+        """Check the same tables as they stand, without building anything. Exits with 1 if a check fails."""
+        return self._report(models.check_models(self._loads(), self._registry(), self._warehouse(), self._now))
+
+    def unpack(self, days: list[date] | None) -> None:
+        """Unpack the audit records' payloads into typed tables of vehicle positions, stop updates and alerts."""
+        entity_tables.build_entity_tables(self._data().records(), self._warehouse(), days and list(map(str, days)))
 
     def merge(self, run_number: int) -> None:
         """Merge newly loaded audit records into minute facts and the latest state of each entity."""
@@ -116,17 +125,18 @@ class Commands:
         """Ask the stored dense health for metrics, or for the facts behind them, by name or synonym."""
         where = metrics.BucketFilter(feed, last_hours=last_hours, calendar_day=day, exclude=exclude, now=self._now)
         health = self._warehouse().dense_health.read(where.days())
+        synonyms = requests.synonyms_among([*(metric or ()), *(fact or ()), *by], self._vocabulary())
         if fact:
-            self._emit(metrics.drill_down(health, fact, by or metrics.DIMENSIONS, where))
+            self._emit(metrics.drill_down(health, fact, by or metrics.DIMENSIONS, where, synonyms))
         else:
-            self._emit(metrics.rollup(health, metric or list(metrics.METRICS), by, where))
-
-    def answer(self, hours: int) -> None:
-        """Answer the saved questions from the last hours of stored dense health, and show the rejected ones."""
-        data, span = self._data(), Span.lookback(self._now, hours)
-        health = self._warehouse().dense_health.read(span.days())
-        questions, terms = data.table("metric_requests"), data.table("metric_terms")
-        replies = answer_requests(health, questions, terms, span, self._now, step_minutes=1)
+            self._emit(metrics.rollup(health, metric or list(metrics.METRICS), by, where, synonyms))
+
+    def answer(self) -> None:
+        """Answer the saved questions from stored dense health, and show the rejected ones."""
+        table = self._warehouse().dense_health
+        questions, terms = self._data().table("metric_requests"), self._vocabulary()
+        days = requests.days_asked(questions, terms, table.days(), self._now)
+        replies = requests.answer_requests(table.read(days), questions, terms, days, self._now)
         self._emit(replies.answers)
         replies.rejected.show(self._shared.show, truncate=False)
 
@@ -143,14 +153,16 @@ class Commands:
         late = {"lateness": timedelta(hours=hours), "every": interval}
         timed = {"clock": lambda: self._shared.now or utc_now(), "every": interval}
         first_bucket = since or self._now - timedelta(hours=hours)
-        archive = AuditArchive(self._spark, f"{warehouse.folder}/archive", self._shared.prefix)
+
+        def snapshots() -> DataFrame:
+            return self._data().stream("feed_snapshots")
 
         def records() -> DataFrame:
             return self._data().record_stream()
 
         starters = {
             "ingest": lambda: loads.start_ingest(
-                self._data().stream("feed_snapshots"), archive, warehouse.checkpoint("ingest"), interval
+                snapshots(), self._archive(), warehouse.checkpoint("ingest"), interval, self._schema()
             ),
             "load": lambda: loads.start_raw_load(self._delivery_stream(), warehouse, interval),
             "files-to-health": lambda: loads.start_files_to_health(
@@ -179,9 +191,11 @@ class Commands:
 
     def tidy(self) -> None:
         """Merge the small files that appends leave, and list the paths that no table reads. Nothing is deleted."""
-        for table in self._warehouse().tables().values():
+        archive, tables = self._archive(), self._warehouse().tables().values()
+        for table in (*tables, archive.manifest):
             table.consolidate()
-            for path in table.superseded_paths():
+        for store in (*tables, archive):
+            for path in store.superseded_paths():
                 print(path)
 
     def _required(self, option: str) -> str:
@@ -195,12 +209,33 @@ class Commands:
     def _warehouse(self) -> Warehouse:
         return Warehouse(self._spark, self._required("warehouse"))
 
+    def _staged_warehouse(self) -> Warehouse:
+        warehouse = self._warehouse()
+        staging.stage_loads(self._loads(), warehouse, self._now, self._shared.strict)
+        return warehouse
+
+    def _archive(self) -> AuditArchive:
+        folder = self._shared.archive or f"{self._required('warehouse')}/archive"
+        return AuditArchive(self._spark, folder, self._shared.prefix)
+
+    def _schema(self) -> MessageSchema | None:
+        descriptors = self._shared.descriptor_set
+        return MessageSchema(descriptors.read_bytes(), self._shared.message) if descriptors else None
+
+    def _vocabulary(self) -> DataFrame:
+        has_terms = self._shared.data and Folder(self._spark, self._shared.data).has("metric_terms.parquet")
+        return requests.vocabulary(self._spark, self._data().table("metric_terms") if has_terms else None)
+
+    def _report(self, passed: bool) -> int:
+        self._emit(models.check_report(self._warehouse(), self._now))
+        return 0 if passed else 1
+
     def _run(self, run_id: str | None) -> models.ModelRun:
         return models.ModelRun(self._now, run_id or str(uuid.uuid4()))
 
     def _files(self, landed_since: datetime | None) -> DataFrame:
         if self._shared.landing:
-            return finished_files(read_landing(self._spark, self._shared.landing, [self._shared.prefix], landed_since))
+            return finished_files(read_landing(self._spark, self._shared.landing, self._shared.prefix, landed_since))
         return self._data().landed_files()
 
     def _delivery_stream(self) -> DataFrame:
@@ -211,6 +246,9 @@ class Commands:
     def _raw(self) -> DataFrame:
         return self._data().table("raw_entities") if self._shared.data else loading.raw_lines(self._warehouse())
 
+    def _loads(self) -> staging.Raw:
+        return self._raw() if self._shared.data else self._warehouse().raw
+
     def _canonical(self) -> DataFrame:
         if self._shared.screened:
             return loading.clean_entities(self._warehouse())
@@ -241,11 +279,14 @@ SHARED_OPTIONS = {
     "--data": {"help": "folder of input tables; without it, raw lines and limits come from the warehouse"},
     "--warehouse": {"help": "folder of the stored tables"},
     "--landing": {"help": "folder that holds the landed files under their prefix"},
+    "--archive": {"help": "folder of the JSONL archive; by default archive in the warehouse"},
+    "--descriptor-set": {"type": Path, "help": "protobuf descriptor set to decode with instead of the built-in schema"},
+    "--message": {"default": "FeedMessage", "help": "full name of the root message in the descriptor set"},
     "--prefix": {"default": DEFAULT_PREFIX, "help": "first segment of the audit files' keys"},
     "--feeds": {"nargs": "+", "help": "the expected feeds; by default the registry, or else all with limits"},
     "--now": {"type": datetime.fromisoformat, "help": "the run time; by default the wall clock"},
     "--strict": {"action": "store_true", "help": "make status, rebuild and backfill fail on an unreadable clock"},
-    "--screened": {"action": "store_true", "help": "make them read the typed table that screen keeps"},
+    "--screened": {"action": "store_true", "help": "make status read the typed table that screen keeps"},
     "--files-per-batch": {"type": int, "help": "let a stream work off a backlog in batches of this many files"},
     "--out": {"help": "write the whole result as Parquet to this new folder instead of showing it"},
     "--show": {"type": int, "default": 50, "help": "how many rows to show"},
@@ -255,9 +296,8 @@ OPTIONS = {
     "job": {"help": "the streaming job, such as load, sparse-health or alerts"},
     "csv": {"help": "CSV file with a header line"},
     "statement": {"help": "one SQL query"},
-    "--archive": {"required": True, "help": "folder of the JSONL archive"},
-    "--descriptor-set": {"type": Path, "help": "protobuf descriptor set to decode with instead of the built-in schema"},
-    "--message": {"default": "FeedMessage", "help": "full name of the root message in the descriptor set"},
+    "--database": {"default": publishing.DEFAULT_DATABASE, "help": "the SQL database that gets the views"},
+    "--days": {"nargs": "+", "type": date.fromisoformat, "help": "only these fetch dates; by default all"},
     "--landed-since": {"type": datetime.fromisoformat, "help": "skip the files in --landing from before this time"},
     "--hours": {"type": int, "default": LOOKBACK_HOURS, "help": "hours to look back, or by which a record may be late"},
     "--start": {"type": datetime.fromisoformat, "required": True, "help": "first minute"},

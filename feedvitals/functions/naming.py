@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 DEFAULT_PREFIX = "jsonl"
 AUDIT_SUFFIX = ".jsonl"
 
-_SAFE_FOLDER_NAME = r"\A[A-Za-z0-9][\w.-]{0,99}\z"
+_EMPTY_LABEL = "%"
+# File systems allow 255 bytes, of which a partition column's name takes a few.
+_LONGEST_LABEL = 240
 
 
 def stamp_date(stamp: Column | str) -> Column:
@@ -38,8 +40,21 @@ def path_date(path: Column | str) -> Column:
 
 
 def folder_label(name: Column) -> Column:
-    """A folder name for a value that came from the data: the value if it is safe, else its hash."""
-    return F.when(name.rlike(_SAFE_FOLDER_NAME), name).otherwise(F.hex(F.xxhash64(name)))
+    """A safe folder name for a value that came from the data: percent-encoded, and ``%`` if it is empty.
+
+    A leading dot or underscore is encoded too, since readers skip such folders. A value too long for a
+    folder name gives ``~`` and its hash, the only label that :func:`labelled_name` cannot turn back.
+    """
+    label = F.url_encode(name)
+    for unsafe, code in {r"\+": "%20", r"\*": "%2A", r"\A\.": "%2E", r"\A_": "%5F", r"\A\z": _EMPTY_LABEL}.items():
+        label = F.regexp_replace(label, unsafe, code)
+    fits = F.length(F.replace(label, F.lit("%"), F.lit("%25"))) <= _LONGEST_LABEL
+    return F.when(fits, label).otherwise(F.concat(F.lit("~"), F.sha2(name, 256)))
+
+
+def labelled_name(label: Column) -> Column:
+    """The value that a :func:`folder_label` stands for."""
+    return F.when(label == _EMPTY_LABEL, "").otherwise(F.try_url_decode(label))
 
 
 def loose_name(name: Column | str) -> Column:

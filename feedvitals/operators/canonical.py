@@ -62,11 +62,10 @@ def screen_lines(raw: DataFrame) -> DataFrame:
     return _parse_lines(raw).select(*CANONICAL_COLUMNS, reason.alias("reason"))
 
 
-def staged_entities(canonical: DataFrame) -> DataFrame:
+def staged_entities(canonical: DataFrame, *lineage: str) -> DataFrame:
     """The columns that the models may rely on. ``payload`` is the whole line, envelope included."""
-    return canonical.select(
-        "feed_type", "entity_id", "fetch_ts_utc", "source_header_ts_utc", "load_ts", F.col("raw").alias("payload")
-    )
+    clocks = ("fetch_ts_utc", "source_header_ts_utc", "load_ts")
+    return canonical.select("feed_type", "entity_id", *clocks, F.col("raw").alias("payload"), *lineage)
 
 
 def normalize_clocks(records: DataFrame) -> DataFrame:

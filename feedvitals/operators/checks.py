@@ -67,11 +67,15 @@ class Expectations:
     recent: Mapping[str, datetime] = field(default_factory=dict)
 
 
-def failure_counts(rows: DataFrame, expected: Expectations) -> DataFrame:
-    """Run all of a table's checks in one scan: ``column_name``, ``check_name``, ``failures``, ``passed``."""
+def failure_counts(rows: DataFrame, expected: Expectations, weight: str | None = None) -> DataFrame:
+    """Run all of a table's checks in one scan. ``weight`` names a column with the number of rows that each stands for.
+
+    Returns ``column_name``, ``check_name``, ``rows_checked``, ``failures`` and ``passed``.
+    """
+    n = F.col(weight) if weight else F.lit(1)
     profile = rows.groupBy(*expected.accepted_values).agg(
-        F.count("*").alias("n"),
-        *[F.count_if(F.isnull(column)).alias(f"{column}_nulls") for column in expected.not_null],
+        F.sum(n).alias("n"),
+        *[F.sum(F.when(F.isnull(column), n)).alias(f"{column}_nulls") for column in expected.not_null],
         *[F.max(column).alias(f"{column}_max") for column in expected.recent],
     )
     failures = {(column, "not_null"): F.sum(f"{column}_nulls") for column in expected.not_null}
@@ -85,6 +89,7 @@ def failure_counts(rows: DataFrame, expected: Expectations) -> DataFrame:
             # Recency is a property of the table, whichever column shows it.
             F.lit(None if check == "recent" else column).cast("string").alias("column_name"),
             F.lit(check).alias("check_name"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows_checked"),
             F.coalesce(count, F.lit(0)).cast("long").alias("failures"),
         )
         for (column, check), count in failures.items()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedvitals.session import write_and_reread
@@ -37,12 +37,13 @@ def with_components(rows: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _first_neighbours(edges: DataFrame, passes_done: int) -> DataFrame:
     """For each node (``old``), the one that comes first in this pass among itself and its neighbours (``new``)."""
-    shuffled = passes_done >= _PASSES_IN_LABEL_ORDER
-    ranked = [
-        F.struct((F.xxhash64(F.lit(passes_done), end) if shuffled else F.lit(0)).alias("rank"), F.col(end).alias("label"))
-        for end in edges.columns
-    ]
-    ends = edges.select(F.explode(F.array(*edges.columns)).alias("old"), F.least(*ranked).alias("first"))
+
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(passes_done), end) if passes_done >= _PASSES_IN_LABEL_ORDER else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("label"))
+
+    first = F.least(*map(ranked, edges.columns)).alias("first")
+    ends = edges.select(F.explode(F.array(*edges.columns)).alias("old"), first)
     return ends.groupBy("old").agg(F.min("first")["label"].alias("new"))
 
 

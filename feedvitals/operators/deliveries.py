@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from feedvitals.functions.naming import AUDIT_SUFFIX
 
 
-def finished_files(deliveries: DataFrame, suffix: str = AUDIT_SUFFIX) -> DataFrame:
+def finished_files(deliveries: DataFrame) -> DataFrame:
     """The deliveries that are not leftovers of an upload, as files: ``filename``, ``load_ts``, ``body``.
 
     This is all that a folder's listing needs, since it cannot hold a key twice.
     """
-    finished = deliveries.where(F.col("object_key").endswith(suffix))
+    finished = deliveries.where(F.col("object_key").endswith(AUDIT_SUFFIX))
     return finished.select(F.col("object_key").alias("filename"), F.col("landed_ts").alias("load_ts"), "body")
 
 

@@ -16,6 +16,7 @@ from feedvitals.operators.polls import POLL_KEY, in_poll_order
 ENTITY_KEY = ("feed_type", "entity_id")
 # In this order an entity's payloads reach the shuffle side by side, which halves its compressed size.
 _SIGHTING_KEY = (*ENTITY_KEY, "fetch_ts_utc")
+_STATE_COLUMNS = (*ENTITY_KEY, "fetch_ts_utc", "load_ts", "is_deleted", "payload")
 
 
 def identified(records: DataFrame) -> DataFrame:
@@ -28,13 +29,15 @@ def payload_digest(payload: Column | str) -> Column:
     return F.substring(F.unhex(F.sha2(payload, 256)), 1, 16)
 
 
-def newest_records(records: DataFrame) -> DataFrame:
+def entity_states(records: DataFrame) -> DataFrame:
     """Each entity's newest record by fetch time; ties go to the later load, then the greater payload."""
-    newest = F.max(F.struct("fetch_ts_utc", "load_ts", "payload")).alias("newest")
-    latest = records.groupBy(*ENTITY_KEY).agg(newest).select(*ENTITY_KEY, "newest.*")
-    parsed = with_json_object(latest, "entity", "payload", "is_deleted boolean")
-    is_deleted = F.coalesce("entity.is_deleted", F.lit(False)).alias("is_deleted")
-    return parsed.select(*ENTITY_KEY, "fetch_ts_utc", "load_ts", is_deleted, "payload")
+    parsed = with_json_object(_newest(records), "entity", "payload", "is_deleted boolean")
+    return parsed.withColumn("is_deleted", F.coalesce("entity.is_deleted", F.lit(False))).select(*_STATE_COLUMNS)
+
+
+def newest_states(states: DataFrame) -> DataFrame:
+    """Of several rows of :func:`entity_states` for one entity, the newest. No payload is parsed again."""
+    return _newest(states, "is_deleted").select(*_STATE_COLUMNS)
 
 
 def entity_versions(records: DataFrame) -> DataFrame:
@@ -111,3 +114,8 @@ def snapshot_changes(records: DataFrame) -> DataFrame:
         unchanged.alias("unchanged"),
         F.coalesce(identical & (F.col("header") > F.col("previous.header")), F.lit(False)).alias("stuck"),
     )
+
+
+def _newest(records: DataFrame, *carried: str) -> DataFrame:
+    newest = F.max(F.struct("fetch_ts_utc", "load_ts", "payload", *carried)).alias("newest")
+    return records.groupBy(*ENTITY_KEY).agg(newest).select(*ENTITY_KEY, "newest.*")

@@ -20,6 +20,7 @@ Synonyms = Mapping[str, Collection[str]]
 
 FACTS = MEASUREMENTS
 DIMENSIONS = ("feed_type", "health_status", "primary_issue", "bucket_start_utc", "bucket_end_utc")
+PERCENTILE_METRIC = "p95_ingestion_lag_s"
 
 # Each metric as an aggregate over the rows of ``tally``. Over no buckets the count is 0 and every
 # other metric is null. The percentile is exact.
@@ -27,7 +28,7 @@ METRICS: Mapping[str, Callable[[], Column]] = {
     "bucket_count": lambda: F.coalesce(F.sum("buckets"), F.lit(0)),
     "avg_pipeline_freshness_s": lambda: F.try_divide(F.sum("total_fetch_age"), F.sum("buckets")),
     "avg_ingestion_lag_s": lambda: F.try_divide(F.sum("total_lag"), F.sum("buckets")),
-    "p95_ingestion_lag_s": lambda: F.percentile("lag", 0.95, F.col("buckets")),
+    PERCENTILE_METRIC: lambda: F.percentile("lag", 0.95, F.col("buckets")),
     "fail_buckets": lambda: F.sum("failing"),
     "warn_buckets": lambda: F.sum("warning"),
 }
@@ -149,13 +150,14 @@ class BucketFilter:
 ALL_BUCKETS = BucketFilter()
 
 
-def tally(health: DataFrame, *groups: Column | str) -> DataFrame:
-    """Reduce buckets to sums for each group and whole second of lag.
+def tally(health: DataFrame, *groups: Column | str, needs_percentile: Column | bool = True) -> DataFrame:
+    """Reduce buckets to sums for each group and, where it ``needs_percentile``, each whole second of lag.
 
     This is a plain hash aggregation that spreads even a single group over all tasks. It leaves a
     small histogram for the percentile, whose aggregation is many times slower per row.
     """
-    return health.groupBy(*groups, F.col("seconds_ingestion_lag").alias("lag")).agg(
+    lag = F.when(F.lit(needs_percentile), F.col("seconds_ingestion_lag"))
+    return health.groupBy(*groups, lag.alias("lag")).agg(
         F.count("health_status").alias("buckets"),
         F.sum("seconds_since_last_fetch").alias("total_fetch_age"),
         F.sum("seconds_ingestion_lag").alias("total_lag"),
@@ -172,8 +174,9 @@ def rollup(
     synonyms: Synonyms = SYNONYMS,
 ) -> DataFrame:
     """Any metrics by any dimensions, each given by its name or a synonym."""
-    groups = resolve(dimensions, DIMENSIONS, synonyms)
-    return tally(where.apply(health), *groups).groupBy(*groups).agg(*_aggregates(resolve(metrics, METRICS, synonyms)))
+    groups, names = resolve(dimensions, DIMENSIONS, synonyms), resolve(metrics, METRICS, synonyms)
+    tallied = tally(where.apply(health), *groups, needs_percentile=PERCENTILE_METRIC in names)
+    return tallied.groupBy(*groups).agg(*_aggregates(names))
 
 
 def drill_down(

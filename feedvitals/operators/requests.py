@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Collection
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedvitals.functions.clocks import DAY, HOUR, date_of, evaluation_time, seconds_between
 from feedvitals.functions.naming import loose_name
-from feedvitals.functions.spans import BUCKET_MINUTES, Span
-from feedvitals.operators.buckets import with_buckets
-from feedvitals.operators.metrics import DIMENSIONS, METRICS, in_daily_span, in_last_hours, on_calendar_day, tally
+from feedvitals.operators.metrics import (
+    DIMENSIONS,
+    METRICS,
+    PERCENTILE_METRIC,
+    SYNONYMS,
+    Synonyms,
+    in_daily_span,
+    in_last_hours,
+    tally,
+)
 
 
 class Replies(NamedTuple):
@@ -30,32 +40,49 @@ def rejected_requests(requests: DataFrame, terms: DataFrame) -> DataFrame:
     return unusable.select("request_id", "role", "term", reason.alias("reason")).distinct()
 
 
+def vocabulary(spark: SparkSession, terms: DataFrame | None = None) -> DataFrame:
+    """The built-in names and synonyms as a table of terms, extended and overruled by one's own ``terms``."""
+    pairs = [[term, name] for name, synonyms in SYNONYMS.items() for term in (name, *synonyms)]
+    built_in = spark.range(1).select(F.explode(F.lit(pairs)).alias("pair"))
+    built_in = built_in.select(F.col("pair")[0].alias("term"), F.col("pair")[1].alias("stands_for"))
+    return built_in if terms is None else built_in.join(terms, "term", "left_anti").unionByName(terms)
+
+
+def synonyms_among(words: Collection[str], terms: DataFrame) -> Synonyms:
+    """What a table of terms says about the words of one question, in the form that a rollup takes."""
+    synonyms = defaultdict(list)
+    for row in terms.where(F.col("term").isin(*[word.strip(" ").lower() for word in words])).collect():
+        synonyms[row.stands_for].append(row.term)
+    return synonyms
+
+
+def days_asked(requests: DataFrame, terms: DataFrame, days: Collection[str], now: datetime) -> list[str]:
+    """Those of a table's ISO ``days`` that any answerable request is about, so that the others need not be read."""
+    asked = _by_day(_accepted(requests, terms), days, now).select(F.col("day").cast("string")).distinct()
+    return sorted(day for (day,) in asked.collect())
+
+
 def answer_requests(
-    health: DataFrame,
-    requests: DataFrame,
-    terms: DataFrame,
-    span: Span,
-    now: datetime,
-    step_minutes: int = BUCKET_MINUTES,
+    health: DataFrame, requests: DataFrame, terms: DataFrame, days: Collection[str], now: datetime
 ) -> Replies:
-    """Answer the requests over the buckets that start every ``step_minutes`` of ``span``.
+    """Answer the requests over ``health``, whose buckets start on the ISO ``days``.
 
     An answer has a row per group, in which the dimensions that were not asked for are null.
     A request without dimensions always gets its one row.
 
-    Each request is first expanded to the bucket starts that its time filters allow, so that it meets
-    its buckets in an equi-join. Use a step of 1 for a table whose runs had different grids.
+    Each request is expanded to the days that it is about and meets its buckets in an equi-join on the
+    day. Its other filters are part of that join, so no row is made that it does not count.
     """
     accepted = _accepted(requests, terms)
-    wanted = with_buckets(accepted, span, step_minutes).drop("bucket_end_utc").where(_passes_time_filters(now))
-    selected = health.join(wanted, "bucket_start_utc").where(
-        F.isnull("wanted_feed") | (F.col("feed_type") == F.col("wanted_feed"))
-    )
+    its_feed = F.isnull("wanted_feed") | (F.col("feed_type") == F.col("wanted_feed"))
+    conditions = [date_of("bucket_start_utc") == F.col("day"), its_feed, _passes_time_filters(now)]
+    selected = health.join(_by_day(accepted, days, now), conditions)
 
     # A row without a bucket adds nothing to any metric, but makes its request's group exist.
     ungrouped = accepted.where(F.size("dimensions") == 0)
     groups = [F.when(F.array_contains("dimensions", name), F.col(name)).alias(name) for name in DIMENSIONS]
-    tallied = tally(selected.unionByName(ungrouped, allowMissingColumns=True), "request_id", "metric", *groups)
+    buckets = selected.unionByName(ungrouped, allowMissingColumns=True)
+    tallied = tally(buckets, "request_id", "metric", *groups, needs_percentile=F.col("metric") == PERCENTILE_METRIC)
     value = F.coalesce(*[F.when(F.col("metric") == name, metric().cast("double")) for name, metric in METRICS.items()])
     answers = tallied.groupBy("request_id", "metric", *DIMENSIONS).agg(value.alias("value"))
     return Replies(answers, rejected_requests(requests, terms))
@@ -90,10 +117,16 @@ def _accepted(requests: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def _passes_time_filters(now: datetime) -> Column:
-    hours, day, first, end = map(F.col, ("last_hours", "calendar_day", "exclude_from", "exclude_to"))
-    return (
-        (hours.isNull() | in_last_hours(hours, now))
-        & (day.isNull() | on_calendar_day(day))
-        & (first.isNull() | end.isNull() | ~in_daily_span(first, end))
+def _by_day(accepted: DataFrame, days: Collection[str], now: datetime) -> DataFrame:
+    """Each request with each ``day`` that its rolling window and its calendar day allow."""
+    hours, named_day = F.col("last_hours"), F.col("calendar_day")
+    age = seconds_between(F.col("day").cast("timestamp_ntz"), evaluation_time(now))
+    return accepted.withColumn("day", F.explode(F.lit(sorted(days)).cast("array<date>"))).where(
+        (hours.isNull() | ((age > 0) & (age - DAY < hours.cast("long") * HOUR)))
+        & (named_day.isNull() | (named_day == F.col("day")))
     )
+
+
+def _passes_time_filters(now: datetime) -> Column:
+    hours, first, end = map(F.col, ("last_hours", "exclude_from", "exclude_to"))
+    return (hours.isNull() | in_last_hours(hours, now)) & (first.isNull() | end.isNull() | ~in_daily_span(first, end))

@@ -37,9 +37,10 @@ def decode_snapshots(
 ) -> DataFrame:
     """Decode each snapshot where it lies, without a shuffle. A bad one never stops the others.
 
-    Adds ``source_header_ts`` (null if absent or zero), ``entity_count``, ``entities`` (id and JSON
-    payload), ``pb_bytes`` and ``error``, which is null for a good snapshot. ``content`` is kept only
-    where it failed to decode. Rendering JSON is nearly all of the cost; ``with_entities=False`` skips it.
+    Adds ``header_as_sent`` (null if absent or zero), ``source_header_ts`` (the same, but null beyond 63
+    bits), ``entity_count``, ``entities`` (id and JSON payload), ``pb_bytes`` and ``error``, which is
+    null for a good snapshot. ``content`` is kept only where it failed to decode. Rendering JSON is
+    nearly all of the cost; ``with_entities=False`` skips it.
     """
     downloaded = snapshots.select(
         *SNAPSHOT_KEY,
@@ -52,7 +53,8 @@ def decode_snapshots(
     return downloaded.mapInArrow(decode, f"{downloaded.schema.toDDL()}, {DECODED_COLUMNS}").select(
         *SNAPSHOT_KEY,
         "fetch_ts",
-        F.nullif("header_ts", F.lit(0)).alias("source_header_ts"),
+        F.nullif("header_ts", F.lit(0)).alias("header_as_sent"),
+        F.nullif("header_ts", F.lit(0)).try_cast("long").alias("source_header_ts"),
         "entity_count",
         "entities",
         "pb_bytes",
@@ -161,6 +163,7 @@ def _error_type() -> Column:
 
 def _audit_line(entity: Column) -> Column:
     """The payload is JSON already, so it is spliced into the envelope instead of being parsed again."""
-    envelope = F.struct("fetch_ts", "feed_type", "source_header_ts", entity["id"].alias("entity_id"))
+    header = F.col("header_as_sent").alias("source_header_ts")
+    envelope = F.struct("fetch_ts", "feed_type", header, entity["id"].alias("entity_id"))
     unclosed = F.rtrim(F.to_json(envelope, {"ignoreNullFields": "false"}), F.lit("}"))
     return F.concat(unclosed, F.lit(',"payload":'), entity["payload"], F.lit("}"))

@@ -10,30 +10,38 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from feedvitals.functions.clocks import MINUTE, floor_to
+from feedvitals.functions.spans import BUCKET_MINUTES
 from feedvitals.operators.canonical import canonical_entities
 from feedvitals.operators.deliveries import finished_files
-from feedvitals.operators.facts import MINUTE_KEY, as_evidence, minute_facts
+from feedvitals.operators.facts import BUCKET_KEY, as_evidence, minute_facts
 from feedvitals.operators.health import sparse_health
 from feedvitals.plans.ingestion import ingest
 from feedvitals.plans.loading import clean_entities, load_files, raw_lines, screen
-from feedvitals.plans.upkeep import merge
-from feedvitals.sources.audit_archive import ARCHIVE_SUFFIX, AuditArchive
+from feedvitals.plans.upkeep import matching, merge, upsert
+from feedvitals.sources.audit_archive import AuditArchive
+from feedvitals.sources.feed_message import MessageSchema
 from feedvitals.sources.stored_table import Marks, StoredTable
 from feedvitals.sources.warehouse import Warehouse
 
 
-def snapshots_to_health(snapshots: DataFrame, limits: DataFrame, archive: AuditArchive, warehouse: Warehouse) -> None:
+def snapshots_to_health(
+    snapshots: DataFrame,
+    limits: DataFrame,
+    archive: AuditArchive,
+    warehouse: Warehouse,
+    schema: MessageSchema | None = None,
+) -> None:
     """Ingest snapshots into the archive, load its new files, and update minute facts and health.
 
     Failed snapshots stop nothing; ``archive.failures()`` lists them.
     """
-    ingest(snapshots, archive)
-    batches = archive.batches()
+    ingest(snapshots, archive, schema)
 
     def load(since: int, marks: Marks) -> None:
-        load_files(finished_files(archive.files(batches[since:]), ARCHIVE_SUFFIX), warehouse, marks)
+        load_files(finished_files(archive.files(since)), warehouse, marks)
 
-    _catch_up(warehouse.raw, archive.folder, len(batches), load)
+    _catch_up(warehouse.raw, archive.folder, archive.manifest.version(), load)
     _update_health(warehouse, warehouse.raw, lambda since: canonical_entities(raw_lines(warehouse, since)), limits)
 
 
@@ -54,11 +62,13 @@ def _update_health(
     facts, health = warehouse.live_facts, warehouse.live_health
 
     def merge_facts(since: int, marks: Marks) -> None:
-        merge(facts, minute_facts(as_evidence(entities_since(since))), MINUTE_KEY, minute_facts, marks)
+        merge(facts, minute_facts(as_evidence(entities_since(since))), minute_facts, marks)
 
     def regrade(since: int, marks: Marks) -> None:
-        days = facts.days(since=since)
-        health.replace_days(sparse_health(facts.read(days), limits), days, marks)
+        bucket = floor_to("minute_utc", BUCKET_MINUTES * MINUTE)
+        changed = facts.read(since=since).withColumn("bucket_start_utc", bucket)
+        nearby = facts.read(facts.days(since=since)).withColumn("bucket_start_utc", bucket)
+        upsert(health, sparse_health(matching(nearby, changed, BUCKET_KEY, "left_semi"), limits), marks)
 
     _catch_up(facts, source.path, source.version(), merge_facts)
     _catch_up(health, facts.path, facts.version(), regrade)

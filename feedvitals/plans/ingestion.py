@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from feedvitals.functions.naming import stamp_date
 from feedvitals.operators.snapshots import (
     MANIFEST_COLUMNS,
     SNAPSHOT_KEY,
@@ -13,9 +15,13 @@ from feedvitals.operators.snapshots import (
     render_snapshots,
     run_status,
 )
-from feedvitals.plans.upkeep import unseen
+from feedvitals.session import shuffle_partitions
 from feedvitals.sources.audit_archive import AuditArchive
 from feedvitals.sources.feed_message import MessageSchema
+from feedvitals.sources.stored_table import StoredTable
+
+_TASK_BYTES = 32 << 20
+_MOST_SLICED_FOLDERS = 500
 
 
 class IngestReports(NamedTuple):
@@ -30,10 +36,41 @@ def ingest(snapshots: DataFrame, archive: AuditArchive, schema: MessageSchema |
 
     The reports cover the whole archive, so a run that was ingested in parts is graded as a whole.
     """
-    new = unseen(archive.manifest, snapshots, SNAPSHOT_KEY).dropDuplicates(SNAPSHOT_KEY)
-    # Ranges spread a large feed over many decoding tasks, and keep a small one in one task and one file.
-    spread = new.repartitionByRange("feed_type", "fetch_ts", "run_id")
-    archive.append(render_snapshots(decode_snapshots(spread, schema), archive.prefix))
+    new = _new_by_folder(snapshots, archive.manifest)
+    archive.append(render_snapshots(decode_snapshots(new, schema), archive.prefix))
 
     manifest = archive.manifest.read().select(*MANIFEST_COLUMNS)
     return IngestReports(manifest, run_status(manifest))
+
+
+def _new_by_folder(snapshots: DataFrame, manifest: StoredTable) -> DataFrame:
+    """One copy of each snapshot that the manifest lacks, dealt to tasks by feed and date in a single shuffle.
+
+    The manifest's entries go through the same shuffle as rows without content, and displace their copies.
+    The number of tasks is stated, because decoding costs far more than the shuffled bytes suggest.
+    """
+    rows = snapshots.withColumn("known", F.lit(False))
+    if manifest.exists():
+        known = manifest.read(manifest.days_of(snapshots)).select(*SNAPSHOT_KEY, "fetch_ts", F.lit(True).alias("known"))
+        rows = rows.unionByName(known, allowMissingColumns=True)
+    tasks, slices = _slicing(snapshots)
+    sliced = rows.withColumn("slice", F.xxhash64(_folder(), F.pmod(F.xxhash64("run_id"), slices)))
+    dealt = sliced.repartition(tasks, "slice")
+    copy = F.row_number().over(Window.partitionBy("slice", *SNAPSHOT_KEY).orderBy(F.desc("known")))
+    return dealt.withColumn("copy", copy).where((F.col("copy") == 1) & ~F.col("known"))
+
+
+def _slicing(snapshots: DataFrame) -> tuple[int, Column]:
+    """The number of tasks, and of slices for a row's folder: several for the largest, else one and so one file."""
+    sizes = snapshots.select(_folder().alias("folder"), "content").rollup("folder")
+    sizes = sizes.agg(F.sum(F.coalesce(F.octet_length("content"), F.lit(0)) + 1).alias("bytes"))
+    largest = dict(sizes.orderBy(F.desc("bytes")).limit(_MOST_SLICED_FOLDERS + 1).collect())
+    total = largest.pop(None, 1)
+    tasks = max(shuffle_partitions(snapshots.sparkSession), total // _TASK_BYTES)
+    counts = {folder: 2 * tasks * size // total for folder, size in largest.items() if tasks * size >= total}
+    slices = [F.when(_folder() == folder, count) for folder, count in counts.items()]
+    return tasks, F.coalesce(*slices, F.lit(1))
+
+
+def _folder() -> Column:
+    return F.xxhash64("feed_type", stamp_date("fetch_ts"))

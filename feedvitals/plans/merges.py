@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from feedvitals.functions.clocks import EPOCH, as_utc
 from feedvitals.operators.canonical import loaded_before, loaded_since, require_poll
-from feedvitals.operators.entities import ENTITY_KEY, identified, newest_records
-from feedvitals.operators.facts import MINUTE_KEY, as_evidence, minute_facts
+from feedvitals.operators.entities import entity_states, identified, newest_states
+from feedvitals.operators.facts import as_evidence, minute_facts
 from feedvitals.plans.upkeep import merge, newest_load
 from feedvitals.sources.stored_table import Marks, StoredTable
 from feedvitals.sources.warehouse import Warehouse
@@ -30,13 +30,13 @@ def merge_minute_facts(records: DataFrame, warehouse: Warehouse, run: int, until
 
     new, marks = _newly_loaded(warehouse.merged_facts, records, until)
     evidence = as_evidence(require_poll(new)).withColumns({"first_run": F.lit(run), "last_run": F.lit(run)})
-    merge(warehouse.merged_facts, reduce(evidence), MINUTE_KEY, reduce, marks)
+    merge(warehouse.merged_facts, reduce(evidence), reduce, marks)
 
 
 def merge_entity_state(records: DataFrame, warehouse: Warehouse, until: datetime | None = None) -> None:
     """Keep each entity's newest record. An older record that is loaded later never displaces it."""
     new, marks = _newly_loaded(warehouse.entity_state, records, until)
-    merge(warehouse.entity_state, newest_records(identified(new)), ENTITY_KEY, newest_records, marks)
+    merge(warehouse.entity_state, entity_states(identified(new)), newest_states, marks)
 
 
 def _newly_loaded(table: StoredTable, records: DataFrame, until: datetime | None) -> tuple[DataFrame, Marks]:

@@ -13,22 +13,23 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedvitals.functions.clocks import EPOCH, MINUTE, plus_seconds, utc_lit
+from feedvitals.functions.clocks import EPOCH, MINUTE, as_utc, plus_seconds, utc_lit
 from feedvitals.functions.grading import ISSUES, MEASUREMENTS, STATUSES
 from feedvitals.operators.buckets import BUCKET_COLUMNS
-from feedvitals.operators.canonical import canonical_entities, loaded_before, loaded_since, staged_entities
+from feedvitals.operators.canonical import canonical_entities, staged_entities
 from feedvitals.operators.checks import RECENT, Accepted, Expectations, by_table, failure_counts
-from feedvitals.operators.facts import BUCKET_KEY, CLOCKS, MINUTE_KEY, as_evidence, minute_facts, stamp_model
+from feedvitals.operators.facts import CLOCKS, MINUTE_KEY, as_evidence, minute_facts, stamp_model
 from feedvitals.operators.health import sparse_health
-from feedvitals.plans.upkeep import newest_load, upsert
-from feedvitals.session import materialize, persisted
+from feedvitals.plans.staging import LINES, Raw, all_clocks, stage_loads, staged_clocks
+from feedvitals.plans.upkeep import upsert
+from feedvitals.session import persisted
 from feedvitals.sources.limits import read_limits_csv
 from feedvitals.sources.stored_table import UNDATED, StoredTable
 from feedvitals.sources.warehouse import Warehouse
 
 STAGED_MODEL, FACTS_MODEL, HEALTH_MODEL = "stg_entities_canonical", "feed_minute_facts", "feed_health_5m"
 
-_LAST_RUN, _LAST_LOAD = "run_id", "last_load"
+_LAST_RUN, _CHECKSUM = "run_id", "checksum"
 
 
 class ModelRun(NamedTuple):
@@ -40,7 +41,14 @@ class ModelRun(NamedTuple):
 
 def seed_limits(csv_path: str, warehouse: Warehouse) -> None:
     """Replace the stored limits by those in a CSV file. A faulty file leaves them as they were."""
-    warehouse.limits.overwrite(read_limits_csv(warehouse.spark, csv_path))
+    store_limits(read_limits_csv(warehouse.spark, csv_path), warehouse)
+
+
+def store_limits(limits: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the stored limits, unless they are the same already."""
+    checksum = str(limits.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)"))).first()[0])
+    if warehouse.limits.mark(_CHECKSUM) != checksum:
+        warehouse.limits.overwrite(limits, {_CHECKSUM: checksum})
 
 
 def build_minute_facts(entities: DataFrame, warehouse: Warehouse, run: ModelRun) -> None:
@@ -53,22 +61,19 @@ def build_sparse_health(evidence: DataFrame, limits: DataFrame, warehouse: Wareh
     warehouse.sparse_health.overwrite(stamp_model(sparse_health(evidence, limits), *run), {_LAST_RUN: run.id})
 
 
-def update_minute_facts(staged: DataFrame, warehouse: Warehouse, run: ModelRun) -> None:
-    """Merge in the minutes after the newest stored one, from the rows loaded before the run.
-
-    All that earlier runs saw lies at or before that minute, so their loads are not read again.
-    This takes it that raw lines are added in the order of their load times.
-    """
+def update_minute_facts(raw: Raw, warehouse: Warehouse, run: ModelRun) -> None:
+    """Stage the new loads, and merge in the minutes after the newest stored one from all rows loaded before the run."""
     table = warehouse.minute_facts
     if table.mark(_LAST_RUN) == run.id:
         return
-    last_load = table.time_mark(_LAST_LOAD)
-    new = loaded_since(loaded_before(staged, run.time), last_load)
+    stage_loads(raw, warehouse, run.time)
     if table.exists():
-        new = new.where(F.col("fetch_ts_utc") >= plus_seconds(utc_lit(high_water_mark(table)), MINUTE))
-    facts = materialize(minute_facts(as_evidence(new), F.max("load_ts").alias("load_ts")))
-    marks = {_LAST_RUN: run.id, _LAST_LOAD: newest_load(facts) or last_load}
-    upsert(table, stamp_model(facts.drop("load_ts"), *run), MINUTE_KEY, marks)
+        mark = high_water_mark(table)
+        new = staged_clocks(warehouse, run.time, warehouse.staged_clocks.days(first=mark.date().isoformat()))
+        new = new.where(F.col("fetch_ts_utc") >= plus_seconds(utc_lit(mark), MINUTE))
+    else:
+        new = staged_clocks(warehouse, run.time)
+    upsert(table, stamp_model(minute_facts(as_evidence(new)), *run), {_LAST_RUN: run.id})
 
 
 def update_sparse_health(limits: DataFrame, warehouse: Warehouse, run: ModelRun) -> None:
@@ -83,7 +88,7 @@ def update_sparse_health(limits: DataFrame, warehouse: Warehouse, run: ModelRun)
     elif table.mark(_LAST_RUN) != run.id:
         mark = high_water_mark(table)
         newer = facts.read(facts.days(first=mark.date().isoformat())).where(F.col("minute_utc") > utc_lit(mark))
-        upsert(table, stamp_model(sparse_health(newer, limits), *run), BUCKET_KEY, {_LAST_RUN: run.id})
+        upsert(table, stamp_model(sparse_health(newer, limits), *run), {_LAST_RUN: run.id})
 
 
 def high_water_mark(table: StoredTable) -> datetime:
@@ -92,27 +97,42 @@ def high_water_mark(table: StoredTable) -> datetime:
     return table.read(newest_day).agg(F.max(table.day_column)).first()[0] or EPOCH
 
 
-def run_incremental(raw: DataFrame, limits: DataFrame, warehouse: Warehouse, run: ModelRun) -> None:
+def update_models(raw: Raw, limits: DataFrame, warehouse: Warehouse, run: ModelRun) -> None:
     """Store the limits, stage the raw lines, and update minute facts and then sparse health."""
-    warehouse.limits.overwrite(limits)
-    update_minute_facts(staged_entities(canonical_entities(raw)), warehouse, run)
+    store_limits(limits, warehouse)
+    update_minute_facts(raw, warehouse, run)
     update_sparse_health(warehouse.limits.read(), warehouse, run)
 
 
+def run_incremental(raw: Raw, limits: DataFrame, feeds: Accepted, warehouse: Warehouse, run: ModelRun) -> bool:
+    """Update the models, store the report of their checks, and tell whether all passed."""
+    update_models(raw, limits, warehouse, run)
+    return check_models(raw, feeds, warehouse, run.time)
+
+
 def run_full_build(raw: DataFrame, limits: DataFrame, feeds: Accepted, warehouse: Warehouse, run: ModelRun) -> bool:
     """Build every model from all raw lines, store the report of their checks, and tell whether all passed."""
-    warehouse.limits.overwrite(limits)
-    expected = model_expectations(feeds, run.time)
-    staged = staged_entities(canonical_entities(raw)).select("feed_type", "fetch_ts_utc", "source_header_ts_utc")
+    store_limits(limits, warehouse)
+    polls = staged_entities(canonical_entities(raw)).groupBy("feed_type", "fetch_ts_utc", "source_header_ts_utc")
     # These three columns are all that the facts and the checks need, so the JSON is parsed once.
-    with persisted(staged):
+    with persisted(polls.agg(F.count("*").alias(LINES))) as staged:
         build_minute_facts(staged, warehouse, run)
-        facts = warehouse.minute_facts.read()
-        build_sparse_health(facts, warehouse.limits.read(), warehouse, run)
-        models = {STAGED_MODEL: staged, FACTS_MODEL: facts, HEALTH_MODEL: warehouse.sparse_health.read()}
-        results = {name: failure_counts(rows, expected[name]) for name, rows in models.items()}
-        warehouse.check_report.overwrite(by_table(results))
-    return warehouse.check_report.read().where(~F.col("passed")).isEmpty()
+        build_sparse_health(warehouse.minute_facts.read(), warehouse.limits.read(), warehouse, run)
+        return _check(staged, feeds, warehouse, run.time)
+
+
+def check_models(raw: Raw, feeds: Accepted, warehouse: Warehouse, now: datetime) -> bool:
+    """Check the lines loaded before ``now`` and the models as they are stored, and tell whether all passed.
+
+    Nothing is built, so a table that has stopped moving fails ``recent`` even while fresh lines arrive.
+    """
+    return _check(all_clocks(raw, warehouse, now), feeds, warehouse, now)
+
+
+def check_report(warehouse: Warehouse, checked_at: datetime) -> DataFrame:
+    """The stored outcome of each check at one time."""
+    reports = warehouse.check_reports.read([as_utc(checked_at).date().isoformat()])
+    return reports.where(F.col("checked_ts_utc") == utc_lit(checked_at))
 
 
 def model_expectations(feeds: Accepted, now: datetime) -> dict[str, Expectations]:
@@ -127,3 +147,14 @@ def model_expectations(feeds: Accepted, now: datetime) -> dict[str, Expectations
             recent={"bucket_end_utc": now - RECENT},
         ),
     }
+
+
+def _check(staged: DataFrame, feeds: Accepted, warehouse: Warehouse, now: datetime) -> bool:
+    expected = model_expectations(feeds, now)
+    results = {
+        STAGED_MODEL: failure_counts(staged, expected[STAGED_MODEL], weight=LINES),
+        FACTS_MODEL: failure_counts(warehouse.minute_facts.read(), expected[FACTS_MODEL]),
+        HEALTH_MODEL: failure_counts(warehouse.sparse_health.read(), expected[HEALTH_MODEL]),
+    }
+    upsert(warehouse.check_reports, by_table(results).select(utc_lit(now).alias("checked_ts_utc"), "*"))
+    return check_report(warehouse, now).where(~F.col("passed")).isEmpty()

@@ -1,7 +1,7 @@
 """Rebuilds: recompute a span of time from scratch, which repairs late rows and missed runs.
 
-A line's fetch time is known only once it is parsed, so on raw lines a rebuild reads all that it is
-given. Give it the screened table instead, whose typed fetch time lets the scan skip other days.
+A run parses only the loads that are new, and reads only the days of its span. All older history
+enters through one row per feed and day.
 """
 
 from __future__ import annotations
@@ -13,20 +13,22 @@ from pyspark.sql import DataFrame
 
 from feedvitals.functions.clocks import MINUTE, floor_moment
 from feedvitals.functions.spans import LOOKBACK_HOURS, Span
-from feedvitals.operators.canonical import loaded_before
-from feedvitals.operators.facts import as_evidence, minute_facts, stamp_task
+from feedvitals.operators.facts import CLOCKS, as_evidence, latest_clocks, minute_facts, stamp_task
 from feedvitals.operators.health import dense_health
+from feedvitals.plans.publishing import publish_tables
+from feedvitals.plans.staging import Raw, stage_loads, staged_clocks
 from feedvitals.plans.upkeep import replace_span
 from feedvitals.sources.stored_table import StoredTable
 from feedvitals.sources.warehouse import Warehouse
 
+_FACTS_VERSION, _SUMMED_BEFORE = "facts_version", "summed_before"
 
-def rebuild_minute_facts(
-    entities: DataFrame, warehouse: Warehouse, run_time: datetime, hours: int = LOOKBACK_HOURS
-) -> None:
-    """Replace the last ``hours`` of minute facts, using the rows loaded before ``run_time``."""
+
+def rebuild_minute_facts(raw: Raw, warehouse: Warehouse, run_time: datetime, hours: int = LOOKBACK_HOURS) -> None:
+    """Replace the last ``hours`` of minute facts, using the lines loaded before ``run_time``."""
     span = Span.lookback(run_time, hours)
-    facts = _minute_facts_in(loaded_before(entities, run_time), span)
+    stage_loads(raw, warehouse, run_time)
+    facts = _minute_facts_in(staged_clocks(warehouse, run_time, span.days()), span)
     replace_span(warehouse.rebuilt_facts, stamp_task(facts, run_time), span)
 
 
@@ -38,16 +40,23 @@ def rebuild_dense_health(
     The buckets are counted back from the run's minute, so they need not follow the five-minute clock.
     """
     span = Span.lookback(run_time, hours)
-    health = dense_health(warehouse.rebuilt_facts.read(), limits, span)
+    health = dense_health(_evidence_until_end_of(span, warehouse), limits, span)
     replace_span(warehouse.dense_health, stamp_task(health, run_time), span)
 
 
 def run_daily_rebuild(
-    entities: DataFrame, limits: DataFrame, warehouse: Warehouse, run_time: datetime, hours: int = LOOKBACK_HOURS
+    raw: Raw,
+    limits: DataFrame,
+    warehouse: Warehouse,
+    run_time: datetime,
+    hours: int = LOOKBACK_HOURS,
+    database: str | None = None,
 ) -> None:
-    """Rebuild minute facts and, once that has succeeded, dense health, both for the same span."""
-    rebuild_minute_facts(entities, warehouse, run_time, hours)
+    """Rebuild minute facts, then dense health for the same span, and then publish both in ``database``, if given."""
+    rebuild_minute_facts(raw, warehouse, run_time, hours)
     rebuild_dense_health(limits, warehouse, run_time, hours)
+    if database:
+        publish_tables(warehouse, database)
 
 
 def backfill_minute_facts(
@@ -66,3 +75,18 @@ def _minute_facts_in(entities: DataFrame, span: Span) -> DataFrame:
     if any(edge != floor_moment(edge, MINUTE) for edge in (span.start, span.end)):
         raise ValueError(f"Minute facts can only be replaced for whole minutes, got {span.start} to {span.end}.")
     return minute_facts(as_evidence(entities.where(span.contains("fetch_ts_utc"))))
+
+
+def _evidence_until_end_of(span: Span, warehouse: Warehouse) -> DataFrame:
+    """The minute facts of the span's days, and each feed's latest clocks of every earlier day.
+
+    A day is summed up once it has left the span, and again only if a backfill has changed it.
+    """
+    facts, summaries, first_day = warehouse.rebuilt_facts, warehouse.daily_clocks, span.days()[0]
+    earlier = {day for day in facts.days() if day < first_day}
+    changed = facts.days(since=summaries.mark(_FACTS_VERSION, 0))
+    if outdated := earlier & {*changed, *facts.days(first=summaries.mark(_SUMMED_BEFORE, ""))}:
+        latest = facts.read(outdated).groupBy(facts.day().alias("day"), "feed_type").agg(*latest_clocks()).drop("day")
+        summaries.replace_days(latest, outdated, {_FACTS_VERSION: facts.version(), _SUMMED_BEFORE: first_day})
+    recent = facts.read(span.days()).select("feed_type", *CLOCKS)
+    return recent.unionByName(summaries.read(earlier)) if earlier else recent

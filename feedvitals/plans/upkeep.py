@@ -1,4 +1,4 @@
-"""Ways to bring a stored table up to date. Each reads and rewrites only the days that it touches."""
+"""Ways to bring a stored table up to date. Each reads and writes no more than the days that it touches."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from feedvitals.functions.clocks import utc_from_instant
 from feedvitals.functions.spans import Span
 from feedvitals.session import persisted
+from feedvitals.sources.keyed_table import KeyedTable
 from feedvitals.sources.stored_table import Marks, StoredTable, column_types
 
 logger = logging.getLogger(__name__)
@@ -49,28 +50,39 @@ def unseen(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> DataFrame
     return rows.join(table.read(table.days_of(rows)).select(*key).distinct(), list(key), "left_anti")
 
 
-def upsert(table: StoredTable, updates: DataFrame, key: Sequence[str], marks: Marks | None = None) -> list[str]:
+def upsert(table: KeyedTable, updates: DataFrame, marks: Marks | None = None) -> None:
     """Replace the stored rows whose key is among the updates, null matching null, and add the rest.
 
-    If the updates have other columns than the table, the whole table follows them: it gains new
-    columns as nulls, loses removed ones and takes new types. Returns the days that were rewritten.
+    Only the updates are written. But if they have other columns than the table, the whole table
+    follows them: it gains new columns as nulls, loses removed ones and takes new types.
     """
+    changes = column_changes(table.schema(), updates.schema) if table.exists() else ()
+    if any(changes):
+        logger.info("Rewriting all of %s for %s", table.path, changes)
+        kept = matching(_conform(table.read(), updates.schema), updates, table.key, "left_anti")
+        table.overwrite(kept.unionByName(updates), marks)
+    else:
+        table.patch(updates, marks)
 
-    def replace_matches(stored: DataFrame) -> DataFrame:
-        return _matching(stored, updates, key, "left_anti").unionByName(updates)
 
-    return _rewrite(table, updates, key, replace_matches, marks)
+def merge(
+    table: KeyedTable, updates: DataFrame, reduce: Callable[[DataFrame], DataFrame], marks: Marks | None = None
+) -> None:
+    """Like :func:`upsert`, but ``reduce`` makes the new rows of a key out of its stored rows and its update."""
+    if not table.exists():
+        table.overwrite(updates, marks)
+        return
+    with persisted(updates):
+        if (days := table.days_of(updates)) or marks:
+            stored = matching(table.read(days), updates, table.key, "left_semi")
+            upsert(table, reduce(_conform(stored, updates.schema).unionByName(updates)), marks)
 
 
-def merge(
-    table: StoredTable,
-    updates: DataFrame,
-    key: Sequence[str],
-    reduce: Callable[[DataFrame], DataFrame],
-    marks: Marks | None = None,
-) -> list[str]:
-    """Like :func:`upsert`, but ``reduce`` makes one row out of a key's stored row and its update."""
-    return _rewrite(table, updates, key, lambda stored: reduce(stored.unionByName(updates)), marks)
+def revise(table: KeyedTable, stored: DataFrame, revised: DataFrame, marks: Marks | None = None) -> None:
+    """Turn some ``stored`` rows of the table into the ``revised`` ones, writing only what differs."""
+    with persisted(revised):
+        changed = matching(revised, stored, revised.columns, "left_anti")
+        table.patch(changed, marks, removed=matching(stored, revised, table.key, "left_anti"))
 
 
 def replace_span(table: StoredTable, rows: DataFrame, span: Span) -> None:
@@ -82,41 +94,13 @@ def replace_span(table: StoredTable, rows: DataFrame, span: Span) -> None:
     table.replace_days(rows, days)
 
 
-def _matching(stored: DataFrame, updates: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = updates.select(*[F.col(name).alias(f"updated_{name}") for name in key])
-    return stored.join(keys, [F.equal_null(name, f"updated_{name}") for name in key], how)
+def matching(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join on ``key``, in which null matches null."""
+    keys = others.select(*[F.col(name).alias(f"other_{name}") for name in key])
+    return rows.join(keys, [F.equal_null(name, f"other_{name}") for name in key], how)
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(
         *[(F.col(c.name) if c.name in rows.columns else F.lit(None)).cast(c.dataType).alias(c.name) for c in schema]
     )
-
-
-def _rewrite(
-    table: StoredTable,
-    updates: DataFrame,
-    key: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-    marks: Marks | None,
-) -> list[str]:
-    if not table.exists():
-        table.overwrite(updates, marks)
-        return table.days()
-
-    with persisted(updates):
-        days = set(table.days_of(updates))
-        if table.day_column not in (None, *key):
-            # An update can move its row to another day, so the day that it leaves is touched too.
-            days.update(table.days_of(_matching(table.read(), updates, key, "left_semi")))
-        stored = table.read(days)
-
-        changes = column_changes(stored.schema, updates.schema)
-        if any(changes):
-            logger.info("Rewriting all of %s for %s", table.path, changes)
-            days.update(table.days())
-            stored = _conform(table.read(), updates.schema)
-
-        if days or marks or any(changes):
-            table.replace_days(combine(stored), days, marks)
-    return sorted(days)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedvitals.operators import entities, payloads, profiles
-from feedvitals.queries.dataset import Dataset
+from feedvitals.operators.checks import by_table
+from feedvitals.plans import entity_tables
+from feedvitals.queries.dataset import Dataset, new_warehouse
 
 
 def entity_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +39,12 @@ def trip_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct entities and payloads per feed, by day and overall."""
     return profiles.approx_distinct_entities(Dataset(spark, data_dir).records())
+
+
+def typed_entity_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store typed tables of vehicle positions, stop updates and alert targets, and return their rows together."""
+    warehouse = new_warehouse(spark)
+    entity_tables.build_entity_tables(Dataset(spark, data_dir).records(), warehouse)
+    rows = by_table({name: getattr(warehouse, name).read() for name in entity_tables.TABLES})
+    first = ["table_name", "feed_type", "fetch_ts_utc", "entity_id", "item_no"]
+    return rows.select(*first, *rows.drop(*first).columns)

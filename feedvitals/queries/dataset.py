@@ -28,6 +28,8 @@ MODEL_RUNS = (
     ModelRun(datetime(2026, 3, 8, 18, 3, 30), "run2"),
     ModelRun(datetime(2026, 3, 9, 18, 3, 30), "run3"),
 )
+CHECKS_BETWEEN_RUNS = (datetime(2026, 3, 9, 12),)
+INGEST_CUTS = ("2026-03-11",)
 FACT_MERGE_CUTS = (datetime(2026, 3, 7, 18, 3, 30), datetime(2026, 3, 8, 18, 3, 30))
 ENTITY_MERGE_CUTS = (datetime(2026, 3, 8, 18),)
 

@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedvitals.functions.naming import key_date, key_feed, labelled_name
 from feedvitals.operators import canonical, snapshots
+from feedvitals.operators.deliveries import finished_files
 from feedvitals.plans import end_to_end, loading
 from feedvitals.plans.ingestion import ingest
-from feedvitals.queries.dataset import Dataset, new_warehouse
+from feedvitals.queries.dataset import INGEST_CUTS, Dataset, new_warehouse
 from feedvitals.session import new_work_folder
-from feedvitals.sources.audit_archive import AuditArchive
+from feedvitals.sources.audit_archive import AuditArchive, parse_records
+from feedvitals.sources.feed_message import MessageSchema
+from feedvitals.sources.landing import read_landing
+
+# A field that some producers add to their entities: its number, name and type.
+ENTITY_EXTENSION = {1001: ("extension", "string")}
 
 
 def snapshot_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +40,26 @@ def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.records()
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str, cuts: Sequence[str] = INGEST_CUTS) -> DataFrame:
+    """Archive the snapshots with their extension field in several runs, loading the plain folder tree after each.
+
+    Returns the raw table, parsed, with the feed and date of each line's folder.
+    """
+    downloads, warehouse = Dataset(spark, data_dir).table("feed_snapshots"), new_warehouse(spark)
+    archive, schema = AuditArchive(spark, new_work_folder(spark)), MessageSchema.built_in(Entity=ENTITY_EXTENSION)
+    for so_far in [*(downloads.where(F.col("fetch_ts") < cut) for cut in cuts), downloads]:
+        ingest(so_far, archive, schema)
+        loading.load_files(finished_files(read_landing(spark, archive.folder)), warehouse)
+    lines = loading.raw_lines(warehouse).select(
+        "filename",
+        "file_row_number",
+        labelled_name(key_feed("filename")).alias("folder_feed"),
+        labelled_name(key_date("filename")).alias("folder_dt"),
+        "raw",
+    )
+    return parse_records(lines, "raw").withColumn("extension", F.from_json("payload", "extension string")["extension"])
+
+
 def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ingestion makes of each snapshot: entity count, object key and sizes, or the error."""
     decoded = snapshots.decode_snapshots(Dataset(spark, data_dir).table("feed_snapshots"))

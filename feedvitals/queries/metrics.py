@@ -22,7 +22,7 @@ def answer_metric_requests(spark: SparkSession, data_dir: str, now: datetime = A
     """Answer the saved questions: any metric by any dimensions, with synonyms and time filters."""
     data = Dataset(spark, data_dir)
     questions, terms = data.table("metric_requests"), data.table("metric_terms")
-    return requests.answer_requests(data.dense_health(now), questions, terms, Span.lookback(now), now).answers
+    return requests.answer_requests(data.dense_health(now), questions, terms, Span.lookback(now).days(), now).answers
 
 
 def rejected_metric_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from feedvitals.operators import audits, checks, profiles
 from feedvitals.operators.facts import BUCKET_KEY, MINUTE_KEY, minute_facts
 from feedvitals.operators.health import sparse_health
 from feedvitals.plans import models
-from feedvitals.queries.dataset import AS_OF, FULL_BUILD, Dataset, new_warehouse
+from feedvitals.queries.dataset import AS_OF, CHECKS_BETWEEN_RUNS, FULL_BUILD, MODEL_RUNS, Dataset, new_warehouse
 from feedvitals.session import materialize
 
 logger = logging.getLogger(__name__)
@@ -25,7 +26,26 @@ def model_build_report(spark: SparkSession, data_dir: str, run: models.ModelRun
     feeds = data.registry().select("feed_type")
     passed = models.run_full_build(data.table("raw_entities"), data.limits(), feeds, warehouse, run)
     logger.info("The model build %s its checks.", "passed" if passed else "failed")
-    return warehouse.check_report.read()
+    return models.check_report(warehouse, run.time).drop("checked_ts_utc", "rows_checked")
+
+
+def check_stored_models(
+    spark: SparkSession,
+    data_dir: str,
+    runs: Sequence[models.ModelRun] = MODEL_RUNS,
+    also_at: Sequence[datetime] = CHECKS_BETWEEN_RUNS,
+) -> DataFrame:
+    """The twenty checks on the incrementally built tables as they stand: after each run and ``also_at`` some times."""
+    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
+    raw, limits, feeds = data.table("raw_entities"), data.limits(), data.registry().select("feed_type")
+    schedule = dict.fromkeys(also_at) | {run.time: run for run in runs}
+    for time in sorted(schedule):
+        if schedule[time]:
+            passed = models.run_incremental(raw, limits, feeds, warehouse, schedule[time])
+        else:
+            passed = models.check_models(raw, feeds, warehouse, time)
+        logger.info("At %s the stored models %s their checks.", time, "passed" if passed else "failed")
+    return warehouse.check_reports.read()
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def stream_sliding_lag(spark: SparkSession, data_dir: str, lateness: timedelta =
     """Each feed's lag and record volume over a 15-minute window that slides every five minutes."""
     warehouse = new_warehouse(spark)
     windows.start_sliding_lag(Dataset(spark, data_dir).record_stream(), warehouse, lateness).awaitTermination()
-    return warehouse.sliding_lag.read()
+    return windows.sliding_lag(warehouse)
 
 
 def stream_current_health(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

@@ -6,12 +6,16 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedvitals.functions.clocks import HOUR, plus_seconds, utc_lit
 from feedvitals.operators import drift
-from feedvitals.operators.canonical import loaded_before, staged_entities
+from feedvitals.operators.checks import union_all
 from feedvitals.operators.facts import as_evidence, minute_facts
 from feedvitals.plans import merges, models, rebuild
 from feedvitals.plans.models import ModelRun
+from feedvitals.plans.publishing import FACTS_VIEW, HEALTH_VIEW, METRICS_SQL
+from feedvitals.plans.staging import staged_clocks
 from feedvitals.queries.dataset import (
     DAILY_REBUILDS,
     ENTITY_MERGE_CUTS,
@@ -20,31 +24,47 @@ from feedvitals.queries.dataset import (
     Dataset,
     new_warehouse,
 )
-from feedvitals.session import materialize
+from feedvitals.sources.warehouse import Warehouse
 
 
 def rebuild_minute_facts(
     spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DAILY_REBUILDS
 ) -> DataFrame:
     """The minute facts after daily runs that each recompute their last 48 hours."""
-    staged, warehouse = _staged_clocks(spark, data_dir), new_warehouse(spark)
+    raw, warehouse = Dataset(spark, data_dir).table("raw_entities"), new_warehouse(spark)
     for run_time in run_times:
-        rebuild.rebuild_minute_facts(staged, warehouse, run_time)
+        rebuild.rebuild_minute_facts(raw, warehouse, run_time)
     return warehouse.rebuilt_facts.read()
 
 
 def rebuild_health(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DAILY_REBUILDS) -> DataFrame:
     """Dense health after daily runs that each rebuild 48 hours of minute facts and then of health."""
-    staged, warehouse = _staged_clocks(spark, data_dir), new_warehouse(spark)
-    limits = Dataset(spark, data_dir).expected_limits()
+    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
+    raw, limits = data.table("raw_entities"), data.expected_limits()
     for run_time in run_times:
-        rebuild.run_daily_rebuild(staged, limits, warehouse, run_time)
+        rebuild.run_daily_rebuild(raw, limits, warehouse, run_time)
     return warehouse.dense_health.read()
 
 
+def publish_health_tables(
+    spark: SparkSession,
+    data_dir: str,
+    run_times: Sequence[datetime] = DAILY_REBUILDS,
+    hours: Sequence[int] = (24, 72),
+    database: str = "feedvitals_reports",
+) -> DataFrame:
+    """Each feed's metrics over the last ``hours``, read through the published SQL names after each daily rebuild."""
+    data, warehouse, seen = Dataset(spark, data_dir), new_warehouse(spark), []
+    raw, limits = data.table("raw_entities"), data.expected_limits()
+    for run_time in run_times:
+        rebuild.run_daily_rebuild(raw, limits, warehouse, run_time, database=database)
+        seen.append(_read_by_name(spark, database, run_time, hours))
+    return union_all(seen)
+
+
 def incremental_minute_facts(spark: SparkSession, data_dir: str, runs: Sequence[ModelRun] = MODEL_RUNS) -> DataFrame:
     """The minute facts after runs that each add only the minutes past the newest stored one."""
-    return _incremental_facts(staged_entities(Dataset(spark, data_dir).canonical()), runs)
+    return _incremental_facts(Dataset(spark, data_dir).table("raw_entities"), runs).minute_facts.read()
 
 
 def incremental_health(spark: SparkSession, data_dir: str, runs: Sequence[ModelRun] = MODEL_RUNS) -> DataFrame:
@@ -52,15 +72,15 @@ def incremental_health(spark: SparkSession, data_dir: str, runs: Sequence[ModelR
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
     raw, limits = data.table("raw_entities"), data.limits()
     for run in runs:
-        models.run_incremental(raw, limits, warehouse, run)
+        models.update_models(raw, limits, warehouse, run)
     return warehouse.sparse_health.read()
 
 
 def incremental_drift(spark: SparkSession, data_dir: str, runs: Sequence[ModelRun] = MODEL_RUNS) -> DataFrame:
     """The minute facts that the incremental runs lost or left outdated, against a full build."""
-    staged = _staged_clocks(spark, data_dir)
-    full = minute_facts(as_evidence(loaded_before(staged, runs[-1].time)))
-    return drift.fact_drift(_incremental_facts(staged, runs), full)
+    warehouse = _incremental_facts(Dataset(spark, data_dir).table("raw_entities"), runs)
+    full = minute_facts(as_evidence(staged_clocks(warehouse, runs[-1].time)))
+    return drift.fact_drift(warehouse.minute_facts.read(), full)
 
 
 def lookback_coverage(
@@ -88,14 +108,29 @@ def latest_entity_state(spark: SparkSession, data_dir: str, cuts: Sequence[datet
     return warehouse.entity_state.read()
 
 
-def _staged_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All that minute facts need from the staged lines, parsed once for all runs: a row per loaded poll."""
-    staged = staged_entities(Dataset(spark, data_dir).canonical())
-    return materialize(staged.select("feed_type", "fetch_ts_utc", "source_header_ts_utc", "load_ts").distinct())
-
-
-def _incremental_facts(staged: DataFrame, runs: Sequence[ModelRun]) -> DataFrame:
-    warehouse = new_warehouse(staged.sparkSession)
+def _incremental_facts(raw: DataFrame, runs: Sequence[ModelRun]) -> Warehouse:
+    warehouse = new_warehouse(raw.sparkSession)
     for run in runs:
-        models.update_minute_facts(staged, warehouse, run)
-    return warehouse.minute_facts.read()
+        models.update_minute_facts(raw, warehouse, run)
+    return warehouse
+
+
+def _read_by_name(spark: SparkSession, database: str, run_time: datetime, hours: Sequence[int]) -> DataFrame:
+    """What a SQL user gets for the hours before a run. The names are looked up now, not when rows are read."""
+    groups = ["last_hours", "feed_type"]
+
+    def within_last_hours(view: str, time: str) -> DataFrame:
+        rows = spark.table(f"{database}.{view}").withColumn("last_hours", F.explode(F.lit(list(hours))))
+        start = plus_seconds(utc_lit(run_time), -F.col("last_hours") * HOUR)
+        return rows.where((F.col(time) >= start) & (F.col(time) < utc_lit(run_time)))
+
+    metrics = within_last_hours(HEALTH_VIEW, "bucket_start_utc").groupBy(groups)
+    metrics = metrics.agg(F.min("bucket_start_utc").alias("first_bucket_utc"), F.expr(f"struct({METRICS_SQL}) AS six"))
+    minutes = within_last_hours(FACTS_VIEW, "minute_utc").groupBy(groups).count()
+    return metrics.join(minutes, groups, "left").select(
+        utc_lit(run_time).alias("run_ts_utc"),
+        *groups,
+        "first_bucket_utc",
+        F.coalesce("count", F.lit(0)).alias("minute_count"),
+        "six.*",
+    )

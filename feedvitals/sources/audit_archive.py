@@ -3,33 +3,41 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from feedvitals.functions.naming import DEFAULT_PREFIX, folder_label, stamp_date
+from feedvitals.functions.naming import AUDIT_SUFFIX, DEFAULT_PREFIX, folder_label, stamp_date
 from feedvitals.sources.folders import Folder
 from feedvitals.sources.landing import PLAIN_LOCAL_FILES, read_landing
 from feedvitals.sources.stored_table import StoredTable
 
-# What Spark's text writer names its files with.
-ARCHIVE_SUFFIX = ".txt"
 # Loaders read a file whole in order to number its lines, so files must stay moderate in size.
 LINES_PER_FILE = 50_000
 
-_RECORD_SCHEMA = "fetch_ts string, feed_type string, source_header_ts bigint, entity_id string, payload string"
-_BATCHES = "batches"
+_RECORD_SCHEMA = "fetch_ts string, feed_type string, source_header_ts decimal(20), entity_id string, payload string"
+_LAST_BATCH = "last_batch"
+
+
+def parse_records(lines: DataFrame, column: str) -> DataFrame:
+    """Replace a column of the archive's lines by their five fields, as :meth:`AuditArchive.records` has them."""
+    record = F.from_json(column, _RECORD_SCHEMA, {"mode": "FAILFAST"})
+    records = lines.select("*", F.inline(F.array(record))).drop(column)
+    return records.withColumn("source_header_ts", F.col("source_header_ts").try_cast("long"))
 
 
 class AuditArchive:
-    """JSONL at ``{folder}/{prefix}/batch=…/part=records/feed=…/dt=…``, and a table at ``{folder}/manifest``.
+    """Plain JSONL at ``{folder}/{prefix}/{feed}/dt={date}/*.jsonl``, and a table at ``{folder}/manifest``.
 
-    A batch of files counts only once the manifest names it. That happens in the step that also
-    lists the batch's snapshots, so a snapshot is either ingested and recorded, or neither.
+    A batch is written to ``{folder}/staging``, then entered in the manifest, and only then moved under
+    the prefix. A run that stops before the entry leaves nothing there, and one that stops after it is
+    finished by the next. So any walk of the tree finds each record once, and no file there ever changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX) -> None:
+        if prefix.split("/")[0] in ("", "manifest", "staging"):
+            raise ValueError(f"An archive cannot keep its records under the prefix {prefix!r}.")
         self.spark = spark
         self.folder = folder
         self.prefix = prefix
@@ -41,43 +49,60 @@ class AuditArchive:
         The manifest rows go out in the same write as the lines and are read back from there, so
         the snapshots are neither decoded twice nor cached.
         """
+        root = Folder(self.spark, self.folder)
+        if unfinished := self.manifest.mark(_LAST_BATCH):
+            self._publish(root, unfinished)
+
         entry = snapshots.drop("lines").schema
         texts = F.array_prepend("lines", F.to_json(F.struct(*entry.names)))
         is_record = F.col("position") > 0
-        laid_out = snapshots.select("feed_type", "fetch_ts", F.posexplode(texts).alias("position", "text")).select(
+        folders = [folder_label(F.col("feed_type")).alias("feed"), folder_label(stamp_date("fetch_ts")).alias("dt")]
+        # The first generator has the folder names worked out once per snapshot, and not once per line.
+        labelled = snapshots.select(F.inline(F.array(F.struct(*folders, texts.alias("texts")))))
+        laid_out = labelled.select("feed", "dt", F.posexplode("texts").alias("position", "text")).select(
             "text",
             F.when(is_record, "records").otherwise("entries").alias("part"),
-            F.when(is_record, folder_label(F.col("feed_type"))).otherwise("all").alias("feed"),
-            F.when(is_record, folder_label(stamp_date("fetch_ts"))).otherwise("all").alias("dt"),
+            *[F.when(is_record, F.col(name)).otherwise("all").alias(name) for name in ("feed", "dt")],
         )
-        batch = f"{self.prefix}/batch={uuid.uuid4().hex}"
+        batch = f"{self.manifest.version() + 1:08d}-{uuid.uuid4().hex}"
         writer = laid_out.write.options(maxRecordsPerFile=LINES_PER_FILE, **PLAIN_LOCAL_FILES)
-        writer.partitionBy("part", "feed", "dt").text(f"{self.folder}/{batch}")
-
-        def written(part: str) -> list[str]:
-            return [f"{batch}/{name}" for name in Folder(self.spark, f"{self.folder}/{batch}").names(f"part={part}")]
+        writer.partitionBy("part", "feed", "dt").text(f"{self.folder}/staging/{batch}")
 
+        written = [f"{self.folder}/{path}" for path in root.paths(f"staging/{batch}/part=entries")]
+        entries = self.spark.read.json(written, entry, mode="FAILFAST", recursiveFileLookup=True)
         outcome = F.when(F.col("ok"), "ingested").otherwise("failed")
-        entries = self._read_json(written("entries"), entry).withColumn("outcome", outcome)
-        self.manifest.append(entries, {_BATCHES: self.batches() + written("records")})
-
-    def batches(self) -> list[str]:
-        """The published folders of records, relative to the archive's own and oldest first."""
-        return self.manifest.mark(_BATCHES, [])
+        self.manifest.append(entries.withColumn("outcome", outcome), {_LAST_BATCH: batch})
+        self._publish(root, batch)
 
     def records(self) -> DataFrame:
-        """All audit records, with each payload as JSON text."""
-        return self._read_json(self.batches(), _RECORD_SCHEMA)
+        """All audit records, with each payload as JSON text. A header time beyond 63 bits comes as null."""
+        return parse_records(self.spark.read.text(f"{self.folder}/{self.prefix}", recursiveFileLookup=True), "value")
 
-    def files(self, batches: list[str]) -> DataFrame:
-        """The files of some batches, as deliveries for a loader."""
-        return read_landing(self.spark, self.folder, batches)
+    def files(self, since: int = 0) -> DataFrame:
+        """The files as deliveries for a loader: all, or those added after version ``since`` of the manifest."""
+        batches = ",".join(f"{number:08d}" for number in range(since + 1, self.manifest.version() + 1))
+        return read_landing(self.spark, self.folder, self.prefix, names=f"{{{batches}}}-*" if since else "*")
 
     def failures(self) -> DataFrame:
         """The side output: each failed snapshot with its error and any bytes that did not decode."""
         failed = self.manifest.read().where(F.col("outcome") == "failed")
         return failed.select("run_id", "feed_type", "fetch_ts", "error_type", "error", "undecoded_content")
 
-    def _read_json(self, folders: list[str], schema: StructType | str) -> DataFrame:
-        paths = [f"{self.folder}/{folder}" for folder in folders]
-        return self.spark.read.json(paths, schema, mode="FAILFAST", recursiveFileLookup=True)
+    def superseded_paths(self) -> list[str]:
+        """What the store's retention may expire: old manifest files, and finished or abandoned staging folders."""
+        last, upcoming = self.manifest.mark(_LAST_BATCH), f"{self.manifest.version() + 1:08d}"
+        batches = Folder(self.spark, f"{self.folder}/staging").paths("*")
+        done = [f"{self.folder}/staging/{batch}" for batch in batches if batch < upcoming and batch != last]
+        return self.manifest.superseded_paths() + done
+
+    def _publish(self, root: Folder, batch: str) -> None:
+        """Move whatever a batch still has in staging to its place under the prefix."""
+
+        def place(staged: str) -> str:
+            *_, feed, date, name = staged.split("/")
+            # Spark escapes the percent signs in folder labels once more.
+            folder = f"{self.prefix}/{unquote(feed.removeprefix('feed='))}/{unquote(date)}"
+            return f"{folder}/{batch.partition('-')[0]}-{name.removesuffix('.txt')}{AUDIT_SUFFIX}"
+
+        root.make_folder(self.prefix)
+        root.move({staged: place(staged) for staged in root.paths(f"staging/{batch}/part=records/*/*/part-*")})

@@ -10,7 +10,7 @@ import functools
 import json
 import math
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -70,12 +70,12 @@ ENUMS = {
 }
 
 DECODED_COLUMNS = (
-    "header_ts bigint, entity_count bigint, entities array<struct<id: string, payload: string>>, decode_error string"
+    "header_ts decimal(20), entity_count bigint, entities array<struct<id string, payload string>>, decode_error string"
 )
 _SLICE_BYTES = 4 << 20
 _DECODED_TYPE = pa.struct(
     {
-        "header_ts": pa.int64(),
+        "header_ts": pa.decimal128(20),
         "entity_count": pa.int64(),
         "entities": pa.list_(pa.struct({"id": pa.string(), "payload": pa.string()})),
         "decode_error": pa.string(),
@@ -104,15 +104,15 @@ class MessageSchema:
     root: str
 
     @classmethod
-    def built_in(cls) -> MessageSchema:
-        """The schema declared in this module: proto2, with no required field."""
+    def built_in(cls, **more_fields: Mapping[int, tuple[str, str]]) -> MessageSchema:
+        """The schema declared in this module, with ``more_fields`` by message: proto2, with no required field."""
         descriptors = _protobuf().descriptor_pb2.FileDescriptorSet()
         file = descriptors.file.add(name="feed.proto", syntax="proto2")
         for name, values in ENUMS.items():
             file.enum_type.add(name=name, value=[{"name": value, "number": n} for n, value in enumerate(values)])
         for name, fields in MESSAGES.items():
             message = file.message_type.add(name=name)
-            for number, (field, declared) in fields.items():
+            for number, (field, declared) in {**fields, **more_fields.get(name, {})}.items():
                 kind = declared.removesuffix("*")
                 typed = {"type_name": f".{kind}"} if kind in MESSAGES | ENUMS else {"type": f"TYPE_{kind.upper()}"}
                 label = "LABEL_OPTIONAL" if kind == declared else "LABEL_REPEATED"
@@ -142,8 +142,7 @@ def decode_batches(
         except decode_error as failure:
             return None, None, None, str(failure)
         entities = [(_text(entity.id), to_json(entity)) for entity in feed.entity] if with_entities else None
-        header_ts = feed.header.timestamp
-        return header_ts if header_ts < 2**63 else None, len(feed.entity), entities, None
+        return feed.header.timestamp, len(feed.entity), entities, None
 
     for batch in _in_slices(batches):
         contents = batch["content"].to_pylist()

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+_MOVING_THREADS = 16
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
@@ -19,14 +23,31 @@ class Folder:
         """The absolute path with its scheme, the way Spark reports the paths of files."""
         return self._files.makeQualified(self._path).toString()
 
-    def names(self, pattern: str) -> list[str]:
-        """The sorted names of the entries that match a glob pattern."""
-        return [entry.getPath().getName() for entry in self._matches(pattern)]
+    def has(self, name: str) -> bool:
+        """Whether an entry exists."""
+        return self._files.exists(self._new_path(self._path, name))
+
+    def paths(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern, in order and relative to this folder."""
+        depth = pattern.count("/") + 1
+        matches = self._files.globStatus(self._new_path(self._path, pattern)) or []
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in matches]
+
+    def make_folder(self, name: str) -> None:
+        """Create a folder and its parents, unless it exists."""
+        self._files.mkdirs(self._new_path(self._path, name))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, if any does."""
-        entries = self._matches(pattern)
-        return entries[len(entries) - 1].getPath().getName() if entries else None
+    def move(self, targets: Mapping[str, str]) -> None:
+        """Give files the free names that ``targets`` maps them to, several at a time."""
+
+        def move_one(source: str) -> None:
+            target = self._new_path(self._path, targets[source])
+            self._files.mkdirs(target.getParent())
+            if not self._files.rename(self._new_path(self._path, source), target):
+                raise OSError(f"Could not move {source} to {target.toString()}.")
+
+        with ThreadPoolExecutor(_MOVING_THREADS) as threads:
+            list(threads.map(move_one, targets))
 
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""
@@ -47,6 +68,3 @@ class Folder:
         target = self._new_path(self._path, name)
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was created by another writer.")
-
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._new_path(self._path, pattern)) or []

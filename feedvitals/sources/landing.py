@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from feedvitals.functions.clocks import instant_lit
 from feedvitals.functions.naming import DEFAULT_PREFIX
 from feedvitals.sources.folders import Folder
+from feedvitals.sources.inputs import file_stream
 
 # On a local disk, treat audit files as plain files. Hadoop's checksum layer rejects the colons in
 # their names, and would put a hidden second file beside each. Other stores are not affected.
@@ -21,14 +21,15 @@ _TREE_OPTIONS = {"recursiveFileLookup": "true", **PLAIN_LOCAL_FILES}
 
 
 def read_landing(
-    spark: SparkSession, root: str, prefixes: Sequence[str] = (DEFAULT_PREFIX,), landed_since: datetime | None = None
+    spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX, landed_since: datetime | None = None, names: str = "*"
 ) -> DataFrame:
     """Every file under ``{root}/{prefix}``, keyed by its path below ``root``: ``jsonl/feed/dt=date/name``.
 
-    A file's modification time is when it landed. Files from before ``landed_since`` are not opened.
+    A file's modification time is when it landed. Files from before ``landed_since`` are not opened,
+    nor are those whose name does not match the glob pattern ``names``.
     """
     reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA).options(**_TREE_OPTIONS)
-    deliveries = _as_deliveries(reader.load([f"{root}/{prefix}" for prefix in prefixes]), root)
+    deliveries = _as_deliveries(reader.load(f"{root}/{prefix}", pathGlobFilter=names), root)
     return deliveries if landed_since is None else deliveries.where(F.col("landed_ts") >= instant_lit(landed_since))
 
 
@@ -36,9 +37,7 @@ def stream_landing(
     spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX, files_per_batch: int | None = None
 ) -> DataFrame:
     """The same files as a stream, each as it appears."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_TREE_OPTIONS)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_FILE_SCHEMA).options(**_TREE_OPTIONS)
     return _as_deliveries(reader.load(f"{root}/{prefix}"), root)
 
 

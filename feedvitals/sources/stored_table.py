@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +34,9 @@ UNDATED = "undated"
 # How far a job has got: names with JSON values or datetimes.
 Marks = Mapping[str, Any]
 
+# Columns that a scan adds: the write that a row came from, and whether it only marks its key as removed.
+WRITE, REMOVED = "write", "_removed"
+
 _VERSION_FILES = "[0-9]*.json"
 
 
@@ -43,6 +47,13 @@ class _Version:
     writes_by_day: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
 
+    def writes(self, days: Collection[str] | None, since: int) -> dict[str, list[str]]:
+        return {
+            day: [write for write in writes if _version_of(write) > since]
+            for day, writes in self.writes_by_day.items()
+            if days is None or day in days
+        }
+
 
 def column_types(schema: StructType) -> dict[str, str]:
     """Each column's type by name, without regard to nullability."""
@@ -56,6 +67,8 @@ class StoredTable:
     ``sort_by`` orders the rows of each file, so that filters on those columns skip row groups.
     """
 
+    partition = "dt"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -71,6 +84,7 @@ class StoredTable:
         self._day_of = day_of
         self._subfolders = tuple(subfolders)
         self._sort_by = tuple(sort_by)
+        self._last_seen = _Version()
 
     def version(self) -> int:
         """The number of writes published so far."""
@@ -104,22 +118,18 @@ class StoredTable:
         """The days that ``rows`` would be stored under, in order. Only one short text per date is collected."""
         return sorted(day for (day,) in rows.select(self.day()).distinct().collect())
 
+    def schema(self) -> StructType:
+        """The columns that were last published."""
+        return self._schema_of(self._current())
+
+    def folders(self) -> list[str]:
+        """The folders that hold the rows, relative to the table's own."""
+        return self._folders_of(self._current().writes_by_day)
+
     def read(self, days: Collection[str] | None = None, since: int = 0) -> DataFrame:
         """The stored rows: all, or only those on ``days`` or written after version ``since``."""
         current = self._current()
-        if current.schema is None:
-            raise FileNotFoundError(f"No table has been published at {self.path}.")
-        schema = StructType.fromJson(current.schema)
-        folders = [
-            f"{self.path}/write={write}/dt={day}"
-            for day, writes in current.writes_by_day.items()
-            if days is None or day in days
-            for write in writes
-            if _version_of(write) > since
-        ]
-        if not folders:
-            return self.spark.range(0).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in schema]).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(schema.names)
+        return self._scan(current, current.writes(days, since)).drop(WRITE, REMOVED)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows. They are written as they are partitioned, without another shuffle."""
@@ -136,56 +146,91 @@ class StoredTable:
         """Replace the whole table, schema included."""
         self.replace_days(rows, self.days(), marks)
 
-    def consolidate(self) -> None:
-        """Rewrite each day that several appends have left in pieces."""
-        days = [day for day, writes in self._current().writes_by_day.items() if len(writes) > 1]
+    def consolidate(self, max_pieces: int = 1) -> None:
+        """Rewrite each day that appends have left in more than ``max_pieces``."""
+        days = [day for day, writes in self._current().writes_by_day.items() if len(writes) > max_pieces]
         if days:
             self.replace_days(self.read(days), days)
 
     def superseded_paths(self) -> list[str]:
-        """Folders and version files that are no longer read, for the store's retention to expire."""
+        """Folders and version files that are no longer read, for the store's retention to expire, oldest first."""
         current = self._current()
-        older = [name for name in self._versions().names(_VERSION_FILES) if name < _version_file(current.number)]
+        older = [name for name in self._versions.paths(_VERSION_FILES) if name < _version_file(current.number)]
         superseded = [f"_versions/{name}" for name in older]
-        for name in Folder(self.spark, self.path).names("write=*"):
-            write = name.removeprefix("write=")
+        for name in self._root.paths(f"{WRITE}=*"):
+            write = name.partition("=")[2]
             if _version_of(write) > current.number:
                 continue
             days = self._days_written(write)
             unused = [day for day in days if write not in current.writes_by_day.get(day, ())]
-            superseded += [name] if unused == days else [f"{name}/dt={day}" for day in unused]
+            superseded += [name] if unused == days else self._folders_of(dict.fromkeys(unused, [write]))
         return [f"{self.path}/{name}" for name in superseded]
 
-    def _days_written(self, write: str) -> list[str]:
-        return [name.removeprefix("dt=") for name in Folder(self.spark, f"{self.path}/write={write}").names("dt=*")]
+    @cached_property
+    def _root(self) -> Folder:
+        return Folder(self.spark, self.path)
 
+    @cached_property
     def _versions(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_versions")
 
     def _current(self) -> _Version:
-        versions = self._versions()
-        name = versions.last_name(_VERSION_FILES)
-        return _Version(**json.loads(versions.read_text(name))) if name else _Version()
+        number = self._newest_number()
+        if number != self._last_seen.number:
+            text = self._versions.read_text(_version_file(number)) if number else "{}"
+            self._last_seen = _Version(**json.loads(text))
+        return self._last_seen
+
+    def _newest_number(self) -> int:
+        """Versions have no gaps, so the newest is found by probing onwards from the last one seen."""
+        number, step = max(1, self._last_seen.number), 1
+        if not self._versions.has(_version_file(number)):
+            # Either nothing is published, or old versions were expired and few are left to list.
+            return max((int(name.removesuffix(".json")) for name in self._versions.paths(_VERSION_FILES)), default=0)
+        while step:
+            if self._versions.has(_version_file(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        return number
+
+    def _schema_of(self, version: _Version) -> StructType:
+        if version.schema is None:
+            raise FileNotFoundError(f"No table has been published at {self.path}.")
+        return StructType.fromJson(version.schema)
+
+    def _folders_of(self, writes_by_day: Mapping[str, list[str]]) -> list[str]:
+        return [f"{WRITE}={write}/{self.partition}={day}" for day, writes in writes_by_day.items() for write in writes]
+
+    def _days_written(self, write: str) -> list[str]:
+        return [path.rpartition("=")[2] for path in self._root.paths(f"{WRITE}={write}/{self.partition}=*")]
+
+    def _scan(self, version: _Version, writes_by_day: Mapping[str, list[str]]) -> DataFrame:
+        schema = self._schema_of(version).add(REMOVED, "boolean").add(WRITE, "string")
+        folders = [f"{self.path}/{folder}" for folder in self._folders_of(writes_by_day)]
+        if not folders:
+            return self.spark.range(0).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in schema]).limit(0)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(schema.names)
 
     def _write(self, rows: DataFrame, dropped_days: Collection[str], marks: Marks | None, rebalance: bool) -> None:
-        current = self._current()
-        kept = {day: writes for day, writes in current.writes_by_day.items() if day not in dropped_days}
-        if kept and column_types(rows.schema) != column_types(StructType.fromJson(current.schema)):
+        current, schema = self._current(), StructType([column for column in rows.schema if column.name != REMOVED])
+        kept = {day: list(writes) for day, writes in current.writes_by_day.items() if day not in dropped_days}
+        if kept and column_types(schema) != column_types(self._schema_of(current)):
             raise ValueError(f"The new rows do not have the columns of the table at {self.path}.")
 
         number = current.number + 1
         write = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        folders = ("dt", *self._subfolders)
-        dated = rows.withColumn("dt", self.day())
+        folders = (self.partition, *self._subfolders)
+        dated = rows.withColumn(self.partition, self.day())
         if rebalance:
             dated = dated.hint("rebalance", *(folders if self.day_column else self._subfolders))
         ordered = dated.sortWithinPartitions(*folders, *self._sort_by)
-        ordered.write.partitionBy(*folders).parquet(f"{self.path}/write={write}")
+        ordered.write.partitionBy(*folders).parquet(f"{self.path}/{WRITE}={write}")
 
         for day in self._days_written(write):
             kept.setdefault(day, []).append(write)
-        published = _Version(number, rows.schema.jsonValue(), kept, {**current.marks, **(marks or {})})
-        self._versions().publish_text(_version_file(number), json.dumps(asdict(published), default=datetime.isoformat))
+        published = _Version(number, schema.jsonValue(), kept, {**current.marks, **(marks or {})})
+        self._versions.publish_text(_version_file(number), json.dumps(asdict(published), default=datetime.isoformat))
 
 
 def _version_file(number: int) -> str:

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from feedvitals.functions.naming import path_date
+from feedvitals.sources.keyed_table import HashedTable, KeyedTable
 from feedvitals.sources.stored_table import StoredTable
 
+# Part of the entity table's layout: a table that was written with one number cannot be merged into with another.
+ENTITY_BUCKETS = 16
+
 
 class Warehouse:
     """The stored tables of all jobs. A table comes into being with its first write."""
@@ -15,6 +19,9 @@ class Warehouse:
         def table(name: str, *args, **kwargs) -> StoredTable:
             return StoredTable(spark, f"{folder}/{name}", *args, **kwargs)
 
+        def by_feed_and(time: str, name: str) -> KeyedTable:
+            return KeyedTable(spark, f"{folder}/{name}", [time, "feed_type"])
+
         self.spark = spark
         self.folder = folder
 
@@ -22,38 +29,46 @@ class Warehouse:
         self.raw = table("raw", "filename", path_date)
         self.compacted = table("compacted", "filename", path_date, sort_by=["feed_type", "filename", "file_row_number"])
         self.screened = table("screened", "load_ts_utc", subfolders=["verdict"])
+        self.staged_clocks = table("staged_clocks", "fetch_ts_utc")
 
         # Kept by the daily rebuild.
+        self.daily_clocks = table("daily_clocks", "latest_fetch_ts_utc")
         self.rebuilt_facts = table("rebuilt_facts", "minute_utc")
         self.dense_health = table("dense_health", "bucket_start_utc")
 
         # Kept by the model build, in full or incrementally.
         self.limits = table("limits")
-        self.minute_facts = table("minute_facts", "minute_utc")
-        self.sparse_health = table("sparse_health", "bucket_start_utc")
-        self.check_report = table("check_report")
+        self.minute_facts = by_feed_and("minute_utc", "minute_facts")
+        self.sparse_health = by_feed_and("bucket_start_utc", "sparse_health")
+        self.check_reports = KeyedTable(spark, f"{folder}/check_reports", ["checked_ts_utc"])
 
         # Kept by merging load by load.
-        self.merged_facts = table("merged_facts", "minute_utc")
-        self.entity_state = table("entity_state", "fetch_ts_utc")
+        self.merged_facts = by_feed_and("minute_utc", "merged_facts")
+        self.entity_state = HashedTable(spark, f"{folder}/entity_state", ["feed_type", "entity_id"], ENTITY_BUCKETS)
+
+        # Unpacked from the payloads.
+        self.vehicle_positions = table("vehicle_positions", "fetch_ts_utc", sort_by=["feed_type", "fetch_ts_utc"])
+        self.stop_updates = table("stop_updates", "fetch_ts_utc", sort_by=["feed_type", "fetch_ts_utc"])
+        self.alert_targets = table("alert_targets", "fetch_ts_utc", sort_by=["feed_type", "fetch_ts_utc"])
 
         # Kept by one of the end-to-end flows or by the window streams, whichever suits the input.
-        self.live_facts = table("live_facts", "minute_utc")
-        self.live_health = table("live_health", "bucket_start_utc")
+        self.live_facts = by_feed_and("minute_utc", "live_facts")
+        self.live_health = by_feed_and("bucket_start_utc", "live_health")
 
         # Kept by the other streams.
-        self.sliding_lag = table("sliding_lag", "window_start_utc")
+        self.distinct_records = table("distinct_records", "fetch_ts_utc")
+        self.sliding_lag = by_feed_and("window_start_utc", "sliding_lag")
         self.feed_clocks = table("feed_clocks")
         self.status_board = table("status_board")
-        self.bucket_state = table("bucket_state", "bucket_start_utc")
-        self.live_dense_health = table("live_dense_health", "bucket_start_utc")
-        self.silences = table("silences", "next_fetch_ts_utc")
-        self.alerts = table("alerts", "closed_at_utc")
+        self.bucket_state = by_feed_and("bucket_start_utc", "bucket_state")
+        self.live_dense_health = by_feed_and("bucket_start_utc", "live_dense_health")
+        self.silences = by_feed_and("next_fetch_ts_utc", "silences")
+        self.alerts = by_feed_and("closed_at_utc", "alerts")
 
     def tables(self) -> dict[str, StoredTable]:
         """The tables that have been written, by name."""
         return {name: table for name, table in vars(self).items() if isinstance(table, StoredTable) and table.exists()}
 
     def checkpoint(self, job: str) -> str:
-        """Where a streaming job keeps its offsets and state."""
+        """Where a streaming job keeps its offsets."""
         return f"{self.folder}/checkpoints/{job}"

@@ -2,43 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedvitals.functions.clocks import date_of
 from feedvitals.operators.deliveries import first_deliveries
 from feedvitals.operators.entities import payload_digest
 from feedvitals.operators.polls import POLL_KEY
 from feedvitals.plans.end_to_end import files_to_health
 from feedvitals.plans.ingestion import ingest
 from feedvitals.plans.loading import load_files
+from feedvitals.plans.upkeep import matching
+from feedvitals.session import persisted
 from feedvitals.sources.audit_archive import AuditArchive
+from feedvitals.sources.feed_message import MessageSchema
 from feedvitals.sources.warehouse import Warehouse
-from feedvitals.streaming.runner import DEFAULT_LATENESS, admit, start, with_expiry, writer
+from feedvitals.streaming.runner import DEFAULT_LATENESS, admit, start
 
-_DISTINCT_RECORDS = "distinct_records"
-_RECORD_COLUMNS = {
-    "feed_type": "string",
-    "fetch_ts_utc": "timestamp_ntz",
-    "source_header_ts_utc": "timestamp_ntz",
-    "entity_id": "string",
-    "payload": "string",
-}
+_RECORD_KEY = (*POLL_KEY, "source_header_ts_utc", "entity_id")
 
 
 def start_ingest(
-    snapshots: DataFrame, archive: AuditArchive, checkpoint: str, every: timedelta | None = None
+    snapshots: DataFrame,
+    archive: AuditArchive,
+    checkpoint: str,
+    every: timedelta | None = None,
+    schema: MessageSchema | None = None,
 ) -> StreamingQuery:
     """Append the audit records of snapshots as they arrive; failed ones go to ``archive.failures()``.
 
     A copy may come at any later time, so the archive's manifest remembers snapshots, not stream state.
     """
-    return start(snapshots, checkpoint, lambda batch: ingest(batch, archive), every)
+    return start(snapshots, checkpoint, lambda batch: ingest(batch, archive, schema), every)
 
 
 def start_raw_load(deliveries: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
@@ -64,32 +60,25 @@ def start_files_to_health(
 def start_dedup(
     records: DataFrame, warehouse: Warehouse, lateness: timedelta = DEFAULT_LATENESS, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Append the first sighting of each record. The state holds a digest in place of each payload."""
-    admitted = with_expiry(admit(records, lateness), "event_time")
-    digested = admitted.withColumn("digest", payload_digest("payload"))
-    key = [*POLL_KEY, "source_header_ts_utc", "entity_id", "digest"]
-    firsts = _drop_nearby_copies(digested.select(*key, "payload", "expiry"), key).dropDuplicates([*key, "expiry"])
-    dated = firsts.select(*_RECORD_COLUMNS, date_of("fetch_ts_utc").alias("dt"))
-    sink = writer(dated, warehouse.checkpoint(_DISTINCT_RECORDS), every).format("parquet").partitionBy("dt")
-    return sink.start(f"{warehouse.folder}/{_DISTINCT_RECORDS}")
-
-
-def distinct_records(warehouse: Warehouse) -> DataFrame:
-    """The records that :func:`start_dedup` has passed on."""
-    reader = warehouse.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in _RECORD_COLUMNS.items()))
-    return reader.parquet(f"{warehouse.folder}/{_DISTINCT_RECORDS}").select(*_RECORD_COLUMNS)
+    """Append the first sighting of each record.
 
+    The stored table is the only memory. A batch is compared with the digests of just those stored
+    records that belong to its own polls, so no stored payload is ever read.
+    """
+    table = warehouse.distinct_records
 
-def _drop_nearby_copies(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Keep one row per key in each Arrow batch.
+    def apply(batch: DataFrame) -> None:
+        new = batch.select(*_RECORD_KEY, "payload").distinct().withColumn("digest", payload_digest("payload"))
+        if not table.exists():
+            table.append(new)
+            return
+        with persisted(batch.select(*POLL_KEY).distinct()) as polls:
+            known = table.read(table.days_of(polls)).join(polls, list(POLL_KEY), "left_semi")
+            table.append(matching(new, known, [*_RECORD_KEY, "digest"], "left_anti"))
 
-    Streaming deduplication has no map-side step, and would send a flood of copies to a single task.
-    """
+    return start(admit(records, lateness), warehouse.checkpoint("distinct_records"), apply, every)
 
-    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(batch.num_rows)))
-            first_rows = keys.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"]
-            yield batch.take(first_rows.combine_chunks())
 
-    return rows.mapInArrow(firsts, rows.schema)
+def distinct_records(warehouse: Warehouse) -> DataFrame:
+    """The records that :func:`start_dedup` has passed on."""
+    return warehouse.distinct_records.read().drop("digest")

@@ -2,34 +2,36 @@
 
 They judge the feeds at the time that ``clock`` gives, at every trigger and even if no record came.
 Every record counts, however late and in whatever order it arrives. No watermark could ever expire
-such state, so it lives in stored tables, of which a batch reads only the days that it affects.
+such state, so it lives in stored tables. A batch reads only the days that it affects, and a late
+record makes it rewrite rows of that record's feed alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedvitals.functions.clocks import MINUTE, as_utc, floor_moment, utc_lit, utc_now
+from feedvitals.functions.clocks import MINUTE, as_utc, floor_moment, plus_seconds, utc_lit, utc_now
 from feedvitals.functions.spans import BUCKET_MINUTES, Span
 from feedvitals.operators.canonical import require_poll
-from feedvitals.operators.facts import BUCKET_KEY, as_evidence, bucket_state
+from feedvitals.operators.facts import CLOCKS, as_evidence, bucket_state
 from feedvitals.operators.freshness import combine_clocks, current_health, feed_clocks
 from feedvitals.operators.health import dense_health
 from feedvitals.operators.polls import POLL_KEY
 from feedvitals.operators.silences import split_silences, stale_alerts
-from feedvitals.plans.upkeep import merge
+from feedvitals.plans.upkeep import merge, revise
 from feedvitals.session import persisted
+from feedvitals.sources.stored_table import StoredTable
 from feedvitals.sources.warehouse import Warehouse
 from feedvitals.streaming.runner import start, with_heartbeat
 
 Clock = Callable[[], datetime]
 
-_FIRST_BUCKET, _JUDGED_AT = "first_bucket", "judged_at"
+_FIRST_BUCKET, _JUDGED_AT, _STATES_VERSION = "first_bucket", "judged_at", "states_version"
 _BUCKET = timedelta(minutes=BUCKET_MINUTES)
 
 
@@ -39,8 +41,9 @@ def start_status_board(
     """Keep one graded row per feed. Each batch raises the stored clocks and then regrades all feeds."""
 
     def apply(batch: DataFrame) -> None:
-        merge(warehouse.feed_clocks, feed_clocks(batch), ["feed_type"], combine_clocks)
-        warehouse.status_board.overwrite(current_health(warehouse.feed_clocks.read(), limits, clock()))
+        table, clocks = warehouse.feed_clocks, feed_clocks(batch)
+        table.overwrite(combine_clocks(clocks.unionByName(table.read())) if table.exists() else clocks)
+        warehouse.status_board.overwrite(current_health(table.read(), limits, clock()))
 
     return start(with_heartbeat(records), warehouse.checkpoint("status_board"), apply, every)
 
@@ -80,42 +83,64 @@ def advance_dense_health(
 ) -> None:
     """Take in records and move dense health on to ``now``.
 
-    Days are regraded from the earliest one that gained evidence or buckets. The last stored bucket
-    before that day sums up all older history, which is therefore never read again.
+    A feed in the batch is regraded from its own first changed bucket, and the others only get their new
+    buckets. The stored bucket before that sums up all older history, which is therefore never read again.
     """
     states, dense = warehouse.bucket_state, warehouse.live_dense_health
-    changed_days = merge(states, bucket_state(as_evidence(require_poll(records))), BUCKET_KEY, bucket_state)
+    merge(states, bucket_state(as_evidence(require_poll(records))), bucket_state)
 
     first = dense.time_mark(_FIRST_BUCKET) or floor_moment(since, BUCKET_MINUTES * MINUTE)
     graded_until = dense.time_mark(_JUDGED_AT) or first
     end = max(graded_until, floor_moment(now, BUCKET_MINUTES * MINUTE))
-    first_day = min([graded_until.date().isoformat(), *changed_days])
-    begin = max(first, datetime.fromisoformat(first_day))
-    if begin >= end or (end == graded_until and not changed_days):
+    taken = dense.mark(_STATES_VERSION, 0)
+    changed_days = states.days(since=taken)
+    begin = max(first, min([graded_until, *map(datetime.fromisoformat, changed_days)]))
+    if begin >= end:
         return
 
-    evidence = states.read(states.days(first_day if begin > first else ""))
-    if begin > first:
-        before = dense.read([(begin - _BUCKET).date().isoformat()]).where(F.col("bucket_end_utc") == utc_lit(begin))
-        evidence = evidence.unionByName(before.select(evidence.columns))
-    span = Span(begin, end)
-    dense.replace_days(dense_health(evidence, limits, span), span.days(), {_FIRST_BUCKET: first, _JUDGED_AT: end})
+    changes = states.read(since=taken).groupBy("feed_type").agg(F.min("bucket_start_utc").alias("changed"))
+    resume = F.greatest(F.least("changed", utc_lit(graded_until)), utc_lit(first)).alias("resume")
+    feeds = limits.select("feed_type").distinct().join(changes, "feed_type", "left").select("feed_type", resume)
+    is_due = F.col("bucket_start_utc") >= F.col("resume")
+
+    evidence = states.read(states.days(begin.date().isoformat() if begin > first else "")).join(feeds, "feed_type")
+    evidence = evidence.where(is_due | (F.col("resume") == utc_lit(first))).select("feed_type", *CLOCKS)
+    if dense.exists():
+        before = dense.read(dense.days((begin - _BUCKET).date().isoformat()))
+        last_kept = feeds.withColumn("bucket_start_utc", plus_seconds("resume", -BUCKET_MINUTES * MINUTE))
+        evidence = evidence.unionByName(before.join(last_kept, list(dense.key), "left_semi").select(evidence.columns))
+
+    graded = dense_health(evidence, limits, Span(begin, end))
+    marks = {_FIRST_BUCKET: first, _JUDGED_AT: end, _STATES_VERSION: states.version()}
+    dense.patch(graded.join(feeds, "feed_type").where(is_due).select(graded.columns), marks)
 
 
 def advance_alerts(records: DataFrame, limits: DataFrame, warehouse: Warehouse, now: datetime) -> None:
     """Take in records and move the alerts on to ``now``. A late poll shortens, splits or withdraws its alert."""
     silences, alerts = warehouse.silences, warehouse.alerts
+    judged_at = alerts.time_mark(_JUDGED_AT)
+    now = max(as_utc(now), judged_at or datetime.min)
     watched = limits.select("feed_type", F.col("max_ingestion_staleness_s").alias("limit_s")).dropna()
+
     with persisted(require_poll(records).select(*POLL_KEY).distinct().join(watched, "feed_type")) as polls:
         poll_days = silences.days_of(polls.withColumnRenamed("fetch_ts_utc", silences.day_column))
+
+        def of_polled_feeds(table: StoredTable, but_days: Collection[str] = ()) -> DataFrame:
+            days = set(table.days(poll_days[0])).difference(but_days) if poll_days else ()
+            return table.read(days).join(polls, "feed_type", "left_semi")
+
+        def open_to_change(table: StoredTable) -> DataFrame:
+            """What the polls can reach, and what was still running when the feeds were last judged."""
+            recent = table.days(judged_at.date().isoformat())
+            return table.read(recent).unionByName(of_polled_feeds(table, recent))
+
         if not silences.exists():
             silences.overwrite(split_silences(None, polls))
         elif poll_days:
-            reachable = silences.days(poll_days[0])
-            silences.replace_days(split_silences(silences.read(reachable), polls), reachable)
+            reachable = of_polled_feeds(silences)
+            revise(silences, reachable, split_silences(reachable, polls))
 
-    judged_at = alerts.time_mark(_JUDGED_AT)
-    first_day = min([judged_at.date().isoformat(), *poll_days]) if judged_at else ""
-    now = max(as_utc(now), judged_at or datetime.min)
-    current = stale_alerts(silences.read(silences.days(first_day)), now)
-    alerts.replace_days(current, alerts.days(first_day), {_JUDGED_AT: now})
+        if judged_at is None:
+            alerts.overwrite(stale_alerts(silences.read(), now), {_JUDGED_AT: now})
+        else:
+            revise(alerts, open_to_change(alerts), stale_alerts(open_to_change(silences), now), {_JUDGED_AT: now})

@@ -14,8 +14,6 @@ from feedvitals.functions.spans import LOOKBACK_HOURS
 from feedvitals.operators.canonical import require_poll
 
 DEFAULT_LATENESS = timedelta(hours=LOOKBACK_HOURS)
-# How far a stream may stray from load order before a record in time could be taken for a late one.
-LOAD_DISORDER = timedelta(hours=1)
 
 
 def writer(stream: DataFrame, checkpoint: str, every: timedelta | None) -> DataStreamWriter:
@@ -25,33 +23,19 @@ def writer(stream: DataFrame, checkpoint: str, every: timedelta | None) -> DataS
 
 
 def start(
-    stream: DataFrame,
-    checkpoint: str,
-    apply: Callable[[DataFrame], object],
-    every: timedelta | None,
-    mode: str = "append",
+    stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame], object], every: timedelta | None
 ) -> StreamingQuery:
     """Start calling ``apply`` on each batch."""
-    return writer(stream, checkpoint, every).outputMode(mode).foreachBatch(lambda batch, _: apply(batch)).start()
+    return writer(stream, checkpoint, every).foreachBatch(lambda batch, _: apply(batch)).start()
 
 
 def admit(records: DataFrame, lateness: timedelta) -> DataFrame:
-    """Keep the polled records loaded within ``lateness`` of their fetch, which is added as ``event_time``.
+    """Keep the polled records that were loaded within ``lateness`` of their fetch.
 
-    Lateness is judged record by record, so batch sizes and restarts cannot change a result; the
-    watermark only lets state expire. It follows load time. Were it to follow fetch time, one record
-    stamped far in the future would make all others late.
+    Lateness is judged record by record, so neither batch sizes nor the order of files can change a result.
     """
-    timed = require_poll(records).withColumn("event_time", instant_from_utc("fetch_ts_utc"))
-    in_time = F.unix_micros("load_ts") - F.unix_micros("event_time") <= lateness // timedelta(microseconds=1)
-    return timed.where(in_time).withWatermark("load_ts", f"{(lateness + LOAD_DISORDER).total_seconds()} seconds")
-
-
-def with_expiry(admitted: DataFrame, instant: str) -> DataFrame:
-    """Move the watermark to a new column ``expiry``: state keyed by it goes once the watermark passes ``instant``."""
-    # A watermark starts at the epoch, and would drop on sight whatever expires earlier.
-    expiry = F.greatest(instant, F.timestamp_seconds(F.lit(1)))
-    return admitted.select("*", expiry.alias("expiry", metadata=admitted.schema["load_ts"].metadata)).drop("load_ts")
+    delay = F.unix_micros("load_ts") - F.unix_micros(instant_from_utc("fetch_ts_utc"))
+    return require_poll(records).where(delay <= lateness // timedelta(microseconds=1))
 
 
 def with_heartbeat(records: DataFrame) -> DataFrame:

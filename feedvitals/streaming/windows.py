@@ -1,37 +1,40 @@
-"""Event-time windows over a stream of records. Each batch upserts the windows that it changed."""
+"""Event-time windows over a stream of records.
+
+Each batch is reduced to its windows, which are merged with their stored rows. The stored table is
+the only state, so there is no watermark, and no order of arrival can make a record get lost.
+"""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedvitals.functions.clocks import utc_from_instant
 from feedvitals.functions.spans import BUCKET_MINUTES
-from feedvitals.operators.buckets import BUCKET_COLUMNS
 from feedvitals.operators.canonical import require_header
-from feedvitals.operators.facts import BUCKET_KEY, CLOCKS, MINUTE_KEY, as_evidence, latest_clocks, with_lag
-from feedvitals.operators.health import grade_buckets
+from feedvitals.operators.facts import as_evidence, minute_facts
+from feedvitals.operators.health import sparse_health
 from feedvitals.operators.profiles import record_lag
-from feedvitals.plans.upkeep import upsert
+from feedvitals.plans.upkeep import merge
 from feedvitals.sources.warehouse import Warehouse
-from feedvitals.streaming.runner import DEFAULT_LATENESS, admit, start, with_expiry
+from feedvitals.streaming.runner import DEFAULT_LATENESS, admit, start, writer
 
 SLIDING_WINDOW_MINUTES = 15
 
+_LAST_BATCH = "last_batch"
+
 
 def start_minute_facts(
     records: DataFrame, warehouse: Warehouse, lateness: timedelta = DEFAULT_LATENESS, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep the minute facts current. A late record updates its minute."""
-    facts = with_lag(_tumbling_clocks(records, 1, lateness).select(*_bounds("minute_utc"), "feed_type", *CLOCKS))
 
-    def store(changed: DataFrame) -> None:
-        upsert(warehouse.live_facts, changed, MINUTE_KEY)
+    def apply(evidence: DataFrame) -> None:
+        merge(warehouse.live_facts, minute_facts(evidence), minute_facts)
 
-    return start(facts, warehouse.checkpoint("minute_facts"), store, every, "update")
+    return start(as_evidence(admit(records, lateness)), warehouse.checkpoint("minute_facts"), apply, every)
 
 
 def start_sparse_health(
@@ -42,42 +45,53 @@ def start_sparse_health(
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep sparse health current. A late record regrades its bucket."""
-    clocks = _tumbling_clocks(records, BUCKET_MINUTES, lateness)
-    states = clocks.select(*_bounds(*BUCKET_COLUMNS), "feed_type", *CLOCKS)
 
-    def store(changed: DataFrame) -> None:
-        upsert(warehouse.live_health, grade_buckets(changed, limits), BUCKET_KEY)
+    def grade(evidence: DataFrame) -> DataFrame:
+        return sparse_health(evidence, limits)
+
+    def apply(evidence: DataFrame) -> None:
+        merge(warehouse.live_health, grade(evidence), grade)
 
-    return start(states, warehouse.checkpoint("sparse_health"), store, every, "update")
+    return start(as_evidence(admit(records, lateness)), warehouse.checkpoint("sparse_health"), apply, every)
 
 
 def start_sliding_lag(
     records: DataFrame, warehouse: Warehouse, lateness: timedelta = DEFAULT_LATENESS, every: timedelta | None = None
 ) -> StreamingQuery:
     """Follow each feed's record count and per-record lag over a window that slides bucket by bucket."""
-    lags = admit(require_header(records), lateness).withColumn("lag_s", record_lag())
-    measures = {"record_count": F.count("*"), "avg_lag_s": F.avg("lag_s"), "max_lag_s": F.max("lag_s")}
-    windows = (
-        _by_window_and_feed(lags, SLIDING_WINDOW_MINUTES, BUCKET_MINUTES)
-        .agg(*[measure.alias(name) for name, measure in measures.items()])
-        .select(*_bounds("window_start_utc", "window_end_utc"), "feed_type", *measures)
+    table = warehouse.sliding_lag
+    window = F.window("fetch_ts_utc", f"{SLIDING_WINDOW_MINUTES} minutes", f"{BUCKET_MINUTES} minutes")
+    lags = admit(require_header(records), lateness).select("feed_type", window, record_lag().alias("lag_s"))
+    singles = lags.select(
+        F.col("window.start").alias("window_start_utc"),
+        F.col("window.end").alias("window_end_utc"),
+        "feed_type",
+        F.lit(1).alias("record_count"),
+        F.col("lag_s").alias("total_lag_s"),
+        F.col("lag_s").alias("max_lag_s"),
     )
 
-    def store(changed: DataFrame) -> None:
-        upsert(warehouse.sliding_lag, changed, ["window_start_utc", "feed_type"])
+    def apply(batch: DataFrame, number: int) -> None:
+        # Unlike maxima, sums must not take a batch twice, so its number is stored with them.
+        last = table.mark(_LAST_BATCH, -1)
+        if number < last:
+            raise RuntimeError(f"The checkpoint is behind {table.path}, which would count records again.")
+        if number > last:
+            merge(table, _add_up(batch), _add_up, {_LAST_BATCH: number})
 
-    return start(windows, warehouse.checkpoint("sliding_lag"), store, every, "update")
+    return writer(singles, warehouse.checkpoint("sliding_lag"), every).foreachBatch(apply).start()
 
 
-def _tumbling_clocks(records: DataFrame, minutes: int, lateness: timedelta) -> DataFrame:
-    return _by_window_and_feed(as_evidence(admit(records, lateness)), minutes, minutes).agg(*latest_clocks())
+def sliding_lag(warehouse: Warehouse) -> DataFrame:
+    """The windows that :func:`start_sliding_lag` has stored."""
+    return warehouse.sliding_lag.read().drop("total_lag_s")
 
 
-def _by_window_and_feed(admitted: DataFrame, minutes: int, slide_minutes: int) -> GroupedData:
-    windowed = admitted.withColumn("window", F.window("event_time", f"{minutes} minutes", f"{slide_minutes} minutes"))
-    return with_expiry(windowed, "window.end").groupBy("window", "expiry", "feed_type")
-
-
-def _bounds(*names: str) -> list[Column]:
-    """The window's start and, given a second name, its end, as UTC times."""
-    return [utc_from_instant(f"window.{edge}").alias(name) for edge, name in zip(("start", "end"), names)]
+def _add_up(windows: DataFrame) -> DataFrame:
+    records, total = F.sum("record_count"), F.sum(F.col("total_lag_s").cast("decimal(38)"))
+    return windows.groupBy("window_start_utc", "window_end_utc", "feed_type").agg(
+        records.alias("record_count"),
+        (total.cast("double") / records).alias("avg_lag_s"),
+        F.max("max_lag_s").alias("max_lag_s"),
+        total.alias("total_lag_s"),
+    )

@@ -27,7 +27,9 @@ def test_keys_with_a_null_are_not_duplicates(spark):
 
 def test_all_checks_of_a_table_are_reported_whether_or_not_they_fail(spark):
     expected = checks.Expectations(["zone"], {"zone": ["a"], "level": [1]}, {"seen": at("10:00")})
-    assert rows_of(checks.failure_counts(stops(spark), expected)) == [
+    report = checks.failure_counts(stops(spark), expected)
+    assert set(rows_of(report, "rows_checked")) == {(5,)}
+    assert rows_of(report.drop("rows_checked")) == [
         (None, "recent", 0, True),
         ("level", "accepted_values", 0, True),
         ("zone", "accepted_values", 1, False),

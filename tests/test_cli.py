@@ -2,11 +2,16 @@ from __future__ import annotations
 
 import shlex
 import uuid
+from datetime import date
 
 import pytest
 
 from feedvitals.cli import main
-from tests.tables import CSV_HEADER, at, key_of, land, line, record, rows_of, write_tables
+from feedvitals.operators.metrics import DIMENSIONS, METRICS, resolve
+from feedvitals.operators.requests import rejected_requests, synonyms_among, vocabulary
+from feedvitals.sources.feed_message import MessageSchema
+from feedvitals.sources.inputs import read_input
+from tests.tables import CSV_HEADER, at, frame, key_of, land, line, record, rows_of, write_tables
 
 
 @pytest.fixture
@@ -62,6 +67,59 @@ def test_jobs_on_a_data_folder(run, odd_dir, tmp_path, warehouse):
     assert run(f"query feed_snapshot --data {odd_dir} --now 2026-03-08T02:30")[0][-1] == at("02:30")
 
 
+def test_fresh_lines_do_not_hide_a_stalled_table(run, tmp_path, warehouse):
+    def deliver(clock: str) -> None:
+        poll = record("trips", at(clock), at(clock))
+        land(tmp_path, key_of("trips", poll[0]), line(poll) + "\n", at(clock))
+        run(f"load --landing {tmp_path}")
+
+    deliver("02:58")
+    assert len(run("update --now 2026-03-08T03:00")) == 20
+    deliver("04:58")
+    versions = {name: table.version() for name, table in warehouse.tables().items() if name != "check_reports"}
+    report = run("check --now 2026-03-08T05:00", exit_code=1)
+    assert [row[3] for row in report if not row[-1]] == ["recent"]
+    assert {row[4] for row in report if row[1] == "stg_entities_canonical"} == {2}
+    assert all(getattr(warehouse, name).version() == version for name, version in versions.items())
+    run("update --now 2026-03-08T05:00")
+
+
+def test_asked_and_saved_questions_reach_equally_far_back_in_the_same_words(run, tmp_path):
+    poll, now = record("trips", at("00:00", 4), at("00:00", 4)), "--now 2026-03-08T12:00"
+    land(tmp_path, key_of("trips", poll[0]), line(poll) + "\n")
+    run(f"load --landing {tmp_path}")
+    run(f"rebuild --hours 120 {now}")
+    filters = [(72, None), (None, date(2026, 3, 5)), (None, None)]
+    questions = [(n, "buckets", [], None, *wanted, None, None) for n, wanted in enumerate(filters)]
+    write_tables(tmp_path, {"metric_requests": questions, "metric_terms": [("slots", "bucket_count")]})
+
+    answered = [row[-1] for row in run(f"answer --data {tmp_path} {now}")]
+    options = ["--last-hours 72", "--day 2026-03-05", ""]
+    asked = [run(f"ask --metric slots --data {tmp_path} {option} {now}")[0][0] for option in options]
+    assert answered == asked == [72 * 12, 24 * 12, 108 * 12]
+
+
+def test_both_kinds_of_question_know_every_term(spark, sample_dir):
+    terms = vocabulary(spark, read_input(spark, sample_dir, "metric_terms"))
+    meanings = {term: name for term, name in terms.collect() if name in (*METRICS, *DIMENSIONS)}
+    synonyms = synonyms_among(meanings, terms)
+    assert {"tail lag", "buckets"} <= set(meanings)
+    assert all(resolve([term], [*METRICS, *DIMENSIONS], synonyms) == [name] for term, name in meanings.items())
+    words = [(term, []) if name in METRICS else ("buckets", [term]) for term, name in meanings.items()]
+    questions = frame(spark, "metric_requests", [(n, *used, *[None] * 5) for n, used in enumerate(words)])
+    assert rejected_requests(questions, terms).collect() == []
+
+
+@pytest.mark.parametrize("command", ["ingest", "ingest-to-health", "stream ingest"])
+def test_every_ingest_keeps_the_fields_of_a_supplied_schema_for_the_loader(run, tmp_path, command):
+    (tmp_path / "schema.desc").write_bytes(MessageSchema.built_in(Entity={9: ("note", "string")}).descriptor_set)
+    write_tables(tmp_path, {"feed_snapshots": [(1, "trips", "t", b"\x12\x03\x4a\x01x", None)], "feed_thresholds": []})
+    run(f"{command} --data {tmp_path} --archive {tmp_path}/archive --descriptor-set {tmp_path}/schema.desc")
+    run(f"load --landing {tmp_path}/archive")
+    ((text,),) = run("sql 'SELECT raw FROM v_entities_canonical'")
+    assert text.endswith('"payload":{"note":"x"}}')
+
+
 @pytest.mark.parametrize(
     ("command", "complaint"),
     [

@@ -16,11 +16,12 @@ from google.protobuf.message import DecodeError
 from feedvitals.functions.clocks import LAST_EPOCH_SECOND, floor_moment
 from feedvitals.operators.snapshots import decode_snapshots, entity_records
 from feedvitals.plans import end_to_end
-from feedvitals.plans.ingestion import ingest
+from feedvitals.plans.ingestion import _new_by_folder, ingest
 from feedvitals.plans.loading import raw_lines
 from feedvitals.queries import ingestion, sql, streams
 from feedvitals.sources.audit_archive import AuditArchive
 from feedvitals.sources.feed_message import MessageSchema
+from feedvitals.sources.folders import Folder
 from tests.comparing import assert_same_rows, connect
 from tests.odd_snapshots import MESSAGE_OF, SNAPSHOTS, counted, expected_records, header_of
 from tests.odd_tables import LIMITS
@@ -129,7 +130,8 @@ def test_files_are_laid_out_by_feed_and_date_with_all_keys_on_every_line(spark,
     archive = AuditArchive(spark, str(tmp_path), prefix="audit")
     reports = ingest(one_snapshot(spark, encode({"entity": [{"id": "é"}, {}]})), archive)
 
-    (file,) = tmp_path.glob("audit/batch=*/part=records/feed=trips/dt=2026-03-08/part-*")
+    (file,) = tmp_path.glob("audit/trips/dt=2026-03-08/*.jsonl")
+    assert [path for path in (tmp_path / "audit").rglob("*") if path.is_file()] == [file]
     envelope = {"fetch_ts": "2026-03-08T02:30:00Z", "feed_type": "trips", "source_header_ts": None}
     assert list(map(json.loads, file.read_bytes().splitlines())) == [
         {**envelope, "entity_id": "é", "payload": {"id": "é"}},
@@ -146,6 +148,69 @@ def test_text_that_is_not_utf8_and_a_header_beyond_64_bits_stop_nothing(spark):
     assert rows_of(decoded, "source_header_ts", "entity_id") == [(None, "v\ufffd")]
 
 
+def test_a_header_beyond_63_bits_is_archived_as_it_was_sent(spark, tmp_path):
+    archive = AuditArchive(spark, str(tmp_path))
+    ingest(one_snapshot(spark, encode({"header": {"timestamp": 2**64 - 1}, "entity": [{}]})), archive)
+    (file,) = tmp_path.rglob("*.jsonl")
+    assert json.loads(file.read_bytes())["source_header_ts"] == 2**64 - 1
+    assert rows_of(archive.records(), "source_header_ts") == [(None,)]
+
+
+def test_the_ordinary_loader_reads_the_archive_back_with_its_folder_names(spark, odd_dir):
+    loaded = ingestion.archive_round_trip(spark, odd_dir, cuts=["2026-03-09"])
+    assert counted(loaded.select(loaded.columns[4:])) == expected_records(MESSAGE_OF)
+    rows = loaded.collect()
+    assert all((row.folder_feed, row.folder_dt) == (row.feed_type, row.fetch_ts[:10]) for row in rows)
+    lines = Counter(row.filename for row in rows)
+    assert sorted(row[:2] for row in rows) == [(name, n + 1) for name in sorted(lines) for n in range(lines[name])]
+
+
+def test_no_feed_name_hides_its_folder_or_leaves_the_tree(spark, tmp_path):
+    feeds = ["_private", ".", "..", "../up", "50%+*", "%", "a=b", "x" * 200, "é" * 300]
+    entity_with_extension = b"\x12\x05\xca\x3e\x02ok"
+    snapshots = [(run, feed, "2026-03-08T02:30:00Z", entity_with_extension, None) for run, feed in enumerate(feeds)]
+    loaded = ingestion.archive_round_trip(spark, write_tables(tmp_path, {"feed_snapshots": snapshots}))
+    assert rows_of(loaded, "feed_type", "extension") == [(feed, "ok") for feed in sorted(feeds)]
+    assert rows_of(loaded.where("feed_type != folder_feed"), "feed_type") == [(feeds[-1],)]
+
+
+def test_after_any_stop_a_plain_walk_finds_each_record_once(spark, tmp_path, stopping_at, monkeypatch):
+    archive, snapshots, move = AuditArchive(spark, str(tmp_path)), frame(
+        spark, "feed_snapshots", SNAPSHOTS
+    ), Folder.move
+
+    def walk() -> dict[Path, bytes]:
+        return {path: path.read_bytes() for path in (tmp_path / "jsonl").rglob("*") if path.is_file()}
+
+    def move_a_few(folder: Folder, targets: dict) -> None:
+        move(folder, dict(itertools.islice(targets.items(), 3)))
+        raise OSError("stopped while moving")
+
+    with stopping_at(archive.manifest):
+        ingest(snapshots, archive)
+    assert walk() == {}
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped while moving"):
+        patch.setattr(Folder, "move", move_a_few)
+        ingest(snapshots, archive)
+    published = walk()
+    ingest(snapshots, archive)
+
+    assert len(published) == 3 and published.items() < walk().items()
+    assert sum(body.count(b"\n") for body in walk().values()) == expected_records(MESSAGE_OF).total()
+    assert sum("/staging/" in path for path in archive.superseded_paths()) == 2
+
+
+def test_snapshots_are_shuffled_once_and_a_large_feed_is_decoded_by_several_tasks(spark, tmp_path):
+    archive = AuditArchive(spark, str(tmp_path))
+    ingest(one_snapshot(spark, b""), archive)
+    sizes = [("trips", 1000), ("alerts", 1)]
+    rows = [(run, feed, "2026-03-08T02:30:00Z", b"x" * size, None) for run in range(200) for feed, size in sizes]
+    new = _new_by_folder(frame(spark, "feed_snapshots", rows), archive.manifest)
+    assert new._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    tasks = new.selectExpr("feed_type", "spark_partition_id()").distinct().groupBy("feed_type").count()
+    assert dict(tasks.collect())["alerts"] == 1 and dict(tasks.collect())["trips"] > 4
+
+
 def test_large_snapshots_are_decoded_whole(spark):
     content = encode({"entity": [{"id": "x" * 1_500_000}, {"id": "last"}]})
     snapshots = frame(spark, "feed_snapshots", [(run, "trips", "t", content, None) for run in range(7)]).coalesce(1)

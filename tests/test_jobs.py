@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
+from pathlib import Path
 
 import pytest
 
 from feedvitals.functions.spans import Span
 from feedvitals.operators.facts import stamp_task
-from feedvitals.plans import merges, models, rebuild
+from feedvitals.operators.metrics import rollup
+from feedvitals.plans import entity_tables, merges, models, rebuild, staging
 from feedvitals.plans.models import ModelRun
 from feedvitals.sources.limits import default_limits, expected_feeds
-from tests.tables import at, frame, raw_row, record, records, rows_of
+from tests.tables import at, frame, key_of, line, raw_row, record, records, rows_of
 
 ON_TIME = record("trips", at("02:00:10"), at("01:59:50"))
 LATE = record("trips", at("02:00:40"), at("02:00:30"), loaded=at("02:20"))
@@ -24,7 +27,7 @@ def raw(spark, *audit_records):
 
 def test_a_rebuild_picks_up_late_rows_and_is_repaired_by_rerunning(spark, warehouse, stopping_at):
     def run(clock: str) -> None:
-        rebuild.run_daily_rebuild(records(spark, [ON_TIME, LATE]), default_limits(spark), warehouse, at(clock), hours=1)
+        rebuild.run_daily_rebuild(raw(spark, ON_TIME, LATE), default_limits(spark), warehouse, at(clock), hours=1)
 
     with stopping_at(warehouse.rebuilt_facts):
         run("02:10")
@@ -39,10 +42,10 @@ def test_a_rebuild_picks_up_late_rows_and_is_repaired_by_rerunning(spark, wareho
 
 
 def test_a_rebuild_leaves_older_minutes_alone_and_a_backfill_reaches_them(spark, warehouse):
-    entities = records(spark, [ON_TIME, LATE, record("unlisted", at("02:00"), at("02:00"))])
-    table = warehouse.rebuilt_facts
+    polls = [ON_TIME, LATE, record("unlisted", at("02:00"), at("02:00"))]
+    entities, table = records(spark, polls), warehouse.rebuilt_facts
     for clock in ("02:10", "03:30"):
-        rebuild.rebuild_minute_facts(entities, warehouse, at(clock), hours=1)
+        rebuild.rebuild_minute_facts(raw(spark, *polls), warehouse, at(clock), hours=1)
     facts = rows_of(table.read(), "feed_type", "latest_fetch_ts_utc")
     assert facts == [("trips", at("02:00:10")), ("unlisted", at("02:00"))]
 
@@ -59,7 +62,7 @@ def test_a_rebuild_leaves_older_minutes_alone_and_a_backfill_reaches_them(spark,
 def test_an_incremental_run_skips_late_rows_and_the_newest_buckets_first_minute(spark, warehouse, stopping_at):
     def run(clock: str) -> None:
         lines = raw(spark, ON_TIME, LATE, BACKWARDS)
-        models.run_incremental(lines, default_limits(spark), warehouse, ModelRun(at(clock), f"run at {clock}"))
+        models.update_models(lines, default_limits(spark), warehouse, ModelRun(at(clock), f"run at {clock}"))
 
     run("02:01")
     with stopping_at(warehouse.sparse_health):
@@ -72,14 +75,14 @@ def test_an_incremental_run_skips_late_rows_and_the_newest_buckets_first_minute(
 
 def test_repeating_an_incremental_run_changes_nothing(spark, warehouse):
     for run in [ModelRun(at("02:30"), "one")] * 2:
-        models.run_incremental(raw(spark, ON_TIME, BACKWARDS), default_limits(spark), warehouse, run)
+        models.update_models(raw(spark, ON_TIME, BACKWARDS), default_limits(spark), warehouse, run)
         assert rows_of(warehouse.sparse_health.read(), "latest_source_ts_utc") == [(at("01:59:50"),)]
 
 
 def test_sentinel_dates_stop_no_run(spark, warehouse):
     sentinels = [record("trips", edge, at("02:00"), loaded=at("02:00")) for edge in (datetime.min, datetime.max)]
     for run_id in ("one", "two"):
-        models.run_incremental(raw(spark, *sentinels), default_limits(spark), warehouse, ModelRun(at("03:00"), run_id))
+        models.update_models(raw(spark, *sentinels), default_limits(spark), warehouse, ModelRun(at("03:00"), run_id))
     assert warehouse.sparse_health.days() == ["0001-01-01", "9999-12-31"]
 
 
@@ -87,7 +90,7 @@ def test_sentinel_dates_stop_no_run(spark, warehouse):
 def test_a_full_build_passes_only_if_all_twenty_checks_do(spark, warehouse, clock, failed):
     run = ModelRun(at(clock), "full")
     passed = models.run_full_build(raw(spark, ON_TIME), default_limits(spark), ["trips"], warehouse, run)
-    report = warehouse.check_report.read()
+    report = models.check_report(warehouse, run.time)
     assert (passed, report.count(), rows_of(report.where("NOT passed"), "check_name")) == (not failed, 20, failed)
 
 
@@ -116,3 +119,98 @@ def test_an_entity_keeps_its_newest_record_across_days(spark, warehouse):
         merges.merge_entity_state(entities, warehouse, until)
     state = rows_of(warehouse.entity_state.read(), "entity_id", "fetch_ts_utc", "is_deleted")
     assert state == [("deleted", at("10:00", 9), True), ("kept", at("10:00"), False)]
+
+
+def test_merging_one_entity_reads_and_writes_one_bucket(spark, warehouse, monkeypatch):
+    table, buckets_read = warehouse.entity_state, []
+    entities = records(spark, [record("trips", at("10:00"), entity=str(n)) for n in range(200)])
+    merges.merge_entity_state(entities, warehouse)
+    read = table.read
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "read", lambda days: buckets_read.extend(days) or read(days))
+        merges.merge_entity_state(records(spark, [record("trips", at("10:00", 9), entity="7")]), warehouse)
+    assert len(buckets_read) == 1 and table.days(since=1) == buckets_read
+    assert (rows_of(table.read(since=1), "entity_id"), table.read().count()) == ([("7",)], 200)
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_a_load_that_appears_after_one_with_a_later_load_time_is_built(spark, warehouse, stored):
+    first = record("trips", at("02:00"), at("02:00"), loaded=at("02:20"))
+    second = record("trips", at("02:10"), at("02:10"), loaded=at("02:11"))
+    for polls, run in [([first], ModelRun(at("02:30"), "one")), ([first, second], ModelRun(at("02:40"), "two"))]:
+        warehouse.raw.append(raw(spark, polls[-1]))
+        warehouse.raw.consolidate()
+        models.update_minute_facts(warehouse.raw if stored else raw(spark, *polls), warehouse, run)
+    assert rows_of(warehouse.minute_facts.read(), "minute_utc") == [(at("02:00"),), (at("02:10"),)]
+    assert rows_of(warehouse.staged_clocks.read(), "lines") == [(1,), (1,)]
+
+
+def test_after_ten_days_a_rebuild_parses_only_new_loads_and_reads_only_its_days(spark, warehouse, monkeypatch):
+    history = [raw_row(record("trips", at("09:00", day), at("09:00", day))) for day in range(1, 11)]
+    history.append(raw_row(record("alerts", at("09:00", 2), at("08:00", 2))))
+    misdated = record("vehicles", at("09:58", 11), at("09:58", 11))
+    new = [(line(misdated), misdated[-1], key_of("vehicles", "2020-01-01T00:00:00Z"), 1)]
+
+    def run(rows: list[tuple], run_time: datetime, hours: int = 48) -> None:
+        rebuild.run_daily_rebuild(frame(spark, "raw_entities", rows), default_limits(spark), warehouse, run_time, hours)
+
+    run(history, at("10:00", 10), hours=240)
+    run(history, at("09:00", 11))
+    parsed, days_read, clocks = [], set(), staging._clocks
+    monkeypatch.setattr(staging, "_clocks", lambda lines, strict: parsed.append(lines.count()) or clocks(lines, strict))
+    read = warehouse.rebuilt_facts.read
+    monkeypatch.setattr(warehouse.rebuilt_facts, "read", lambda days: days_read.update(days) or read(days))
+    run(history + new, at("10:00", 11))
+
+    assert parsed == [1] and min(days_read) == "2026-03-09"
+    newest = warehouse.dense_health.read().where("created_ts_utc = TIMESTAMP_NTZ '2026-03-11 10:00:00'")
+    assert rows_of(newest.groupBy("feed_type").count()) == [("alerts", 576), ("trips", 576), ("vehicles", 1)]
+
+
+def test_a_backfill_before_the_span_reaches_the_next_rebuild(spark, warehouse):
+    def rebuilt_fetches() -> set[tuple]:
+        rebuild.rebuild_dense_health(default_limits(spark), warehouse, at("10:00", 12), hours=1)
+        return set(rows_of(warehouse.dense_health.read(), "latest_fetch_ts_utc"))
+
+    def backfill(*polls: tuple) -> None:
+        feeds, span = expected_feeds(spark), Span(at("02:00"), at("03:00"))
+        stamp = partial(stamp_task, run_time=at("04:00"))
+        rebuild.backfill_minute_facts(records(spark, polls), feeds, warehouse.rebuilt_facts, span, stamp)
+
+    for polls, fetches in [([ON_TIME], {(at("02:00:10"),)}), ([LATE], {(at("02:00:40"),)}), ([], set())]:
+        backfill(*polls)
+        assert rebuilt_fetches() == fetches
+
+
+def test_other_sessions_read_exactly_the_last_finished_rebuild_by_name(spark, warehouse, stopping_at):
+    def run(clock: str) -> None:
+        lines = raw(spark, ON_TIME, LATE, BACKWARDS)
+        rebuild.run_daily_rebuild(lines, default_limits(spark), warehouse, at(clock), hours=1, database="shared")
+
+    def published() -> list[list[tuple]]:
+        views = ("feed_minute_facts", "feed_health_5m", "feed_health_metrics")
+        return [rows_of(spark.newSession().sql(f"SELECT * FROM shared.{view}")) for view in views]
+
+    run("02:10")
+    run("03:05")
+    health = warehouse.dense_health.read()
+    finished = [rows_of(warehouse.rebuilt_facts.read()), rows_of(health), rows_of(rollup(health, dimensions=["feed"]))]
+    assert published() == finished and len(finished[1]) == 13
+    with stopping_at(warehouse.dense_health):
+        run("02:40")
+    assert published() == finished
+
+    spark.sql("DROP DATABASE shared CASCADE")
+    for statement in max(Path(warehouse.folder, "published").glob("*.sql")).read_text().split(";\n")[:-1]:
+        spark.sql(statement)
+    assert published() == finished
+
+
+def test_unpacking_some_days_again_doubles_nothing(spark, warehouse):
+    payload = '{"vehicle": {"position": {"latitude": 1.5}}, "alert": {"informed_entity": [{"stop_id": "s"}, {}]}}'
+    entities = records(spark, [record("trips", at("10:00", day), payload=payload) for day in (7, 8)])
+    for days in (None, ["2026-03-08"]):
+        entity_tables.build_entity_tables(entities, warehouse, days)
+    assert rows_of(warehouse.vehicle_positions.read(), "latitude", "longitude") == [(1.5, None)] * 2
+    assert rows_of(warehouse.alert_targets.read(["2026-03-08"]), "item_no", "stop_id") == [(1, "s"), (2, None)]
+    assert warehouse.stop_updates.read().count() == 0

@@ -32,9 +32,9 @@ def test_older_files_can_be_skipped(spark, tmp_path):
     assert rows_of(read_landing(spark, str(tmp_path), landed_since=at("04:00")), "object_key") == [(SECOND,)]
 
 
-def test_a_folder_tree_can_be_followed_as_a_stream(spark, tmp_path, warehouse):
-    for key in (FIRST, SECOND):
-        land(tmp_path, key, "a\n")
+def test_a_stream_over_a_folder_tree_takes_new_files_however_old(spark, tmp_path, warehouse):
+    for key, landed in [(FIRST, at("03:00", 30)), (SECOND, at("03:00", 1))]:
+        land(tmp_path, key, "a\n", landed)
         start_raw_load(stream_landing(spark, str(tmp_path)), warehouse).awaitTermination()
     assert rows_of(loading.raw_lines(warehouse), "filename") == [(SECOND,), (FIRST,)]
 

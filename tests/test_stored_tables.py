@@ -1,13 +1,16 @@
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 
 from feedvitals.functions.spans import Span
-from feedvitals.plans.upkeep import column_changes, replace_span, upsert
+from feedvitals.plans.upkeep import column_changes, replace_span, revise, upsert
+from feedvitals.sources import keyed_table
 from feedvitals.sources.folders import Folder
+from feedvitals.sources.keyed_table import KeyedTable
 from feedvitals.sources.stored_table import UNDATED, StoredTable
 from tests.tables import at, rows_of
 
@@ -29,36 +32,69 @@ def table(spark, tmp_path) -> StoredTable:
     return stored
 
 
+@pytest.fixture
+def keyed(spark, table) -> KeyedTable:
+    return KeyedTable(spark, table.path, KEY)
+
+
 def test_rows_are_stored_under_their_utc_day(table):
     assert table.days() == ["2026-03-07", "2026-03-08", "2026-03-09", UNDATED]
     assert rows_of(table.read()) == STORED
     assert rows_of(table.read(["2026-03-08"]), "value") == [(3,)]
 
 
-def test_an_upsert_matches_null_keys_and_leaves_other_days_alone(spark, table):
-    untouched = table.read(["2026-03-08"]).inputFiles()
+def test_an_upsert_matches_null_keys_and_writes_nothing_but_its_rows(spark, keyed):
+    untouched = keyed.read().inputFiles()
     updates = [(None, None, 10), (at("05:00", 7), "a", 11), (at("05:00", 7), "a", 12), (at("05:00", 7), "b", 13)]
 
-    assert upsert(table, spark.createDataFrame(updates, SCHEMA), KEY) == ["2026-03-07", UNDATED]
-    assert rows_of(table.read()) == updates + STORED[2:]
-    assert table.read(["2026-03-08"]).inputFiles() == untouched
-    assert table.days(since=1) == ["2026-03-07", UNDATED]
+    upsert(keyed, spark.createDataFrame(updates, SCHEMA))
+    assert rows_of(keyed.read()) == updates + STORED[2:]
+    assert set(untouched) < set(keyed.read().inputFiles())
+    assert (keyed.days(since=1), rows_of(keyed.read(since=1))) == (["2026-03-07", UNDATED], updates)
+
+
+def test_a_revision_removes_moves_and_keeps_rows_and_survives_consolidation(spark, keyed):
+    moved = (at("01:00", 10), "a", 3)
+    revise(keyed, keyed.read().where("value < 4"), spark.createDataFrame([STORED[1], moved], SCHEMA))
+    assert rows_of(keyed.read(since=1)) == [moved]
+    for _ in range(2):
+        assert rows_of(keyed.read()) == [STORED[1], STORED[4], moved]
+        keyed.consolidate()
+    assert keyed.days() == ["2026-03-07", "2026-03-09", "2026-03-10"]
 
 
-def test_an_upsert_can_move_a_row_to_another_day(spark, table):
-    upsert(table, spark.createDataFrame([(at("01:00", 10), "b", 3)], SCHEMA), ["value"])
-    assert rows_of(table.read()) == [*STORED[:3], STORED[4], (at("01:00", 10), "b", 3)]
+def test_patches_do_not_pile_up(spark, keyed, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PIECES", 2)
+    for value in (5, 6):
+        upsert(keyed, spark.createDataFrame([(at("02:30"), "a", value)], SCHEMA))
+    assert (rows_of(keyed.read(["2026-03-08"]), "value"), len(keyed.folders())) == ([(6,)], 4)
 
 
 def test_the_whole_table_follows_a_change_of_columns(spark, table):
     wider = spark.createDataFrame([(at("02:30"), 2**40, "new")], "time timestamp_ntz, value bigint, note string")
     assert column_changes(table.read().schema, wider.schema) == (["note"], ["feed"], ["value"])
 
-    upsert(table, wider, ["time"])
+    upsert(KeyedTable(spark, table.path, ["time"]), wider)
     assert rows_of(table.read(), "value", "note") == [(0, None), (1, None), (2, None), (4, None), (2**40, "new")]
     assert all(spark.read.parquet(file).dtypes == wider.dtypes for file in table.read().inputFiles())
 
 
+def test_the_current_version_is_found_without_listing_the_others(spark, table, monkeypatch):
+    versions = Path(table.path, "_versions")
+    first = (versions / "00000001.json").read_text()
+    for number in range(2, 301):
+        (versions / f"{number:08d}.json").write_text(first.replace('"number": 1', f'"number": {number}'))
+    with monkeypatch.context() as patch:
+        patch.delattr(Folder, "paths")
+        assert table.version() == StoredTable(spark, table.path).version() == 300
+
+
+def test_a_table_whose_old_versions_were_expired_still_reads(spark, table, tmp_path):
+    table.append(table.read(["2026-03-08"]))
+    shutil.copytree(table.path, tmp_path / "expired", ignore=shutil.ignore_patterns("00000001.json"))
+    assert StoredTable(spark, str(tmp_path / "expired")).read().count() == len(STORED) + 1
+
+
 def test_replacing_a_span_keeps_the_rest_of_a_day_and_clears_emptied_days(spark, table):
     fresh = [(at("06:30", 7), "b", 9)]
     for _ in range(2):
@@ -67,16 +103,17 @@ def test_replacing_a_span_keeps_the_rest_of_a_day_and_clears_emptied_days(spark,
     assert "2026-03-08" not in table.days()
 
 
-def test_a_stopped_write_changes_neither_rows_nor_marks(spark, table, stopping_at):
+def test_a_stopped_write_changes_neither_rows_nor_marks(spark, keyed, stopping_at):
     updates = spark.createDataFrame([(at("05:00", 7), "a", 11)], SCHEMA)
-    with stopping_at(table):
-        upsert(table, updates, KEY, {"run": 2})
-    assert (rows_of(table.read()), table.mark("run")) == (STORED, 1)
-
-    upsert(table, updates, KEY, {"run": 2})
-    assert table.mark("run") == 2
-    superseded = [Path(path).name[:14] for path in table.superseded_paths()]
-    assert superseded == ["00000001.json", "dt=2026-03-07", "write=00000002"]
+    with stopping_at(keyed):
+        upsert(keyed, updates, {"run": 2})
+    assert (rows_of(keyed.read()), keyed.mark("run")) == (STORED, 1)
+
+    upsert(keyed, updates, {"run": 2})
+    assert keyed.mark("run") == 2
+    keyed.consolidate()
+    superseded = [Path(path).name[:14] for path in keyed.superseded_paths()]
+    assert superseded == ["00000001.json", "00000002.json", "dt=2026-03-07", "write=00000002", "write=00000002"]
 
 
 def test_a_writing_task_that_dies_is_retried_without_doubling_rows(spark, table):

@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 import random
 import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
+from contextlib import nullcontext
 from datetime import datetime, timedelta
 from operator import attrgetter
 from pathlib import Path
@@ -32,7 +32,7 @@ from tests.comparing import assert_same_rows, connect
 from tests.odd_snapshots import MESSAGE_OF, counted, expected_records
 from tests.odd_tables import odd_tables
 from tests.running import side_by_side
-from tests.tables import arrow_table, at, record, records, rows_of
+from tests.tables import arrow_table, at, epoch, key_of, line, record, records, rows_of
 
 TABLES = odd_tables()
 IN_LOAD_ORDER = sorted(TABLES["audit_records"], key=lambda row: row[-1])
@@ -54,19 +54,11 @@ class Inbox:
     def clock(self) -> datetime:
         return self.now
 
-    @contextmanager
-    def failing(self) -> Iterator[None]:
-        """A block whose job must die while reading its batch."""
-        healthy = self.stream
-        self.stream = healthy.where("assert_true(load_ts IS NULL, 'stopped by the test') IS NULL")
-        with pytest.raises(Exception, match="stopped by the test"):
-            yield
-        self.stream = healthy
-
     def deliver(self, rows: list[tuple]) -> None:
+        """Each file is stamped eight days before the last one, as a restore that keeps file times might do."""
         number = len(os.listdir(self._folder))
         pq.write_table(arrow_table(self._table, rows), self._folder / f"{number}.parquet")
-        os.utime(self._folder / f"{number}.parquet", (number, number))
+        os.utime(self._folder / f"{number}.parquet", (0, epoch(AS_OF - timedelta(days=8 * number))))
 
 
 class Replay(NamedTuple):
@@ -75,7 +67,7 @@ class Replay(NamedTuple):
     start: Callable[[Inbox, Dataset, Warehouse], StreamingQuery]
     source: str
     rows: list[tuple]
-    dies_at: Callable[[Warehouse], StoredTable] | None
+    dies_at: Callable[[Warehouse], StoredTable]
     result: Callable[[Warehouse], DataFrame]
     statement: str
 
@@ -120,29 +112,29 @@ REPLAYS = {
     "dedup": Replay(
         lambda inbox, _, warehouse: loads.start_dedup(inbox.stream, warehouse),
         "audit_records",
-        IN_LOAD_ORDER,
-        None,
+        IN_ANY_ORDER,
+        attrgetter("distinct_records"),
         loads.distinct_records,
         "stream_dedup_records",
     ),
     "minute facts": record_replay(
         lambda inbox, _, warehouse: windows.start_minute_facts(inbox.stream, warehouse),
-        IN_LOAD_ORDER,
+        IN_ANY_ORDER,
         "live_facts",
         "stream_minute_facts",
     ),
     "sparse health": record_replay(
         lambda inbox, data, warehouse: windows.start_sparse_health(inbox.stream, data.limits(), warehouse),
-        IN_LOAD_ORDER,
+        IN_ANY_ORDER,
         "live_health",
         "stream_health",
     ),
     "sliding lag": record_replay(
         lambda inbox, _, warehouse: windows.start_sliding_lag(inbox.stream, warehouse),
-        IN_LOAD_ORDER,
+        IN_ANY_ORDER,
         "sliding_lag",
         "stream_sliding_lag",
-    ),
+    )._replace(result=windows.sliding_lag),
     "status board": record_replay(
         lambda inbox, data, warehouse: monitors.start_status_board(inbox.stream, data.limits(), warehouse, inbox.clock),
         IN_ANY_ORDER,
@@ -160,12 +152,11 @@ REPLAYS = {
 def feed_in_batches(stopping_at):
     """Deliver rows in four batches over three days, restarting the job for each. It dies in the third."""
 
-    def run(inbox: Inbox, rows: list[tuple], start: Callable[[], StreamingQuery], dies_at: StoredTable | None) -> None:
-        crash = stopping_at(dies_at) if dies_at else inbox.failing()
+    def run(inbox: Inbox, rows: list[tuple], start: Callable[[], StreamingQuery], dies_at: StoredTable) -> None:
         for part, now in enumerate([at("00:02"), at("03:00", 9), at("11:00", 9), AS_OF]):
             inbox.now = now
             inbox.deliver(rows[len(rows) * part // 4 : len(rows) * (part + 1) // 4])
-            with crash if part == 2 else nullcontext():
+            with stopping_at(dies_at) if part == 2 else nullcontext():
                 start().awaitTermination()
 
     return run
@@ -178,8 +169,7 @@ def replayed(spark, odd_dir, tmp_path_factory, feed_in_batches, request):
     def run(name: str) -> DataFrame:
         replay, folder = REPLAYS[name], root / name.replace(" ", "_")
         inbox, warehouse = Inbox(spark, folder, replay.source), Warehouse(spark, str(folder))
-        dies_at = replay.dies_at and replay.dies_at(warehouse)
-        feed_in_batches(inbox, replay.rows, lambda: replay.start(inbox, data, warehouse), dies_at)
+        feed_in_batches(inbox, replay.rows, lambda: replay.start(inbox, data, warehouse), replay.dies_at(warehouse))
         return replay.result(warehouse)
 
     yield from side_by_side(request, run)
@@ -251,11 +241,71 @@ def test_a_restart_without_new_records_still_moves_time_on(spark, tmp_path, ware
         assert rows_of(warehouse.status_board.read(), "health_status") == [(status,)]
 
 
-@pytest.mark.parametrize("start", [windows.start_minute_facts, loads.start_dedup])
-def test_state_expires_with_the_allowed_lateness(spark, tmp_path, warehouse, start):
+def test_a_record_is_late_only_by_its_own_load_time(spark, tmp_path, warehouse):
     inbox = Inbox(spark, tmp_path)
-    too_late = record("trips", at("08:00"), at("08:00"), loaded=at("09:00:00.001"))
-    inbox.deliver([too_late, *[record("trips", at(clock), at(clock)) for clock in ("01:00", "02:00", "09:00")]])
-    query = start(inbox.stream, warehouse, lateness=timedelta(hours=1))
+    inbox.deliver([record("trips", at(fetch), at(fetch), loaded=at("09:00")) for fetch in ("07:59:59", "08:00")])
+    inbox.deliver([record("trips", at("17:00", 20), at("17:00", 20))])
+    windows.start_minute_facts(inbox.stream, warehouse, lateness=timedelta(hours=1)).awaitTermination()
+    assert rows_of(warehouse.live_facts.read(), "minute_utc") == [(at("08:00"),), (at("17:00", 20),)]
+
+
+def test_deduplication_keeps_no_state_in_the_executors(spark, tmp_path, warehouse):
+    inbox = Inbox(spark, tmp_path)
+    for _ in range(2):
+        inbox.deliver([record("trips", at("08:00"), entity=None, payload=payload) for payload in (None, "a", "a")])
+    query = loads.start_dedup(inbox.stream, warehouse)
     query.awaitTermination()
-    assert [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress] == [3, 1]
+    assert [progress.stateOperators for progress in query.recentProgress] == [[], []]
+    assert rows_of(loads.distinct_records(warehouse), "payload") == [(None,), ("a",)]
+
+
+def test_a_batch_that_is_replayed_after_it_was_stored_is_not_summed_twice(spark, tmp_path, warehouse, monkeypatch):
+    inbox, merge = Inbox(spark, tmp_path), windows.merge
+    inbox.deliver([record("trips", at("02:30"), at("02:29"))])
+
+    def merge_and_stop(*arguments) -> None:
+        merge(*arguments)
+        raise OSError("stopped after storing")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped after storing"):
+        patch.setattr(windows, "merge", merge_and_stop)
+        windows.start_sliding_lag(inbox.stream, warehouse).awaitTermination()
+    windows.start_sliding_lag(inbox.stream, warehouse).awaitTermination()
+    assert rows_of(windows.sliding_lag(warehouse), "record_count", "avg_lag_s") == [(1, 60)] * 3
+
+
+@pytest.fixture(scope="module")
+def feeds_rewritten(spark, odd_dir, tmp_path_factory, request):
+    """The feed of each row that a job writes to any of its tables for one late record of ``trips``."""
+    root, data = tmp_path_factory.mktemp("late"), Dataset(spark, odd_dir)
+    fetches = [at(f"{hour:02}:00", day) for day in (8, 9) for hour in range(0, 18, 3)]
+    on_time = [record(feed, fetch, fetch) for feed in ("trips", "vehicles", "alerts") for fetch in fetches]
+    late = [record("trips", at("03:01"), at("03:01"), loaded=AS_OF)]
+
+    def run(name: str) -> list[str]:
+        replay, folder = REPLAYS[name], root / name.replace(" ", "_")
+        inbox, warehouse = Inbox(spark, folder, replay.source), Warehouse(spark, str(folder / "warehouse"))
+        for rows in (on_time, late):
+            before = set(folder.glob("warehouse/**/*.parquet"))
+            files = [(key_of(row[1], row[0]), row[-1], line(row)) for row in rows]
+            inbox.deliver(files if replay.source == "landing_files" else rows)
+            replay.start(inbox, data, warehouse).awaitTermination()
+        written = [pq.ParquetFile(path).read() for path in set(folder.glob("warehouse/**/*.parquet")) - before]
+        return [feed for rows in written if "feed_type" in rows.column_names for feed in rows["feed_type"].to_pylist()]
+
+    yield from side_by_side(request, run)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "minute facts",
+        "sparse health",
+        "sliding lag",
+        "files to health",
+        "dense health in any order",
+        "alerts in any order",
+    ],
+)
+def test_a_late_record_rewrites_no_row_of_another_feed(feeds_rewritten, name):
+    assert set(feeds_rewritten[name].result()) == {"trips"}
