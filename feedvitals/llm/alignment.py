@@ -30,8 +30,8 @@ def patience_alignment(left: Sequence[Hashable], right: Sequence[Hashable]) -> l
         if not (here and there):
             continue
 
-        theirs = _unique_words(right, there)
-        anchors = longest_rising([(at, theirs[word]) for word, at in _unique_words(left, here).items() if word in theirs])
+        ours, theirs = _unique_words(left, here), _unique_words(right, there)
+        anchors = longest_rising([(at, theirs[word]) for word, at in ours.items() if word in theirs])
         if anchors:
             pairs.extend(anchors)
             fences = [(here.start - 1, there.start - 1), *anchors, (here.stop, there.stop)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,9 +68,8 @@ def benchmark_overlap(
     spans = F.coalesce("spans", F.array())
     n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
     overlap = probed.drop("probes").join(merged_spans(occurrences, ["row"]).join(named, "row"), "row", "left")
-    overlap = overlap.select(
-        "doc_id", "n_words", spans.alias("spans"), n_hit.alias("n_hit"), F.coalesce("item_ids", F.array()).alias("item_ids")
-    )
+    item_ids = F.coalesce("item_ids", F.array()).alias("item_ids")
+    overlap = overlap.select("doc_id", "n_words", spans.alias("spans"), n_hit.alias("n_hit"), item_ids)
     return overlap.withColumn("contaminated", (F.col("n_hit") > 0) & (F.try_divide("n_hit", "n_words") >= min_share))
 
 
@@ -167,7 +166,7 @@ class _Sieve:
         found = np.hstack(found)
         return found[:, np.argsort(found[1], kind="stable")]
 
-    def prober(self, context_words: int):
+    def prober(self, context_words: int) -> Callable[[pa.Array], pa.Array]:
         """A function from texts to their word counts and passing shingles, each with the words around it."""
 
         def probe(texts: pa.Array) -> pa.Array:
@@ -177,8 +176,9 @@ class _Sieve:
             begin = np.maximum(first - context_words, words.offsets[text])
             last = np.minimum(first + context_words, words.offsets[text + 1] - 1)
             context = excerpts(words.data, words.starts[begin], words.stops[last]).cast(pa.string())
+            position, before = first - words.offsets[text], (first - begin).astype(np.int32)
             shingles = pa.StructArray.from_arrays(
-                [tokens, first - words.offsets[text], widths.astype(np.int32), (first - begin).astype(np.int32), context],
+                [tokens, position, widths.astype(np.int32), before, context],
                 ["token", "position", "width", "before", "context"],
             )
             per_text = pa.ListArray.from_arrays(offsets_of(np.bincount(text, minlength=len(texts))), shingles)

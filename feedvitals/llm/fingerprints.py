@@ -60,7 +60,7 @@ def simhash(
     ]
     tallies = votes.groupBy(*fields).agg(F.sum("weight").alias("total"), *in_favour)
     fingerprint = F.expr(" | ".join(map(_elected_bit, range(BITS))))
-    return tallies.select(*(F.col(field).alias(key) for key, field in zip(keys, fields)), fingerprint.alias("fingerprint"))
+    return tallies.select(*fields, fingerprint).toDF(*keys, "fingerprint")
 
 
 def hamming_distance(first: Column, second: Column) -> Column:

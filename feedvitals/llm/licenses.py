@@ -10,7 +10,6 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedvitals.llm.alignment import patience_alignment
 from feedvitals.llm.arrays import WORD_BYTES, map_texts, without_unicode_punctuation

@@ -58,9 +58,8 @@ def remove_repeated_passages(
         raise ValueError("Need passages of at least 8 bytes, and at least one pass.")
     text = F.coalesce("text", F.lit("")).cast("binary")
     # The checksum tells apart different texts under one id.
-    rows = docs.select(
-        whole_row(docs, "removed", "kept"), F.col("doc_id").cast("long"), F.crc32(text).alias("checksum"), text.alias("text")
-    )
+    document = F.col("doc_id").cast("long"), F.crc32(text).alias("checksum")
+    rows = docs.select(whole_row(docs, "removed", "kept"), *document, text.alias("text"))
     spans = _repeated_spans(rows.drop("row").where(F.col("doc_id").isNotNull()), min_bytes, passes, task_bytes)
     removed = F.coalesce("spans", F.array())
     kept = F.arrow_udf(_without_spans, "binary")("text", removed)
@@ -198,7 +197,8 @@ def _earlier_matches(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Itera
         begins = _changes(repeated - np.arange(len(repeated)))
         firsts, lasts = repeated[begins], repeated[np.roll(begins, -1)]
         piece = np.searchsorted(offsets, firsts, "right") - 1
-        yield _spans(pieces.drop_columns("text").take(piece), firsts - offsets[piece], lasts + min_bytes - offsets[piece])
+        owners = pieces.drop_columns("text").take(piece)
+        yield _spans(owners, firsts - offsets[piece], lasts + min_bytes - offsets[piece])
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,4 +226,4 @@ def _without_spans(texts: pa.Array, removed: pa.Array) -> pa.Array:
         edges = [0, *(edge for span in spans for edge in (span["start"], span["stop"])), len(text)]
         return b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
 
-    return pa.array((cut(text.as_py(), spans.as_py()) for text, spans in zip(texts, removed)), texts.type, size=len(texts))
+    return pa.array([cut(text.as_py(), spans.as_py()) for text, spans in zip(texts, removed)], texts.type)

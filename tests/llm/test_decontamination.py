@@ -60,7 +60,9 @@ def test_odd_documents_and_items_match_brute_force(spark):
     alike = ["x" * 8 + middle + "x" * 8 for middle in "12"]
     items = [(1, None), (2, "?!"), (3, "ONE"), (4, "again again"), (4, "again again"), (5, ending), (6, alike[0])]
     docs = [*odd_documents(), (None, "one"), (None, "one"), (7, alike[0]), (7, alike[1])]
-    found = benchmark_overlap(with_clashing_columns(table(spark, docs)), with_clashing_columns(table(spark, items, ITEMS)))
+    found = benchmark_overlap(
+        with_clashing_columns(table(spark, docs)), with_clashing_columns(table(spark, items, ITEMS))
+    )
     assert sorted(((row.doc_id, summary(row)) for row in found.collect()), key=str) == sorted(
         ((doc_id, plain_overlap(text, items, 13, 0, 4)) for doc_id, text in docs), key=str
     )
@@ -70,11 +72,15 @@ def test_exactly_a_twentieth_is_contaminated_and_twelve_words_are_no_window(spar
     item = prose("item", 30).split()
     docs = [(1, f"{prose(1, 247)} {' '.join(item[5:18])}"), (2, f"{prose(2, 248)} {' '.join(item[5:18])}")]
     docs += [(3, " ".join(item[:12])), (4, " ".join(item[12:24])), (None, None)]
-    kept = drop_contaminated(with_clashing_columns(table(spark, docs)), table(spark, [(1, " ".join(item))], ITEMS)).collect()
+    kept = drop_contaminated(
+        with_clashing_columns(table(spark, docs)), table(spark, [(1, " ".join(item))], ITEMS)
+    ).collect()
     assert {row.doc_id for row in kept} == {2, 3, 4, None}
     assert keeps_clashing_columns(kept)
 
 
 def test_empty_tables(spark):
     assert benchmark_overlap(table(spark, []), table(spark, [(1, "a b")], ITEMS)).collect() == []
-    assert benchmark_overlap(table(spark, [(1, "a b")]), table(spark, [], ITEMS)).collect() == [(1, 2, [], 0, [], False)]
+    assert benchmark_overlap(
+        table(spark, [(1, "a b")]), table(spark, [], ITEMS)
+    ).collect() == [(1, 2, [], 0, [], False)]

@@ -19,7 +19,9 @@ from tests.llm.corpora import (
 @pytest.mark.parametrize("shingle_words", [1, 3])
 def test_weighted_votes_match_a_plain_count(spark, shingle_words):
     docs = [*odd_documents(), *((size, prose(size, size)) for size in range(1, 9)), (None, "no id at all")]
-    found = simhash(with_clashing_columns(table(spark, docs + docs[-3:]), "term", "weight"), shingle_words=shingle_words)
+    found = simhash(
+        with_clashing_columns(table(spark, docs + docs[-3:]), "term", "weight"), shingle_words=shingle_words
+    )
     assert sorted(((doc_id, bits % 2**64) for doc_id, bits in found.collect()), key=str) == sorted(
         ((doc_id, plain_simhash(text, shingle_words, by_length=True)) for doc_id, text in docs), key=str
     )
@@ -30,7 +32,9 @@ def test_likeness_falls_with_the_share_of_changed_text(spark):
     versions = [(0, own), (1, own[:-200] + other[:200]), (2, own[:2100] + other[:2100]), (3, other)]
     prints = simhash(table(spark, versions))
     first = F.lit(prints.where("doc_id = 0").first().fingerprint)
-    same, little, half, unrelated = (row[0] for row in prints.orderBy("doc_id").select(likeness(first, F.col("fingerprint"))).collect())
+    same, little, half, unrelated = (
+        row[0] for row in prints.orderBy("doc_id").select(likeness(first, F.col("fingerprint"))).collect()
+    )
     assert 1 == same > little > half > unrelated > 0.3
 
 

@@ -22,7 +22,9 @@ def plain_profile(texts: list[str], size: int) -> list[str]:
 
 def test_distances_match_a_plain_computation(spark, sample_dir):
     size, docs = 80, stored_rows(sample_dir, "documents", "doc_id", "text", "lang")[:60]
-    profiles = {lang: plain_profile([text for _, text, own in docs if own == lang], size) for lang in {doc[2] for doc in docs}}
+    profiles = {
+        lang: plain_profile([text for _, text, own in docs if own == lang], size) for lang in {doc[2] for doc in docs}
+    }
 
     def nearest(text: str) -> tuple[str, float]:
         own = plain_profile([text], size)
@@ -47,13 +49,17 @@ def test_held_out_documents_are_recognised(spark, sample_dir):
 
 
 def test_texts_without_letters_are_undetermined_and_ties_go_to_the_first_language(spark):
-    lessons = [(1, "same words", "yy"), (2, "same words", "xx"), (3, None, "null"), (4, "12", "digits"), (5, "zz", None)]
+    lessons = [
+        (1, "same words", "yy"), (2, "same words", "xx"), (3, None, "null"), (4, "12", "digits"), (5, "zz", None)
+    ]
     profiles = learn_profiles(table(spark, lessons, LABELLED))
     docs = [*odd_documents(), (None, "漢字"), (None, "漢字")]
     found = identify_languages(with_clashing_columns(table(spark, docs), "score", "verdict"), profiles).collect()
     assert profiles.languages == ("xx", "yy")
     assert Counter(row.lang_pred for row in found) == {"und": 4, "xx": len(docs) - 4}
-    assert {(row.doc_id, row.score) for row in found if row.lang_pred == "und"} == {(1001, 0), (1002, 0), (1003, 0), (1006, 0)}
+    assert {
+        (row.doc_id, row.score) for row in found if row.lang_pred == "und"
+    } == {(1001, 0), (1002, 0), (1003, 0), (1006, 0)}
     assert all(0 <= row.score <= 1 for row in found) and keeps_clashing_columns(found)
 
 

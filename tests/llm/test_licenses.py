@@ -22,7 +22,9 @@ NOTICES = {
 
 
 def matches_in(spark, texts: list[str], **options) -> list[list]:
-    return [row.licenses for row in scan_licenses(table(spark, enumerate(texts)), **options).orderBy("doc_id").collect()]
+    return [
+        row.licenses for row in scan_licenses(table(spark, enumerate(texts)), **options).orderBy("doc_id").collect()
+    ]
 
 
 @given(st.lists(st.integers(0, 20), unique=True, max_size=9))
@@ -63,7 +65,11 @@ def test_coverage_counts_the_words_that_survive_edits(spark):
 
 
 def test_notices_repeated_quoted_and_at_the_end_of_a_long_text(spark):
-    texts = ["“ALL RIGHTS RESERVED”. " * 3, f"{prose(4, 150_000)} Released under the MIT License.", "Released under the X License"]
+    texts = [
+        "“ALL RIGHTS RESERVED”. " * 3,
+        f"{prose(4, 150_000)} Released under the MIT License.",
+        "Released under the X License",
+    ]
     assert [[match.start for match in matches] for matches in matches_in(spark, texts)] == [[0, 3, 6], [150_000], []]
 
 

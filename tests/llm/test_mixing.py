@@ -28,7 +28,9 @@ def test_quotas_equal_giving_out_block_after_block(spark):
             winner = min(targets, key=lambda source: (-targets[source] / (2 * held[source] + 1), source or "~"))
             held[winner] += 1
             expected[shard, winner] += 1
-    sources = table(spark, targets.items(), "source string, target double").select(F.struct("source").alias("origin"), "target")
+    sources = table(
+        spark, targets.items(), "source string, target double"
+    ).select(F.struct("source").alias("origin"), "target")
     found = apportion(sources, 16, shards).collect()
     assert Counter({(row.shard, row.origin.source): row.blocks for row in found}) == expected
 
@@ -37,8 +39,12 @@ def test_the_excess_is_reshared_until_no_target_is_above_its_cap(spark):
     docs, weights = table(spark, corpus(a=2, b=18, c=80), DOCS), [("a", 5.0), ("b", 2.0), ("c", 1.0)]
     mix = mix_sources(docs, table(spark, weights, WEIGHTS), block_words=4, shards=5)
     rows = mix.documents().collect()
-    assert {row.source: (row.source_size, row.target) for row in rows} == {"a": (20, 60), "b": (180, 540), "c": (800, 400)}
-    assert Counter((row.source, row.taken) for row in rows) == {("a", 30): 2, ("b", 30): 18, ("c", 10): 40, ("c", 0): 40}
+    assert {
+        row.source: (row.source_size, row.target) for row in rows
+    } == {"a": (20, 60), "b": (180, 540), "c": (800, 400)}
+    assert Counter((row.source, row.taken) for row in rows) == {
+        ("a", 30): 2, ("b", 30): 18, ("c", 10): 40, ("c", 0): 40
+    }
 
     words = Counter()
     for row in rows:
@@ -46,7 +52,9 @@ def test_the_excess_is_reshared_until_no_target_is_above_its_cap(spark):
             assert 0 <= excerpt.first_word < excerpt.first_word + excerpt.words <= row.size
             words[excerpt.shard, row.source] += excerpt.words
     assert words == {(row.shard, row.source): 4 * row.blocks for row in mix.quotas().collect()}
-    assert Counter(row.doc_id for row in mix.corpus().collect()) == {row.doc_id: row.taken / 10 for row in rows if row.taken}
+    assert Counter(row.doc_id for row in mix.corpus().collect()) == {
+        row.doc_id: row.taken / 10 for row in rows if row.taken
+    }
 
 
 def test_the_seed_alone_decides_which_blocks_are_taken(spark):
@@ -77,7 +85,9 @@ def test_odd_rows_and_sources(spark):
     docs = [(*doc, None) for doc in odd_documents()]
     docs += [(None, "a b", "twice"), (None, "a b", "twice"), (1, None, "blank"), (2, "c d", "unweighed")]
     weights = [(None, 1.0), ("twice", 1.0), ("twice", 1.0), ("blank", 9.0), ("unweighed", None), ("absent", 3.0)]
-    mix = mix_sources(with_clashing_columns(table(spark, docs, DOCS), "size"), table(spark, weights, WEIGHTS), block_words=1)
+    mix = mix_sources(
+        with_clashing_columns(table(spark, docs, DOCS), "size"), table(spark, weights, WEIGHTS), block_words=1
+    )
     rows, taken = mix.documents().collect(), Counter()
     for row in rows:
         taken[row.source] += row.taken

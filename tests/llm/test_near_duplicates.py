@@ -38,7 +38,9 @@ def smallest_reachable(nodes, links) -> dict:
 def all_close_pairs(prints: list[int], radius: int):
     points = np.array(prints).view(np.uint64)
     for index, point in enumerate(points):
-        yield from ((prints[index], prints[other]) for other in np.flatnonzero(np.bitwise_count(points ^ point) <= radius))
+        yield from (
+            (prints[index], prints[other]) for other in np.flatnonzero(np.bitwise_count(points ^ point) <= radius)
+        )
 
 
 def plain_groups(docs) -> dict:

@@ -65,7 +65,10 @@ def test_texts_of_very_few_letters_match_brute_force(spark, size, passes):
 def test_boilerplate_in_every_document_is_spread_and_still_cut_exactly(spark, monkeypatch):
     crowded, find = [], repeated_passages._crowded_anchors
     monkeypatch.setattr(repeated_passages, "_crowded_anchors", lambda *args: crowded.append(find(*args)) or crowded[0])
-    docs = [(n, f"{prose(n, 9)} {prose('footer', 9)} {prose(-n, 9)} a short but very common line {prose(n / 7, 5)}") for n in range(4000)]
+    docs = [
+        (n, f"{prose(n, 9)} {prose('footer', 9)} {prose(-n, 9)} a short but very common line {prose(n / 7, 5)}")
+        for n in range(4000)
+    ]
     assert outcome(remove_repeated_passages(table(spark, docs)).collect()) == plain_removal(docs)
     assert len(crowded[0]) > 0
 

@@ -10,13 +10,22 @@ from pyspark.sql import functions as F
 
 from feedvitals.llm import queries
 from feedvitals.llm.sharding import ring_points, shard_documents, write_shards
-from tests.llm.corpora import keeps_clashing_columns, odd_documents, runs_python, stored_rows, table, with_clashing_columns
+from tests.llm.corpora import (
+    keeps_clashing_columns,
+    odd_documents,
+    runs_python,
+    stored_rows,
+    table,
+    with_clashing_columns,
+)
 
 
 def assert_even_and_gapless(rows: list, shards: int) -> None:
     loads = Counter(row.shard for row in rows)
     assert {loads[shard] for shard in range(shards)} <= {len(rows) // shards, -(-len(rows) // shards)}
-    assert sorted((row.shard, row.slot) for row in rows) == [(s, slot) for s in range(shards) for slot in range(loads[s])]
+    assert sorted((row.shard, row.slot) for row in rows) == [
+        (s, slot) for s in range(shards) for slot in range(loads[s])
+    ]
 
 
 @pytest.mark.parametrize("slack", [0, 0.1])
@@ -44,7 +53,9 @@ def test_one_more_shard_moves_few_rows(spark):
 
 
 def test_the_report_is_even_and_keeps_equal_texts_together(spark, sample_dir):
-    report, texts = queries.shard_assignment(spark, sample_dir), dict(stored_rows(sample_dir, "documents", "doc_id", "text"))
+    report, texts = queries.shard_assignment(spark, sample_dir), dict(
+        stored_rows(sample_dir, "documents", "doc_id", "text")
+    )
     assert not runs_python(report)
     rows = report.collect()
     assert_even_and_gapless(rows, 24)
