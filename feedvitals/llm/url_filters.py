@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedvitals.functions.parsing import with_column_once
 from feedvitals.llm.columns import ascii_lower, whole_row
 
 ALLOW, BLOCK = "allow", "block"
@@ -82,5 +83,5 @@ def _expand(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _hashed(rows: DataFrame, prefix_bytes: int) -> DataFrame:
-    rows = rows.withColumn("rule", F.concat("host", "path")).withColumn("digest", F.unhex(F.sha2("rule", 256)))
+    rows = with_column_once(rows.withColumn("rule", F.concat("host", "path")), "digest", F.unhex(F.sha2("rule", 256)))
     return rows.withColumn("prefix", F.substring("digest", 1, prefix_bytes))
