@@ -22,10 +22,6 @@ class Features:
     def with_measure(self, values: np.ndarray) -> Features:
         return Features(np.column_stack([self.measures, values]), self.rows, self.terms)
 
-    def subset(self, chosen: np.ndarray) -> Features:
-        kept = chosen[self.rows]
-        return Features(self.measures[chosen], np.cumsum(chosen, dtype=np.int32)[self.rows[kept]] - 1, self.terms[kept])
-
 
 @dataclass(frozen=True)
 class LinearModel:

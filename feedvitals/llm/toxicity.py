@@ -7,8 +7,9 @@ that an inflection is recognised even if no example has it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from feedvitals.session import write_and_reread
 _STEM_BYTES = (4, 6)
 _TERM_BITS = 40
 _N_MEASURES = 2
+_NO_FOLD = -1
+_MODEL = "left_out int, bias double, measure_weights array<double>, term_weights array<double>"
 # The G statistic that chance exceeds for one term in 10,000.
 _SIGNIFICANT = 15.1
 
@@ -63,7 +66,7 @@ def train_chain(
 
     The examples are the ``max_examples`` labelled documents with the lowest hash of their id. Spark
     counts their terms and keeps, per category, up to ``max_terms`` that are significantly more common
-    in it. Only the examples' occurrences of those terms reach the driver, where the models are fitted.
+    in it. Each model is fitted on those terms in a task of its own, and only its weights are collected.
 
     A model would trust its predecessors too much if it saw their predictions for their own training
     rows. So each example's probabilities come from models that were fitted on the other ``folds``.
@@ -77,20 +80,16 @@ def train_chain(
         raise ValueError("Need at least two folds and one category.")
     examples = write_and_reread(_examples(docs, labels, categories, max_examples))
     vocabulary = _vocabulary(examples, len(categories), max_terms)
-    features, answers, fold_of = _training_set(examples, vocabulary, len(categories), folds)
-
-    def fit(answer: np.ndarray, among: np.ndarray | bool) -> LinearModel:
-        known = ~np.isnan(answer) & among
-        return fit_logistic(features.subset(known), answer[known], len(vocabulary), l1, l2)
+    examples = _over_vocabulary(examples, vocabulary).withColumn("fold", F.pmod("digest", F.lit(folds)).cast("int"))
+    fit = partial(fit_logistic, n_terms=len(vocabulary), l1=l1, l2=l2)
 
     models = []
-    for answer in answers.T:
-        models.append(fit(answer, True))
-        if len(models) < len(categories):
-            out_of_fold = np.zeros(len(answer))
-            for held_out in (fold_of == fold for fold in range(folds)):
-                out_of_fold[held_out] = fit(answer, ~held_out).probabilities(features.subset(held_out))
-            features = features.with_measure(out_of_fold)
+    for category in range(len(categories)):
+        has_successor = category + 1 < len(categories)
+        *by_fold, on_all = _fit_in_tasks(examples, category, folds if has_successor else 0, fit)
+        models.append(on_all)
+        if has_successor:
+            examples = write_and_reread(_with_out_of_fold_probability(examples, by_fold))
     return ClassifierChain(tuple(categories), vocabulary, tuple(models))
 
 
@@ -137,8 +136,8 @@ def _vocabulary(examples: DataFrame, n_categories: int, max_terms: int) -> np.nd
     answers = [F.col("answers")[index].alias(f"answer{index}") for index in range(n_categories)]
     names = [f"answer{index}" for index in range(n_categories)]
     base_rates = examples.select(*answers).agg(*map(F.avg, names)).first()
-    tallies = examples.select(*answers, F.explode("terms").alias("term")).groupBy("term")
-    tallies = tallies.agg(*(F.struct(F.count(name).alias("n"), F.avg(name).alias("rate")).alias(name) for name in names))
+    rates = [F.struct(F.count(name).alias("n"), F.avg(name).alias("rate")).alias(name) for name in names]
+    tallies = examples.select(*answers, F.explode("terms").alias("term")).groupBy("term").agg(*rates)
 
     def evidence(name: str, base: float) -> Column:
         n, rate = F.col(name)["n"], F.col(name)["rate"]
@@ -150,23 +149,51 @@ def _vocabulary(examples: DataFrame, n_categories: int, max_terms: int) -> np.nd
         return np.zeros(0, np.int64)
     scores = tallies.select("term", *(evidence(name, base) for name, base in learnable.items()))
     scores = write_and_reread(scores.where(F.array_max(F.array(*learnable)) > _SIGNIFICANT))
-    best = (scores.where(F.col(name) > _SIGNIFICANT).orderBy(F.desc(name), "term").limit(max_terms) for name in learnable)
-    return np.unique(np.concatenate([terms.toArrow()["term"].to_numpy() for terms in best]))
-
+    ranked = (scores.where(F.col(name) > _SIGNIFICANT).orderBy(F.desc(name), "term") for name in learnable)
+    return np.unique(np.concatenate([terms.limit(max_terms).toArrow()["term"].to_numpy() for terms in ranked]))
 
-def _training_set(
-    examples: DataFrame, vocabulary: np.ndarray, n_categories: int, folds: int
-) -> tuple[Features, np.ndarray, np.ndarray]:
-    """The examples' features over the vocabulary, their answers with NaN for unknown, and their folds."""
 
+def _over_vocabulary(examples: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     @F.arrow_udf("array<int>")
     def numbers(terms: pa.Array) -> pa.Array:
-        return _term_lists(_numbered(_from_lists(np.zeros((len(terms), 0)), terms), vocabulary))
+        return _term_lists(_numbered(Features(np.zeros((len(terms), 0)), *_pairs(terms)), vocabulary))
+
+    return examples.withColumn("terms", numbers("terms"))
+
+
+def _fit_in_tasks(
+    examples: DataFrame, category: int, folds: int, fit: Callable[[Features, np.ndarray], LinearModel]
+) -> list[LinearModel]:
+    """One category's models, fitted side by side: one without each of the ``folds``, then one on all examples."""
+    left_out = [*range(folds), _NO_FOLD]
+
+    def fit_one(copy: pa.Table) -> pa.Table:
+        copy = copy.sort_by("digest")
+        features = _from_lists(copy["measures"].combine_chunks(), copy["terms"].combine_chunks())
+        model = vars(fit(features, copy["answer"].to_numpy()))
+        return pa.table({"left_out": copy["left_out"][:1], **{name: [value] for name, value in model.items()}})
+
+    known = examples.withColumn("answer", F.col("answers")[category]).where(F.isnotnull("answer"))
+    copies = known.withColumn("left_out", F.explode(F.lit(left_out))).where(F.col("fold") != F.col("left_out"))
+    copies = copies.repartitionById(len(left_out), "left_out").groupBy("left_out")
+    rows = copies.applyInArrow(fit_one, _MODEL).collect()
+    fitted = {fold: LinearModel(bias, *map(np.array, weights)) for fold, bias, *weights in rows}
 
-    table = examples.withColumn("terms", numbers("terms")).toArrow().sort_by("digest")
-    measures = pc.list_flatten(table["measures"]).to_numpy().reshape(-1, _N_MEASURES)
-    answers = pc.list_flatten(table["answers"]).to_numpy().reshape(-1, n_categories)
-    return _from_lists(measures, table["terms"].combine_chunks()), answers, table["digest"].to_numpy() % folds
+    nothing = np.zeros(0, np.int64)
+    uninformed = partial(fit, Features(np.zeros((0, _N_MEASURES + category)), nothing, nothing), nothing)
+    return [fitted.get(fold) or uninformed() for fold in left_out]
+
+
+def _with_out_of_fold_probability(examples: DataFrame, by_fold: Sequence[LinearModel]) -> DataFrame:
+    """Add to each example's measures what the model that never saw its fold predicts."""
+
+    @F.arrow_udf("double")
+    def predict(fold: pa.Array, measures: pa.Array, terms: pa.Array) -> pa.Array:
+        features = _from_lists(measures, terms)
+        predictions = np.stack([model.probabilities(features) for model in by_fold])
+        return pa.array(predictions[fold.to_numpy(), np.arange(len(fold))])
+
+    return examples.withColumn("measures", F.array_append("measures", predict("fold", "measures", "terms")))
 
 
 def _features(texts: pa.Array) -> Features:
@@ -196,6 +223,10 @@ def _term_lists(features: Features) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(lengths), features.terms)
 
 
-def _from_lists(measures: np.ndarray, terms: pa.Array) -> Features:
+def _from_lists(measures: pa.Array, terms: pa.Array) -> Features:
+    return Features(measures.flatten().to_numpy().reshape(len(measures), -1), *_pairs(terms))
+
+
+def _pairs(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     rows = np.repeat(np.arange(len(terms), dtype=np.int32), terms.value_lengths().to_numpy())
-    return Features(measures, rows, terms.flatten().to_numpy())
+    return rows, terms.flatten().to_numpy()

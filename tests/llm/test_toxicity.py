@@ -49,32 +49,38 @@ def test_a_later_model_relies_on_the_earlier_probabilities(chain):
     assert min(chain.models[-1].measure_weights[2:]) > 2
 
 
-def test_later_models_learn_from_predictions_of_models_that_never_saw_the_row(spark, monkeypatch):
-    fits = []
+@pytest.fixture
+def fits(monkeypatch) -> list[tuple[list, list]]:
+    """The examples and the models of each category that is fitted."""
+    seen, fit_in_tasks = [], toxicity._fit_in_tasks
 
-    def recording(features, *arguments):
-        fits.append((features, fit_logistic(features, *arguments)))
-        return fits[-1][1]
+    def recording(examples, *arguments):
+        seen.append((examples.orderBy("digest").collect(), fit_in_tasks(examples, *arguments)))
+        return seen[-1][1]
+
+    monkeypatch.setattr(toxicity, "_fit_in_tasks", recording)
+    return seen
 
-    monkeypatch.setattr(toxicity, "fit_logistic", recording)
-    docs, labels = labelled_corpus(range(200))
-    # Each text gets a length of its own, by which its row can be recognised.
-    docs = [(doc_id, text + " pad" * 3 * doc_id) for doc_id, text in docs]
-    train_chain(table(spark, docs), table(spark, labels, LABELS), CATEGORIES[:2], folds=3)
 
-    (everything, _), *by_fold, (chained, _) = fits
-    unseen = [~np.isin(everything.measures[:, 0], seen.measures[:, 0]) for seen, _ in by_fold]
-    assert len(by_fold) == 3 and (sum(unseen) == 1).all()
-    for rows, (_, model) in zip(unseen, by_fold):
-        assert chained.measures[rows, -1] == pytest.approx(model.probabilities(everything)[rows])
+def test_later_models_learn_from_predictions_of_models_that_never_saw_the_row(spark, fits):
+    def features_of(examples: list) -> Features:
+        pairs = [(row, term) for row, example in enumerate(examples) for term in example.terms]
+        return Features(np.array([example.measures[:2] for example in examples]), *np.array(pairs).T)
+
+    docs, labels = labelled_corpus(range(200))
+    chain = train_chain(table(spark, docs), table(spark, labels, LABELS), CATEGORIES[:2], folds=3, l1=0.1, l2=0.1)
+    chained, _ = fits[1]
+    for fold in range(3):
+        unseen, others = ([row for row in chained if (row.fold == fold) == held_out] for held_out in (True, False))
+        answers = np.array([row.answers[0] for row in others])
+        model = fit_logistic(features_of(others), answers, len(chain.vocabulary), 0.1, 0.1)
+        assert [row.measures[2] for row in unseen] == pytest.approx(model.probabilities(features_of(unseen)))
 
 
-def test_the_sample_is_bounded(spark, monkeypatch):
-    sizes = []
-    monkeypatch.setattr(toxicity, "fit_logistic", lambda features, labels, *rest: sizes.append(len(labels)))
+def test_the_sample_is_bounded(spark, fits):
     docs, labels = labelled_corpus(range(100))
     train_chain(table(spark, docs), table(spark, labels, LABELS), ["insult"], max_examples=30)
-    assert sizes == [30]
+    assert [len(examples) for examples, _ in fits] == [30]
 
 
 def test_the_fit_reaches_the_minimum_of_its_loss():
