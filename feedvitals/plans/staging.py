@@ -65,7 +65,8 @@ def _new_lines(raw: Raw, table: StoredTable, until: datetime) -> tuple[DataFrame
 
     # Two narrow columns show where the new loads begin, so the lines of older ones are not even read.
     known = table.read().select(_LOAD)
-    oldest = lines.select(_LOAD).join(known, _LOAD, "left_anti").agg(utc_from_instant(F.min("load_ts"))).first()[0]
+    candidates = lines if isinstance(raw, StoredTable) else lines.select(_LOAD).join(known, _LOAD, "left_anti")
+    oldest = candidates.agg(utc_from_instant(F.min("load_ts"))).first()[0]
     if oldest is None:
         return None, marks
     return loaded_since(lines, oldest).join(loaded_since(known, oldest), _LOAD, "left_anti"), marks

@@ -31,7 +31,7 @@ from feedvitals.streaming.runner import start, with_heartbeat
 
 Clock = Callable[[], datetime]
 
-_FIRST_BUCKET, _JUDGED_AT, _STATES_VERSION = "first_bucket", "judged_at", "states_version"
+_FIRST_BUCKET, _JUDGED_AT = "first_bucket", "judged_at"
 _BUCKET = timedelta(minutes=BUCKET_MINUTES)
 
 
@@ -87,32 +87,20 @@ def advance_dense_health(
     buckets. The stored bucket before that sums up all older history, which is therefore never read again.
     """
     states, dense = warehouse.bucket_state, warehouse.live_dense_health
-    merge(states, bucket_state(as_evidence(require_poll(records))), bucket_state)
-
     first = dense.time_mark(_FIRST_BUCKET) or floor_moment(since, BUCKET_MINUTES * MINUTE)
     graded_until = dense.time_mark(_JUDGED_AT) or first
     end = max(graded_until, floor_moment(now, BUCKET_MINUTES * MINUTE))
-    taken = dense.mark(_STATES_VERSION, 0)
-    changed_days = states.days(since=taken)
-    begin = max(first, min([graded_until, *map(datetime.fromisoformat, changed_days)]))
-    if begin >= end:
-        return
-
-    changes = states.read(since=taken).groupBy("feed_type").agg(F.min("bucket_start_utc").alias("changed"))
-    resume = F.greatest(F.least("changed", utc_lit(graded_until)), utc_lit(first)).alias("resume")
-    feeds = limits.select("feed_type").distinct().join(changes, "feed_type", "left").select("feed_type", resume)
-    is_due = F.col("bucket_start_utc") >= F.col("resume")
 
-    evidence = states.read(states.days(begin.date().isoformat() if begin > first else "")).join(feeds, "feed_type")
-    evidence = evidence.where(is_due | (F.col("resume") == utc_lit(first))).select("feed_type", *CLOCKS)
-    if dense.exists():
-        before = dense.read(dense.days((begin - _BUCKET).date().isoformat()))
-        last_kept = feeds.withColumn("bucket_start_utc", plus_seconds("resume", -BUCKET_MINUTES * MINUTE))
-        evidence = evidence.unionByName(before.join(last_kept, list(dense.key), "left_semi").select(evidence.columns))
-
-    graded = dense_health(evidence, limits, Span(begin, end))
-    marks = {_FIRST_BUCKET: first, _JUDGED_AT: end, _STATES_VERSION: states.version()}
-    dense.patch(graded.join(feeds, "feed_type").where(is_due).select(graded.columns), marks)
+    with persisted(bucket_state(as_evidence(require_poll(records)))) as updates:
+        merge(states, updates, bucket_state)
+        begin = max(first, min([graded_until, *map(datetime.fromisoformat, states.days_of(updates))]))
+        if begin < end:
+            changes = updates.groupBy("feed_type").agg(F.min("bucket_start_utc").alias("changed"))
+            resume = F.greatest(F.least("changed", utc_lit(graded_until)), utc_lit(first)).alias("resume")
+            feeds = limits.select("feed_type").distinct().join(changes, "feed_type", "left").select("feed_type", resume)
+            graded = dense_health(_evidence_to_resume(feeds, warehouse, first, begin), limits, Span(begin, end))
+            due = graded.join(feeds, "feed_type").where(F.col("bucket_start_utc") >= F.col("resume"))
+            dense.patch(due.select(graded.columns), {_FIRST_BUCKET: first, _JUDGED_AT: end})
 
 
 def advance_alerts(records: DataFrame, limits: DataFrame, warehouse: Warehouse, now: datetime) -> None:
@@ -144,3 +132,19 @@ def advance_alerts(records: DataFrame, limits: DataFrame, warehouse: Warehouse,
             alerts.overwrite(stale_alerts(silences.read(), now), {_JUDGED_AT: now})
         else:
             revise(alerts, open_to_change(alerts), stale_alerts(open_to_change(silences), now), {_JUDGED_AT: now})
+
+
+def _evidence_to_resume(feeds: DataFrame, warehouse: Warehouse, first: datetime, begin: datetime) -> DataFrame:
+    """Each feed's states from its ``resume`` time on, none of which is before ``begin``, and its bucket before that.
+
+    A feed that resumes at the ``first`` bucket has none before it, and gets all its older states instead.
+    """
+    states, dense = warehouse.bucket_state, warehouse.live_dense_health
+    needed = (F.col("bucket_start_utc") >= F.col("resume")) | (F.col("resume") == utc_lit(first))
+    evidence = states.read(states.days(begin.date().isoformat() if begin > first else ""))
+    evidence = evidence.join(feeds, "feed_type").where(needed).select("feed_type", *CLOCKS)
+    if not dense.exists():
+        return evidence
+    last_kept = feeds.withColumn("bucket_start_utc", plus_seconds("resume", -BUCKET_MINUTES * MINUTE))
+    before = dense.read(dense.days((begin - _BUCKET).date().isoformat())).join(last_kept, list(dense.key), "left_semi")
+    return evidence.unionByName(before.select(evidence.columns))

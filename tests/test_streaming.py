@@ -214,6 +214,17 @@ def test_an_alert_opens_closes_splits_and_is_withdrawn(spark, warehouse):
     assert advance("10:12:00", "10:02", "10:07") == []
 
 
+def test_consolidating_its_state_makes_dense_health_regrade_nothing(spark, warehouse):
+    def advance(now: str, *polls: tuple) -> None:
+        monitors.advance_dense_health(records(spark, polls), default_limits(spark), warehouse, at("10:00"), at(now))
+
+    advance("10:30", record("trips", at("10:00"), at("10:00")))
+    advance("11:00", record("trips", at("10:40"), at("10:40")))
+    warehouse.bucket_state.consolidate()
+    advance("11:05")
+    assert rows_of(warehouse.live_dense_health.read(since=2), "bucket_start_utc") == [(at("11:00"),)]
+
+
 def test_a_running_stream_writes_failing_buckets_while_nothing_arrives(spark, tmp_path, warehouse):
     inbox, table = Inbox(spark, tmp_path), warehouse.live_dense_health
     inbox.now = at("10:05")
