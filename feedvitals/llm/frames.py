@@ -46,6 +46,13 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> Data
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
+def join_copies(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join ``table``, which has one row per ``key``, and number each key's rows from 0 as ``copy``, in one shuffle."""
+    # A struct that was read back from Parquet has nullable fields. A cast inside the join would cost a second shuffle.
+    aligned = rows.withColumn(key, F.col(key).cast(table.schema[key].dataType))
+    return aligned.join(table, key).withColumn("copy", F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1)
+
+
 def merged_spans(spans: DataFrame, document: Sequence[str]) -> DataFrame:
     """Per document, ``spans``: its half-open ranges ``start`` to ``stop`` in order, joined where they touch."""
     in_order = Window.partitionBy(*document).orderBy("start", "stop")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedvitals.llm.columns import whole_row
 from feedvitals.llm.fingerprints import simhash
-from feedvitals.llm.frames import look_up
+from feedvitals.llm.frames import join_copies, look_up
 from feedvitals.llm.vantage_trees import spanning_links
 from feedvitals.operators.components import with_components
 from feedvitals.session import write_and_reread
@@ -46,8 +46,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     firsts = write_and_reread(firsts.select(F.struct("doc_id", "text_hash").alias("key")))
 
     rows = docs.select(whole_row(docs), F.struct("doc_id", _text_hash()).alias("key"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return rows.join(firsts, "key", "left_semi").withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
+    return join_copies(rows, firsts, "key").where(F.col("copy") == 0).select("row.*")
 
 
 def _text_hash() -> Column:

@@ -7,11 +7,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedvitals.llm.columns import quotient, whole_row
-from feedvitals.llm.frames import look_up, with_offsets
+from feedvitals.llm.frames import join_copies, look_up, with_offsets
 from feedvitals.session import write_and_reread
 
 # The ring is swept three times: to place the keys of several rows, the keys of one row, and what overflowed last.
@@ -55,8 +55,7 @@ def shard_documents(
     cell_size = total // (shards * virtual_nodes) + 1
     first, last = F.col("first_rank"), F.col("first_rank") + F.col("size") - 1
     cells = grants.withColumn("cell", F.explode(F.sequence(quotient(first, cell_size), quotient(last, cell_size))))
-    copy = F.row_number().over(Window.partitionBy("place").orderBy("place")) - 1
-    rows = rows.join(ranked.select("place", "offset"), "place").select("row", (F.col("offset") + copy).alias("rank"))
+    rows = join_copies(rows, ranked.select("place", "offset"), "place").select("row", F.expr("offset + copy AS rank"))
     rank = F.col("rank")
     granted = rows.join(F.broadcast(cells), (quotient(rank, cell_size) == F.col("cell")) & rank.between(first, last))
     return granted.select("row.*", "shard", (F.col("first_slot") + rank - first).alias("slot"))
@@ -85,7 +84,7 @@ def _with_laps(places: DataFrame) -> DataFrame:
 
 
 def _sweep(points: DataFrame, shards: int, total: int, slack: float) -> DataFrame:
-    """Go round the ring. Each point grants slots to as many of the waiting rows as its shard has room for."""
+    """Walk the ring. Each point grants slots to as many of the waiting rows as its shard has room for."""
 
     def capacity(shard: Column) -> Column:
         if slack:

@@ -5,8 +5,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from feedvitals.llm.frames import look_up, merged_spans, with_offsets
-from feedvitals.session import setting
+from feedvitals.llm.frames import join_copies, look_up, merged_spans, with_offsets
+from feedvitals.session import setting, write_and_reread
 from tests.llm.corpora import table
 
 
@@ -28,6 +28,14 @@ def test_a_salted_lookup_is_a_left_join(spark):
     assert Counter(row.value for row in look_up(rows, values, "key", "id").collect()) == {1: 1000, 2: 1, None: 1000}
 
 
+def test_copies_are_joined_and_numbered_with_one_shuffle_of_each_side(spark):
+    rows = spark.range(6).select(F.struct(F.xxhash64(F.col("id") % 3).alias("hash")).alias("key"))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        joined = join_copies(rows, write_and_reread(rows.limit(1)), "key")
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert sorted(row.copy for row in joined.collect()) == [0, 1]
+
+
 def test_spans_that_overlap_nest_or_touch_are_joined(spark):
     spans = [(1, 0, 10), (1, 2, 3), (1, 2, 3), (1, 10, 12), (1, 13, 30), (1, 14, 15), (1, 40, 41), (2, 5, 6)]
     merged = merged_spans(table(spark, spans, "id int, start long, stop long"), ["id"])
