@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedvitals.llm.columns import quotient, whole_row, word_count
-from feedvitals.llm.frames import with_offsets
+from feedvitals.llm.frames import join_copies, with_offsets
 from feedvitals.session import write_and_reread
 
 _ADDED = ("size", "source_size", "target", "taken", "excerpts")
@@ -19,33 +19,43 @@ _ADDED = ("size", "source_size", "target", "taken", "excerpts")
 class Mix:
     """What :func:`mix_sources` decided."""
 
+    _rows: DataFrame
+    _places: DataFrame
     _quotas: DataFrame
-    _choices: DataFrame
 
     def quotas(self) -> DataFrame:
         """Per ``shard`` and ``source``: the number of ``blocks``, and the ``first_block`` of the source to use."""
         return self._quotas.select("shard", "origin.source", "first_block", "blocks")
 
-    def documents(self) -> DataFrame:
-        """Every input row, with five columns that replace any of the same name.
+    def documents(self, *columns: str) -> DataFrame:
+        """Every input row, or just some ``columns`` of it, with five more that replace any of the same name.
 
         ``size`` and ``source_size`` are its own words and its source's, ``target`` is the source's, and
         ``taken`` is the words that the mix takes from the row, repeats counted. ``excerpts`` says where
         they go, as (``shard``, ``first_word``, ``words``).
         """
-        rows = self._choices.select("row.*")
-        kept = [F.col("row")[name].alias(name) for name in rows.drop(*_ADDED).columns]
-        return self._choices.select(*kept, *_ADDED)
+        names = columns or self._rows.select("row.*").drop(*_ADDED).columns
+        rows = self._rows.withColumn("row", F.struct(*(F.col("row")[name].alias(name) for name in names)))
+        return self._with_choices(rows).select("row.*", *_ADDED)
 
     def corpus(self) -> DataFrame:
         """The input rows, unchanged, each as many times as the mix takes it.
 
         No text is cut: the one document in which a source's last block ends is rounded to whole copies.
         """
-        taken = self._choices.where(F.col("taken") > 0)
+        taken = self._with_choices(self._rows).where(F.col("taken") > 0)
         copies = F.round(F.col("taken") / F.col("size")).cast("int")
         return taken.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
 
+    def _with_choices(self, rows: DataFrame) -> DataFrame:
+        taken = F.aggregate("excerpts.words", F.lit(0).cast("long"), lambda total, words: total + words)
+        return (
+            join_copies(rows, self._places, "place")
+            .withColumn("offset", F.col("offset") + F.col("copy") * F.col("size"))
+            .withColumn("excerpts", F.transform(_overlapping("size"), _excerpt))
+            .withColumn("taken", taken)
+        )
+
 
 def mix_sources(
     docs: DataFrame,
@@ -84,19 +94,11 @@ def mix_sources(
     # The plans are joined in a step of their own, where Spark can split a source that holds most rows.
     lined_up = with_offsets(places, ["place"], F.col("words"), within=["origin"])
     lined_up = write_and_reread(lined_up.join(plans, "origin").withColumn("stretches", _overlapping("words")))
-    copy = F.row_number().over(Window.partitionBy("place").orderBy("place")) - 1
-    choices = (
-        docs.select(whole_row(docs), place)
-        .join(lined_up, "place")
-        .withColumn("offset", F.col("offset") + copy * F.col("size"))
-        .withColumn("excerpts", F.transform(_overlapping("size"), _excerpt))
-        .withColumn("taken", F.aggregate("excerpts.words", F.lit(0).cast("long"), lambda total, words: total + words))
-    )
-    return Mix(quotas, choices)
+    return Mix(docs.select(whole_row(docs), place), lined_up, quotas)
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Weigh the sources in the order of their code points, null last, by going round ``cycle``."""
+    """Weigh the sources in the order of their code points, null last, by repeating ``cycle``."""
     sources = with_offsets(docs.select("source").distinct(), [F.col("source").asc_nulls_last()])
     weight = F.lit([float(weight) for weight in cycle])[(F.col("offset") % len(cycle)).cast("int")]
     return sources.select("source", weight.alias("weight"))
@@ -161,12 +163,12 @@ def _with_targets(places: DataFrame, weights: DataFrame, budget_share: float, ma
 
 def _stretches(quotas: DataFrame, sources: DataFrame, block_words: int, max_repeats: int) -> DataFrame:
     """Per source, the ranges of its words that go to each shard. There is at most one more per repeat than shards."""
-    rounds = quotas.where(F.col("blocks") > 0).join(sources, "origin")
-    rounds = rounds.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
+    repeats = quotas.where(F.col("blocks") > 0).join(sources, "origin")
+    repeats = repeats.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
     start = F.col("first_block") * block_words - F.col("repeat") * F.col("source_size")
     stop = start + F.col("blocks") * block_words
     stretch = F.struct("shard", start.alias("start"), stop.alias("stop"))
-    within_source = rounds.where((stop > 0) & (start < F.col("source_size")))
+    within_source = repeats.where((stop > 0) & (start < F.col("source_size")))
     return within_source.groupBy("origin").agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
 
 

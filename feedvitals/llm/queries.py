@@ -132,4 +132,4 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document for a mix of the corpus's size, under ``SOURCE_WEIGHTS`` and three repeats."""
     docs = read_table(spark, data_dir, "documents")
     mix = mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS), budget_share=1.0, max_repeats=3, shards=SHARDS)
-    return mix.documents().select("doc_id", "size", "source_size", "target", "taken")
+    return mix.documents("doc_id").drop("excerpts")
