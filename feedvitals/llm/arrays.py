@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 WORD_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 
 _SLICE_BYTES = 1 << 18
+_EXCERPTS_AT_ONCE = 1 << 13
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -63,7 +64,9 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def excerpts(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
     """The byte ranges of ``data`` as binary values. They may overlap."""
     lengths = stops - starts
-    buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(data[ranges(starts, lengths)])]
+    blocks = [slice(first, first + _EXCERPTS_AT_ONCE) for first in range(0, len(starts), _EXCERPTS_AT_ONCE)]
+    gathered = b"".join(data[ranges(starts[block], lengths[block])].tobytes() for block in blocks)
+    buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(gathered)]
     return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).cast(pa.binary())
 
 

@@ -68,7 +68,7 @@ def _usable(rules: DataFrame) -> DataFrame:
 def _expand(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each URL's host suffixes and path prefixes, in just the sizes that rules have.
 
-    So the longest rule bounds both the two lists that the driver sees and the expansion of any URL.
+    So the longest rule bounds both the two lists that are collected and the expansion of any URL.
     """
     sizes = rules.agg(F.collect_set(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))).first()
     labels, lengths = (F.lit(sorted(values)).cast("array<int>") for values in sizes)

@@ -43,7 +43,7 @@ def spanning_links(
 
     The ``fingerprint`` values must be distinct and not null. Each shard finds all its close pairs and
     returns only a spanning forest of them, so a dense cluster gives few edges. Shards hold about
-    ``shard_size`` fingerprints at most. The driver sees up to ``sample_size``, never much over an
+    ``shard_size`` fingerprints at most. Up to ``sample_size`` are collected, never much over an
     eighth of them; the sample decides how even the shards are, but not what is found.
     """
     count, partitions = fingerprints.count(), shuffle_partitions(fingerprints.sparkSession)
