@@ -7,6 +7,8 @@ table passes through every stage; the operators' docstrings say more about odd r
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedvitals.llm.decontamination import drop_contaminated
@@ -14,9 +16,9 @@ from feedvitals.llm.inputs import read_table
 from feedvitals.llm.mixing import cycled_weights, mix_sources
 from feedvitals.llm.near_duplicates import drop_near_duplicates
 from feedvitals.llm.queries import SHARDS, SOURCE_WEIGHTS, toxicity_chain
-from feedvitals.llm.sharding import shard_documents
+from feedvitals.llm.sharding import shard_documents, write_shards
 from feedvitals.llm.toxicity import drop_toxic
-from feedvitals.session import write_and_reread
+from feedvitals.session import build_session, write_and_reread
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = write_and_reread(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new folder for the shards")
+    arguments = parser.parse_args()
+    write_shards(run(build_session(), arguments.data), arguments.out)
