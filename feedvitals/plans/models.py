@@ -94,7 +94,8 @@ def update_sparse_health(limits: DataFrame, warehouse: Warehouse, run: ModelRun)
 def high_water_mark(table: StoredTable) -> datetime:
     """The greatest time in a table's day column, read from its newest day; the epoch if there is none."""
     newest_day = [day for day in table.days() if day != UNDATED][-1:]
-    return table.read(newest_day).agg(F.max(table.day_column)).first()[0] or EPOCH
+    newest = table.read(newest_day).select(table.day_column).orderBy(F.desc(table.day_column)).first()
+    return newest[0] if newest else EPOCH
 
 
 def update_models(raw: Raw, limits: DataFrame, warehouse: Warehouse, run: ModelRun) -> None:
