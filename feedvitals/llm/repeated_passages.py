@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedvitals.llm.arrays import combined_hash, eight_bytes, excerpts, flat_bytes, ranges, slices
+from feedvitals.llm.arrays import combined_hash, eight_bytes, excerpts, flat_bytes, offsets_of, ranges, slices
 from feedvitals.llm.columns import whole_row
 from feedvitals.llm.frames import merged_spans
 from feedvitals.llm.suffix_arrays import longest_previous_factors
@@ -186,19 +186,35 @@ def _earlier_matches(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Itera
         # A piece that is alone with its anchor has nothing to be compared with.
         begins = _changes(pieces["anchor"].to_numpy())
         pieces = pieces.filter(~(begins & np.roll(begins, -1)))
-        if not len(pieces):
-            continue
-        data, offsets = flat_bytes(pieces["text"])
-        n_suffixes = np.diff(offsets) - min_bytes + 1
-        starts = ranges(offsets[:-1], n_suffixes)
-        factors = longest_previous_factors(data, starts, np.repeat(pieces["doc_id"].to_numpy(), n_suffixes), min_bytes)
-
-        repeated = starts[factors >= min_bytes]
-        begins = _changes(repeated - np.arange(len(repeated)))
-        firsts, lasts = repeated[begins], repeated[np.roll(begins, -1)]
-        piece = np.searchsorted(offsets, firsts, "right") - 1
-        owners = pieces.drop_columns("text").take(piece)
-        yield _spans(owners, firsts - offsets[piece], lasts + min_bytes - offsets[piece])
+        if len(pieces):
+            yield _matches_among(pieces, min_bytes)
+
+
+def _matches_among(pieces: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
+    """Equal pieces of one document share their matches, so a text that keeps repeating itself is sorted once."""
+    documents = np.unique(pieces["doc_id"].to_numpy(), return_inverse=True)[1]
+    kinds = documents * len(pieces) + pc.dictionary_encode(pieces["text"]).indices.to_numpy()
+    _, distinct, twin = np.unique(kinds, return_index=True, return_inverse=True)
+    matched, starts, stops = _repeated_ranges(pieces.take(distinct), min_bytes)
+
+    counts = np.bincount(matched, minlength=len(distinct))
+    shared = ranges(offsets_of(counts)[twin], counts[twin])
+    owners = pieces.drop_columns("text").take(np.repeat(np.arange(len(pieces)), counts[twin]))
+    return _spans(owners, starts[shared], stops[shared])
+
+
+def _repeated_ranges(pieces: pa.RecordBatch, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The piece, start and stop of each run of suffixes with a long enough factor in an earlier document."""
+    data, offsets = flat_bytes(pieces["text"])
+    n_suffixes = np.diff(offsets) - min_bytes + 1
+    starts = ranges(offsets[:-1], n_suffixes)
+    factors = longest_previous_factors(data, starts, np.repeat(pieces["doc_id"].to_numpy(), n_suffixes), min_bytes)
+
+    repeated = starts[factors >= min_bytes]
+    begins = _changes(repeated - np.arange(len(repeated)))
+    firsts, lasts = repeated[begins], repeated[np.roll(begins, -1)]
+    piece = np.searchsorted(offsets, firsts, "right") - 1
+    return piece, firsts - offsets[piece], lasts + min_bytes - offsets[piece]
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

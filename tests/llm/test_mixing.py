@@ -28,10 +28,8 @@ def test_quotas_equal_giving_out_block_after_block(spark):
             winner = min(targets, key=lambda source: (-targets[source] / (2 * held[source] + 1), source or "~"))
             held[winner] += 1
             expected[shard, winner] += 1
-    sources = table(
-        spark, targets.items(), "source string, target double"
-    ).select(F.struct("source").alias("origin"), "target")
-    found = apportion(sources, 16, shards).collect()
+    sources = table(spark, targets.items(), "source string, target double")
+    found = apportion(sources.withColumn("origin", F.struct("source")), 16, shards).collect()
     assert Counter({(row.shard, row.origin.source): row.blocks for row in found}) == expected
 
 
@@ -39,12 +37,10 @@ def test_the_excess_is_reshared_until_no_target_is_above_its_cap(spark):
     docs, weights = table(spark, corpus(a=2, b=18, c=80), DOCS), [("a", 5.0), ("b", 2.0), ("c", 1.0)]
     mix = mix_sources(docs, table(spark, weights, WEIGHTS), block_words=4, shards=5)
     rows = mix.documents().collect()
-    assert {
-        row.source: (row.source_size, row.target) for row in rows
-    } == {"a": (20, 60), "b": (180, 540), "c": (800, 400)}
-    assert Counter((row.source, row.taken) for row in rows) == {
-        ("a", 30): 2, ("b", 30): 18, ("c", 10): 40, ("c", 0): 40
-    }
+    targets = {row.source: (row.source_size, row.target) for row in rows}
+    assert targets == {"a": (20, 60), "b": (180, 540), "c": (800, 400)}
+    taken = Counter((row.source, row.taken) for row in rows)
+    assert taken == {("a", 30): 2, ("b", 30): 18, ("c", 10): 40, ("c", 0): 40}
 
     words = Counter()
     for row in rows:

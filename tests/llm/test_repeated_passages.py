@@ -81,10 +81,11 @@ def test_odd_rows_and_the_edges_of_the_rule(spark):
         (2, f"~{fifty}~"),
         (2, f"~{fifty}~"),
         (2, "another text under the same id"),
-        (3, fifty[:49]),
+        (3, f"{prose('refrain', 8)} {fifty[:49]}"),
         (4, fifty[49:]),
         (None, fifty),
         (2000, "again " * 20_000),
+        (1999, f"{prose('twin', 9)} {prose('refrain', 9)} " * 300),
         (2001, prose("long", 120_000)[5:]),
     ]
     rows = remove_repeated_passages(with_clashing_columns(table(spark, docs), "kept", "removed")).collect()
