@@ -158,7 +158,8 @@ def _over_vocabulary(examples: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     def numbers(terms: pa.Array) -> pa.Array:
         return _term_lists(_numbered(Features(np.zeros((len(terms), 0)), *_pairs(terms)), vocabulary))
 
-    return examples.withColumn("terms", numbers("terms"))
+    # Stored, so that no later task has to run a second Python worker for this step.
+    return write_and_reread(examples.withColumn("terms", numbers("terms")))
 
 
 def _fit_in_tasks(
