@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_SWEEPS = 60
-_SETTLED_STEP = 0.01
+_MOST_SWEEPS = 60
+# A fit has settled once a sweep lowers the loss by less than this per example.
+_SETTLED_GAIN = 1e-4
 _LARGEST_STEP = 2.0
 
 
@@ -46,10 +47,10 @@ def fit_logistic(features: Features, labels: np.ndarray, n_terms: int, l1: float
     columns = [*((slice(None), values) for values in dense), *((rows, 1.0) for rows in postings)]
 
     weights, margins = np.zeros(len(columns)), np.zeros(len(labels))
-    for sweep in range(_SWEEPS):
-        before = weights.copy()
+    loss, settled = np.inf, False
+    for sweep in range(_MOST_SWEEPS):
         # Most weights stay zero, and are looked at again only now and then.
-        everything = sweep % 10 == 0
+        everything = settled or sweep % 10 == 0
         for index in range(len(columns)) if everything else np.flatnonzero(weights):
             rows, values = columns[index]
             predicted = _sigmoid(margins[rows])
@@ -60,7 +61,10 @@ def fit_logistic(features: Features, labels: np.ndarray, n_terms: int, l1: float
             step = min(_LARGEST_STEP, max(-_LARGEST_STEP, shrunk - weights[index]))
             weights[index] += step
             margins[rows] += step * values
-        if everything and np.abs(weights - before).max() < _SETTLED_STEP:
+        penalty = l1 * np.abs(weights[1:]).sum() + l2 / 2 * (weights**2).sum()
+        before, loss = loss, (np.logaddexp(0, margins) - labels * margins).sum() + penalty
+        settled = abs(before - loss) <= _SETTLED_GAIN * len(labels)
+        if settled and everything:
             break
     measure_weights = weights[1 : len(dense)]
     return LinearModel(weights[0] - means @ measure_weights, measure_weights, weights[len(dense) :])
