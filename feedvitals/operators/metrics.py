@@ -74,9 +74,13 @@ def resolve(terms: Sequence[str], names: Collection[str], synonyms: Synonyms = S
     return list(dict.fromkeys(vocabulary[word] for word in words))
 
 
-def in_last_hours(hours: Column, now: datetime | None) -> Column:
-    """Whether a bucket starts in the rolling ``hours`` before ``now``. This is not a calendar day."""
-    age = seconds_between("bucket_start_utc", evaluation_time(now))
+def bucket_age(now: datetime | None) -> Column:
+    """The seconds from a bucket's start to ``now``."""
+    return seconds_between("bucket_start_utc", evaluation_time(now))
+
+
+def in_last_hours(age: Column, hours: Column) -> Column:
+    """Whether a bucket of that ``age`` starts in the rolling last ``hours``. This is not a calendar day."""
     return (age > 0) & (age <= hours.cast("long") * HOUR)
 
 
@@ -85,9 +89,8 @@ def on_calendar_day(day: Column) -> Column:
     return date_of("bucket_start_utc") == day
 
 
-def in_daily_span(first_minute: Column, end_minute: Column) -> Column:
-    """Whether a bucket starts in a half-open span of minutes after midnight, which may wrap it."""
-    minute = minute_of_day("bucket_start_utc")
+def in_daily_span(minute: Column, first_minute: Column, end_minute: Column) -> Column:
+    """Whether a ``minute`` of the day lies in a half-open span of minutes after midnight, which may wrap it."""
     after_start, before_end = minute >= first_minute, minute < end_minute
     return F.when(first_minute > end_minute, after_start | before_end).otherwise(after_start & before_end)
 
@@ -110,7 +113,8 @@ class DailySpan:
 
     def holds_bucket(self) -> Column:
         """Whether a bucket starts in the span."""
-        return in_daily_span(*[F.lit(edge.hour * 60 + edge.minute) for edge in (self.start, self.end)])
+        edges = [F.lit(edge.hour * 60 + edge.minute) for edge in (self.start, self.end)]
+        return in_daily_span(minute_of_day("bucket_start_utc"), *edges)
 
 
 @dataclass(frozen=True)
@@ -139,7 +143,7 @@ class BucketFilter:
         if self.statuses is not None:
             health = health.where(F.col("health_status").isin(*self.statuses))
         if self.last_hours is not None:
-            health = health.where(in_last_hours(F.lit(self.last_hours), self.now))
+            health = health.where(in_last_hours(bucket_age(self.now), F.lit(self.last_hours)))
         if self.calendar_day is not None:
             health = health.where(on_calendar_day(F.lit(self.calendar_day)))
         if self.exclude is not None:

@@ -10,14 +10,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedvitals.functions.clocks import DAY, HOUR, date_of, evaluation_time, seconds_between
+from feedvitals.functions.clocks import DAY, HOUR, date_of, evaluation_time, minute_of_day, seconds_between
 from feedvitals.functions.naming import loose_name
+from feedvitals.functions.parsing import with_column_once
 from feedvitals.operators.metrics import (
     DIMENSIONS,
     METRICS,
     PERCENTILE_METRIC,
     SYNONYMS,
     Synonyms,
+    bucket_age,
     in_daily_span,
     in_last_hours,
     tally,
@@ -75,8 +77,10 @@ def answer_requests(
     """
     accepted = _accepted(requests, terms)
     its_feed = F.isnull("wanted_feed") | (F.col("feed_type") == F.col("wanted_feed"))
-    conditions = [date_of("bucket_start_utc") == F.col("day"), its_feed, _passes_time_filters(now)]
-    selected = health.join(_by_day(accepted, days, now), conditions)
+    conditions = [date_of("bucket_start_utc") == F.col("day"), its_feed, _passes_time_filters()]
+    # Worked out once per bucket, so that the join compares only integers for each request.
+    timing = F.struct(bucket_age(now).alias("age"), minute_of_day("bucket_start_utc").alias("minute"))
+    selected = with_column_once(health, "timing", timing).join(_by_day(accepted, days, now), conditions)
 
     # A row without a bucket adds nothing to any metric, but makes its request's group exist.
     ungrouped = accepted.where(F.size("dimensions") == 0)
@@ -127,6 +131,7 @@ def _by_day(accepted: DataFrame, days: Collection[str], now: datetime) -> DataFr
     )
 
 
-def _passes_time_filters(now: datetime) -> Column:
+def _passes_time_filters() -> Column:
     hours, first, end = map(F.col, ("last_hours", "exclude_from", "exclude_to"))
-    return (hours.isNull() | in_last_hours(hours, now)) & (first.isNull() | end.isNull() | ~in_daily_span(first, end))
+    recent = hours.isNull() | in_last_hours(F.col("timing.age"), hours)
+    return recent & (first.isNull() | end.isNull() | ~in_daily_span(F.col("timing.minute"), first, end))
