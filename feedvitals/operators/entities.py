@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from feedvitals.functions.parsing import with_json_object
 from feedvitals.operators.canonical import require_poll
 from feedvitals.operators.polls import POLL_KEY, in_poll_order
+from feedvitals.operators.thinning import thin_out
 
 ENTITY_KEY = ("feed_type", "entity_id")
 # In this order an entity's payloads reach the shuffle side by side, which halves its compressed size.
 _SIGHTING_KEY = (*ENTITY_KEY, "fetch_ts_utc")
 _STATE_COLUMNS = (*ENTITY_KEY, "fetch_ts_utc", "load_ts", "is_deleted", "payload")
+_NEWNESS = ("fetch_ts_utc", "load_ts", "payload")
 
 
 def identified(records: DataFrame) -> DataFrame:
@@ -31,7 +33,9 @@ def payload_digest(payload: Column | str) -> Column:
 
 def entity_states(records: DataFrame) -> DataFrame:
     """Each entity's newest record by fetch time; ties go to the later load, then the greater payload."""
-    parsed = with_json_object(_newest(records), "entity", "payload", "is_deleted boolean")
+    candidates = thin_out(records.select(*ENTITY_KEY, *_NEWNESS), ENTITY_KEY, _NEWNESS)
+    # With the shuffle ahead of the aggregation, the tasks that scan the records sort nothing.
+    parsed = with_json_object(_newest(candidates.repartition(*ENTITY_KEY)), "entity", "payload", "is_deleted boolean")
     return parsed.withColumn("is_deleted", F.coalesce("entity.is_deleted", F.lit(False))).select(*_STATE_COLUMNS)
 
 
@@ -117,5 +121,5 @@ def snapshot_changes(records: DataFrame) -> DataFrame:
 
 
 def _newest(records: DataFrame, *carried: str) -> DataFrame:
-    newest = F.max(F.struct("fetch_ts_utc", "load_ts", "payload", *carried)).alias("newest")
+    newest = F.max(F.struct(*_NEWNESS, *carried)).alias("newest")
     return records.groupBy(*ENTITY_KEY).agg(newest).select(*ENTITY_KEY, "newest.*")

@@ -5,6 +5,9 @@ A field that is absent, of the wrong JSON type or out of its range is null, and
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +27,19 @@ _SHAPES = {
 }
 
 
-def parse_messages(records: DataFrame) -> DataFrame:
-    """Each polled record with its ``vehicle``, ``trip_update`` and ``alert``, where those are JSON objects."""
-    fields = ", ".join(f"{key} variant" for key in _SHAPES)
+def parse_messages(records: DataFrame, *keys: str) -> DataFrame:
+    """Polled records with their ``vehicle``, ``trip_update`` and ``alert``, where those are JSON objects.
+
+    With ``keys``, only those messages are built, and records that cannot hold any are left out unparsed.
+    """
+    if keys:
+        # JSON can only write such a key letter by letter or with Unicode escapes.
+        spellings = [*(f'"{key}"' for key in keys), "\\u00"]
+        records = records.where(reduce(or_, map(F.col("payload").contains, spellings)))
+    shapes = {key: _SHAPES[key] for key in keys or _SHAPES}
+    fields = ", ".join(f"{key} variant" for key in shapes)
     parsed = with_json_object(require_poll(records), "entity", "payload", fields)
-    return parsed.select(*_RECORD, *[F.col("entity")[key].try_cast(shape).alias(key) for key, shape in _SHAPES.items()])
+    return parsed.select(*_RECORD, *[F.col("entity")[key].try_cast(shape).alias(key) for key, shape in shapes.items()])
 
 
 def vehicle_positions(messages: DataFrame) -> DataFrame:

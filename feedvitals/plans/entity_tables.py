@@ -7,24 +7,24 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from feedvitals.operators import unpacking
-from feedvitals.session import persisted
 from feedvitals.sources.warehouse import Warehouse
 
+# Each table's message in a payload, and how that is unpacked.
 TABLES = {
-    "vehicle_positions": unpacking.vehicle_positions,
-    "stop_updates": unpacking.stop_updates,
-    "alert_targets": unpacking.alert_targets,
+    "vehicle_positions": ("vehicle", unpacking.vehicle_positions),
+    "stop_updates": ("trip_update", unpacking.stop_updates),
+    "alert_targets": ("alert", unpacking.alert_targets),
 }
 
 
 def build_entity_tables(records: DataFrame, warehouse: Warehouse, days: Collection[str] | None = None) -> None:
     """Replace the three tables, or just some fetch ``days`` of them, by what the audit records hold.
 
-    Each payload is parsed once for all three. A rerun replaces the same days again, so nothing doubles.
+    Each table parses its own messages as it scans the records. They are not cached, since parsed messages
+    take many times the room of the archive. A rerun replaces the same days again, so nothing doubles.
     """
     if days is not None:
         records = records.where(warehouse.vehicle_positions.day().isin(*days))
-    with persisted(unpacking.parse_messages(records)) as messages:
-        for name, unpack in TABLES.items():
-            table = getattr(warehouse, name)
-            table.replace_days(unpack(messages), table.days() if days is None else days)
+    for name, (key, unpack) in TABLES.items():
+        table = getattr(warehouse, name)
+        table.replace_days(unpack(unpacking.parse_messages(records, key)), table.days() if days is None else days)

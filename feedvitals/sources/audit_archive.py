@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import json
+import os
 import uuid
+from collections.abc import Iterator
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +15,17 @@ from pyspark.sql import functions as F
 from feedvitals.functions.naming import AUDIT_SUFFIX, DEFAULT_PREFIX, folder_label, stamp_date
 from feedvitals.sources.folders import Folder
 from feedvitals.sources.landing import PLAIN_LOCAL_FILES, read_landing
+from feedvitals.sources.mounted_files import write_records
 from feedvitals.sources.stored_table import StoredTable
+from feedvitals.sources.trees import read_tree
 
 # Loaders read a file whole in order to number its lines, so files must stay moderate in size.
 LINES_PER_FILE = 50_000
 
 _RECORD_SCHEMA = "fetch_ts string, feed_type string, source_header_ts decimal(20), entity_id string, payload string"
 _LAST_BATCH = "last_batch"
+# Spark's name for the folder of a null.
+_NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
 
 def parse_records(lines: DataFrame, column: str) -> DataFrame:
@@ -65,6 +73,9 @@ class AuditArchive:
             *[F.when(is_record, F.col(name)).otherwise("all").alias(name) for name in ("feed", "dt")],
         )
         batch = f"{self.manifest.version() + 1:08d}-{uuid.uuid4().hex}"
+        if mounted := root.mounted_path():
+            write = partial(write_records, folder=f"{mounted}/staging/{batch}/attempts", lines_per_file=LINES_PER_FILE)
+            laid_out = laid_out.sortWithinPartitions("part", "feed", "dt").mapInArrow(write, laid_out.schema)
         writer = laid_out.write.options(maxRecordsPerFile=LINES_PER_FILE, **PLAIN_LOCAL_FILES)
         writer.partitionBy("part", "feed", "dt").text(f"{self.folder}/staging/{batch}")
 
@@ -76,7 +87,8 @@ class AuditArchive:
 
     def records(self) -> DataFrame:
         """All audit records, with each payload as JSON text. A header time beyond 63 bits comes as null."""
-        return parse_records(self.spark.read.text(f"{self.folder}/{self.prefix}", recursiveFileLookup=True), "value")
+        tree = f"{self.folder}/{self.prefix}"
+        return parse_records(read_tree(self.spark, lambda reader: reader.text(tree, recursiveFileLookup=True)), "value")
 
     def files(self, since: int = 0) -> DataFrame:
         """The files as deliveries for a loader: all, or those added after version ``since`` of the manifest."""
@@ -98,11 +110,23 @@ class AuditArchive:
     def _publish(self, root: Folder, batch: str) -> None:
         """Move whatever a batch still has in staging to its place under the prefix."""
 
-        def place(staged: str) -> str:
-            *_, feed, date, name = staged.split("/")
-            # Spark escapes the percent signs in folder labels once more.
-            folder = f"{self.prefix}/{unquote(feed.removeprefix('feed='))}/{unquote(date)}"
-            return f"{folder}/{batch.partition('-')[0]}-{name.removesuffix('.txt')}{AUDIT_SUFFIX}"
+        def place(staged: str, feed: str, date: str) -> str:
+            name = staged.rpartition("/")[2].removesuffix(".txt")
+            return f"{self.prefix}/{feed}/dt={date}/{batch.partition('-')[0]}-{name}{AUDIT_SUFFIX}"
 
         root.make_folder(self.prefix)
-        root.move({staged: place(staged) for staged in root.paths(f"staging/{batch}/part=records/*/*/part-*")})
+        root.move({staged: place(staged, feed, date) for staged, feed, date in _staged(root, f"staging/{batch}")})
+
+
+def _staged(root: Folder, batch: str) -> Iterator[tuple[str, str, str]]:
+    """The path, feed label and date label of each file of records that is still in a batch's folder."""
+    for path in root.paths(f"{batch}/part=records/*/*/part-*"):
+        *_, feed, date, _ = path.split("/")
+        # Spark escapes the percent signs in folder labels once more.
+        yield path, unquote(feed.removeprefix("feed=")), unquote(date.removeprefix("dt="))
+    mounted = root.mounted_path()
+    for listing in root.paths(f"{batch}/part=files/*/*/part-*"):
+        for name, feed, date in map(json.loads, root.read_text(listing).splitlines()):
+            path = f"{batch}/attempts/{name}"
+            if os.path.exists(f"{mounted}/{path}") if mounted else root.has(path):
+                yield path, feed or _NULL_LABEL, date or _NULL_LABEL

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -23,6 +24,11 @@ class Folder:
         """The absolute path with its scheme, the way Spark reports the paths of files."""
         return self._files.makeQualified(self._path).toString()
 
+    def mounted_path(self) -> str | None:
+        """The absolute path as the operating system knows it, if the folder is on a mounted disk."""
+        location = self._files.makeQualified(self._path).toUri()
+        return location.getPath() if location.getScheme() == "file" and os.name == "posix" else None
+
     def has(self, name: str) -> bool:
         """Whether an entry exists."""
         return self._files.exists(self._new_path(self._path, name))
@@ -38,7 +44,12 @@ class Folder:
         self._files.mkdirs(self._new_path(self._path, name))
 
     def move(self, targets: Mapping[str, str]) -> None:
-        """Give files the free names that ``targets`` maps them to, several at a time."""
+        """Give files the free names that ``targets`` maps them to: directly on a disk, else several at a time."""
+        if mounted := self.mounted_path():
+            for source, target in targets.items():
+                os.makedirs(os.path.dirname(f"{mounted}/{target}"), exist_ok=True)
+                os.rename(f"{mounted}/{source}", f"{mounted}/{target}")
+            return
 
         def move_one(source: str) -> None:
             target = self._new_path(self._path, targets[source])

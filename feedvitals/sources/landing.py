@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from feedvitals.functions.clocks import instant_lit
 from feedvitals.functions.naming import DEFAULT_PREFIX
 from feedvitals.sources.folders import Folder
 from feedvitals.sources.inputs import file_stream
+from feedvitals.sources.trees import read_tree
 
 # On a local disk, treat audit files as plain files. Hadoop's checksum layer rejects the colons in
 # their names, and would put a hidden second file beside each. Other stores are not affected.
@@ -28,8 +29,11 @@ def read_landing(
     A file's modification time is when it landed. Files from before ``landed_since`` are not opened,
     nor are those whose name does not match the glob pattern ``names``.
     """
-    reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA).options(**_TREE_OPTIONS)
-    deliveries = _as_deliveries(reader.load(f"{root}/{prefix}", pathGlobFilter=names), root)
+
+    def load(reader: DataFrameReader) -> DataFrame:
+        return reader.load(f"{root}/{prefix}", "binaryFile", _FILE_SCHEMA, pathGlobFilter=names, **_TREE_OPTIONS)
+
+    deliveries = _as_deliveries(read_tree(spark, load), root)
     return deliveries if landed_since is None else deliveries.where(F.col("landed_ts") >= instant_lit(landed_since))
 
 
