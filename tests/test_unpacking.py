@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from feedvitals.plans.entity_tables import build_entity_tables
 from feedvitals.queries.dataset import Dataset
+from feedvitals.sources.warehouse import Warehouse
 from tests.measuring import stages_of
 from tests.tables import at, record, records, rows_of, write_tables
 
@@ -19,6 +20,16 @@ def test_no_stage_reads_much_more_than_the_archive_takes_on_disk(spark, tmp_path
     assert warehouse.stop_updates.read().count() == 40_000
 
 
+def test_a_large_day_is_shared_between_the_tasks_that_write_it(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = [record("trips", at("10:00"), entity=str(n), payload='{"vehicle": {}}') for n in range(2000)]
+    warehouse = Warehouse(session, str(tmp_path))
+    build_entity_tables(records(session, rows).repartition(4), warehouse)
+    positions = warehouse.vehicle_positions.read()
+    assert len(positions.inputFiles()) == 4 and positions.count() == 2000
+
+
 def test_a_message_is_found_however_its_key_is_spelled_and_only_at_the_top(spark, warehouse):
     payloads = {
         "escaped": r'{"\u0076ehicle": {}, "trip\u005Fupdate": {}, "aler\u0074": {}}',
