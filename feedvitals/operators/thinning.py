@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 # Executors get this module with the task, so they need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_HELD_BYTES = 16 << 20
+_FIRST_ROOM_BYTES = 16 << 20
+_HELD_BYTES = 128 << 20
 
 
 def thin_out(rows: DataFrame, key: Sequence[str], order: Sequence[str], held_bytes: int = _HELD_BYTES) -> DataFrame:
@@ -33,17 +34,21 @@ def thin_out(rows: DataFrame, key: Sequence[str], order: Sequence[str], held_byt
 def _thin_batches(
     batches: Iterator[pa.RecordBatch], key: Sequence[str], order: Sequence[str], held_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """The winners so far stay on to meet the next rows, until they take half of the room."""
-    held, size = [], 0
+    """The winners so far stay on to meet the next rows, until they take half of ``held_bytes``.
+
+    The room grows with them, since in an archive in time order a key returns only after all the others.
+    """
+    held, size, room = [], 0, min(_FIRST_ROOM_BYTES, held_bytes)
     for batch in batches:
         held.append(batch)
         size += batch.nbytes
-        if size >= held_bytes:
+        if size >= room:
             winners = _greatest(pa.Table.from_batches(held), key, order)
             held, size = winners.to_batches(), winners.nbytes
             if 2 * size >= held_bytes:
                 yield from held
                 held, size = [], 0
+            room = max(room, 2 * size)
     if held:
         yield from _greatest(pa.Table.from_batches(held), key, order).to_batches()
 

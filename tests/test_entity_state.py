@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedvitals.operators.entities import entity_states
-from feedvitals.operators.thinning import _thin_batches
+from feedvitals.operators.thinning import _thin_batches, thin_out
 from tests.measuring import stages_of
 from tests.tables import at, record, records, rows_of
 
@@ -31,6 +31,15 @@ def test_memory_does_not_grow_with_the_number_of_sightings(spark):
     assert memory(300_000) < 1.5 * memory(3_000)
 
 
+def test_thinning_copes_with_many_entities_that_take_turns(spark):
+    entities, polls = 30_000, 4
+    archive = spark.range(entities * polls, numPartitions=1).select(
+        "id", (F.col("id") % entities).alias("entity"), F.rpad(F.col("id").cast("string"), 1000, " ").alias("payload")
+    )
+    kept = thin_out(archive, ["entity"], ["id"]).agg(F.count("*"), F.min("id")).first()
+    assert tuple(kept) == (entities, entities * (polls - 1))
+
+
 def test_ties_go_to_the_later_load_and_then_to_the_payload_with_the_greater_bytes(spark):
     sightings = [("load", "11:00", "z"), ("load", "12:00", "a")]
     sightings += [("bytes", "11:00", payload) for payload in ("z", "\U0001f68c", "￮", "")]
