@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
 _MOVING_THREADS = 16
+# Fewer files than this are renamed sooner than a task starts.
+_MOVES_PER_TASK = 250
 
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._context = spark.sparkContext
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -46,9 +49,7 @@ class Folder:
     def move(self, targets: Mapping[str, str]) -> None:
         """Give files the free names that ``targets`` maps them to: directly on a disk, else several at a time."""
         if mounted := self.mounted_path():
-            for source, target in targets.items():
-                os.makedirs(os.path.dirname(f"{mounted}/{target}"), exist_ok=True)
-                os.rename(f"{mounted}/{source}", f"{mounted}/{target}")
+            self._move_on_disk(mounted, list(targets.items()))
             return
 
         def move_one(source: str) -> None:
@@ -79,3 +80,21 @@ class Folder:
         target = self._new_path(self._path, name)
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was created by another writer.")
+
+    def _move_on_disk(self, mounted: str, moves: list[tuple[str, str]]) -> None:
+        """Many files are shared out between tasks. A task that is tried again skips those it has moved."""
+
+        def rename(some: Iterable[tuple[str, str]]) -> None:
+            for source, target in some:
+                os.makedirs(os.path.dirname(f"{mounted}/{target}"), exist_ok=True)
+                try:
+                    os.rename(f"{mounted}/{source}", f"{mounted}/{target}")
+                except FileNotFoundError:
+                    if not os.path.exists(f"{mounted}/{target}"):
+                        raise
+
+        tasks = min(len(moves) // _MOVES_PER_TASK, 2 * self._context.defaultParallelism)
+        if tasks > 1:
+            self._context.parallelize(moves, tasks).foreachPartition(rename)
+        else:
+            rename(moves)
