@@ -11,6 +11,8 @@ AUDIT_SUFFIX = ".jsonl"
 _EMPTY_LABEL = "%"
 # File systems allow 255 bytes, of which a partition column's name takes a few.
 _LONGEST_LABEL = 240
+# Most names need no escaping, and one match is cheaper than all the replacements.
+_OWN_LABEL = rf"\A[A-Za-z0-9-][A-Za-z0-9._-]{{0,{_LONGEST_LABEL - 1}}}\z"
 
 
 def stamp_date(stamp: Column | str) -> Column:
@@ -49,7 +51,7 @@ def folder_label(name: Column) -> Column:
     for unsafe, code in {r"\+": "%20", r"\*": "%2A", r"\A\.": "%2E", r"\A_": "%5F", r"\A\z": _EMPTY_LABEL}.items():
         label = F.regexp_replace(label, unsafe, code)
     fits = F.length(F.replace(label, F.lit("%"), F.lit("%25"))) <= _LONGEST_LABEL
-    return F.when(fits, label).otherwise(F.concat(F.lit("~"), F.sha2(name, 256)))
+    return F.when(name.rlike(_OWN_LABEL), name).when(fits, label).otherwise(F.concat(F.lit("~"), F.sha2(name, 256)))
 
 
 def labelled_name(label: Column) -> Column:

@@ -67,15 +67,17 @@ class AuditArchive:
         folders = [folder_label(F.col("feed_type")).alias("feed"), folder_label(stamp_date("fetch_ts")).alias("dt")]
         # The first generator has the folder names worked out once per snapshot, and not once per line.
         labelled = snapshots.select(F.inline(F.array(F.struct(*folders, texts.alias("texts")))))
+        if mounted := root.mounted_path():
+            labelled = labelled.sortWithinPartitions("feed", "dt")
         laid_out = labelled.select("feed", "dt", F.posexplode("texts").alias("position", "text")).select(
             "text",
             F.when(is_record, "records").otherwise("entries").alias("part"),
             *[F.when(is_record, F.col(name)).otherwise("all").alias(name) for name in ("feed", "dt")],
         )
         batch = f"{self.manifest.version() + 1:08d}-{uuid.uuid4().hex}"
-        if mounted := root.mounted_path():
+        if mounted:
             write = partial(write_records, folder=f"{mounted}/staging/{batch}/attempts", lines_per_file=LINES_PER_FILE)
-            laid_out = laid_out.sortWithinPartitions("part", "feed", "dt").mapInArrow(write, laid_out.schema)
+            laid_out = laid_out.mapInArrow(write, laid_out.schema)
         writer = laid_out.write.options(maxRecordsPerFile=LINES_PER_FILE, **PLAIN_LOCAL_FILES)
         writer.partitionBy("part", "feed", "dt").text(f"{self.folder}/staging/{batch}")
 

@@ -11,43 +11,51 @@ import os
 import sys
 import uuid
 from collections.abc import Iterator
-from itertools import chain, count, groupby, islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Executors get this module with the task, so they need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ROWS_PER_BATCH = 100
-
 
 def write_records(batches: Iterator[pa.RecordBatch], folder: str, lines_per_file: int) -> Iterator[pa.RecordBatch]:
     """Of rows with ``text``, ``part``, ``feed`` and ``dt``, write the part ``records`` and pass on the others.
 
-    Neighbouring rows of one feed and date share a file. Each file gives a row of the part ``files``, whose
+    Successive records of one feed and date share a file. Each file gives a row of the part ``files``, whose
     text is a JSON list of its path below ``folder``, its feed and its date. Every attempt of a task has a
     folder of its own, so the files of a failed attempt are named by no row that Spark commits.
     """
-    if (first := next(batches, None)) is None:
-        return
-    rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in chain([first], batches))
-    remaining = _written(rows, folder, lines_per_file)
-    while some := list(islice(remaining, _ROWS_PER_BATCH)):
-        yield pa.record_batch(list(zip(*some)), schema=first.schema)
-
-
-def _written(rows: Iterator[tuple], folder: str, lines_per_file: int) -> Iterator[tuple]:
     attempt = uuid.uuid4().hex
-    os.makedirs(f"{folder}/{attempt}")
-    names = (f"{attempt}/part-{attempt}-{number:05d}" for number in count())
-    for (part, feed, date), group in groupby(rows, lambda row: row[1:]):
-        if part != "records":
-            yield from group
-            continue
-        lines = (f"{row[0]}\n".encode() for row in group)
-        for first in lines:
-            name = next(names)
-            with open(f"{folder}/{name}", "xb") as file:
-                file.writelines(chain([first], islice(lines, lines_per_file - 1)))
-            yield json.dumps([name, feed, date]), "files", "all", "all"
+    current, room, started = None, 0, 0
+    for batch in batches:
+        os.makedirs(f"{folder}/{attempt}", exist_ok=True)
+        is_record, files = pc.equal(batch["part"], "records"), []
+        for labels, texts in _by_folder(batch.filter(is_record)):
+            while len(texts):
+                if labels != current or not room:
+                    name = f"{attempt}/part-{attempt}-{started:05d}"
+                    current, room, started = labels, lines_per_file, started + 1
+                    files.append({"text": json.dumps([name, *labels]), "part": "files", "feed": "all", "dt": "all"})
+                some, texts = texts[:room], texts[room:]
+                _append_lines(f"{folder}/{name}", some)
+                room -= len(some)
+        yield batch.filter(pc.invert(is_record))
+        yield pa.RecordBatch.from_pylist(files, schema=batch.schema)
+
+
+def _by_folder(records: pa.RecordBatch) -> Iterator[tuple[tuple, pa.Array]]:
+    """The feed and date of each run of records that share them, and its texts. No label is empty or has a slash."""
+    feeds, dates, texts = records["feed"], records["dt"], records["text"]
+    folders = pc.binary_join_element_wise(feeds, dates, pa.scalar("/", feeds.type), null_handling="replace")
+    ends = pc.run_end_encode(folders).run_ends.to_pylist()
+    for first, end in zip([0, *ends], ends):
+        yield (feeds[first].as_py(), dates[first].as_py()), texts[first:end]
+
+
+def _append_lines(path: str, texts: pa.Array) -> None:
+    """Arrow joins the lines, so that none of them becomes a Python string."""
+    (body,) = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), pa.scalar("\n", texts.type))
+    with open(path, "ab") as file:
+        file.writelines([body.as_buffer(), b"\n"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import cProfile
 import uuid
 from collections.abc import Callable
 from typing import NamedTuple
@@ -30,3 +31,10 @@ def stages_of(spark: SparkSession, job: Callable[[], object]) -> list[Stage]:
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
     stages = map(core.statusStore().lastStageAttempt, {stage for info in jobs for stage in info.stageIds})
     return [Stage(stage.numCompleteTasks(), stage.inputBytes(), stage.peakExecutionMemory()) for stage in stages]
+
+
+def python_calls(job: Callable[[], object]) -> int:
+    """Run ``job`` and count its calls to functions that are written in Python."""
+    profile = cProfile.Profile(builtins=False)
+    profile.runcall(job)
+    return sum(entry.callcount for entry in profile.getstats())
