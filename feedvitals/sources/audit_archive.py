@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from feedvitals.functions.naming import AUDIT_SUFFIX, DEFAULT_PREFIX, folder_label, stamp_date
@@ -24,6 +24,8 @@ LINES_PER_FILE = 50_000
 
 _RECORD_SCHEMA = "fetch_ts string, feed_type string, source_header_ts decimal(20), entity_id string, payload string"
 _LAST_BATCH = "last_batch"
+# Up to this size a file is read whole, since setting up a line reader costs more than its lines do.
+_SMALL_FILE_BYTES = 256 << 10
 # Spark's name for the folder of a null.
 _NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
@@ -90,7 +92,15 @@ class AuditArchive:
     def records(self) -> DataFrame:
         """All audit records, with each payload as JSON text. A header time beyond 63 bits comes as null."""
         tree = f"{self.folder}/{self.prefix}"
-        return parse_records(read_tree(self.spark, lambda reader: reader.text(tree, recursiveFileLookup=True)), "value")
+
+        def lines(reader: DataFrameReader) -> DataFrame:
+            reader = reader.option("recursiveFileLookup", True)
+            large = reader.text(tree).where(F.col("_metadata.file_size") > _SMALL_FILE_BYTES).select("value")
+            small = reader.load(tree, "binaryFile").where(F.col("_metadata.file_size") <= _SMALL_FILE_BYTES)
+            split = small.select(F.explode(F.split(F.col("content").cast("string"), "\n")).alias("value"))
+            return large.union(split.where(F.col("value") != ""))
+
+        return parse_records(read_tree(self.spark, lines), "value")
 
     def files(self, since: int = 0) -> DataFrame:
         """The files as deliveries for a loader: all, or those added after version ``since`` of the manifest."""

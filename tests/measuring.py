@@ -16,6 +16,7 @@ class Stage(NamedTuple):
     tasks: int
     bytes_read: int
     memory: int
+    rows_read: int
 
 
 def stages_of(spark: SparkSession, job: Callable[[], object]) -> list[Stage]:
@@ -30,7 +31,10 @@ def stages_of(spark: SparkSession, job: Callable[[], object]) -> list[Stage]:
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
     stages = map(core.statusStore().lastStageAttempt, {stage for info in jobs for stage in info.stageIds})
-    return [Stage(stage.numCompleteTasks(), stage.inputBytes(), stage.peakExecutionMemory()) for stage in stages]
+    return [
+        Stage(stage.numCompleteTasks(), stage.inputBytes(), stage.peakExecutionMemory(), stage.inputRecords())
+        for stage in stages
+    ]
 
 
 def python_calls(job: Callable[[], object]) -> int:

@@ -108,3 +108,13 @@ def test_ingesting_more_feeds_takes_no_more_calls_to_the_jvm(spark, tmp_path, mo
     few = calls(FEEDS[:60])
     assert calls(FEEDS) - few < len(FEEDS) / 2
     assert len(list(tmp_path.glob(f"{len(FEEDS)}/jsonl/*/*/*.jsonl"))) == len(FEEDS)
+
+
+def test_small_files_are_read_back_whole_and_large_ones_line_by_line(spark, tmp_path):
+    counts = {"small": 50, "other": 70, "large": 5000}
+    contents = {feed: encode({"entity": [{"id": str(n)} for n in range(count)]}) for feed, count in counts.items()}
+    snapshots = [(1, feed, "2026-03-08T02:30:00Z", content, None) for feed, content in contents.items()]
+    records, rows = streams.stream_ingest_snapshots(spark, write_tables(tmp_path, {"feed_snapshots": snapshots})), []
+    stages = stages_of(spark, lambda: rows.extend(rows_of(records, "feed_type", "entity_id")))
+    assert rows == sorted((feed, str(n)) for feed, count in counts.items() for n in range(count))
+    assert sum(stage.rows_read for stage in stages) == 2 + counts["large"]
