@@ -6,7 +6,6 @@ The wire format is left to the ``protobuf`` package, which only the ingestion jo
 from __future__ import annotations
 
 import base64
-import functools
 import json
 import math
 import sys
@@ -176,28 +175,36 @@ def _base64(value: bytes) -> str:
 def _json_writer() -> Callable[[Any], str]:
     """Write messages in protobuf's JSON mapping, with declared field names.
 
-    Choosing each field's conversion once makes this about twice as fast as ``MessageToDict``.
+    Each field's key and conversion are chosen once, and the text is joined without building dictionaries.
     """
-
-    def as_dict(message: Any) -> dict:
-        return {field.name: converter(field)(value) for field, value in message.ListFields()}
-
-    def number(value: float, precision: type) -> float | str:
-        return float(str(precision(value))) if math.isfinite(value) else json.dumps(value)
-
-    @functools.cache
-    def converter(field: Any) -> Callable[[Any], Any]:
+    quote = json.encoder.encode_basestring
+    members: dict[Any, tuple[str, Callable[[Any], str]]] = {}
+
+    def write(message: Any) -> str:
+        texts = []
+        for field, value in message.ListFields():
+            key, convert = members.get(field) or members.setdefault(field, (f"{quote(field.name)}:", converter(field)))
+            try:
+                texts.append(key + convert(value))
+            except TypeError:
+                # A string that is not UTF-8 comes as bytes.
+                texts.append(key + convert(map(_text, value) if field.is_repeated else _text(value)))
+        return f"{{{','.join(texts)}}}"
+
+    def number(precision: type) -> Callable[[float], str]:
+        return lambda value: repr(float(str(precision(value)))) if math.isfinite(value) else f'"{json.dumps(value)}"'
+
+    def converter(field: Any) -> Callable[[Any], str]:
         convert = {
-            field.CPPTYPE_MESSAGE: as_dict,
-            field.CPPTYPE_STRING: _text if field.type == field.TYPE_STRING else _base64,
-            field.CPPTYPE_INT64: str,
-            field.CPPTYPE_UINT64: str,
-            field.CPPTYPE_BOOL: bool,
-            field.CPPTYPE_FLOAT: lambda value: number(value, np.float32),
-            field.CPPTYPE_DOUBLE: lambda value: number(value, float),
-            field.CPPTYPE_ENUM: lambda value: field.enum_type.values_by_number[value].name,
-        }.get(field.cpp_type, int)
-        return (lambda values: [convert(value) for value in values]) if field.is_repeated else convert
-
-    encode = json.JSONEncoder(ensure_ascii=False, check_circular=False, separators=(",", ":")).encode
-    return lambda message: encode(as_dict(message))
+            field.CPPTYPE_MESSAGE: write,
+            field.CPPTYPE_STRING: quote if field.type == field.TYPE_STRING else lambda value: quote(_base64(value)),
+            field.CPPTYPE_INT64: '"{}"'.format,
+            field.CPPTYPE_UINT64: '"{}"'.format,
+            field.CPPTYPE_BOOL: {False: "false", True: "true"}.get,
+            field.CPPTYPE_FLOAT: number(np.float32),
+            field.CPPTYPE_DOUBLE: number(float),
+            field.CPPTYPE_ENUM: lambda value: quote(field.enum_type.values_by_number[value].name),
+        }.get(field.cpp_type, str)
+        return (lambda values: f"[{','.join(map(convert, values))}]") if field.is_repeated else convert
+
+    return write

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import cProfile
+import gc
+import sys
 import uuid
 from collections.abc import Callable
 from typing import NamedTuple
@@ -38,7 +39,12 @@ def stages_of(spark: SparkSession, job: Callable[[], object]) -> list[Stage]:
 
 
 def python_calls(job: Callable[[], object]) -> int:
-    """Run ``job`` and count its calls to functions that are written in Python."""
-    profile = cProfile.Profile(builtins=False)
-    profile.runcall(job)
-    return sum(entry.callcount for entry in profile.getstats())
+    """Run ``job`` and count its calls to Python functions, without other threads or earlier garbage."""
+    events, before = [], sys.getprofile()
+    gc.collect()
+    sys.setprofile(lambda frame, event, argument: events.append(event))
+    try:
+        job()
+    finally:
+        sys.setprofile(before)
+    return events.count("call")
