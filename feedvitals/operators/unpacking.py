@@ -12,18 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedvitals.functions.clocks import read_epoch_text
-from feedvitals.functions.parsing import variant_string, with_column_once, with_json_object
+from feedvitals.functions.parsing import with_column_once, with_json_object
 from feedvitals.operators.canonical import require_poll
 
 _RECORD = ("feed_type", "fetch_ts_utc", "entity_id")
 
-# The declared shape of each message. Its leaves stay variants until their types have been checked.
-_JOURNEY = "trip struct<trip_id variant, route_id variant>, vehicle struct<id variant>, timestamp variant"
-_STOP_UPDATE = "stop_id variant, stop_sequence variant, arrival struct<delay variant, time variant>"
+# The declared shape of each message. Texts are taken as binary, which only a JSON string can be cast to.
+# The other leaves stay variants until their types have been checked.
+_JOURNEY = "trip struct<trip_id binary, route_id binary>, vehicle struct<id binary>, timestamp variant"
+_STOP_UPDATE = "stop_id binary, stop_sequence variant, arrival struct<delay variant, time variant>"
 _SHAPES = {
     "vehicle": f"struct<{_JOURNEY}, position struct<latitude variant, longitude variant>>",
     "trip_update": f"struct<{_JOURNEY}, stop_time_update array<struct<{_STOP_UPDATE}>>>",
-    "alert": "struct<informed_entity array<struct<route_id variant, stop_id variant>>>",
+    "alert": "struct<informed_entity array<struct<route_id binary, stop_id binary>>>",
 }
 
 
@@ -46,25 +47,26 @@ def vehicle_positions(messages: DataFrame) -> DataFrame:
     """One row per vehicle message."""
     coordinates = [_number(F.col("message.position")[name]).alias(name) for name in ("latitude", "longitude")]
     *names, entity_time = _journey()
-    return _having(messages, "vehicle").select(*_RECORD, *names, *coordinates, entity_time)
+    return _in_range(_having(messages, "vehicle").select(*_RECORD, *names, *coordinates, entity_time))
 
 
 def stop_updates(messages: DataFrame) -> DataFrame:
     """One row per stop of each trip update, or one without ``item_no`` for an update that lists none."""
-    return _by_item(_having(messages, "trip_update"), "stop_time_update").select(
+    stops = _by_item(_having(messages, "trip_update"), "stop_time_update").select(
         *_RECORD,
         "item_no",
         *_journey(),
-        variant_string(F.col("item.stop_id")).alias("stop_id"),
-        _integer(F.col("item.stop_sequence"), 0, 2**32 - 1).alias("stop_sequence"),
-        _integer(F.col("item.arrival.delay"), -(2**31), 2**31 - 1).alias("delay_s"),
-        _time(F.col("item.arrival.time")).alias("arrival_ts_utc"),
+        F.col("item.stop_id").cast("string").alias("stop_id"),
+        _integer(F.col("item.stop_sequence")).alias("stop_sequence"),
+        _integer(F.col("item.arrival.delay")).alias("delay_s"),
+        _time_text(F.col("item.arrival.time")).alias("arrival_ts_utc"),
     )
+    return _in_range(stops)
 
 
 def alert_targets(messages: DataFrame) -> DataFrame:
     """One row per route or stop that an alert names, or one without ``item_no`` for an alert that names none."""
-    targets = [variant_string(F.col("item")[name]).alias(name) for name in ("route_id", "stop_id")]
+    targets = [F.col("item")[name].cast("string").alias(name) for name in ("route_id", "stop_id")]
     return _by_item(_having(messages, "alert"), "informed_entity").select(*_RECORD, "item_no", *targets)
 
 
@@ -81,22 +83,32 @@ def _by_item(messages: DataFrame, key: str) -> DataFrame:
 
 def _journey() -> list[Column]:
     return [
-        variant_string(F.col("message.trip.trip_id")).alias("trip_id"),
-        variant_string(F.col("message.trip.route_id")).alias("route_id"),
-        variant_string(F.col("message.vehicle.id")).alias("vehicle_id"),
-        _time(F.col("message.timestamp")).alias("entity_ts_utc"),
+        F.col("message.trip.trip_id").cast("string").alias("trip_id"),
+        F.col("message.trip.route_id").cast("string").alias("route_id"),
+        F.col("message.vehicle.id").cast("string").alias("vehicle_id"),
+        _time_text(F.col("message.timestamp")).alias("entity_ts_utc"),
     ]
 
 
+def _in_range(rows: DataFrame) -> DataFrame:
+    """Read the times and null what is out of range. As a step of its own, this converts no variant twice."""
+    checked = {
+        "stop_sequence": F.when(F.col("stop_sequence").between(0, 2**32 - 1), F.col("stop_sequence")),
+        "delay_s": F.when(F.col("delay_s").between(-(2**31), 2**31 - 1), F.col("delay_s")),
+        "entity_ts_utc": read_epoch_text(F.col("entity_ts_utc")),
+        "arrival_ts_utc": read_epoch_text(F.col("arrival_ts_utc")),
+    }
+    return rows.withColumns({name: value for name, value in checked.items() if name in rows.columns})
+
+
 def _number(value: Column) -> Column:
     return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
 
 
-def _integer(value: Column, lowest: int, highest: int) -> Column:
-    number = F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
-    return F.when(number.between(lowest, highest), number)
+def _integer(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
 
 
-def _time(value: Column) -> Column:
-    """Epoch seconds, written as an integer or as a string of digits."""
-    return read_epoch_text(F.when(F.schema_of_variant(value).isin("BIGINT", "STRING"), value.cast("string")))
+def _time_text(value: Column) -> Column:
+    """The text of a time that is written as a string or as an integer."""
+    return F.coalesce(value.try_cast("binary").cast("string"), _integer(value).cast("string"))

@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from feedvitals.operators import unpacking
+from feedvitals.session import setting
 from feedvitals.sources.warehouse import Warehouse
 
 # Each table's message in a payload, and how that is unpacked.
@@ -15,6 +16,8 @@ TABLES = {
     "stop_updates": ("trip_update", unpacking.stop_updates),
     "alert_targets": ("alert", unpacking.alert_targets),
 }
+# Payloads compress so well that a split of Spark's usual 128 MB would keep one task parsing for minutes.
+_SPLIT_BYTES = "16m"
 
 
 def build_entity_tables(records: DataFrame, warehouse: Warehouse, days: Collection[str] | None = None) -> None:
@@ -25,6 +28,7 @@ def build_entity_tables(records: DataFrame, warehouse: Warehouse, days: Collecti
     """
     if days is not None:
         records = records.where(warehouse.vehicle_positions.day().isin(*days))
-    for name, (key, unpack) in TABLES.items():
-        table = getattr(warehouse, name)
-        table.replace_days(unpack(unpacking.parse_messages(records, key)), table.days() if days is None else days)
+    with setting(records.sparkSession, "spark.sql.files.maxPartitionBytes", _SPLIT_BYTES):
+        for name, (key, unpack) in TABLES.items():
+            table = getattr(warehouse, name)
+            table.replace_days(unpack(unpacking.parse_messages(records, key)), table.days() if days is None else days)

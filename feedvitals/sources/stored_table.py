@@ -38,6 +38,8 @@ Marks = Mapping[str, Any]
 WRITE, REMOVED = "write", "_removed"
 
 _VERSION_FILES = "[0-9]*.json"
+# Enough to occupy many tasks with a single day, and few enough not to leave a long history in tiny files.
+_SLICES_PER_DAY = 32
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,7 @@ class StoredTable:
 
     ``subfolders`` names text columns that split each day further, so that filters on them prune.
     ``sort_by`` orders the rows of each file, so that filters on those columns skip row groups.
+    ``spread_by`` names columns by which a day that is replaced is dealt to several tasks.
     """
 
     partition = "dt"
@@ -77,6 +80,7 @@ class StoredTable:
         day_of: Callable[[str], Column] = date_of,
         subfolders: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        spread_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
@@ -84,6 +88,7 @@ class StoredTable:
         self._day_of = day_of
         self._subfolders = tuple(subfolders)
         self._sort_by = tuple(sort_by)
+        self._spread_by = tuple(spread_by)
         self._last_seen = _Version()
 
     def version(self) -> int:
@@ -222,7 +227,10 @@ class StoredTable:
         write = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         folders = (self.partition, *self._subfolders)
         dated = rows.withColumn(self.partition, self.day())
-        if rebalance:
+        if rebalance and self._spread_by:
+            sliced = dated.withColumn("_slice", F.pmod(F.xxhash64(*self._spread_by), _SLICES_PER_DAY))
+            dated = sliced.hint("rebalance", *folders, "_slice").drop("_slice")
+        elif rebalance:
             dated = dated.hint("rebalance", *(folders if self.day_column else self._subfolders))
         ordered = dated.sortWithinPartitions(*folders, *self._sort_by)
         ordered.write.partitionBy(*folders).parquet(f"{self.path}/{WRITE}={write}")

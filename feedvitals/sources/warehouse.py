@@ -22,6 +22,9 @@ class Warehouse:
         def by_feed_and(time: str, name: str) -> KeyedTable:
             return KeyedTable(spark, f"{folder}/{name}", [time, "feed_type"])
 
+        def unpacked(name: str) -> StoredTable:
+            return table(name, "fetch_ts_utc", sort_by=["feed_type", "fetch_ts_utc"], spread_by=["feed_type"])
+
         self.spark = spark
         self.folder = folder
 
@@ -47,9 +50,9 @@ class Warehouse:
         self.entity_state = HashedTable(spark, f"{folder}/entity_state", ["feed_type", "entity_id"], ENTITY_BUCKETS)
 
         # Unpacked from the payloads.
-        self.vehicle_positions = table("vehicle_positions", "fetch_ts_utc", sort_by=["feed_type", "fetch_ts_utc"])
-        self.stop_updates = table("stop_updates", "fetch_ts_utc", sort_by=["feed_type", "fetch_ts_utc"])
-        self.alert_targets = table("alert_targets", "fetch_ts_utc", sort_by=["feed_type", "fetch_ts_utc"])
+        self.vehicle_positions = unpacked("vehicle_positions")
+        self.stop_updates = unpacked("stop_updates")
+        self.alert_targets = unpacked("alert_targets")
 
         # Kept by one of the end-to-end flows or by the window streams, whichever suits the input.
         self.live_facts = by_feed_and("minute_utc", "live_facts")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from feedvitals.plans.entity_tables import build_entity_tables
 from feedvitals.queries.dataset import Dataset
 from feedvitals.sources.warehouse import Warehouse
@@ -40,3 +42,34 @@ def test_a_message_is_found_however_its_key_is_spelled_and_only_at_the_top(spark
     build_entity_tables(records(spark, rows), warehouse)
     for table in (warehouse.vehicle_positions, warehouse.stop_updates, warehouse.alert_targets):
         assert rows_of(table.read(), "entity_id") == [("escaped",), ("plain",)]
+
+
+def test_a_day_that_one_task_scanned_is_not_read_whole_by_one_writer(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    rows = [record(f"feed{n % 200}", at("10:00"), entity=str(n), payload='{"vehicle": {}}') for n in range(2000)]
+    warehouse = Warehouse(session, str(tmp_path))
+    build_entity_tables(records(session, rows).coalesce(1), warehouse)
+    files = warehouse.vehicle_positions.read().selectExpr("input_file_name() AS file").groupBy("file").count()
+    sizes = [size for _, size in files.collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 700
+
+
+def test_a_field_of_another_type_or_out_of_range_is_null(spark, warehouse):
+    five = datetime(1970, 1, 1, 0, 0, 5)
+    expected = {
+        "5": (None, 5, 5, five),
+        '"5"': ("5", None, None, five),
+        "-5": (None, None, -5, None),
+        "4294967295": (None, 4294967295, None, None),
+        '""': ("", None, None, None),
+        r'" \u00e9\"\n"': (' é"\n', None, None, None),
+        **dict.fromkeys(["4294967296", "5.0", "5e0", "true", "null", "[5]", '{"a": "5"}'], (None,) * 4),
+    }
+    stop = '{"stop_id": ?, "stop_sequence": ?, "arrival": {"delay": ?, "time": ?}}'
+    payload = f'{{"trip_update": {{"stop_time_update": [{stop}]}}}}'
+    rows = [record("trips", at("10:00"), entity=value, payload=payload.replace("?", value)) for value in expected]
+    build_entity_tables(records(spark, rows), warehouse)
+    stops = warehouse.stop_updates.read().select("entity_id", "stop_id", "stop_sequence", "delay_s", "arrival_ts_utc")
+    assert {row[0]: row[1:] for row in stops.collect()} == expected
